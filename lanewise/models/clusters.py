@@ -35,7 +35,8 @@ def traffic_pattern_clusters(
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=k, seed=seed, initSteps=k, maxIter=200, tol=1e-9)
+    # Unlike the default solver, this one copes with fewer than k different profiles.
+    kmeans = KMeans(k=k, seed=seed, initSteps=k, maxIter=200, tol=1e-9, solver="row")
     grouped = kmeans.fit(vectors).transform(vectors)
     first_members = grouped.groupBy("prediction").agg(F.min("detector_id").alias("first")).collect()
     order = [group.prediction for group in sorted(first_members, key=lambda group: group.first)]

@@ -50,8 +50,8 @@ def sequence_regression(
         booster = boosted_trees(max_trees)
         booster.setParams(validationIndicatorCol="is_validation", validationTol=0.0)
         model = fit_trees(booster, rows, list(features), keep=["is_validation"])
-        assembler, ensemble = model.stages
-        losses = list(ensemble.evaluateEachIteration(assembler.transform(validation), "squared"))
+        ensemble = model.stages[-1]
+        losses = list(ensemble.evaluateEachIteration(model.transform(validation), "squared"))
     for count, loss in enumerate(losses, start=1):
         logger.info("Validation loss after tree %d: %.6g", count, loss)
 

@@ -9,11 +9,12 @@ that an ensemble needs run over those.
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.numeric import varies
 from lanewise.models.features import Examples
 from lanewise.schema import DEFAULT_SEED
 from lanewise.sources.tables import small_table
@@ -85,23 +86,29 @@ def fit_trees(
     seed gives the same model again, and losing an executor never repeats the scan behind them.
     """
     columns = [*features, "label", "weight", *keep]
-    rows = checkpoint(cells.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns))
-    if rows.isEmpty():
+    arranged = cells.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns)
+    rows = checkpoint(arranged)
+    n_rows, *varying = rows.agg(F.count("*"), *map(varies, features)).first()
+    if n_rows == 0:
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(rows)
+    # A forest ends a branch when it draws a feature that cannot split, so constants are left out.
+    slots = [slot for slot, is_varying in enumerate(varying) if is_varying] or [0]
+    assembler = VectorAssembler(inputCols=list(features), outputCol="inputs")
+    slicer = VectorSlicer(inputCol="inputs", outputCol="features", indices=slots)
+    return Pipeline(stages=[assembler, slicer, estimator]).fit(rows)
+
+
+def _importances(model: PipelineModel) -> list[tuple[int, str, float]]:
+    assembler, slicer, trees = model.stages[-3:]
+    shares = zip(slicer.getIndices(), trees.featureImportances.toArray().tolist())
+    return [(slot, assembler.getInputCols()[slot], share) for slot, share in shares if share]
 
 
 def tree_feature_importance(
     spark: SparkSession, models: Mapping[str, PipelineModel | None]
 ) -> DataFrame:
     """Each feature's share of the squared error that a model's splits remove, unless it is 0."""
-    rows = []
-    for name, model in models.items():
-        if model is not None:
-            assembler, trees = model.stages[-2:]
-            shares = zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist())
-            rows += [(name, i, feature, share) for i, (feature, share) in enumerate(shares) if share]
+    rows = [(name, *row) for name, model in models.items() if model for row in _importances(model)]
     return small_table(
         spark, rows, "model string, feature_index int, feature string, importance double"
     )

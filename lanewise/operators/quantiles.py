@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.joins import join_groups
 
-# asinh grows like a logarithm in both directions, so a band spans about 0.1% of its values' size
-# and no pass is needed to learn their range.
-_BANDS_PER_UNIT = 1024
+# Bands are logarithmic, each about 0.1% wide, so no pass is needed to learn the values' range.
+_BAND = "floor(signum(value) * log1p(abs(double(value))) * 1024)"
 
 
 def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +31,7 @@ def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
     """Per group, ``n`` and the values at one-based ``ranks``, which are expressions of ``n``."""
-    banded = counts.withColumn("band", F.floor(F.asinh("value") * _BANDS_PER_UNIT))
+    banded = counts.withColumn("band", F.expr(_BAND))
     holds_rank = {
         name: rank.between(F.expr("last_rank - weight + 1"), F.col("last_rank"))
         for name, rank in ranks.items()

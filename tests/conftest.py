@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lanewise.session import get_session
+from tests.odd_data import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +22,15 @@ def spark():
 def sample_dir() -> str:
     """A data folder with about 80,000 readings."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A data folder full of nulls, copies, extreme values and malformed files."""
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
