@@ -44,7 +44,7 @@ def header_column(header: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``, or null unless it is spelt as one and lies in its range."""
+    """``text`` as ``data_type``; null if it is empty, misspelt or out of the type's range."""
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(_SPELLING[data_type]), text.try_cast(data_type))

@@ -20,4 +20,7 @@ def unit_type() -> Column:
 
 def device_part(index: int) -> Column:
     """The token at a zero-based ``index``, or null if the id is too short."""
-    return F.expr(f"get(split(device_id, '-'), {index})")
+    # Slicing the id works on its bytes, where splitting it would decode every row.
+    before, through = (f"substring_index(device_id, '-', {count})" for count in (index, index + 1))
+    exists = f"{before} != device_id" if index else "true"
+    return F.expr(f"if({exists}, substring_index({through}, '-', -1), null)")

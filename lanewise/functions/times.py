@@ -49,9 +49,10 @@ def is_valid_clock(clock: str) -> Column:
 
 def clock_text(clock: str) -> Column:
     """An ``HHmmss`` column as ``HH:mm:ss``: 500 gives ``00:05:00``."""
-    digits = f"lpad(string({clock}), 6, '0')"
-    parts = ", ".join(f"substr({digits}, {start}, 2)" for start in (1, 3, 5))
-    return F.when(is_valid_clock(clock), F.expr(f"concat_ws(':', {parts})"))
+    # Looking the digits up is several times faster than formatting them.
+    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    parts = (F.get(two_digits, F.expr(f"int({clock} div {unit} % 100)")) for unit in (10000, 100, 1))
+    return F.when(is_valid_clock(clock), F.concat_ws(":", *parts))
 
 
 def reading_date(year: int) -> Column:

@@ -9,6 +9,8 @@ from lanewise.operators.forecasting import hourly_series
 from lanewise.schema import DEFAULT_SEED, DEFAULT_YEAR
 from lanewise.sources.workspace import checkpoint
 
+_MAX_STARTS = 5
+
 
 def daily_profiles(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each detector's mean volume at the 24 hours of the day, as shares that add up to 1.
@@ -27,18 +29,28 @@ def daily_profiles(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def _k_means(vectors: DataFrame, k: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """The rows with their group as ``prediction``, and the groups by their smallest detector."""
+    # Unlike the default solver, this one copes with fewer than k different profiles.
+    kmeans = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, solver="row")
+    grouped = kmeans.fit(vectors).transform(vectors)
+    firsts = grouped.groupBy("prediction").agg(F.min("detector_id").alias("first")).collect()
+    return grouped, [group.prediction for group in sorted(firsts, key=lambda group: group.first)]
+
+
 def traffic_pattern_clusters(
     readings: DataFrame, year: int = DEFAULT_YEAR, k: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``daily_profiles`` with a k-means ``cluster``, numbered from 0 by its smallest detector."""
     profiles = checkpoint(daily_profiles(readings, year).sortWithinPartitions("detector_id"))
-    if profiles.isEmpty():
+    possible = profiles.select("profile").distinct().limit(k).count()
+    if possible < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # Unlike the default solver, this one copes with fewer than k different profiles.
-    kmeans = KMeans(k=k, seed=seed, initSteps=k, maxIter=200, tol=1e-9, solver="row")
-    grouped = kmeans.fit(vectors).transform(vectors)
-    first_members = grouped.groupBy("prediction").agg(F.min("detector_id").alias("first")).collect()
-    order = [group.prediction for group in sorted(first_members, key=lambda group: group.first)]
+    # An unlucky start can leave a group empty.
+    for attempt in range(_MAX_STARTS):
+        grouped, order = _k_means(vectors, k, seed + attempt)
+        if len(order) == possible:
+            break
     cluster = F.array_position(F.lit(order), F.col("prediction")) - 1
     return grouped.select("detector_id", "profile", cluster.cast("int").alias("cluster"))

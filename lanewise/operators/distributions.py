@@ -18,6 +18,7 @@ from lanewise.schema import DEFAULT_SEED
 
 TOTAL_MEASURES = ("total_speed", "total_count", "total_occupancy")
 
+_HEATS = 1024
 _BOX = ("reading_date", "measure")
 _BOX_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -80,16 +81,27 @@ def measure_pair_density(
     return count_by(occupied, *occupied.columns)
 
 
+def _first_drawn(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows by ``draw``, and ``n``, the rows that it stands for."""
+    drawn = Window.partitionBy(*by).orderBy("draw", "detector_id")
+    whole = drawn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = {"place": F.row_number().over(drawn), "n": F.sum("stands_for").over(whole)}
+    return rows.withColumns(counted).where(F.col("place") <= limit)
+
+
 def scatter_sample(totals: DataFrame, per_day: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable sample of detectors for each day; ``weight`` is how many each stands for."""
-    known = totals.where("reading_date is not null and detector_id is not null")
+    """A repeatable sample of detectors for each day; ``weight`` is how many each stands for.
+
+    A day's detectors first compete in heats, so that no task has to hold all of them.
+    """
     draw = seeded_digest(seed, F.col("reading_date"), F.col("detector_id"))
-    # Spark applies a limit on a row number before the shuffle too, so no day is gathered whole.
-    place = F.row_number().over(Window.partitionBy("reading_date").orderBy(draw, "detector_id"))
-    return (
-        known.withColumn("place", place)
-        .where(F.col("place") <= per_day)
-        .join(count_by(known, "reading_date"), "reading_date")
-        .withColumn("weight", F.expr(f"n / least(n, {per_day})"))
-        .drop("place", "n")
+    known = totals.where("reading_date is not null and detector_id is not null")
+    entrants = known.withColumns({"draw": draw, "stands_for": F.lit(1)})
+    heat = F.pmod(F.xxhash64("detector_id"), F.lit(_HEATS))
+    winners = _first_drawn(entrants.withColumn("heat", heat), ["reading_date", "heat"], per_day)
+    finalists = winners.withColumn("stands_for", F.expr("if(place = 1, n, 0)"))
+    return _first_drawn(finalists, ["reading_date"], per_day).selectExpr(
+        "reading_date",
+        *(name for name in totals.columns if name != "reading_date"),
+        f"n / least(n, {per_day}) as weight",
     )

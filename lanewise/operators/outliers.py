@@ -17,6 +17,9 @@ from lanewise.schema import MEASURES
 FENCE_FACTOR = 1.5
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+# At this size a KLL sketch places 99 in 100 ranks within 0.02% of the number of values.
+_SKETCH_SIZE = 16384
+
 
 def with_fences(quartiles: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
     """Add ``lower_fence`` and ``upper_fence`` to rows with ``q1`` and ``q3``."""
@@ -86,24 +89,22 @@ def fence_report(
 
 
 def approx_fence_report(
-    rows: DataFrame,
-    measures: Sequence[str] = MEASURES,
-    k: float = FENCE_FACTOR,
-    accuracy: int = 5000,
+    rows: DataFrame, measures: Sequence[str] = MEASURES, k: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Quartiles and fences from fixed-size sketches; a rank is off by at most n / ``accuracy``."""
+    """Quartiles and fences from one fixed-size KLL sketch per measure; no value is shuffled."""
 
     def summary(measure: str) -> Column:
         value = F.when(is_finite(measure), F.col(measure).cast("double"))
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-        return F.struct(
-            F.lit(measure).alias("column_name"),
-            F.count(value).alias("n"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        )
+        sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch")
+        return F.struct(F.lit(measure).alias("column_name"), F.count(value).alias("n"), sketch)
 
+    quartiles = (
+        f"if(n > 0, kll_sketch_get_quantile_double(sketch, {share}d), null) as {name}"
+        for name, share in QUARTILES.items()
+    )
     summaries = rows.agg(F.array(*map(summary, measures)).alias("summaries"))
-    return with_fences(summaries.select(F.inline("summaries")), k)
+    estimates = summaries.select(F.inline("summaries")).selectExpr("column_name", "n", *quartiles)
+    return with_fences(estimates, k)
 
 
 def detector_outlier_rates(readings: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:

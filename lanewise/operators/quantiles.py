@@ -7,21 +7,21 @@ totals show which band holds each wanted rank, and only those bands are sorted.
 
 import operator
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lanewise.operators.joins import join_groups
 
-# Bands are logarithmic, each about 0.1% wide, so no pass is needed to learn the values' range.
-_BAND = "floor(signum(value) * log1p(abs(double(value))) * 1024)"
-
 
 def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell: the ``keep`` columns, the ``measure``'s name and its ``value``."""
-    cells = rows.unpivot(list(keep), list(measures), "measure", "value")
-    return cells.where("value is not null")
+    # Without the aliases Spark fails to see that two uses of the result can share a shuffle.
+    kept = [F.col(name).alias(name) for name in keep]
+    return rows.unpivot(kept, list(measures), "measure", "value").where("value is not null")
 
 
 def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -29,37 +29,57 @@ def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by, "value").agg(F.count("*").alias("weight"))
 
 
-def _values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
-    """Per group, ``n`` and the values at one-based ``ranks``, which are expressions of ``n``."""
-    banded = counts.withColumn("band", F.expr(_BAND))
+def _band(counts: DataFrame) -> Column:
+    """An ordered cut of the values that needs no pass to learn their range.
+
+    By their square root, 32-bit integers form under 100,000 bands of under 100,000 values each.
+    Other numbers go by their logarithm, in bands about 0.1% wide.
+    """
+    is_whole = isinstance(counts.schema["value"].dataType, IntegralType)
+    size = "sqrt(abs(double(value)))" if is_whole else "log1p(abs(value)) * 1024"
+    return F.expr(f"floor(signum(value) * {size})")
+
+
+def _values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Per group, ``n`` and the values at one-based ``ranks``, which are SQL over ``n``."""
+    banded = counts.withColumn("band", _band(counts))
     holds_rank = {
-        name: rank.between(F.expr("last_rank - weight + 1"), F.col("last_rank"))
+        name: F.expr(f"last_rank - weight < {rank} and {rank} <= last_rank")
         for name, rank in ranks.items()
     }
-    bands = Window.partitionBy(*by).orderBy("band")
-    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = Window.partitionBy(*by).orderBy("band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.sum("weight")
     wanted_bands = (
         banded.groupBy(*by, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns({"last_rank": F.sum("weight").over(bands), "n": F.sum("weight").over(all_bands)})
+        .agg(weight.alias("weight"))
+        .withColumns({"last_rank": weight.over(group), "n": weight.over(whole_group)})
         .where(reduce(operator.or_, holds_rank.values()))
-        .select(*by, "band", "n", F.expr("last_rank - weight as below"))
+        .selectExpr(*by, "band", "n", "last_rank - weight as below")
     )
     in_band = Window.partitionBy(*by, "band").orderBy("value")
     picks = (F.max(F.when(held, F.col("value"))).alias(name) for name, held in holds_rank.items())
     return (
         join_groups(banded, wanted_bands, [*by, "band"])
-        .withColumn("last_rank", F.col("below") + F.sum("weight").over(in_band))
+        .withColumn("last_rank", F.col("below") + weight.over(in_band))
         .groupBy(*by, "n")
         .agg(*picks)
     )
 
 
+def _ratio(share: float) -> tuple[int, int]:
+    """The share as written, so that ranks come from whole-number arithmetic: 0.15 is 3/20."""
+    return Fraction(str(share)).as_integer_ratio()
+
+
 def discrete_quantiles(
     counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """Per group of ``value_counts``: ``n``, and for each share p the value at rank ceil(p * n)."""
-    ranks = {name: F.expr(f"greatest(ceil({share} * n), 1)") for name, share in shares.items()}
+    ranks = {}
+    for name, share in shares.items():
+        parts, whole = _ratio(share)
+        ranks[name] = f"greatest(({parts} * n + {whole - 1}) div {whole}, 1)"
     return _values_at_ranks(counts, by, ranks)
 
 
@@ -69,9 +89,10 @@ def interpolated_quantiles(
     """Like ``discrete_quantiles``, but interpolated linearly at zero-based position p * (n - 1)."""
     ranks, results = {}, []
     for name, share in shares.items():
-        position = f"double({share}) * (n - 1)"
+        parts, whole = _ratio(share)
         low, high = f"{name}_low", f"{name}_high"
-        ranks[low] = F.expr(f"floor({position}) + 1")
-        ranks[high] = F.expr(f"ceil({position}) + 1")
-        results.append(f"{low} + ({position}) % 1 * (double({high}) - {low}) as {name}")
+        ranks[low] = f"{parts} * (n - 1) div {whole} + 1"
+        ranks[high] = f"least({ranks[low]} + 1, n)"
+        fraction = f"{parts} * (n - 1) % {whole} / {whole}"
+        results.append(f"{low} + {fraction} * (double({high}) - {low}) as {name}")
     return _values_at_ranks(counts, by, ranks).selectExpr(*by, "n", *results)

@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 from lanewise.functions.times import SECONDS_PER_DAY
 
 
-def _daily_pieces(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The runs within each day, one row for each."""
+def _daily_pieces(series: DataFrame, keys: Sequence[str], skip_lone_rows: bool) -> DataFrame:
+    """The runs within each day, one row for each. A day's first and last row are never skipped."""
     day = Window.partitionBy(*keys, "day_no").orderBy("second_no")
     state = F.col("state")
-    marked = series.withColumn("day_no", F.floor(F.col("second_no") / SECONDS_PER_DAY)).withColumns(
-        {
-            "row_no": F.row_number().over(day),
-            "next_second": F.lead("second_no").over(day),
-            "like_previous": state.eqNullSafe(F.lag(state).over(day)),
-            "like_next": state.eqNullSafe(F.lead(state).over(day)),
-        }
-    )
-    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins = F.expr("row_no = 1 or not like_previous")
-    return (
-        marked.withColumns(
+    bounds = (
+        series.withColumn("day_no", F.floor(F.col("second_no") / SECONDS_PER_DAY))
+        .withColumns(
             {
-                "first_row": F.max(F.when(begins, F.col("row_no"))).over(so_far),
-                "first_second": F.max(F.when(begins, F.col("second_no"))).over(so_far),
+                "row_no": F.row_number().over(day),
+                "next_second": F.lead("second_no").over(day),
+                "like_previous": state.eqNullSafe(F.lag(state).over(day)),
+                "like_next": state.eqNullSafe(F.lead(state).over(day)),
             }
         )
-        .where("next_second is null or not like_next")
+        .selectExpr(
+            "*",
+            "row_no = 1 or not like_previous as begins",
+            "next_second is null or not like_next as ends",
+        )
+        .where("begins or ends")
+    )
+    if skip_lone_rows:
+        bounds = bounds.where("begins != ends or row_no = 1 or next_second is null")
+
+    def at_beginning(column: str) -> Column:
+        return F.when(F.col("begins"), F.col(column)).otherwise(F.lag(column).over(day))
+
+    return (
+        bounds.withColumns(
+            {"first_row": at_beginning("row_no"), "first_second": at_beginning("second_no")}
+        )
+        .where("ends")
         .selectExpr(
             *keys,
             "day_no",
@@ -56,7 +66,8 @@ def find_runs(
     Runs are found day by day, so a window holds at most 86,400 rows however busy a key is. Only
     each day's first and last piece can cross midnight, so only those two are then joined up.
     """
-    pieces = _daily_pieces(series.select(*keys, "second_no", state.alias("state")), keys)
+    states = series.select(*keys, "second_no", state.alias("state"))
+    pieces = _daily_pieces(states, keys, skip_lone_rows=min_length > 1)
     long_enough = F.expr(f"state is not null and n >= {min_length}")
     at_midnight = F.expr("opens_day or closes_day")
     chain = Window.partitionBy(*keys, "inside_day").orderBy("first_second")

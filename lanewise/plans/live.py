@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.jobs import backfill
 from lanewise.jobs.corrections import CorrectedReadings
 from lanewise.jobs.day_totals import DayTotals
-from lanewise.jobs.incremental import arrival_batches
+from lanewise.jobs.incremental import IncrementalJob, arrival_batches
 from lanewise.plans.forecasts import detector_hours
 from lanewise.plans.loading import JUDGED_LINES, LOAD_READING_FILES_SQL
 from lanewise.plans.sql_terms import DATED, FAILED, MEASURED_SPEED, TIMED_ONCE, VEHICLE_SPEED
 from lanewise.schema import MEASUREMENT_KEY
-from lanewise.sources.tables import load_readings, load_table
+from lanewise.sources.tables import load_readings, load_table, table_path
 from lanewise.sources.workspace import scratch_dir
 from lanewise.streaming.congestion import SiteCongestion
 from lanewise.streaming.failures import DeviceHealth, FailureAlerts
-from lanewise.streaming.feed import replay
+from lanewise.streaming.feed import replay, stream_deliveries, stream_readings
 from lanewise.streaming.ingest import FileIngest
 from lanewise.streaming.volume import ForecastDeviation, HourlyTrend
 
@@ -23,6 +23,11 @@ BATCHES = 3
 _KEY = ", ".join(MEASUREMENT_KEY)
 _IDENTIFIED = " AND ".join(f"{name} IS NOT NULL" for name in MEASUREMENT_KEY)
 
+
+def _replay_readings(job: IncrementalJob, data_dir: str) -> DataFrame:
+    return replay(job, stream_readings, table_path(data_dir, "lane_readings"), BATCHES)
+
+
 UPSERT_CORRECTED_READINGS_SQL = f"""
 SELECT * FROM lane_readings WHERE {_IDENTIFIED}
 QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY received_at DESC, reading_id DESC) = 1"""
@@ -80,7 +85,7 @@ FROM contents LEFT JOIN counts USING (file_id) GROUP BY file_name"""
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the exports in, each content once; gives the load log per file name."""
     job = FileIngest(spark, scratch_dir(spark, "file-ingest"))
-    return replay(job, load_table(spark, data_dir, "reading_files"), BATCHES)
+    return replay(job, stream_deliveries, table_path(data_dir, "reading_files"), BATCHES)
 
 
 STREAM_HOURLY_TREND_SQL = f"""
@@ -92,7 +97,7 @@ FROM {TIMED_ONCE} WHERE lane_count IS NOT NULL GROUP BY hour_start"""
 def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume trend, as the stream of readings leaves it."""
     job = HourlyTrend(spark, scratch_dir(spark, "hourly-trend"))
-    return replay(job, load_readings(spark, data_dir), BATCHES)
+    return _replay_readings(job, data_dir)
 
 
 STREAM_DEVICE_HEALTH_SQL = f"""
@@ -105,7 +110,7 @@ FROM {TIMED_ONCE} WHERE device_id IS NOT NULL GROUP BY device_id"""
 def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices' status board, as the stream of readings leaves it."""
     job = DeviceHealth(spark, scratch_dir(spark, "device-health"))
-    return replay(job, load_readings(spark, data_dir), BATCHES)
+    return _replay_readings(job, data_dir)
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -122,7 +127,7 @@ GROUP BY ALL"""
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's failed readings grouped into incidents, so that one fault raises one alert."""
     job = FailureAlerts(spark, scratch_dir(spark, "failure-alerts"))
-    return replay(job, load_readings(spark, data_dir), BATCHES)
+    return _replay_readings(job, data_dir)
 
 
 STREAM_SITE_CONGESTION_SQL = f"""
@@ -141,7 +146,7 @@ def stream_site_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that the stream shows to be slow over three hours, with their positions."""
     locations = load_table(spark, data_dir, "site_locations")
     job = SiteCongestion(spark, scratch_dir(spark, "site-congestion"), locations)
-    return replay(job, load_readings(spark, data_dir), BATCHES)
+    return _replay_readings(job, data_dir)
 
 
 STREAM_FORECAST_DEVIATION_SQL = f"""
@@ -155,7 +160,6 @@ WHERE NOT is_history AND expected > 0 AND actual NOT BETWEEN expected / 2 AND ex
 
 def stream_forecast_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed detector-hours that lie far above or below the calendar forecast."""
-    readings = load_readings(spark, data_dir)
     job = ForecastDeviation(spark, scratch_dir(spark, "forecast-deviation"))
-    job.learn(readings)
-    return replay(job, readings, BATCHES)
+    job.learn(load_readings(spark, data_dir))
+    return _replay_readings(job, data_dir)

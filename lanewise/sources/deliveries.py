@@ -12,43 +12,59 @@ from pyspark.sql import functions as F
 from lanewise.functions.csv_text import header_column, parse_value, split_fields
 from lanewise.schema import LOCATION_FIELDS, READING_FIELDS
 
+_LINES_PER_BLOCK = 500
 # The kinds of value met in a column, as bits. The numeric kinds run from narrow to wide.
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _TEXT = 1, 2, 4, 8, 16
 
 
-def _lines(files: DataFrame, per_file: Sequence[Column | str]) -> DataFrame:
-    """One row per non-empty line, header included: ``line_no``, ``line`` and its ``fields``.
+def _evaluated_once(value: Column) -> Column:
+    """Spark copies an expression into each filter that uses it, but never copies a generator."""
+    return F.explode(F.array(value))
 
-    ``per_file`` is evaluated once for each file and may use ``header``, the first line's fields.
+
+def _blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Files cut into blocks of lines, each with the file's ``header`` fields, evenly spread.
+
+    Parsing a line costs far more than shuffling it, so one huge file is not left to one task.
     """
-    first_line = F.regexp_extract("content", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    headed = files.withColumn("header", F.when(first_line != "", split_fields(first_line)))
-    described = headed.select(*per_file, F.array_size("header").alias("width"), "content")
-    lines = (
-        described.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
-        .drop("content")
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return (
+        files.withColumn("lines", _evaluated_once(lines))
+        .withColumn("skipped", F.expr(f"explode(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}))"))
+        .selectExpr(
+            "file_id",
+            *keep,
+            "skipped",
+            "nullif(lines[0], '') as header",
+            f"slice(lines, skipped + 1, {_LINES_PER_BLOCK}) as block",
+        )
+        .hint("rebalance", "file_id", "skipped")
+        .withColumn("header", _evaluated_once(split_fields(F.col("header"))))
+    )
+
+
+def _lines(blocks: DataFrame) -> DataFrame:
+    """One row per non-empty line, the header included: ``line_no``, ``line`` and its ``fields``."""
+    return (
+        blocks.select("*", F.posexplode("block").alias("place", "line"))
+        .drop("block")
         .where("line != ''")
-        .withColumn("line_no", F.col("line_no") + 1)
+        .withColumn("line_no", F.expr("skipped + place + 1"))
+        .withColumn("fields", _evaluated_once(split_fields(F.col("line"))))
     )
-    # Parsing costs far more than reading, so a shuffle pays when input splits are too few to
-    # occupy the cluster. With enough splits, every task already has a similar share of the text.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "file_id", "line_no")
-    # A generator is never inlined, so each line is split once however often `fields` is used.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
 
 
 def _text_columns(files: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Data lines with each named column as text, and the ``reason`` if a line is misshapen."""
     columns = F.transform("header", header_column)
     slots = F.transform(F.lit(list(names)), lambda name: F.array_position(columns, name) - 1)
-    lines = _lines(files, ["file_id", *keep, slots.cast("array<int>").alias("slots")])
+    layout = {"slots": slots.cast("array<int>"), "width": F.array_size("header")}
+    lines = _lines(_blocks(files, keep).withColumns(layout))
     return lines.where("line_no > 1").selectExpr(
         "file_id",
         "line_no",
         *keep,
-        *(f"nullif(get(fields, slots[{i}]), '') as `{name}`" for i, name in enumerate(names)),
+        *(f"get(fields, get(slots, {i})) as `{name}`" for i, name in enumerate(names)),
         """case when width is null then 'unreadable header'
                 when fields is null then 'broken quoting'
                 when size(fields) != width then 'wrong field count'
@@ -64,14 +80,15 @@ def parse_reading_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     rejected line also has a ``reason`` and its raw text in ``line``; both are null otherwise.
     """
     lines = _text_columns(files, list(READING_FIELDS), keep)
-    typed = {name: kind for name, kind in READING_FIELDS.items() if kind != "string"}
-    misfits = (
-        F.when(lines[name].isNotNull() & parse_value(lines[name], kind).isNull(), f"invalid {name}")
-        for name, kind in typed.items()
-    )
-    return lines.withColumn("reason", F.coalesce("reason", *misfits)).withColumns(
-        {name: F.col(name).try_cast(kind) for name, kind in typed.items()}
-        | {"line": F.expr("if(reason is null, null, line)")}
+    values = {name: parse_value(lines[name], kind) for name, kind in READING_FIELDS.items()}
+    typed = [name for name, kind in READING_FIELDS.items() if kind != "string"]
+    given = {f"has_{name}": F.expr(f"{name} != ''") for name in typed}
+    misfits = " ".join(f"when has_{name} and {name} is null then 'invalid {name}'" for name in typed)
+    return (
+        lines.withColumns(values | given)
+        .withColumn("reason", _evaluated_once(F.expr(f"coalesce(reason, case {misfits} end)")))
+        .withColumn("line", F.expr("if(reason is null, null, line)"))
+        .drop(*given)
     )
 
 
@@ -116,8 +133,8 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _lines(files, ["file_id", "header"])
-        .where("array_size(fields) = width")
+        _lines(_blocks(files))
+        .where("array_size(fields) = array_size(header)")
         .select("*", F.posexplode("fields").alias("slot", "value"))
         .groupBy("file_id", F.expr("slot + 1 as position"), F.expr("header[slot] as column_name"))
         .agg(F.bit_or(kind).alias("kinds"))

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.sources.filesystem import Folder
@@ -27,7 +26,8 @@ def _manifest_name(version: int) -> str:
 
 def labels_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that ``rows`` fall in."""
-    return sorted(rows.agg(F.collect_set(partition).cast("array<string>")).first()[0])
+    labels = rows.select(partition.alias("label")).distinct().selectExpr("string(label)")
+    return sorted(label for (label,) in labels.collect())
 
 
 class TableStore:

@@ -1,6 +1,7 @@
 """Streams of arriving readings and files, and running a job on one."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from lanewise.sources.files import deliveries_from
 from lanewise.sources.filesystem import Folder
 
 FILES_PER_BATCH = 1000
+_MIN_ROWS_PER_FILE = 50_000
+
+Source = Callable[[SparkSession, str, int], DataFrame]
 
 
 def week_of(hour_no: str) -> Column:
@@ -41,36 +45,48 @@ def stream_deliveries(
     return deliveries_from(_reader(spark, files_per_batch), folder)
 
 
-def _start(job: IncrementalJob, selected: DataFrame, name: str, every: str | None) -> StreamingQuery:
+def follow(
+    job: IncrementalJob, stream: DataFrame, every: str | None = None, name: str = "feed"
+) -> StreamingQuery:
+    """Feed ``stream`` to ``job``, resuming from the progress that the job keeps under ``name``.
+
+    With an interval such as ``"5 minutes"`` the query runs until stopped. Without, it ends once
+    it has caught up. If it stops between storing a batch and recording that, the batch comes again
+    and the job recognises its rows.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        selected.writeStream.foreachBatch(lambda batch, _: job.commit(batch))
+        job.select(stream)
+        .writeStream.foreachBatch(lambda batch, _: job.commit(batch))
         .option("checkpointLocation", f"{job.root}/{name}_progress")
         .trigger(**trigger)
         .start()
     )
 
 
-def follow(job: IncrementalJob, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Feed ``stream`` to ``job``, resuming from the progress kept under the job's root.
+def _in_several_files(job: IncrementalJob, path: str, batches: int) -> tuple[str, int]:
+    """A folder that holds the table in at least ``batches`` files, and their number.
 
-    With an interval such as ``"5 minutes"`` the query runs until stopped. Without, it ends once
-    it has caught up. If it stops between storing a batch and recording that, the batch comes again
-    and the job recognises its rows.
+    A large table is that already. One of fewer files is cut up once, under the job's root.
     """
-    return _start(job, job.select(stream), "feed", every)
-
-
-def replay(job: IncrementalJob, archive: DataFrame, batches: int = 3) -> DataFrame:
-    """Stream an archived table through ``job`` in about ``batches`` steps; returns its result.
-
-    This builds a new view's state from history. What the job needs of the archive is first laid
-    out under its root as files of limited size, so a replay that stops can resume.
+    table = job.spark.read.parquet(path)
+    if (n_files := len(table.inputFiles())) >= max(batches, 2):
+        return path, n_files
+    root, copy = Folder(job.spark, job.root), "archive.parquet"
+    if not root.exists(copy):
+        per_batch = math.ceil(table.count() / batches)
+        per_core = max(per_batch // job.spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+        root.publish_table(copy, table, rows_per_file=min(per_batch, per_core))
+    return root.child(copy), sum(name.endswith(".parquet") for name in root.names_in(copy))
+
+
+def replay(job: IncrementalJob, source: Source, path: str, batches: int = 3) -> DataFrame:
+    """Stream the archived table at ``path`` through ``job`` in about ``batches`` steps.
+
+    This builds a new view from history, after which it can ``follow`` the live feed. ``source`` is
+    ``stream_readings`` or ``stream_deliveries``. Returns the job's result.
     """
-    selected, root = job.select(archive), Folder(job.spark, job.root)
-    if not root.exists("replay"):
-        root.publish_table("replay", selected, math.ceil(archive.count() / batches))
-    n_files = len(job.spark.read.schema(selected.schema).parquet(root.child("replay")).inputFiles())
-    reader = _reader(job.spark, math.ceil(n_files / batches)).schema(selected.schema)
-    _start(job, reader.parquet(root.child("replay")), "replay", every=None).awaitTermination()
+    folder, n_files = _in_several_files(job, path, batches)
+    stream = source(job.spark, folder, math.ceil(n_files / batches))
+    follow(job, stream, name="archive").awaitTermination()
     return job.result()

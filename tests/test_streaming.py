@@ -90,11 +90,13 @@ def test_late_readings_withdraw_a_deviation(spark, root, deliver):
     assert deliver(job, reading("2022-12-19 07:30", lane_count=1)).isEmpty()
 
 
-def test_the_live_feed_carries_on_from_a_replayed_archive(spark, root, deliver):
-    archive = [reading(f"2022-12-0{day}") for day in range(1, 5)]
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_the_live_feed_carries_on_from_a_replayed_archive(spark, root, deliver, tmp_path, n_files):
+    archive, path = [reading(f"2022-12-0{day}") for day in range(1, 5)], str(tmp_path / "archive")
+    feed(spark, *archive).repartition(n_files).write.parquet(path)
     job = DeviceHealth(spark, root)
     for _ in range(2):
-        assert replay(job, feed(spark, *archive), batches=2).first().n_readings == 4
+        assert replay(job, stream_readings, path, batches=2).first().n_readings == 4
     assert deliver(job, archive[-1], reading("2022-12-09")).first().n_readings == 5
 
 
