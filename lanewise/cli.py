@@ -1,6 +1,7 @@
 """The command line: run the study, make a report, load files, or follow the live feed."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -42,13 +43,16 @@ def _summary(documented: object) -> str:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole study, from raw files to stored reports."""
-    stored = run_study(spark, args.readings, args.locations, args.boundaries, args.output, args.year)
+    inputs = (args.readings, args.locations, args.boundaries)
+    stored = run_study(spark, *inputs, args.output, args.year)
     stored.show(truncate=False)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make one report from the tables in a data folder."""
-    report = REPORTS[args.name](spark, args.data)
+    make = REPORTS[args.name]
+    options = inspect.signature(make).parameters.keys() & {"year", "cutoff"}
+    report = make(spark, args.data, **{option: getattr(args, option) for option in options})
     if args.output:
         report.write.parquet(args.output)
     else:
@@ -88,6 +92,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         job.result().show(truncate=40)
 
 
+def _add_year(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--year", type=int, default=DEFAULT_YEAR, help="the year of the readings")
+
+
+def _add_cutoff(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--cutoff", type=date.fromisoformat, default=DEFAULT_CUTOFF, help="the first forecast day"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanewise", description=__doc__)
     parser.add_argument("--master", help="a Spark master; leave it out under spark-submit")
@@ -103,12 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     for place in ("--readings", "--locations", "--boundaries"):
         study.add_argument(place, required=True, help=_RAW_FILES)
     study.add_argument("--output", required=True, help="the folder for the reports")
-    study.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    _add_year(study)
 
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
     report.add_argument("--data", required=True, help="the folder with the Parquet tables")
     report.add_argument("--output", help="a new folder to write to, in place of showing rows")
+    _add_year(report)
+    _add_cutoff(report)
 
     load, backfill = command("load", _load), command("backfill", _backfill)
     for files_job in (load, backfill):
@@ -122,12 +138,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--feed", required=True, help="the folder in which files land")
         job.add_argument("--store", required=True, help="the folder for tables and progress")
         job.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
-        job.add_argument("--year", type=int, default=DEFAULT_YEAR)
+        _add_year(job)
         if kind is SiteCongestion:
             job.add_argument("--locations", required=True, help="the Parquet site register")
         if kind is ForecastDeviation:
             job.add_argument("--history", required=True, help="a Parquet table of past readings")
-            job.add_argument("--cutoff", type=date.fromisoformat, default=DEFAULT_CUTOFF)
+            _add_cutoff(job)
     return parser
 
 

@@ -51,7 +51,8 @@ def clock_text(clock: str) -> Column:
     """An ``HHmmss`` column as ``HH:mm:ss``: 500 gives ``00:05:00``."""
     # Looking the digits up is several times faster than formatting them.
     two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
-    parts = (F.get(two_digits, F.expr(f"int({clock} div {unit} % 100)")) for unit in (10000, 100, 1))
+    numbers = (F.expr(f"int({clock} div {unit} % 100)") for unit in (10000, 100, 1))
+    parts = (F.get(two_digits, number) for number in numbers)
     return F.when(is_valid_clock(clock), F.concat_ws(":", *parts))
 
 

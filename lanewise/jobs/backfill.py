@@ -10,11 +10,17 @@ from lanewise.sources.store import TableStore
 _KEY = list(MEASUREMENT_KEY)
 
 
+def _without(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    # Making the keys distinct first stops a much-repeated measurement from flooding one task.
+    known_keys = known.select(*_KEY).distinct()
+    return candidates.join(known_keys, _KEY, "left_anti").select(*candidates.columns)
+
+
 def missing_measurements(files: DataFrame, readings: DataFrame) -> DataFrame:
     """For each logged measurement that ``readings`` lacks, its last line in the newest file."""
     logged = accepted_lines(parse_reading_lines(files, keep=["received_at"])).dropna(subset=_KEY)
-    newest = latest_by(logged, _KEY, order=["received_at", "file_id", "line_no"]).drop("received_at")
-    return newest.join(readings.select(*_KEY).distinct(), _KEY, "left_anti").select(*newest.columns)
+    newest = latest_by(logged, _KEY, ["received_at", "file_id", "line_no"]).drop("received_at")
+    return _without(newest, readings)
 
 
 def backfill_from_files(files: DataFrame, readings: DataFrame, root: str) -> DataFrame:
@@ -22,6 +28,6 @@ def backfill_from_files(files: DataFrame, readings: DataFrame, root: str) -> Dat
     missing = missing_measurements(files, readings)
     with TableStore(files.sparkSession, root) as store:
         if "backfill" in store:
-            missing = missing.join(store.read("backfill"), _KEY, "left_anti").select(*missing.columns)
+            missing = _without(missing, store.read("backfill"))
         store.append("backfill", missing)
     return store.read("backfill")

@@ -1,6 +1,7 @@
 """The frame of every job that keeps stored tables current, batch by batch."""
 
 from abc import ABC, abstractmethod
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,11 @@ def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     width = (last - first + 1) // count + 1
     cuts = [second_timestamp(F.lit(first - 1 + width * index)) for index in range(count + 1)]
     received = F.col("received_at")
-    return [rows.where((received >= start) & (received < end)) for start, end in zip(cuts, cuts[1:])]
+    return [rows.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
 
 
 class IncrementalJob(ABC):
-    """Keeps tables in the store at ``root``. All that a batch changes appears at once or not at all.
+    """Keeps tables in the store at ``root``. A batch's changes appear at once or not at all.
 
     Subclasses make ``update`` indifferent to rows that it has seen before. A job can then be
     stopped at any moment and given any batch again, by hand or by ``streaming.feed.follow``.

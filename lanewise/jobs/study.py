@@ -29,7 +29,7 @@ from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.deliveries import parse_locations
 from lanewise.sources.files import read_deliveries
 from lanewise.sources.filesystem import Folder
-from lanewise.sources.geojson import parse_regions
+from lanewise.sources.geojson import read_regions
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +51,10 @@ def _model_scores(data: StudyData) -> DataFrame:
     return comparison.scores
 
 
+def _region_volume(data: StudyData) -> DataFrame:
+    return regions.region_volume(data.readings, data.locations, data.regions)
+
+
 def _daily_box_stats(data: StudyData) -> DataFrame:
     return distributions.daily_box_stats(trends.detector_day_totals(data.readings, data.year))
 
@@ -58,7 +62,7 @@ def _daily_box_stats(data: StudyData) -> DataFrame:
 # The slowest reports come first, so that the others are made while they run.
 REPORTS: dict[str, Callable[[StudyData], DataFrame]] = {
     "compare_regressors": _model_scores,
-    "region_volume": lambda data: regions.region_volume(data.readings, data.locations, data.regions),
+    "region_volume": _region_volume,
     "daily_box_stats": _daily_box_stats,
     "site_volume": lambda data: sites.site_volume(data.readings, data.locations),
     "hourly_volume_trend": lambda data: trends.hourly_volume_trend(data.readings, data.year),
@@ -95,7 +99,7 @@ def run_study(
 ) -> DataFrame:
     """Run or resume the study. Returns each stored report's row count and control total.
 
-    Each input is a place that ``sources.files.read_deliveries`` can read.
+    Each input is a raw file, a folder of them, or a ``.parquet`` table that holds them.
     """
     folder = Folder(spark, output)
     _claim(folder, {"inputs": [reading_files, location_files, boundary_files], "year": year})
@@ -118,7 +122,7 @@ def run_study(
         return stored("locations", lambda: parse_locations(read_deliveries(spark, location_files)))
 
     def polygons() -> DataFrame:
-        return stored("regions", lambda: parse_regions(read_deliveries(spark, boundary_files)))
+        return stored("regions", lambda: read_regions(spark, boundary_files))
 
     inputs = map_concurrently(spark, lambda load: load(), [readings, locations, polygons])
     data = StudyData(*inputs, year)

@@ -8,6 +8,7 @@ the vehicle count, get the smallest weights that fit best.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -69,23 +70,29 @@ class _Design:
     origin: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], label: str, weight: str = "1d"):
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], label: str, weight: str | None = None
+    ) -> Self | None:
+        """The design of ``rows``, or None if there are none."""
         values = [f"double(`{name}`)" for name in [*features, label]]
         origin = rows.selectExpr(*values).first()
         if origin is None:
             return None
         names = [*(f"x{index + 1}" for index in range(len(features))), "y"]
-        shifted = (f"{value} - ({at!r}d) as {name}" for value, at, name in zip(values, origin, names))
-        return cls(rows.selectExpr("1d as x0", *shifted, f"{weight} as w"), features, np.array(origin))
+        shifted = (f"{raw} - ({at!r}d) as {name}" for raw, at, name in zip(values, origin, names))
+        design = rows.selectExpr("1d as x0", *shifted, f"{weight or 1} as w")
+        return cls(design, features, np.array(origin))
 
     @property
     def terms(self) -> list[str]:
         return [f"x{index}" for index in range(len(self.features) + 1)]
 
     def vector_sum(self, factor: str) -> str:
+        """SQL for the sum of ``factor`` times each term."""
         return f"array({', '.join(f'sum({factor} * {term})' for term in self.terms)})"
 
     def matrix_sum(self, factor: str) -> str:
+        """SQL for the sum of ``factor`` times each pair of terms."""
         return f"array({', '.join(self.vector_sum(f'{factor} * {term}') for term in self.terms)})"
 
     def least_squares(self) -> np.ndarray:
@@ -93,6 +100,7 @@ class _Design:
         return _solve(*map(np.array, sums))
 
     def model(self, solution: np.ndarray) -> LinearModel:
+        """A solution as a model of the unshifted columns."""
         intercept = solution[0] + self.origin[-1] - solution[1:] @ self.origin[:-1]
         return LinearModel(self.features, [intercept, *solution[1:]])
 
@@ -109,7 +117,7 @@ def fit_least_squares(
     rows: DataFrame, features: Sequence[str], label: str, weight: str | None = None
 ) -> LinearModel | None:
     """Ordinary least squares with an intercept, in one pass. None if there are no rows."""
-    design = _Design.of(rows, features, label, weight or "1d")
+    design = _Design.of(rows, features, label, weight)
     return design and design.model(design.least_squares())
 
 

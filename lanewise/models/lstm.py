@@ -101,7 +101,8 @@ def _train_epoch(
                 unbiased_rate = rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
                 weights = weights - unbiased_rate * momentum / (np.sqrt(energy) + 1e-7)
         if seen:
-            columns = (np.arange(len(weights)), seen, weights, momentum, energy, steps, loss_sum / seen)
+            slots = np.arange(len(weights))
+            columns = (slots, seen, weights, momentum, energy, steps, loss_sum / seen)
             yield pa.record_batch(list(np.broadcast_arrays(*columns)), ["slot", "n", *averaged])
 
     schema = ", ".join(["slot long", "n long", *(f"{name} double" for name in averaged)])

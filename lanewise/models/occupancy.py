@@ -1,4 +1,4 @@
-"""Lane occupancy: the examples that its models learn from, and filling it in where it is missing."""
+"""Lane occupancy: the examples that its models learn from, and filling in missing values."""
 
 from collections.abc import Sequence
 
@@ -18,7 +18,8 @@ INPUTS = ("cst_time", "lane_id", "device_id", "detector_id", "lane_speed")
 
 # Occupancy is about density (vehicles per mile) times vehicle length. The features are whole
 # numbers with a ceiling, which bounds the number of training cells; -1 stands for unknown.
-_INTERVAL = f"pmod({clock_seconds_sql('end_time')} - {clock_seconds_sql('start_time')}, {SECONDS_PER_DAY})"
+_START, _END = clock_seconds_sql("start_time"), clock_seconds_sql("end_time")
+_INTERVAL = f"pmod({_END} - {_START}, {SECONDS_PER_DAY})"
 _FILL_FEATURES = {
     "density": (f"try_divide(lane_count * 3600d, {_INTERVAL} * lane_speed)", 250),
     "large_twentieths": ("try_divide(large_class_count * 20d, lane_count)", 20),

@@ -86,7 +86,7 @@ def compare_regressors(examples: Examples, kinds: Sequence[str] = KINDS) -> Comp
         "model string, n_train bigint, n_test bigint, rmse double, r2 double",
     )
     ensembles = {kind: model for kind, model in models.items() if kind in _ENSEMBLES}
-    return Comparison(models, scores, trees.tree_feature_importance(spark, ensembles))
+    return Comparison(models, scores, trees.tree_feature_importance(examples, ensembles))
 
 
 def log_importances(comparison: Comparison) -> None:

@@ -21,7 +21,7 @@ FEATURES = ("last_rate", "last_was_bad", "ended_failing", "week_bad_share", "lif
 def device_day_examples(
     readings: DataFrame, year: int = DEFAULT_YEAR, bad_rate: float = 0.1
 ) -> DataFrame:
-    """Device-days that follow a day with readings: ``is_bad``, and features of earlier days only."""
+    """Device-days that follow a day with readings: ``is_bad``, and features of earlier days."""
     clock = F.when(is_valid_clock("start_time"), F.col("start_time"))
     days = (
         dated(readings, year)

@@ -27,7 +27,7 @@ class SequenceFit:
 
 
 def hold_out_latest(windows: DataFrame, percent: int = VALIDATION_PERCENT) -> DataFrame:
-    """Checkpoint ``windows`` and flag the latest ``percent`` of their dates as ``is_validation``."""
+    """Checkpoint ``windows``, flagging the latest ``percent`` of dates as ``is_validation``."""
     stored = checkpoint(windows)
     dates = sorted(stored.agg(F.collect_set("reading_date")).first()[0], reverse=True)
     latest = dates[: math.ceil(len(dates) * percent / 100)]

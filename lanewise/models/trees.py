@@ -7,11 +7,12 @@ that an ensemble needs run over those.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.numeric import varies
@@ -87,28 +88,33 @@ def fit_trees(
     """
     columns = [*features, "label", "weight", *keep]
     arranged = cells.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns)
-    rows = checkpoint(arranged)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    rows = checkpoint(assembler.transform(arranged))
     n_rows, *varying = rows.agg(F.count("*"), *map(varies, features)).first()
     if n_rows == 0:
         return None
-    # A forest ends a branch when it draws a feature that cannot split, so constants are left out.
-    slots = [slot for slot, is_varying in enumerate(varying) if is_varying] or [0]
-    assembler = VectorAssembler(inputCols=list(features), outputCol="inputs")
-    slicer = VectorSlicer(inputCol="inputs", outputCol="features", indices=slots)
-    return Pipeline(stages=[assembler, slicer, estimator]).fit(rows)
+    if any(varying) and not all(varying):
+        # A forest ends a branch when it draws a feature that cannot split, so constants must go.
+        assembler.setInputCols(list(compress(features, varying)))
+        rows = assembler.transform(rows.drop("features"))
+    return PipelineModel([assembler, estimator.fit(rows)])
 
 
-def _importances(model: PipelineModel) -> list[tuple[int, str, float]]:
-    assembler, slicer, trees = model.stages[-3:]
-    shares = zip(slicer.getIndices(), trees.featureImportances.toArray().tolist())
-    return [(slot, assembler.getInputCols()[slot], share) for slot, share in shares if share]
+def _importances(model: PipelineModel) -> dict[str, float]:
+    assembler, trees = model.stages[-2:]
+    return dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
 
 
 def tree_feature_importance(
-    spark: SparkSession, models: Mapping[str, PipelineModel | None]
+    examples: Examples, models: Mapping[str, PipelineModel | None]
 ) -> DataFrame:
     """Each feature's share of the squared error that a model's splits remove, unless it is 0."""
-    rows = [(name, *row) for name, model in models.items() if model for row in _importances(model)]
-    return small_table(
-        spark, rows, "model string, feature_index int, feature string, importance double"
-    )
+    rows = [
+        (name, examples.features.index(feature), feature, share)
+        for name, model in models.items()
+        if model is not None
+        for feature, share in _importances(model).items()
+        if share > 0
+    ]
+    columns = "model string, feature_index int, feature string, importance double"
+    return small_table(examples.rows.sparkSession, rows, columns)

@@ -143,5 +143,6 @@ def time_field_audit(
         "n_late": F.expr(f"received_at > start + interval {late_after_hours} hour"),
     }
     return rows.groupBy("device_id").agg(
-        F.count("*").alias("n"), *(F.count_if(found).alias(name) for name, found in findings.items())
+        F.count("*").alias("n"),
+        *(F.count_if(found).alias(name) for name, found in findings.items()),
     )

@@ -35,7 +35,7 @@ def _boxes(counts: DataFrame, k: float) -> DataFrame:
 def daily_box_stats(
     totals: DataFrame, measures: Sequence[str] = TOTAL_MEASURES, k: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Per day and measure: interpolated quartiles, and whiskers at the last values in the fences."""
+    """Per day and measure: interpolated quartiles, and the outermost values within the fences."""
     counts = value_counts(_daily_values(totals, measures), _BOX)
     inside = F.when(~is_outside_fences(), F.col("value"))
     return (

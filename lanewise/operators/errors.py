@@ -23,7 +23,8 @@ def error_measures() -> list[Column]:
     """Aggregates ``n``, ``mse``, ``rmse`` and ``r2``; ``r2`` is null if ``actual`` is constant."""
     mse = mean_squared_error()
     r2 = F.when(varies("actual"), 1 - F.try_divide(mse, F.var_pop("actual")))
-    return [F.count("actual").alias("n"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), r2.alias("r2")]
+    measures = {"n": F.count("actual"), "mse": mse, "rmse": F.sqrt(mse), "r2": r2}
+    return [measure.alias(name) for name, measure in measures.items()]
 
 
 def regression_metrics(predictions: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:

@@ -34,7 +34,8 @@ def hourly_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         .where("detector_id is not null and lane_count is not null")
         .groupBy("detector_id", "reading_date", "hour_no")
         .agg(F.sum("lane_count").alias("actual"))
-        .withColumns({"hour_start": hour_timestamp(F.col("hour_no")), "hour_of_week": hour_of_week()})
+        .withColumn("hour_start", hour_timestamp(F.col("hour_no")))
+        .withColumn("hour_of_week", hour_of_week())
     )
 
 
@@ -64,9 +65,9 @@ def sequence_windows(
     history = F.array(*(F.lag(number, back).over(in_order) for back in range(steps, 0, -1)))
     unbroken = F.datediff(day, F.lag(day, steps).over(in_order)) == steps
     return (
-        series.select(key, day, history.alias("history"), number.alias("label"), unbroken.alias("ok"))
-        .where("ok")
-        .drop("ok")
+        series.withColumns({"history": history, "label": number, "unbroken": unbroken})
+        .where("unbroken")
+        .select(key, day, "history", "label")
     )
 
 
@@ -83,9 +84,9 @@ def calendar_forecast(
     return (
         hourly_series(readings, year)
         .withColumn("overall", history_mean.over(Window.partitionBy("detector_id")))
-        .withColumn("seasonal", history_mean.over(Window.partitionBy("detector_id", "hour_of_week")))
+        .withColumn("weekly", history_mean.over(Window.partitionBy("detector_id", "hour_of_week")))
         .where(~is_history)
-        .selectExpr("detector_id", "hour_start", "actual", "coalesce(seasonal, overall) as predicted")
+        .selectExpr("detector_id", "hour_start", "actual", "coalesce(weekly, overall) as predicted")
     )
 
 

@@ -66,7 +66,7 @@ def _compare_boxes(pairs: DataFrame, reach: float) -> DataFrame:
 
 
 def _nearby_cubes(cubes: DataFrame) -> DataFrame:
-    """Each pair of occupied cubes at most two steps apart, named ``a`` and ``b`` by their anchors."""
+    """Each pair of occupied cubes at most two steps apart, with their anchors ``a`` and ``b``."""
     steps = ", ".join(f"array{step}" for step in _STEPS)
     return (
         cubes.selectExpr("anchor as a", "cube as cube_a", "box as box_a")

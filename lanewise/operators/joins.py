@@ -63,5 +63,6 @@ def lookup_join(
         return F.coalesce(F.try_element_at(salts_per_key, F.xxhash64(key)), F.lit(1))
 
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts(fact_key)))
-    copied = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts(dimension_key) - 1)))
+    copies = F.sequence(F.lit(0), salts(dimension_key) - 1)
+    copied = dimension.withColumn("_copy", F.explode(copies))
     return dealt.join(copied, same_key & F.expr("_salt = _copy"), "left").drop("_salt", "_copy")

@@ -75,8 +75,8 @@ def cleaned_daily_trend(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     Outlier fences come from the readings that survive the first two steps.
     """
     rows = dated(readings, year).withColumn("faulty", holds(is_faulty()))
-    # `faulty` is aggregated and both uses below mention it and `copies`. That keeps the two plans
-    # equal, so Spark scans and de-duplicates the readings once.
+    # A filter on these two counts cannot be pushed below the aggregation. The fences and the trend
+    # therefore share it, and the readings are scanned and de-duplicated once.
     distinct = rows.groupBy("reading_id", "reading_date", "detector_id", *MEASURES).agg(
         F.count("*").alias("copies"), F.count_if("faulty").alias("faulty_copies")
     )

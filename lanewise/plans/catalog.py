@@ -4,7 +4,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lanewise.plans import (
     forecasts,
@@ -20,8 +20,6 @@ from lanewise.plans import (
     traffic,
 )
 
-Report = Callable[[SparkSession, str], DataFrame]
-
 _TOPICS = (
     loading,
     preparation,
@@ -36,14 +34,14 @@ _TOPICS = (
     live,
 )
 
-REPORTS: dict[str, Report] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for topic in _TOPICS
     for name, member in vars(topic).items()
     if inspect.isfunction(member)
     and member.__module__ == topic.__name__
     and not name.startswith("_")
-    and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 }
 
 

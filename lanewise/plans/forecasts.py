@@ -1,11 +1,13 @@
 """Reports that learn from each detector's or device's past."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.models import clusters, lstm, risk, sequence, volume
 from lanewise.operators import forecasting
 from lanewise.plans.sql_terms import DAY_TOTALS, ERRORS, FAILED, TIMED
-from lanewise.schema import DEFAULT_CUTOFF
+from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
 
@@ -26,40 +28,46 @@ FROM days JOIN days AS past
 GROUP BY ALL HAVING count(*) = 3"""
 
 
-def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_windows(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each detector's three-day histories of volume, labelled with the next day's."""
-    return forecasting.sequence_windows(forecasting.daily_series(load_readings(spark, data_dir)))
+    series = forecasting.daily_series(load_readings(spark, data_dir), year)
+    return forecasting.sequence_windows(series)
 
 
-def sequence_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_regression(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Next-day volumes for the latest fifth of the days, predicted by boosted trees."""
-    return sequence.sequence_regression(sequence_windows(spark, data_dir)).predictions
+    return sequence.sequence_regression(sequence_windows(spark, data_dir, year)).predictions
 
 
-def lstm_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lstm_sequence_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Train the recurrent next-day model; gives its training and validation loss per epoch."""
-    _, losses = lstm.train_lstm(sequence_windows(spark, data_dir))
+    _, losses = lstm.train_lstm(sequence_windows(spark, data_dir, year))
     return losses
 
 
 CALENDAR_FORECAST_SQL = f"""
 WITH hours AS {detector_hours(TIMED)}
 SELECT detector_id, hour_start, actual, coalesce(seasonal, overall) AS predicted FROM hours
-LEFT JOIN (SELECT detector_id, slot, avg(actual) AS seasonal FROM hours WHERE is_history GROUP BY ALL)
+LEFT JOIN (
+    SELECT detector_id, slot, avg(actual) AS seasonal FROM hours WHERE is_history GROUP BY ALL)
     USING (detector_id, slot)
 LEFT JOIN (SELECT detector_id, avg(actual) AS overall FROM hours WHERE is_history GROUP BY ALL)
     USING (detector_id)
 WHERE NOT is_history"""
 
 
-def calendar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_forecast(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Hourly volumes forecast from the detector's history for the same weekday and hour."""
-    return forecasting.calendar_forecast(load_readings(spark, data_dir))
+    return forecasting.calendar_forecast(load_readings(spark, data_dir), year, cutoff)
 
 
-def calendar_forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_forecast_gbt(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Hourly volumes forecast by boosted trees over hour of day, weekday and month."""
-    return volume.calendar_forecast_gbt(load_readings(spark, data_dir))
+    return volume.calendar_forecast_gbt(load_readings(spark, data_dir), year, cutoff)
 
 
 FORECAST_ACCURACY_SQL = f"""
@@ -68,9 +76,11 @@ FROM (SELECT *, hour_start::DATE AS forecast_date FROM ({CALENDAR_FORECAST_SQL})
 WHERE predicted IS NOT NULL GROUP BY ROLLUP (forecast_date)"""
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The calendar forecast's error, overall and for each day ahead."""
-    return forecasting.forecast_accuracy(calendar_forecast(spark, data_dir))
+    return forecasting.forecast_accuracy(calendar_forecast(spark, data_dir, year, cutoff))
 
 
 FORECAST_BACKTEST_SQL = f"""
@@ -86,9 +96,9 @@ SELECT date_trunc('week', hour_start)::DATE AS week_start, count(*) AS n,
 FROM forecasts WHERE naive IS NOT NULL GROUP BY ALL"""
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The calendar forecast against repeating the previous week, tested week by week."""
-    return forecasting.forecast_backtest(load_readings(spark, data_dir))
+    return forecasting.forecast_backtest(load_readings(spark, data_dir), year)
 
 
 FILL_HOURLY_GAPS_SQL = f"""
@@ -108,17 +118,21 @@ ASOF JOIN observed a ON a.detector_id = g.detector_id AND g.hour_start >= a.hour
 ASOF JOIN observed b ON b.detector_id = g.detector_id AND g.hour_start <= b.hour_start"""
 
 
-def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_hourly_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """An unbroken hourly volume series per detector, with lost hours estimated."""
-    return forecasting.fill_hourly_gaps(load_readings(spark, data_dir))
+    return forecasting.fill_hourly_gaps(load_readings(spark, data_dir), year)
 
 
-def traffic_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_pattern_clusters(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Detectors in four groups by the shape of their day, such as a morning or evening peak."""
-    return clusters.traffic_pattern_clusters(load_readings(spark, data_dir))
+    return clusters.traffic_pattern_clusters(load_readings(spark, data_dir), year)
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each device's risk of a bad day, judged from the days before it."""
-    _, risks = risk.failure_risk_model(load_readings(spark, data_dir))
+    _, risks = risk.failure_risk_model(load_readings(spark, data_dir), year, cutoff)
     return risks

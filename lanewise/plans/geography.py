@@ -6,6 +6,7 @@ from lanewise.operators import hotspots, regions, sites
 from lanewise.plans.loading import READ_REGIONS_SQL, read_regions
 from lanewise.plans.preparation import DEVICE_SITE_KEY_SQL
 from lanewise.plans.sql_terms import CLASSIFIED, DATED, FAILED, KEYED
+from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.tables import load_readings, load_table
 
 _ON_EARTH = "abs(latitude) <= 90 AND abs(longitude) <= 180"
@@ -53,7 +54,8 @@ ASSIGN_REGIONS_SQL = f"""
 WITH rings AS (
     SELECT (file_name, feature_no, part_no) AS polygon, region_name, unnest(rings) AS ring
     FROM ({READ_REGIONS_SQL})),
-edges AS (SELECT polygon, region_name, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings),
+edges AS (
+    SELECT polygon, region_name, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings),
 northward AS (
     SELECT polygon, region_name, if(a[2] < b[2], a, b) AS s, if(a[2] < b[2], b, a) AS n FROM edges),
 inside AS (
@@ -95,11 +97,10 @@ FROM {DATED} LEFT JOIN (
 GROUP BY region_name, reading_date"""
 
 
-def region_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_daily_traffic(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Volume, large-vehicle share and sensor failures per county and day."""
-    return regions.region_daily_traffic(
-        load_readings(spark, data_dir), _register(spark, data_dir), read_regions(spark, data_dir)
-    )
+    readings, locations = load_readings(spark, data_dir), _register(spark, data_dir)
+    return regions.region_daily_traffic(readings, locations, read_regions(spark, data_dir), year)
 
 
 FAILURE_HOTSPOTS_SQL = f"""

@@ -1,5 +1,7 @@
 """Reports that run the incremental and streaming jobs over an archive, each into a new store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.jobs import backfill
@@ -7,9 +9,9 @@ from lanewise.jobs.corrections import CorrectedReadings
 from lanewise.jobs.day_totals import DayTotals
 from lanewise.jobs.incremental import IncrementalJob, arrival_batches
 from lanewise.plans.forecasts import detector_hours
-from lanewise.plans.loading import JUDGED_LINES, LOAD_READING_FILES_SQL
+from lanewise.plans.loading import CHECKED_LINES, LOAD_READING_FILES_SQL
 from lanewise.plans.sql_terms import DATED, FAILED, MEASURED_SPEED, TIMED_ONCE, VEHICLE_SPEED
-from lanewise.schema import MEASUREMENT_KEY
+from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR, MEASUREMENT_KEY
 from lanewise.sources.tables import load_readings, load_table, table_path
 from lanewise.sources.workspace import scratch_dir
 from lanewise.streaming.congestion import SiteCongestion
@@ -33,9 +35,11 @@ SELECT * FROM lane_readings WHERE {_IDENTIFIED}
 QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY received_at DESC, reading_id DESC) = 1"""
 
 
-def upsert_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_corrected_readings(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The latest version of every measurement, upserted batch by batch in order of arrival."""
-    job = CorrectedReadings(spark, scratch_dir(spark, "corrected-readings"))
+    job = CorrectedReadings(spark, scratch_dir(spark, "corrected-readings"), year)
     return job.apply(*arrival_batches(load_readings(spark, data_dir), BATCHES))
 
 
@@ -62,9 +66,11 @@ SELECT detector_id, reading_date, count(*) AS n_readings, sum(lane_speed)::BIGIN
 FROM (SELECT DISTINCT * FROM {DATED}) GROUP BY ALL"""
 
 
-def incremental_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_day_totals(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Detector-day totals, kept current batch by batch in order of arrival."""
-    job = DayTotals(spark, scratch_dir(spark, "day-totals"))
+    job = DayTotals(spark, scratch_dir(spark, "day-totals"), year)
     return job.apply(*arrival_batches(load_readings(spark, data_dir), BATCHES))
 
 
@@ -75,7 +81,7 @@ WITH contents AS (
 counts AS (
     SELECT file_id, count(*) FILTER (is_accepted) AS good, count(*) FILTER (NOT is_accepted) AS bad,
         sum(lane_count) FILTER (is_accepted) AS vehicles
-    FROM {JUDGED_LINES} GROUP BY ALL)
+    FROM {CHECKED_LINES} GROUP BY ALL)
 SELECT file_name, sum(n)::BIGINT AS n_deliveries, count(*) AS n_loaded,
     coalesce(sum(good), 0)::BIGINT AS n_accepted, coalesce(sum(bad), 0)::BIGINT AS n_rejected,
     sum(vehicles)::BIGINT AS total_count
@@ -94,9 +100,9 @@ SELECT hour_start, count(DISTINCT [detector_id]) AS n_detectors,
 FROM {TIMED_ONCE} WHERE lane_count IS NOT NULL GROUP BY hour_start"""
 
 
-def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The hourly volume trend, as the stream of readings leaves it."""
-    job = HourlyTrend(spark, scratch_dir(spark, "hourly-trend"))
+    job = HourlyTrend(spark, scratch_dir(spark, "hourly-trend"), year)
     return _replay_readings(job, data_dir)
 
 
@@ -107,9 +113,9 @@ SELECT device_id, count(*) AS n_readings, count(*) FILTER ({FAILED}) AS n_failed
 FROM {TIMED_ONCE} WHERE device_id IS NOT NULL GROUP BY device_id"""
 
 
-def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_health(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The devices' status board, as the stream of readings leaves it."""
-    job = DeviceHealth(spark, scratch_dir(spark, "device-health"))
+    job = DeviceHealth(spark, scratch_dir(spark, "device-health"), year)
     return _replay_readings(job, data_dir)
 
 
@@ -124,9 +130,11 @@ FROM (SELECT *, max(if(begins, start, NULL)) OVER (PARTITION BY device_id ORDER
 GROUP BY ALL"""
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The stream's failed readings grouped into incidents, so that one fault raises one alert."""
-    job = FailureAlerts(spark, scratch_dir(spark, "failure-alerts"))
+    job = FailureAlerts(spark, scratch_dir(spark, "failure-alerts"), year)
     return _replay_readings(job, data_dir)
 
 
@@ -142,10 +150,12 @@ SELECT site_key, period_start, {VEHICLE_SPEED} AS avg_speed,
 FROM periods LEFT JOIN positions ON site_key = site_id GROUP BY ALL HAVING avg_speed < 45"""
 
 
-def stream_site_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_congestion(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The sites that the stream shows to be slow over three hours, with their positions."""
     locations = load_table(spark, data_dir, "site_locations")
-    job = SiteCongestion(spark, scratch_dir(spark, "site-congestion"), locations)
+    job = SiteCongestion(spark, scratch_dir(spark, "site-congestion"), locations, year)
     return _replay_readings(job, data_dir)
 
 
@@ -158,8 +168,10 @@ JOIN (SELECT detector_id, slot, avg(actual) AS expected FROM hours WHERE is_hist
 WHERE NOT is_history AND expected > 0 AND actual NOT BETWEEN expected / 2 AND expected * 2"""
 
 
-def stream_forecast_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_deviation(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The streamed detector-hours that lie far above or below the calendar forecast."""
-    job = ForecastDeviation(spark, scratch_dir(spark, "forecast-deviation"))
+    job = ForecastDeviation(spark, scratch_dir(spark, "forecast-deviation"), year, cutoff)
     job.learn(load_readings(spark, data_dir))
     return _replay_readings(job, data_dir)

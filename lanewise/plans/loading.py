@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.jobs.ingest import ReadingFileLoad
 from lanewise.jobs.study import run_study
-from lanewise.schema import READING_FIELDS
-from lanewise.sources.deliveries import infer_schemas, parse_locations
+from lanewise.schema import DEFAULT_YEAR, READING_FIELDS
+from lanewise.sources.deliveries import (
+    infer_schemas,
+    parse_locations,
+    parse_reading_lines,
+    rejections_by_file,
+)
 from lanewise.sources.geojson import parse_regions
 from lanewise.sources.tables import load_table, table_path
 from lanewise.sources.workspace import scratch_dir
@@ -22,7 +27,7 @@ _SPELLINGS = {
 
 def _typed(text: str, kind: str) -> str:
     sql_type, spelling = _SPELLINGS[kind]
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{spelling}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def _text_of(column: str) -> str:
@@ -30,7 +35,7 @@ def _text_of(column: str) -> str:
 
 
 def _csv_lines(table: str) -> str:
-    """Each non-empty line's ``fields``, its file's ``header``, and the header as column ``names``."""
+    """Each non-empty line's ``fields``, its file's ``header``, and the columns' ``names``."""
     return rf"""(
     WITH numbered AS (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1)::INTEGER AS line_no
@@ -52,19 +57,20 @@ _ALL_FIT = " AND ".join(
     f"(coalesce({_text_of(name)}, '') = '' OR {value} IS NOT NULL)"
     for name, value in _READING_VALUES.items()
 )
-JUDGED_LINES = f"""(
-SELECT file_id, line_no, {", ".join(f'{value} AS "{name}"' for name, value in _READING_VALUES.items())},
+CHECKED_LINES = f"""(
+SELECT file_id, line_no,
+    {", ".join(f'{value} AS "{name}"' for name, value in _READING_VALUES.items())},
     is_sound AND {_ALL_FIT} AS is_accepted
 FROM {_csv_lines("reading_files")} WHERE line_no > 1)"""
 
 
-def traffic_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_study(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Run the whole study from raw files; gives each stored report's size and control total."""
     inputs = (table_path(data_dir, f"{kind}_files") for kind in ("reading", "location", "boundary"))
-    return run_study(spark, *inputs, output=scratch_dir(spark, "study"))
+    return run_study(spark, *inputs, scratch_dir(spark, "study"), year)
 
 
-LOAD_READING_FILES_SQL = f"SELECT * EXCLUDE (is_accepted) FROM {JUDGED_LINES} WHERE is_accepted"
+LOAD_READING_FILES_SQL = f"SELECT * EXCLUDE (is_accepted) FROM {CHECKED_LINES} WHERE is_accepted"
 
 
 def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,17 @@ def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.apply(load_table(spark, data_dir, "reading_files"))
 
 
+QUARANTINE_REPORT_SQL = f"""
+SELECT file_id, count(*) AS n_lines, count(*) FILTER (NOT is_accepted) AS n_rejected,
+    min(line_no) FILTER (NOT is_accepted) AS first_rejected_line
+FROM {CHECKED_LINES} GROUP BY file_id HAVING n_rejected > 0"""
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that have bad lines: how many of their lines, and where the trouble starts."""
+    return rejections_by_file(parse_reading_lines(load_table(spark, data_dir, "reading_files")))
+
+
 INFER_FILE_SCHEMAS_SQL = f"""
 WITH cells AS (
     SELECT file_id, line_no, generate_subscripts(fields, 1)::INTEGER AS position,

@@ -148,8 +148,9 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to the forest and to the boosted occupancy model."""
-    models = regression.fit_regressors(_examples(spark, data_dir), ["forest", "gbt"])
-    return trees.tree_feature_importance(spark, models)
+    examples = _examples(spark, data_dir)
+    models = regression.fit_regressors(examples, ["forest", "gbt"])
+    return trees.tree_feature_importance(examples, models)
 
 
 def tune_occupancy_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import columns, sites, timekeys
 from lanewise.plans.sql_terms import READING_DATE, SITE_KEY, START, clock
-from lanewise.schema import FEED_FIELDS
+from lanewise.schema import DEFAULT_YEAR, FEED_FIELDS
 from lanewise.sources.tables import load_readings, table_path
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -19,7 +19,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_profile(spark.read.parquet(table_path(data_dir, "lane_readings")))
 
 
-TIME_COLUMNS_SQL = "SELECT date, time, start_time, end_time, cst_time, month, day FROM lane_readings"
+TIME_COLUMNS_SQL = """
+SELECT date, time, start_time, end_time, cst_time, month, day FROM lane_readings"""
 
 
 def time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +47,17 @@ def decode_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
 DAY_BUCKET_SQL = f"SELECT *, {_DAY_KEY} FROM lane_readings"
 
 
-def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_bucket(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The readings with their date."""
-    return timekeys.day_bucket(load_readings(spark, data_dir))
+    return timekeys.day_bucket(load_readings(spark, data_dir), year)
 
 
 HOUR_BUCKET_SQL = f"SELECT *, {_HOUR_KEY} FROM lane_readings"
 
 
-def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_bucket(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The readings with the hour in which they start."""
-    return timekeys.hour_bucket(load_readings(spark, data_dir))
+    return timekeys.hour_bucket(load_readings(spark, data_dir), year)
 
 
 MONTH_DAY_KEY_SQL = f"SELECT *, {_MONTH_DAY_KEY} FROM lane_readings"
@@ -71,9 +72,9 @@ CLEAN_CLOCK_TIMES_SQL = f"""
 SELECT {_CLOCK_TEXT}, {_DAY_KEY}, {_HOUR_KEY}, {_MONTH_DAY_KEY} FROM lane_readings"""
 
 
-def clean_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_clock_times(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The readings with clock text and all three time keys."""
-    return timekeys.clean_clock_times(load_readings(spark, data_dir))
+    return timekeys.clean_clock_times(load_readings(spark, data_dir), year)
 
 
 DEVICE_SITE_KEY_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import audits
 from lanewise.plans.sql_terms import CLASS_MISMATCH, FAILED, KEYED, OCCUPANCY_MISMATCH, clock
+from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
 _CLASS_MEANS = """avg(small_class_count) AS avg_small, avg(medium_class_count) AS avg_medium,
@@ -81,7 +82,8 @@ def occupancy_mismatch_by_device(spark: SparkSession, data_dir: str) -> DataFram
     return audits.occupancy_mismatch_by_device(load_readings(spark, data_dir))
 
 
-MISMATCH_DEVICE_COUNT_SQL = f"SELECT count(*) AS n_devices FROM ({OCCUPANCY_MISMATCH_BY_DEVICE_SQL})"
+MISMATCH_DEVICE_COUNT_SQL = f"""
+SELECT count(*) AS n_devices FROM ({OCCUPANCY_MISMATCH_BY_DEVICE_SQL})"""
 
 
 def mismatch_device_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +176,6 @@ SELECT device_id, count(*) AS n, count(*) FILTER (reading_date IS NULL) AS n_bad
 FROM {KEYED} GROUP BY device_id"""
 
 
-def time_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_field_audit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per device, whether its date and time fields are valid and agree, and how late it reports."""
-    return audits.time_field_audit(load_readings(spark, data_dir))
+    return audits.time_field_audit(load_readings(spark, data_dir), year)

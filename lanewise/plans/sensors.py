@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import reliability
 from lanewise.plans.sql_terms import DATED, FAILED, KEYED, TIMED
+from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
 SENSOR_FAILURES_SQL = f"SELECT * FROM lane_readings WHERE {FAILED}"
@@ -71,14 +72,16 @@ SELECT * EXCLUDE (fitted),
 FROM devices"""
 
 
-def sensor_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_health_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The devices that need maintenance because their daily failure rate is rising."""
-    return reliability.sensor_health_trend(load_readings(spark, data_dir))
+    return reliability.sensor_health_trend(load_readings(spark, data_dir), year)
 
 
-def approx_failing_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_failing_detectors(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Estimated numbers of reporting and failing detectors per day, week and month."""
-    return reliability.approx_failing_detectors(load_readings(spark, data_dir))
+    return reliability.approx_failing_detectors(load_readings(spark, data_dir), year)
 
 
 def _lane_runs(state: str) -> str:
@@ -101,9 +104,9 @@ SELECT {_RUN_COLUMNS}, last(next_start ORDER BY start) AS recovered_at
 FROM {_lane_runs(FAILED)} WHERE {FAILED} GROUP BY detector_id, lane_id, run"""
 
 
-def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each lane's spells of failure, with their length and time of recovery."""
-    return reliability.failure_episodes(load_readings(spark, data_dir))
+    return reliability.failure_episodes(load_readings(spark, data_dir), year)
 
 
 _MEASURES = "lane_count, lane_occupancy, lane_speed"
@@ -114,9 +117,9 @@ WHERE lane_count > 0 AND lane_occupancy IS NOT NULL AND lane_speed IS NOT NULL
 GROUP BY detector_id, lane_id, run, {_MEASURES} HAVING count(*) >= 6"""
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The periods in which a lane's sensor froze and repeated the same values."""
-    return reliability.stuck_sensor_runs(load_readings(spark, data_dir))
+    return reliability.stuck_sensor_runs(load_readings(spark, data_dir), year)
 
 
 REPORTING_GAPS_SQL = f"""
@@ -126,6 +129,6 @@ SELECT device_id, start AS last_seen,
 FROM {TIMED} WHERE device_id IS NOT NULL QUALIFY gap_seconds > 7200"""
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Outages that no status shows: over two hours in which a device sent nothing."""
-    return reliability.reporting_gaps(load_readings(spark, data_dir))
+    return reliability.reporting_gaps(load_readings(spark, data_dir), year)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import congestion
 from lanewise.plans.sql_terms import DATED, KEYED, MEASURED_SPEED, TIMED, VEHICLE_SPEED
+from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
 PERSISTENT_CONGESTION_SQL = f"""
@@ -14,9 +15,11 @@ FROM (SELECT site_key, reading_date, {VEHICLE_SPEED} AS speed
 GROUP BY site_key"""
 
 
-def persistent_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistent_congestion(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The sites where traffic is slow on at least half of the days."""
-    return congestion.persistent_congestion(load_readings(spark, data_dir))
+    return congestion.persistent_congestion(load_readings(spark, data_dir), year)
 
 
 CONGESTION_EPISODES_SQL = f"""
@@ -32,9 +35,9 @@ FROM slow ASOF JOIN beginnings ON slow.site_key = beginnings.site_key AND hour_s
 GROUP BY ALL"""
 
 
-def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_episodes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """When each site was congested, for how long, and how many vehicles that affected."""
-    return congestion.congestion_episodes(load_readings(spark, data_dir))
+    return congestion.congestion_episodes(load_readings(spark, data_dir), year)
 
 
 SPEED_OCCUPANCY_CURVE_SQL = f"""
@@ -49,9 +52,11 @@ def speed_occupancy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.speed_occupancy_curve(load_readings(spark, data_dir))
 
 
-def approx_site_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_site_speed_quantiles(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Estimates of each site's slow, typical and fast speeds per day."""
-    return congestion.approx_site_speed_quantiles(load_readings(spark, data_dir))
+    return congestion.approx_site_speed_quantiles(load_readings(spark, data_dir), year)
 
 
 SPEED_VOLUME_CORRELATION_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.operators import distributions, outliers
 from lanewise.operators.trends import detector_day_totals
 from lanewise.plans.sql_terms import DAY_TOTALS
-from lanewise.schema import MEASURES
+from lanewise.schema import DEFAULT_YEAR, MEASURES
 from lanewise.sources.tables import load_readings, load_table
 from lanewise.sources.workspace import checkpoint
 
@@ -45,8 +45,8 @@ def _for_both_tables(
     return readings.unionByName(samples)
 
 
-def _day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detector_day_totals(load_readings(spark, data_dir))
+def _day_totals(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return detector_day_totals(load_readings(spark, data_dir), year)
 
 
 _READING_VALUES = f"""(UNPIVOT (SELECT detector_id, {", ".join(MEASURES)} FROM lane_readings)
@@ -139,9 +139,9 @@ FROM {_BOXED_TOTALS} WHERE value BETWEEN lower_fence AND upper_fence
 GROUP BY ALL ORDER BY reading_date, measure"""
 
 
-def daily_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_box_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each day's box-plot figures for the detectors' totals."""
-    return distributions.daily_box_stats(_day_totals(spark, data_dir))
+    return distributions.daily_box_stats(_day_totals(spark, data_dir, year))
 
 
 DAILY_BOX_FLIERS_SQL = f"""
@@ -149,9 +149,9 @@ SELECT reading_date, measure, detector_id, value
 FROM {_BOXED_TOTALS} WHERE value NOT BETWEEN lower_fence AND upper_fence"""
 
 
-def daily_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_box_fliers(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The detector-days whose totals lie beyond their day's whiskers."""
-    return distributions.daily_box_fliers(_day_totals(spark, data_dir))
+    return distributions.daily_box_fliers(_day_totals(spark, data_dir, year))
 
 
 MEASURE_PAIR_DENSITY_SQL = f"""
@@ -167,9 +167,9 @@ WHERE x.measure || ' ' || y.measure IN
 GROUP BY ALL"""
 
 
-def measure_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_pair_density(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The three scatter plots of detector-day totals as two-dimensional histograms."""
-    return distributions.measure_pair_density(_day_totals(spark, data_dir))
+    return distributions.measure_pair_density(_day_totals(spark, data_dir, year))
 
 
 SCATTER_SAMPLE_SQL = f"""
@@ -177,9 +177,10 @@ SELECT reading_date, detector_id, total_speed, total_count, total_occupancy,
     greatest(count(*) OVER (PARTITION BY reading_date) / 20, 1) AS weight
 FROM {DAY_TOTALS} WHERE reading_date IS NOT NULL AND detector_id IS NOT NULL
 QUALIFY row_number()
-    OVER (PARTITION BY reading_date ORDER BY md5('42:' || reading_date || ':' || detector_id)) <= 20"""
+    OVER (PARTITION BY reading_date ORDER BY md5(concat_ws(':', 42, reading_date, detector_id)))
+    <= 20"""
 
 
-def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_sample(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A repeatable sample of twenty detectors' totals for each day."""
-    return distributions.scatter_sample(_day_totals(spark, data_dir))
+    return distributions.scatter_sample(_day_totals(spark, data_dir, year))

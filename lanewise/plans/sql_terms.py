@@ -24,7 +24,7 @@ def clock(column: str) -> str:
 
 START = f"({READING_DATE} + {clock('start_time')})"
 
-# The readings with their keys: all, those with a date, those with a start, and those without copies.
+# The readings with their keys: all, those with a date, those with a start, and these less copies.
 KEYED = f"""(SELECT *, {SITE_KEY} AS site_key, {READING_DATE} AS reading_date, {START} AS start,
     date_trunc('hour', start) AS hour_start FROM lane_readings)"""
 DATED = f"(FROM {KEYED} WHERE reading_date IS NOT NULL)"

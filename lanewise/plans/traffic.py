@@ -14,16 +14,18 @@ from lanewise.plans.sql_terms import (
     OCCUPANCY_MISMATCH,
     TIMED,
 )
-from lanewise.schema import CLASS_COUNTS
+from lanewise.schema import CLASS_COUNTS, DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
 HOURLY_DETECTOR_VOLUME_SQL = f"""
 SELECT hour_start, detector_id, sum(lane_count)::BIGINT AS total_count FROM {KEYED} GROUP BY ALL"""
 
 
-def hourly_detector_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_detector_volume(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Vehicles per detector and hour."""
-    return trends.hourly_detector_volume(load_readings(spark, data_dir))
+    return trends.hourly_detector_volume(load_readings(spark, data_dir), year)
 
 
 HOURLY_VOLUME_TREND_SQL = f"""
@@ -31,25 +33,25 @@ SELECT hour_start, avg(total_count) AS avg_total_count FROM ({HOURLY_DETECTOR_VO
 WHERE hour_start IS NOT NULL GROUP BY ALL ORDER BY hour_start"""
 
 
-def hourly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_volume_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The vehicles that the average detector sees in each hour."""
-    return trends.hourly_volume_trend(load_readings(spark, data_dir))
+    return trends.hourly_volume_trend(load_readings(spark, data_dir), year)
 
 
 DETECTOR_DAY_TOTALS_SQL = f"SELECT * FROM {DAY_TOTALS}"
 
 
-def detector_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_day_totals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Summed speed, vehicles and occupancy per detector and day."""
-    return trends.detector_day_totals(load_readings(spark, data_dir))
+    return trends.detector_day_totals(load_readings(spark, data_dir), year)
 
 
 CHRONOLOGICAL_SQL = f"SELECT * FROM {DAY_TOTALS} ORDER BY reading_date, detector_id NULLS FIRST"
 
 
-def chronological(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronological(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The detector-day totals in date order, as a chart's time axis needs them."""
-    totals = detector_day_totals(spark, data_dir)
+    totals = detector_day_totals(spark, data_dir, year)
     return timekeys.chronological(totals, "reading_date", ties=["detector_id"])
 
 
@@ -63,46 +65,49 @@ def _daily_trend(*kinds: str) -> str:
 DAILY_TRAFFIC_TRENDS_SQL = _daily_trend("count", "small", "medium", "large", "occupancy", "speed")
 
 
-def daily_traffic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_traffic_trends(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The average detector's daily totals of vehicles, size classes, occupancy and speed."""
-    return trends.daily_traffic_trends(load_readings(spark, data_dir))
+    return trends.daily_traffic_trends(load_readings(spark, data_dir), year)
 
 
 DAILY_VOLUME_TREND_SQL = _daily_trend("count")
 
 
-def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The vehicles that the average detector sees each day."""
-    return trends.daily_traffic_trends(load_readings(spark, data_dir), kinds=["count"])
+    return trends.daily_traffic_trends(load_readings(spark, data_dir), year, ["count"])
 
 
 DAILY_CLASS_TREND_SQL = _daily_trend("small", "medium", "large")
 
 
-def daily_class_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_class_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The small, medium and large vehicles that the average detector sees each day."""
-    return trends.daily_traffic_trends(load_readings(spark, data_dir), kinds=list(CLASS_COUNTS))
+    return trends.daily_traffic_trends(load_readings(spark, data_dir), year, list(CLASS_COUNTS))
 
 
 DAILY_OCCUPANCY_TREND_SQL = _daily_trend("occupancy")
 
 
-def daily_occupancy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_occupancy_trend(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The average detector's daily sum of occupancy."""
-    return trends.daily_traffic_trends(load_readings(spark, data_dir), kinds=["occupancy"])
+    return trends.daily_traffic_trends(load_readings(spark, data_dir), year, ["occupancy"])
 
 
 DAILY_SPEED_TREND_SQL = _daily_trend("speed")
 
 
-def daily_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_speed_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The average detector's daily sum of speeds."""
-    return trends.daily_traffic_trends(load_readings(spark, data_dir), kinds=["speed"])
+    return trends.daily_traffic_trends(load_readings(spark, data_dir), year, ["speed"])
 
 
 CLEANED_DAILY_TREND_SQL = f"""
 WITH sound AS (
-    SELECT DISTINCT * FROM {DATED} WHERE NOT ({FAILED} OR {OCCUPANCY_MISMATCH} OR {CLASS_MISMATCH})),
+    SELECT DISTINCT * FROM {DATED}
+    WHERE NOT ({FAILED} OR {OCCUPANCY_MISMATCH} OR {CLASS_MISMATCH})),
 totals AS (
     SELECT stage, reading_date, detector_id, count(*) AS n, sum(lane_count) AS total
     FROM (SELECT 'raw' AS stage, reading_date, detector_id, lane_count FROM {DATED}
@@ -116,9 +121,9 @@ SELECT reading_date, (sum(n) FILTER (stage = 'raw'))::BIGINT AS n_raw,
 FROM totals GROUP BY reading_date"""
 
 
-def cleaned_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_daily_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The daily volume trend before and after removing copies, faults and outliers."""
-    return trends.cleaned_daily_trend(load_readings(spark, data_dir))
+    return trends.cleaned_daily_trend(load_readings(spark, data_dir), year)
 
 
 SITE_WEEKLY_TREND_SQL = f"""
@@ -134,9 +139,9 @@ SELECT site_key, reading_date, total_count, avg(earlier) FILTER (back BETWEEN 0
 FROM pairs GROUP BY site_key, reading_date, total_count"""
 
 
-def site_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_weekly_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each site's daily volume, its seven-day mean and its change from a week before."""
-    return trends.site_weekly_trend(load_readings(spark, data_dir))
+    return trends.site_weekly_trend(load_readings(spark, data_dir), year)
 
 
 CALENDAR_VOLUME_PROFILE_SQL = " UNION ALL ".join(
@@ -146,9 +151,11 @@ CALENDAR_VOLUME_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def calendar_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_volume_profile(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """How lane counts vary by hour of day, weekday and month."""
-    return patterns.calendar_volume_profile(load_readings(spark, data_dir))
+    return patterns.calendar_volume_profile(load_readings(spark, data_dir), year)
 
 
 OCCUPANCY_PROFILE_SQL = f"""
@@ -157,9 +164,9 @@ SELECT isodow(start)::INTEGER AS iso_weekday, hour(start)::INTEGER AS hour_of_da
 FROM {TIMED} GROUP BY ALL"""
 
 
-def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_profile(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Mean occupancy for each weekday and hour of day."""
-    return patterns.occupancy_profile(load_readings(spark, data_dir))
+    return patterns.occupancy_profile(load_readings(spark, data_dir), year)
 
 
 PEAK_OCCUPANCY_HOURS_SQL = f"""
@@ -170,9 +177,9 @@ SELECT DISTINCT ON (detector_id, lane_id) * FROM (
 ORDER BY avg_occupancy DESC, hour_of_day"""
 
 
-def peak_occupancy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_occupancy_hours(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The hour of day at which each lane is most occupied."""
-    return patterns.peak_occupancy_hours(load_readings(spark, data_dir))
+    return patterns.peak_occupancy_hours(load_readings(spark, data_dir), year)
 
 
 VEHICLE_MIX_BY_HOUR_SQL = f"""
@@ -183,9 +190,9 @@ SELECT hour(start)::INTEGER AS hour_of_day,
 FROM {TIMED} GROUP BY hour_of_day"""
 
 
-def vehicle_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_mix_by_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The shares of small, medium and large vehicles at each hour of day."""
-    return patterns.vehicle_mix_by_hour(load_readings(spark, data_dir))
+    return patterns.vehicle_mix_by_hour(load_readings(spark, data_dir), year)
 
 
 LARGE_VEHICLE_SITES_SQL = f"""

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides where."""
     defaults = {
         "spark.ui.enabled": "false",

@@ -1,7 +1,8 @@
 """Validating delivered CSV files line by line.
 
 A delivery is a row with a ``file_id`` and the file's whole text in ``content``. Each file brings
-its own header, so columns are matched by name, file by file.
+its own header, so columns are matched by name, file by file. A file too large for one row comes
+in parts, which each repeat the header and count the data ``lines_before`` them.
 """
 
 from collections.abc import Sequence
@@ -28,28 +29,31 @@ def _blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Parsing a line costs far more than shuffling it, so one huge file is not left to one task.
     """
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines_before = "lines_before" if "lines_before" in files.columns else "0 as lines_before"
     return (
         files.withColumn("lines", _evaluated_once(lines))
         .withColumn("skipped", F.expr(f"explode(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}))"))
         .selectExpr(
             "file_id",
             *keep,
+            lines_before,
             "skipped",
             "nullif(lines[0], '') as header",
             f"slice(lines, skipped + 1, {_LINES_PER_BLOCK}) as block",
         )
-        .hint("rebalance", "file_id", "skipped")
+        .hint("rebalance", "file_id", "lines_before", "skipped")
         .withColumn("header", _evaluated_once(split_fields(F.col("header"))))
     )
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
-    """One row per non-empty line, the header included: ``line_no``, ``line`` and its ``fields``."""
+    """One row per non-empty line: ``line_no``, ``is_header``, the ``line`` and its ``fields``."""
     return (
         blocks.select("*", F.posexplode("block").alias("place", "line"))
         .drop("block")
         .where("line != ''")
-        .withColumn("line_no", F.expr("skipped + place + 1"))
+        .withColumn("line_no", F.expr("lines_before + skipped + place + 1"))
+        .withColumn("is_header", F.expr("skipped + place = 0"))
         .withColumn("fields", _evaluated_once(split_fields(F.col("line"))))
     )
 
@@ -60,7 +64,7 @@ def _text_columns(files: DataFrame, names: Sequence[str], keep: Sequence[str] =
     slots = F.transform(F.lit(list(names)), lambda name: F.array_position(columns, name) - 1)
     layout = {"slots": slots.cast("array<int>"), "width": F.array_size("header")}
     lines = _lines(_blocks(files, keep).withColumns(layout))
-    return lines.where("line_no > 1").selectExpr(
+    return lines.where("not is_header").selectExpr(
         "file_id",
         "line_no",
         *keep,
@@ -74,7 +78,7 @@ def _text_columns(files: DataFrame, names: Sequence[str], keep: Sequence[str] =
 
 
 def parse_reading_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type and judge every data line of the reading exports.
+    """Type and check every data line of the reading exports.
 
     Gives ``file_id``, ``line_no``, the delivery's ``keep`` columns and the reading's columns. A
     rejected line also has a ``reason`` and its raw text in ``line``; both are null otherwise.
@@ -83,7 +87,9 @@ def parse_reading_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     values = {name: parse_value(lines[name], kind) for name, kind in READING_FIELDS.items()}
     typed = [name for name, kind in READING_FIELDS.items() if kind != "string"]
     given = {f"has_{name}": F.expr(f"{name} != ''") for name in typed}
-    misfits = " ".join(f"when has_{name} and {name} is null then 'invalid {name}'" for name in typed)
+    misfits = " ".join(
+        f"when has_{name} and {name} is null then 'invalid {name}'" for name in typed
+    )
     return (
         lines.withColumns(values | given)
         .withColumn("reason", _evaluated_once(F.expr(f"coalesce(reason, case {misfits} end)")))
@@ -102,6 +108,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason is not null").select("file_id", "line_no", "reason", "line")
 
 
+def rejections_by_file(lines: DataFrame) -> DataFrame:
+    """For each file with bad lines among ``parse_reading_lines``: their number and the first."""
+    files = lines.groupBy("file_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count("reason").alias("n_rejected"),
+        F.expr("min(line_no) filter (where reason is not null) as first_rejected_line"),
+    )
+    return files.where("n_rejected > 0")
+
+
 def parse_locations(files: DataFrame) -> DataFrame:
     """Site positions from CSV sheets.
 
@@ -117,7 +133,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each file, under its raw header."""
     value = F.col("value")
     kind = (
-        F.when(F.expr("line_no = 1 or value = ''"), 0)
+        F.when(F.expr("is_header or value = ''"), 0)
         .when(parse_value(value, "int").isNotNull(), _INT)
         .when(parse_value(value, "bigint").isNotNull(), _BIGINT)
         .when(parse_value(value, "double").isNotNull(), _DOUBLE)

@@ -2,12 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lanewise.schema import DELIVERY_FIELDS, LOCATION_FIELDS, READING_FIELDS, column_name, ddl
 
+_FILE_COLUMNS = (
+    "xxhash64(_metadata.file_path, _metadata.file_modification_time) as file_id",
+    "_metadata.file_path as file_name",
+    "convert_timezone('UTC', _metadata.file_modification_time) as received_at",
+)
+
 
 def normalize_columns(raw: DataFrame) -> DataFrame:
     """Rename export headers to column names, repairing the misspelt start time."""
@@ -44,22 +50,61 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, LOCATION_FIELDS)
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def deliveries_from(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``read_deliveries`` through a batch or a stream reader."""
-    if path.rstrip("/").endswith(".parquet"):
+    """One row per file, with its whole text in ``content``, from a batch or a stream reader.
+
+    A path that ends in ``.parquet`` is a table of such rows. Any other holds the raw files, which
+    are identified by their path and modification time.
+    """
+    if _is_table(path):
         return reader.schema(ddl(DELIVERY_FIELDS)).parquet(path)
-    return reader.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) as file_id",
-        "_metadata.file_path as file_name",
-        "cast(_metadata.file_modification_time as timestamp_ntz) as received_at",
-        "value as content",
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr(*_FILE_COLUMNS, "value as content")
+
+
+def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """Lines of Spark's text source as numbered parts of their files; see ``sources.deliveries``.
+
+    A task reads its split of a file in order, so row ids order the lines within a split.
+    """
+    part = ["file_id", "split", "chunk"]
+    parts = (
+        lines.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start as split", "value")
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("chunk", F.expr(f"row div {lines_per_part}"))
+        .groupBy(*part, "file_name", "received_at")
+        .agg(F.expr("sort_array(collect_list(struct(row, value))).value as lines"))
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split", "chunk")
+    places = parts.selectExpr(*part, "size(lines) as n", "lines[0] as first_line").select(
+        *part,
+        (F.sum("n").over(in_file) - F.col("n")).cast("int").alias("earlier"),
+        F.first("first_line").over(in_file).alias("header"),
+    )
+    headed = F.expr("if(earlier = 0, lines, array_prepend(lines, header))")
+    return parts.join(places, part).select(
+        "file_id",
+        "file_name",
+        "received_at",
+        F.concat_ws("\n", headed, F.lit("")).alias("content"),
+        F.expr("greatest(earlier - 1, 0) as lines_before"),
     )
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, with its whole text in ``content``.
+def read_deliveries(
+    spark: SparkSession, path: str, whole_bytes: int = 64 * 2**20, lines_per_part: int = 10_000
+) -> DataFrame:
+    """The CSV files at ``path`` (see ``deliveries_from``), ready for ``sources.deliveries``.
 
-    A path that ends in ``.parquet`` is a table of such rows. Any other holds the raw files, which
-    are identified by their path and modification time.
+    A raw file larger than ``whole_bytes`` is read by many tasks and comes in parts.
     """
-    return deliveries_from(spark.read, path)
+    if _is_table(path):
+        return deliveries_from(spark.read, path)
+    is_large = F.col("_metadata.file_size") > whole_bytes
+    whole = deliveries_from(spark.read, path).where(~is_large).withColumn("lines_before", F.lit(0))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    return whole.unionByName(_parts(lines, lines_per_part))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing in it is ever replaced or removed."""
+    """A folder on local disk, HDFS or an object store. Nothing in it is replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")

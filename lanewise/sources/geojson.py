@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.sources.files import read_deliveries
+from lanewise.sources.files import deliveries_from
 
 # The feature property that names a county.
 NAME_PROPERTY = "county_name"
@@ -65,4 +65,4 @@ def parse_regions(documents: DataFrame, name_property: str = NAME_PROPERTY) -> D
 
 def read_regions(spark: SparkSession, path: str, name_property: str = NAME_PROPERTY) -> DataFrame:
     """``parse_regions`` for the GeoJSON files at ``path``."""
-    return parse_regions(read_deliveries(spark, path), name_property)
+    return parse_regions(deliveries_from(spark.read, path), name_property)

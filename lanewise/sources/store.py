@@ -50,7 +50,8 @@ class TableStore:
         self._changed = False
         self._tables: dict[str, dict] = {}
         if self._next_version:
-            self._tables = json.loads(self._folder.read_text(_manifest_name(self._next_version - 1)))
+            latest = self._folder.read_text(_manifest_name(self._next_version - 1))
+            self._tables = json.loads(latest)
 
     def __enter__(self) -> Self:
         return self
@@ -113,6 +114,20 @@ class TableStore:
             rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         return self.replace(name, rows.drop(_PARTITION), partition, labels)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses any more.
+
+        The store removes nothing itself, since a reader may still be on an older version. These are
+        what a retention job can delete while no batch is being written.
+        """
+        unused = []
+        for name in self._tables:
+            used = {folder for folders in self.partitions(name).values() for folder in folders}
+            for write in self._folder.names_in(name):
+                folders = self._partitions_in(f"{name}/{write}").values() or [f"{name}/{write}"]
+                unused += [self._folder.child(folder) for folder in folders if folder not in used]
+        return unused
+
     def _scan(self, name: str, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self._spark.read.schema(schema).parquet(*map(self._folder.child, folders))
@@ -124,6 +139,9 @@ class TableStore:
             return {partition: folder}
         labelled = rows.withColumn(_PARTITION, partition)
         labelled.write.partitionBy(_PARTITION).parquet(self._folder.child(folder))
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         return {
             entry.removeprefix(prefix): f"{folder}/{entry}"

@@ -82,9 +82,10 @@ class FailureAlerts(CountingJob):
         return failures, ["device_id", "second_no"]
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        # Incidents are filed by their end. Those that ended well before every new failure are final.
+        # Incidents are filed by their end. Those that ended well before every new failure stay.
         reached = labels_of(readings, week_of(f"(second_no - {self.max_gap}) / {SECONDS_PER_HOUR}"))
-        still_open = [week for week in store.partitions(self.table) if reached and week >= reached[0]]
+        stored = store.partitions(self.table)
+        still_open = [week for week in stored if reached and week >= reached[0]]
         store.merge(
             self.table,
             event_spans(readings, ["device_id"], self.max_gap),

@@ -70,7 +70,7 @@ class ForecastDeviation(CountingJob):
         self.factor = factor
 
     def learn(self, history: DataFrame) -> None:
-        """Store each detector's mean volume per weekday and hour before the cutoff, if not yet done."""
+        """Store, once, each detector's mean volume per weekday and hour before the cutoff."""
         earlier = self._counts(history).where(F.col("reading_date") < self.cutoff)
         expected = (
             _detector_hours(earlier.select("reading_id", *_COLUMNS).distinct())
@@ -105,4 +105,4 @@ class ForecastDeviation(CountingJob):
         return _with_hour_start(super().result())
 
     def _counts(self, readings: DataFrame) -> DataFrame:
-        return timed(readings, self.year).where("detector_id is not null and lane_count is not null")
+        return timed(readings, self.year).dropna(subset=["detector_id", "lane_count"])

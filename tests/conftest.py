@@ -18,6 +18,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def change(key: str, value) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with about 80,000 readings."""

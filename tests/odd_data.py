@@ -47,7 +47,8 @@ _READING_FILES = [
     "\nSTN-1-A\n",
     'device-id,"lane-count\nSTN-1-A,3\n',
     'Lane-Count,note,DEVICE-ID,lane-count\r\n007,"a, ""b""",STN-1-A,x\r\n\r\n"",,"",\r\n1,2,3',
-    'device-id,lane-count\n"STN-1-A"x,1\nST"N,1\n"open,1\n A , 1\nA,+1\nA,1.0\nA,2147483648\nA,-0\n',
+    'device-id,lane-count\n"STN-1-A"x,1\nST"N,1\n"open,1\n'
+    " A , 1\nA,+1\nA,1.0\nA,2147483648\nA,-0\n",
     "device-id,lane-count,day,date\nA,-2147483648,1.5,9223372036854775808\ndevice-id,1,2,3\n",
     "device-id,detector-id,lane-id,cst-time,start-ime,start-time,lane-count\n"
     "STN-1-A,DET-1,1,2022-12-04 00:00:00,1,2,5\n"
@@ -100,11 +101,20 @@ COUNTIES = collection(
     None,
     feature("Dot", "Point", [3, 3]),
     feature("Nothing", "Polygon", []),
-    feature("B", "MultiPolygon", [[rectangle(4, 0, 8, 4)[::-1]], [], [[[10, 0, 9], [12, 0], [10, 2]]]]),
+    feature(
+        "B", "MultiPolygon", [[rectangle(4, 0, 8, 4)[::-1]], [], [[[10, 0, 9], [12, 0], [10, 2]]]]
+    ),
     feature("a", "Polygon", [rectangle(3.5, 3.5, 5, 5)]),
     feature(None, "Polygon", [rectangle(-30, -30, 30, 30)]),
 )
-_BOUNDARY_FILES = [COUNTIES, "", "not JSON", "[]", COUNTIES[:-9], COUNTIES.replace("Collection", "")]
+_BOUNDARY_FILES = [
+    COUNTIES,
+    "",
+    "not JSON",
+    "[]",
+    COUNTIES[:-9],
+    COUNTIES.replace("Collection", ""),
+]
 
 
 def _readings(draw: random.Random) -> list[dict]:
@@ -120,10 +130,12 @@ def _readings(draw: random.Random) -> list[dict]:
             status="SENSOR_FAILURE" if failed else "OK",
         )
         if site != "STN-2":
-            row |= {name: draw.randrange(70) for name in ("lane_count", "lane_occupancy", "lane_speed")}
+            measures = ("lane_count", "lane_occupancy", "lane_speed")
+            row |= {name: draw.randrange(70) for name in measures}
         row |= {name: draw.choice(odd) for name, odd in _ODD_VALUES.items() if draw.random() < 0.04}
         row["reading_id"] = len(rows) - 100
-        row["received_at"] += timedelta(hours=draw.choice([0, 24, 500]), microseconds=draw.randrange(2))
+        delay = timedelta(hours=draw.choice([0, 24, 500]), microseconds=draw.randrange(2))
+        row["received_at"] += delay
         rows += [row] * draw.choice([1, 1, 1, 3])
     return draw.sample(rows, len(rows))
 
@@ -134,7 +146,7 @@ def _samples(draw: random.Random) -> list[dict]:
             sample_id=number,
             lane_count=draw.choice([None, 1, 5, 9, 400]),
             lane_occupancy=draw.choice([None, NAN]) if number % 9 == 0 else draw.uniform(0, 30),
-            lane_speed=draw.choice([NAN, INFINITY, -INFINITY]) if number % 7 == 0 else draw.gauss(60, 9),
+            lane_speed=draw.gauss(60, 9) if number % 7 else draw.choice([NAN, INFINITY, -INFINITY]),
         )
         for number in range(200)
     ]

@@ -17,7 +17,7 @@ _ids = count(1)
 
 
 def reading(at: str = "2022-12-05 07:00:00", **values) -> dict:
-    """A sound reading that starts ``at`` and has a new id, except where ``values`` say otherwise."""
+    """A sound reading with a new id that starts ``at``, unless ``values`` say otherwise."""
     start = datetime.fromisoformat(at)
     clock = int(f"{start:%H%M%S}")
     return {
@@ -45,7 +45,8 @@ def reading(at: str = "2022-12-05 07:00:00", **values) -> dict:
 
 
 def frame(spark: SparkSession, fields: Mapping[str, str], rows: Iterable[Mapping]) -> DataFrame:
-    return small_table(spark, [tuple(row[name] for name in fields) for row in rows], schema.ddl(fields))
+    values = [tuple(row[name] for name in fields) for row in rows]
+    return small_table(spark, values, schema.ddl(fields))
 
 
 def feed(spark: SparkSession, *rows: Mapping) -> DataFrame:

@@ -33,7 +33,8 @@ def test_fields_survive_a_trip_through_pythons_csv_writer(spark):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = small_table(spark, enumerate(text.getvalue().splitlines()), "no int, line string")
-    assert rows_of(lines.select("no", split_fields(F.col("line")).alias("f"))) == [*enumerate(records)]
+    parsed = lines.withColumn("line", split_fields(F.col("line")))
+    assert rows_of(parsed) == list(enumerate(records))
 
 
 def test_every_line_is_accepted_or_rejected_with_a_reason(spark):
@@ -78,7 +79,10 @@ def test_files_on_disk_are_matched_by_header(spark, tmp_path):
     (tmp_path / "log.csv").write_text('note,Start-Ime,device-id\n"a ""b""",500,STN-1-A\nc,n/a,\n')
     declared = files.read_readings(spark, str(tmp_path))
     assert dict(declared.dtypes) == READING_FIELDS
-    assert rows_of(declared, "device_id", "start_time", "day") == [(None,) * 3, ("STN-1-A", 500, None)]
+    assert rows_of(declared, "device_id", "start_time", "day") == [
+        (None, None, None),
+        ("STN-1-A", 500, None),
+    ]
     inferred = files.read_readings(spark, str(tmp_path), fields=None)
     assert rows_of(inferred, "note", "start_time") == [('a "b"', "500"), ("c", "n/a")]
 
@@ -95,7 +99,22 @@ def test_raw_files_become_deliveries_with_lasting_ids(spark, tmp_path):
     (tmp_path / "unit").mkdir()
     for name in ("a.csv", "unit/a.csv"):
         (tmp_path / name).write_bytes(b"day\r\n1\r\n")
-    first, second = (rows_of(files.read_deliveries(spark, str(tmp_path))) for _ in range(2))
+    first, second = (
+        rows_of(files.read_deliveries(spark, str(tmp_path)), "file_id", "content") for _ in range(2)
+    )
     assert first == second
     assert len({file_id for file_id, *_ in first}) == 2
     assert {content for *_, content in first} == {"day\r\n1\r\n"}
+
+
+def test_a_large_file_read_in_splits_gives_the_same_numbered_lines(spark, tmp_path, set_conf):
+    lines = ["day,lane-count", *(["", "cut", f'"{n}",{n}'][min(n % 9, 2)] for n in range(3000))]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "other.csv").write_bytes("\n".join(["month,day", *lines[:500]]).encode())
+    (tmp_path / "small.csv").write_bytes(b"lane-count\n1\n")
+    expected = rows_of(parse_reading_lines(files.read_deliveries(spark, str(tmp_path))))
+
+    set_conf("spark.sql.files.maxPartitionBytes", 5000)
+    parts = files.read_deliveries(spark, str(tmp_path), whole_bytes=100, lines_per_part=150)
+    assert parts.count() > 20
+    assert rows_of(parse_reading_lines(parts)) == expected

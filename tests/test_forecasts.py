@@ -53,7 +53,8 @@ def test_the_networks_gradient_agrees_with_finite_differences():
     batch = random.normal(size=(8, 4)), random.normal(size=8)
     _, gradient = lstm_kernel.loss_and_gradient(weights, *batch)
     for nudge in random.normal(size=(10, len(weights))) * 1e-7:
-        above, below = (lstm_kernel.loss_and_gradient(weights + n, *batch)[0] for n in (nudge, -nudge))
+        above, _ = lstm_kernel.loss_and_gradient(weights + nudge, *batch)
+        below, _ = lstm_kernel.loss_and_gradient(weights - nudge, *batch)
         assert (above - below) / 2 == pytest.approx(gradient @ nudge, rel=1e-5)
 
 
@@ -118,7 +119,8 @@ def test_clusters_are_a_local_optimum_of_the_right_profiles(spark, sample_dir):
             FROM {forecasts.detector_hours(TIMED)} GROUP BY ALL)
         GROUP BY detector_id HAVING count(*) = 24 AND sum(mean) > 0 ORDER BY detector_id"""
     means = np.array(database(sample_dir).sql(sql).fetchall())[:, 0]
-    _, profiles, groups = map(np.array, zip(*rows_of(forecasts.traffic_pattern_clusters(spark, sample_dir))))
+    found = rows_of(forecasts.traffic_pattern_clusters(spark, sample_dir))
+    _, profiles, groups = map(np.array, zip(*found))
     np.testing.assert_allclose(profiles, means / means.sum(axis=1, keepdims=True))
     assert list(dict.fromkeys(groups)) == [0, 1, 2, 3]
     centres = np.array([profiles[groups == group].mean(axis=0) for group in range(4)])
@@ -128,7 +130,7 @@ def test_clusters_are_a_local_optimum_of_the_right_profiles(spark, sample_dir):
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     shapes = {"A": 7, "B": 17, "C": 7, "D": 17, "incomplete": 7}
     rows = (
-        reading(f"2022-11-01 {hour:02d}:00", detector_id=name, lane_count=100 if hour == peak else 1)
+        reading(start_time=hour * 10000, detector_id=name, lane_count=100 if hour == peak else 1)
         for name, peak in shapes.items()
         for hour in range(23 if name == "incomplete" else 24)
     )

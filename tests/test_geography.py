@@ -20,7 +20,8 @@ from tests.support import database, feed, reading, register, rows_of
 
 
 def test_the_site_key_needs_two_tokens(spark):
-    expected = {"RD-1-a": "RD-1", "RD-1-a-x": "RD-1", "RD-1": "RD-1", "RD": None, "": None, None: None}
+    expected = dict.fromkeys(["RD-1-a", "RD-1-a-x", "RD-1"], "RD-1")
+    expected |= dict.fromkeys(["RD", "", None])
     keyed = device_site_key(feed(spark, *(reading(device_id=device) for device in expected)))
     assert dict(rows_of(keyed, "device_id", "site_key")) == expected
 
@@ -33,9 +34,11 @@ def test_a_site_listed_twice_counts_twice_and_unlisted_sites_share_a_row(spark):
 
 @pytest.mark.parametrize("rows_per_task", [100, 1_000_000])
 def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(spark, rows_per_task):
-    facts = spark.range(3000).selectExpr("id", "element_at(array(0, null, id % 50), int(id % 3) + 1) k")
+    facts = spark.range(3000).selectExpr("id", "get(array(0, null, id % 50), int(id % 3)) as k")
     dimension = spark.range(60).selectExpr("nullif(id % 40, 7) as key", "id as value")
-    salted = lookup_join(facts, dimension, "k", "key", broadcast_bytes=0, rows_per_task=rows_per_task)
+    salted = lookup_join(
+        facts, dimension, "k", "key", broadcast_bytes=0, rows_per_task=rows_per_task
+    )
     assert rows_of(salted) == rows_of(facts.join(dimension, facts.k == dimension.key, "left"))
 
 
@@ -71,7 +74,8 @@ def test_counties_agree_with_exact_arithmetic(spark, sample_dir):
     for (content,) in database(sample_dir).sql("SELECT content FROM boundary_files").fetchall():
         for feature in json.loads(content)["features"]:
             name, shape = feature["properties"].get("county_name"), feature["geometry"] or {}
-            parts = {"Polygon": [shape.get("coordinates")], "MultiPolygon": shape.get("coordinates")}
+            coordinates = shape.get("coordinates")
+            parts = {"Polygon": [coordinates], "MultiPolygon": coordinates}
             polygons += [(name, rings) for rings in parts.get(shape.get("type"), []) if name]
     for site in geography.assign_regions(spark, sample_dir).dropna(subset="longitude").collect():
         point = site.longitude, math.nan if site.latitude is None else site.latitude

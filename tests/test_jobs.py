@@ -24,7 +24,11 @@ def _stop_after_update(monkeypatch, job) -> None:
 
 
 def test_arrival_batches_hold_every_row_once(spark):
-    stamps = [datetime(1969, 12, 31, 23, 59, 59, 5), datetime(1990, 1, 1), datetime(2023, 1, 1, 0, 0, 0, 9)]
+    stamps = [
+        datetime(1969, 12, 31, 23, 59, 59, 5),
+        datetime(1990, 1, 1),
+        datetime(2023, 1, 1, 0, 0, 0, 9),
+    ]
     readings = feed(spark, *(reading(received_at=stamp) for stamp in stamps))
     batches = [rows_of(batch, "received_at") for batch in arrival_batches(readings, 3)]
     assert batches == [[(stamp,)] for stamp in stamps]

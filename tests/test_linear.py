@@ -30,7 +30,9 @@ def test_fit_and_metrics_agree_with_mllib(spark):
     scored = model.transform(rows)
     metrics = regression_metrics(scored).first()
     for name in ("mse", "rmse", "r2"):
-        evaluator = RegressionEvaluator(labelCol="actual", predictionCol="predicted", metricName=name)
+        evaluator = RegressionEvaluator(
+            labelCol="actual", predictionCol="predicted", metricName=name
+        )
         assert metrics[name] == pytest.approx(evaluator.evaluate(scored), rel=1e-9)
 
 
@@ -71,7 +73,8 @@ def test_the_huber_fit_reaches_the_minimum_despite_spikes(spark, noise):
 
 
 def _samples(data_dir: str, columns: str) -> np.ndarray:
-    sql = f"FROM (SELECT {columns} FROM speed_samples ORDER BY sample_id) WHERE isfinite(COLUMNS(*))"
+    sql = f"""FROM (SELECT {columns} FROM speed_samples ORDER BY sample_id)
+        WHERE isfinite(COLUMNS(*))"""
     return np.array(database(data_dir).sql(sql).fetchall(), dtype=float)
 
 

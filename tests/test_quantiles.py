@@ -14,7 +14,8 @@ from tests.support import database, rows_of
 
 
 @pytest.mark.parametrize(
-    ("quantiles", "method"), [(discrete_quantiles, "inverted_cdf"), (interpolated_quantiles, "linear")]
+    ("quantiles", "method"),
+    [(discrete_quantiles, "inverted_cdf"), (interpolated_quantiles, "linear")],
 )
 def test_quantiles_agree_with_numpy(spark, quantiles, method):
     random = np.random.default_rng(2)
@@ -33,7 +34,8 @@ def test_quantiles_agree_with_numpy(spark, quantiles, method):
 
 @pytest.mark.parametrize(("last", "flagged"), [(12.0, 0), (13.0, 1)])
 def test_a_value_on_the_fence_is_not_an_outlier(spark, last, flagged):
-    rows = small_table(spark, [(x, None) for x in [*range(1, 8), last, None]], "x double, blank int")
+    values = [*range(1, 8), last, None]
+    rows = small_table(spark, [(value, None) for value in values], "x double, blank int")
     assert outliers.outlier_summary(rows, ["x", "blank"]).first() == (9, 9 - flagged)
 
 

@@ -16,6 +16,7 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, tmp_pat
         store.replace("numbers", spark.range(10, 11), F.col("id") % 3, labels=["1", "2"])
     assert rows_of(TableStore(spark, tmp_path).read("numbers")) == [(0,), (3,), (10,)]
     assert store.read("numbers", ["2"]).isEmpty()
+    assert sorted(folder.split("=")[-1] for folder in store.unused_folders()) == ["1", "2"]
 
 
 def test_a_write_that_fails_changes_no_table(spark, tmp_path):
@@ -23,7 +24,8 @@ def test_a_write_that_fails_changes_no_table(spark, tmp_path):
         store.append("first", spark.range(2))
     with pytest.raises(PySparkException, match="disk full"), TableStore(spark, tmp_path) as store:
         store.replace("first", spark.range(5, 9))
-        store.append("second", spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) id"))
+        failing = F.expr("if(id = 8, raise_error('disk full'), id) as id")
+        store.append("second", spark.range(9).select(failing))
     reopened = TableStore(spark, tmp_path)
     assert rows_of(reopened.read("first")) == [(0,), (1,)]
     assert "second" not in reopened

@@ -67,7 +67,8 @@ def test_a_late_failure_unites_two_incidents_across_the_turn_of_the_week(spark,
     job = FailureAlerts(spark, root)
     starts = ("2022-11-01 12:00", "2022-12-04 23:00", "2022-12-05 02:00")
     assert deliver(job, *(reading(start, status=FAILED) for start in starts)).count() == 3
-    incidents = deliver(job, reading("2022-12-05 00:30", status=FAILED), reading("2022-12-05 01:00"))
+    bridge = reading("2022-12-05 00:30", status=FAILED)
+    incidents = deliver(job, bridge, reading("2022-12-05 01:00"))
     assert rows_of(incidents.drop("device_id")) == [
         (datetime(2022, 11, 1, 12), datetime(2022, 11, 1, 12), 1),
         (datetime(2022, 12, 4, 23), datetime(2022, 12, 5, 2), 3),
@@ -75,7 +76,8 @@ def test_a_late_failure_unites_two_incidents_across_the_turn_of_the_week(spark,
 
 
 def test_late_fast_traffic_withdraws_slow_periods(spark, root, deliver):
-    job = SiteCongestion(spark, root, register(spark, ("STN-1", 39.0, -99.0), ("STN-1", 38.0, -98.0)))
+    locations = register(spark, ("STN-1", 39.0, -99.0), ("STN-1", 38.0, -98.0))
+    job = SiteCongestion(spark, root, locations)
     slow = deliver(job, reading("2022-12-05 00:10", lane_speed=20))
     assert rows_of(slow, "avg_speed", "latitude", "longitude") == [(20, 38, -98)] * 3
     assert deliver(job, reading("2022-12-05 00:20", lane_speed=70)).isEmpty()
@@ -103,7 +105,8 @@ def test_the_live_feed_carries_on_from_a_replayed_archive(spark, root, deliver,
 def test_raw_files_are_loaded_as_they_land(spark, root, tmp_path):
     landing, job = tmp_path / "landing", FileIngest(spark, root)
     landing.mkdir()
-    for name, content in {"a.csv": "lane-count\n4\nn/a\n", "b.csv": "day,lane-count\n1,5\n"}.items():
+    exports = {"a.csv": "lane-count\n4\nn/a\n", "b.csv": "day,lane-count\n1,5\n"}
+    for name, content in exports.items():
         (landing / name).write_text(content)
         follow(job, stream_deliveries(spark, str(landing))).awaitTermination()
     assert rows_of(job.result().drop("file_name")) == [(1, 1, 1, 0, 5), (1, 1, 1, 1, 4)]

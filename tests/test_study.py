@@ -9,8 +9,11 @@ from tests.odd_data import COUNTIES
 from tests.support import assert_matches_sql, feed, reading, rows_of
 
 
-def test_a_stopped_study_resumes_and_stores_the_right_reports(spark, sample_dir, tmp_path, monkeypatch):
-    inputs = [table_path(sample_dir, f"{kind}_files") for kind in ("reading", "location", "boundary")]
+def test_a_stopped_study_resumes_and_stores_the_right_reports(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    kinds = ("reading", "location", "boundary")
+    inputs = [table_path(sample_dir, f"{kind}_files") for kind in kinds]
 
     def stop(_):
         raise InterruptedError
@@ -34,7 +37,8 @@ def test_a_stopped_study_resumes_and_stores_the_right_reports(spark, sample_dir,
         if sql_of(name):
             assert_matches_sql(stored, f"{from_files} FROM ({sql_of(name)})", sample_dir)
     held_out = f"""{from_files} SELECT count(*) AS n_test FROM lane_readings
-        WHERE COLUMNS('^(cst_time|lane_id|device_id|detector_id|lane_speed|lane_occupancy)$') NOT NULL
+        WHERE COLUMNS('^(cst_time|lane_id|device_id|detector_id|lane_speed|lane_occupancy)$')
+            IS NOT NULL
         AND ('0x' || md5('42:' || file_id || ':' || line_no)[:8])::BIGINT % 100 >= 80"""
     scores = spark.read.parquet(str(tmp_path / "compare_regressors"))
     assert_matches_sql(scores.select("n_test").distinct(), held_out, sample_dir)
@@ -45,7 +49,8 @@ def test_a_stopped_study_resumes_and_stores_the_right_reports(spark, sample_dir,
 
 def test_the_study_command_reads_raw_files(spark, tmp_path, capsys):
     files = {
-        "readings": "device-id,month,day,start-ime,lane-count\nSTN-1-A,2,29,500,7\nSTN-2-A,2,29,0,2\n",
+        "readings": "device-id,month,day,start-ime,lane-count\n"
+        "STN-1-A,2,29,500,7\nSTN-2-A,2,29,0,2\n",
         "locations": "Infodevice-Id,Latitude,Longitude\nSTN-1,3,3\n",
         "boundaries": COUNTIES,
     }
@@ -71,5 +76,6 @@ def test_the_other_commands(spark, sample_dir, tmp_path, capsys):
     assert "site_volume" in printed("list")
     assert "SENSOR_FAILURE" in printed("report", "status_distribution", f"--data={sample_dir}")
     assert "1 readings stored, 1 lines" in printed("load", f"--files={log}", f"{store}1")
-    assert "1 measurements" in printed("backfill", f"--files={log}", f"--feed={landing}", f"{store}2")
+    backfilled = printed("backfill", f"--files={log}", f"--feed={landing}", f"{store}2")
+    assert "1 measurements" in backfilled
     assert "STN-1-A" in printed("follow", "device-health", f"--feed={landing}", f"{store}3")

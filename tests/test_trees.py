@@ -60,7 +60,8 @@ def test_scores_from_cells_are_those_of_the_returned_models_on_the_rows(planted,
     for score in comparison.scores.collect():
         pairs = features.actual_vs_predicted(comparison.models[score.model], planted)
         direct = regression_metrics(pairs).first()
-        assert (score.n_test, score.rmse, score.r2) == pytest.approx((direct.n, direct.rmse, direct.r2))
+        assert score.n_test == direct.n
+        assert (score.rmse, score.r2) == pytest.approx((direct.rmse, direct.r2))
         assert score.n_train + score.n_test == 1999
         assert score.r2 > 0.5
 
@@ -111,7 +112,11 @@ def _error_against_the_mean(pairs) -> float:
 
 @pytest.mark.parametrize(
     ("report", "limit"),
-    [(modelling.occupancy_forest, 0.95), (modelling.occupancy_gbt, 0.95), (modelling.speed_tree, 0.7)],
+    [
+        (modelling.occupancy_forest, 0.95),
+        (modelling.occupancy_gbt, 0.95),
+        (modelling.speed_tree, 0.7),
+    ],
 )
 def test_trees_beat_the_mean_on_held_out_readings(spark, sample_dir, report, limit):
     assert _error_against_the_mean(report(spark, sample_dir)) < limit
@@ -120,6 +125,7 @@ def test_trees_beat_the_mean_on_held_out_readings(spark, sample_dir, report, lim
 def test_the_stored_model_fills_every_missing_occupancy_well(spark, sample_dir):
     filled = modelling.fill_missing_occupancy(spark, sample_dir)
     assert filled.where("estimate is null or estimate not between 0 and 100").isEmpty()
-    assert rows_of(filled.where("role = 'fill'").select("lane_occupancy").distinct()) == [(None,), (0,)]
+    replaced = filled.where("role = 'fill'").select("lane_occupancy").distinct()
+    assert rows_of(replaced) == [(None,), (0,)]
     pairs = filled.where("role = 'test'").selectExpr("lane_occupancy actual", "estimate predicted")
     assert _error_against_the_mean(pairs) < 0.7
