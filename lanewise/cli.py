@@ -75,7 +75,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _live_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
     kind = _LIVE_JOBS[args.job]
     if kind is SiteCongestion:
-        return SiteCongestion(spark, args.store, spark.read.parquet(args.locations), args.year)
+        locations = spark.read.parquet(args.locations)
+        return SiteCongestion(spark, args.store, args.year, locations=locations)
     if kind is ForecastDeviation:
         job = ForecastDeviation(spark, args.store, args.year, args.cutoff)
         job.learn(spark.read.parquet(args.history))
@@ -90,6 +91,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     follow(job, source(spark, args.feed), args.every).awaitTermination()
     if job.has_started():
         job.result().show(truncate=40)
+    else:
+        print(f"Nothing has arrived in {args.feed} yet")
 
 
 def _add_year(command: argparse.ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """The frame of every job that keeps stored tables current, batch by batch."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, field, fields
 from itertools import pairwise
 from typing import ClassVar
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.times import second_number, second_timestamp
 from lanewise.schema import DEFAULT_YEAR
+from lanewise.sources.filesystem import Folder
 from lanewise.sources.store import TableStore
 
 
@@ -46,6 +48,7 @@ def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     return [rows.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
 
 
+@dataclass
 class IncrementalJob(ABC):
     """Keeps tables in the store at ``root``. A batch's changes appear at once or not at all.
 
@@ -55,10 +58,14 @@ class IncrementalJob(ABC):
 
     table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> None:
-        self.spark = spark
-        self.root = root
-        self.year = year
+    spark: SparkSession = field(compare=False)
+    root: str = field(compare=False)
+    year: int = DEFAULT_YEAR
+
+    def claim_root(self) -> None:
+        """Fail if the stored tables were built by another kind of job or with other settings."""
+        settings = {each.name: getattr(self, each.name) for each in fields(self) if each.compare}
+        Folder(self.spark, self.root).claim(job=type(self).__name__, **settings)
 
     def store(self) -> TableStore:
         """The job's tables as of its last finished batch."""
@@ -82,6 +89,7 @@ class IncrementalJob(ABC):
 
     def commit(self, batch: DataFrame) -> None:
         """Run ``update`` as one transaction."""
+        self.claim_root()
         with self.store() as store:
             self.update(store, batch)
 

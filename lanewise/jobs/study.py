@@ -2,7 +2,7 @@
 
 The output folder gets one plain Parquet table per report, beside the inputs as they were read::
 
-    study.json    the inputs and year that the folder belongs to
+    job.json      the inputs and year that the folder belongs to
     ingest/       accepted readings and quarantined lines (see ``jobs.ingest``)
     locations/    site positions
     regions/      county polygons
@@ -11,7 +11,6 @@ The output folder gets one plain Parquet table per report, beside the inputs as
 A table appears only when it is complete, so a restart keeps those that exist and makes the rest.
 """
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -74,14 +73,6 @@ REPORTS: dict[str, Callable[[StudyData], DataFrame]] = {
 _CONTROL_COLUMNS = ("total_count", "n", "n_test")
 
 
-def _claim(output: Folder, settings: dict) -> None:
-    """Refuse to resume a study that was begun with other inputs or another year."""
-    if not output.exists("study.json"):
-        output.publish_text("study.json", json.dumps(settings, indent=2))
-    elif (begun := json.loads(output.read_text("study.json"))) != settings:
-        raise ValueError(f"{output.path} already holds another study: {begun}")
-
-
 def _control_row(name: str, report: DataFrame) -> DataFrame:
     control = next((column for column in _CONTROL_COLUMNS if column in report.columns), "null")
     return report.selectExpr(
@@ -102,7 +93,7 @@ def run_study(
     Each input is a raw file, a folder of them, or a ``.parquet`` table that holds them.
     """
     folder = Folder(spark, output)
-    _claim(folder, {"inputs": [reading_files, location_files, boundary_files], "year": year})
+    folder.claim(job="study", inputs=[reading_files, location_files, boundary_files], year=year)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if folder.exists(name):

@@ -155,7 +155,7 @@ def stream_site_congestion(
 ) -> DataFrame:
     """The sites that the stream shows to be slow over three hours, with their positions."""
     locations = load_table(spark, data_dir, "site_locations")
-    job = SiteCongestion(spark, scratch_dir(spark, "site-congestion"), locations, year)
+    job = SiteCongestion(spark, scratch_dir(spark, "site-congestion"), year, locations=locations)
     return _replay_readings(job, data_dir)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lanewise.schema import DELIVERY_FIELDS, LOCATION_FIELDS, READING_FIELDS, column_name, ddl
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FILE_COLUMNS = (
     "xxhash64(_metadata.file_path, _metadata.file_modification_time) as file_id",
     "_metadata.file_path as file_name",
@@ -63,7 +64,8 @@ def deliveries_from(reader: DataFrameReader | DataStreamReader, path: str) -> Da
     if _is_table(path):
         return reader.schema(ddl(DELIVERY_FIELDS)).parquet(path)
     texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.selectExpr(*_FILE_COLUMNS, "value as content")
+    content = f"if(startswith(value, '{_BYTE_ORDER_MARK}'), substr(value, 2), value) as content"
+    return texts.selectExpr(*_FILE_COLUMNS, content)
 
 
 def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:

@@ -1,9 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTINGS_FILE = "job.json"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Nothing in it is replaced or removed."""
@@ -49,6 +52,14 @@ class Folder:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.child(draft))
         self._publish(draft, name)
 
+    def claim(self, **settings) -> None:
+        """Record which job the folder belongs to, or fail if it was begun with other settings."""
+        wanted = json.dumps(settings, default=str)
+        if not self.exists(_SETTINGS_FILE):
+            self.publish_text(_SETTINGS_FILE, wanted)
+        elif (found := self.read_text(_SETTINGS_FILE)) != wanted:
+            raise ValueError(f"{self.path} belongs to another job: found {found}, wanted {wanted}")
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))
 

@@ -1,6 +1,8 @@
 """Live congestion: the sites that stay slow for hours, with their positions for a map."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.numeric import is_finite, vehicle_speed_sum
@@ -23,6 +25,7 @@ def _map_positions(locations: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class SiteCongestion(CountingJob):
     """Periods of ``hours``, one beginning every hour, in which a site's traffic is slow.
 
@@ -32,19 +35,9 @@ class SiteCongestion(CountingJob):
 
     table = "slow_periods"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        locations: DataFrame,
-        year: int = DEFAULT_YEAR,
-        hours: int = 3,
-        slow_speed: float = SLOW_SPEED,
-    ) -> None:
-        super().__init__(spark, root, year)
-        self.locations = locations
-        self.hours = hours
-        self.slow_speed = slow_speed
+    locations: DataFrame = field(kw_only=True, compare=False)
+    hours: int = 3
+    slow_speed: float = SLOW_SPEED
 
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:
         speeds = site_speeds(timed(readings, self.year)).where("site_key is not null")

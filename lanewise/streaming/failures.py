@@ -1,8 +1,9 @@
 """Live sensor health: a status board, and failures grouped into incidents."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.conditions import holds, is_failed, is_healthy
@@ -58,6 +59,7 @@ class DeviceHealth(CountingJob):
         )
 
 
+@dataclass
 class FailureAlerts(CountingJob):
     """One incident for each device's failures that follow each other within ``quiet_time``.
 
@@ -67,29 +69,22 @@ class FailureAlerts(CountingJob):
 
     table = "incidents"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        year: int = DEFAULT_YEAR,
-        quiet_time: timedelta = timedelta(minutes=90),
-    ) -> None:
-        super().__init__(spark, root, year)
-        self.max_gap = int(quiet_time.total_seconds())
+    quiet_time: timedelta = timedelta(minutes=90)
 
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:
         failures = timed(readings, self.year).where(is_failed()).where("device_id is not null")
         return failures, ["device_id", "second_no"]
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
+        max_gap = int(self.quiet_time.total_seconds())
         # Incidents are filed by their end. Those that ended well before every new failure stay.
-        reached = labels_of(readings, week_of(f"(second_no - {self.max_gap}) / {SECONDS_PER_HOUR}"))
+        reached = labels_of(readings, week_of(f"(second_no - {max_gap}) / {SECONDS_PER_HOUR}"))
         stored = store.partitions(self.table)
         still_open = [week for week in stored if reached and week >= reached[0]]
         store.merge(
             self.table,
-            event_spans(readings, ["device_id"], self.max_gap),
-            lambda spans: merge_spans(spans, ["device_id"], self.max_gap),
+            event_spans(readings, ["device_id"], max_gap),
+            lambda spans: merge_spans(spans, ["device_id"], max_gap),
             week_of(f"last_second / {SECONDS_PER_HOUR}"),
             still_open,
         )

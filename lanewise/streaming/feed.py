@@ -54,6 +54,7 @@ def follow(
     it has caught up. If it stops between storing a batch and recording that, the batch comes again
     and the job recognises its rows.
     """
+    job.claim_root()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         job.select(stream)

@@ -1,8 +1,9 @@
 """Live hourly volumes: the trend across detectors, and departures from the forecast."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import hour_timestamp
@@ -49,6 +50,7 @@ class HourlyTrend(CountingJob):
         return _with_hour_start(super().result())
 
 
+@dataclass
 class ForecastDeviation(CountingJob):
     """Detector-hours from ``cutoff`` on with under 1/``factor`` or over ``factor`` times the usual.
 
@@ -57,17 +59,8 @@ class ForecastDeviation(CountingJob):
 
     table = "deviations"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        year: int = DEFAULT_YEAR,
-        cutoff: date = DEFAULT_CUTOFF,
-        factor: float = 2.0,
-    ) -> None:
-        super().__init__(spark, root, year)
-        self.cutoff = cutoff
-        self.factor = factor
+    cutoff: date = DEFAULT_CUTOFF
+    factor: float = 2.0
 
     def learn(self, history: DataFrame) -> None:
         """Store, once, each detector's mean volume per weekday and hour before the cutoff."""
@@ -77,6 +70,7 @@ class ForecastDeviation(CountingJob):
             .groupBy("detector_id", hour_of_week().alias("hour_of_week"))
             .agg(F.avg("lane_count").alias("expected"))
         )
+        self.claim_root()
         with self.store() as store:
             if "expected" not in store:
                 store.append("expected", expected.where("expected > 0"))

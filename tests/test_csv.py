@@ -97,8 +97,8 @@ def test_a_file_with_another_column_order_is_refused_rather_than_misread(spark,
 
 def test_raw_files_become_deliveries_with_lasting_ids(spark, tmp_path):
     (tmp_path / "unit").mkdir()
-    for name in ("a.csv", "unit/a.csv"):
-        (tmp_path / name).write_bytes(b"day\r\n1\r\n")
+    for name, encoding in {"a.csv": "utf-8", "unit/a.csv": "utf-8-sig"}.items():
+        (tmp_path / name).write_bytes("day\r\n1\r\n".encode(encoding))
     first, second = (
         rows_of(files.read_deliveries(spark, str(tmp_path)), "file_id", "content") for _ in range(2)
     )

@@ -77,7 +77,7 @@ def test_a_late_failure_unites_two_incidents_across_the_turn_of_the_week(spark,
 
 def test_late_fast_traffic_withdraws_slow_periods(spark, root, deliver):
     locations = register(spark, ("STN-1", 39.0, -99.0), ("STN-1", 38.0, -98.0))
-    job = SiteCongestion(spark, root, locations)
+    job = SiteCongestion(spark, root, locations=locations)
     slow = deliver(job, reading("2022-12-05 00:10", lane_speed=20))
     assert rows_of(slow, "avg_speed", "latitude", "longitude") == [(20, 38, -98)] * 3
     assert deliver(job, reading("2022-12-05 00:20", lane_speed=70)).isEmpty()
@@ -102,6 +102,14 @@ def test_the_live_feed_carries_on_from_a_replayed_archive(spark, root, deliver,
     assert deliver(job, archive[-1], reading("2022-12-09")).first().n_readings == 5
 
 
+def test_a_store_refuses_another_job_and_other_settings(spark, root, deliver):
+    deliver(DeviceHealth(spark, root), reading())
+    for stranger in (HourlyTrend(spark, root), DeviceHealth(spark, root, year=2023)):
+        with pytest.raises(ValueError, match="another job"):
+            deliver(stranger, reading())
+    assert deliver(DeviceHealth(spark, root), reading()).first().n_readings == 4
+
+
 def test_raw_files_are_loaded_as_they_land(spark, root, tmp_path):
     landing, job = tmp_path / "landing", FileIngest(spark, root)
     landing.mkdir()

@@ -43,7 +43,7 @@ def test_a_stopped_study_resumes_and_stores_the_right_reports(
     scores = spark.read.parquet(str(tmp_path / "compare_regressors"))
     assert_matches_sql(scores.select("n_test").distinct(), held_out, sample_dir)
 
-    with pytest.raises(ValueError, match="another study"):
+    with pytest.raises(ValueError, match="another job"):
         study.run_study(spark, *inputs, str(tmp_path), year=2023)
 
 
