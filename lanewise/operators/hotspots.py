@@ -2,11 +2,13 @@
 
 Positions become points in space, which needs no special case for poles or the date line, and space
 is cut into cubes so small that any two points in one are neighbours. A cube's sites are therefore
-linked outright, however many they are. Between two nearby cubes a single close pair is enough, and
-bounding boxes nearly always settle whether there is one. The few open cases are cut finer.
+linked outright to its smallest, the *anchor*, however many they are. Between two nearby cubes a
+single close pair is enough, and bounding boxes nearly always settle whether there is one. The few
+open cases are cut finer.
 """
 
 import math
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +25,8 @@ EARTH_RADIUS_KM = 6371.0
 _AXES = "xyz"
 # Just over the square root of 3, so a cube's diagonal is in reach and reach spans under two cubes.
 _CUBES_PER_REACH = 1.75
-# One of each two opposite steps to the cubes in reach.
-_STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+# No step, and one of each two opposite steps to an adjoining block.
+_STEPS = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
 _CUTS_PER_AXIS = 4
 # Below this size, in kilometres, doubles can no longer tell positions on Earth apart.
 _FINEST_CUBE = 1e-11
@@ -58,7 +60,7 @@ def _compare_boxes(pairs: DataFrame, reach: float) -> DataFrame:
     )
     offsets = (f"box_a.probe.{axis} - box_b.probe.{axis}" for axis in _AXES)
 
-    def in_reach(differences) -> Column:
+    def in_reach(differences: Iterable[str]) -> Column:
         return F.expr(" + ".join(f"pow({d}, 2)" for d in differences)) <= reach * reach
 
     near = pairs.where(in_reach(gaps))
@@ -66,13 +68,21 @@ def _compare_boxes(pairs: DataFrame, reach: float) -> DataFrame:
 
 
 def _nearby_cubes(cubes: DataFrame) -> DataFrame:
-    """Each pair of occupied cubes at most two steps apart, with their anchors ``a`` and ``b``."""
+    """Each pair of occupied cubes that could be in reach, with their anchors ``a`` and ``b``.
+
+    They meet in blocks of two cubes a side, so a cube has a small, fixed number of partners.
+    """
+    blocks = cubes.withColumn("block", F.expr("transform(cube, line -> shiftright(line, 1))"))
+    a, b = (
+        blocks.selectExpr(f"anchor as {end}", f"cube as cube_{end}", f"box as box_{end}", "block")
+        for end in "ab"
+    )
     steps = ", ".join(f"array{step}" for step in _STEPS)
     return (
-        cubes.selectExpr("anchor as a", "cube as cube_a", "box as box_a")
-        .withColumn("step", F.expr(f"explode(array({steps}))"))
-        .withColumn("cube_b", F.expr("zip_with(cube_a, step, (line, move) -> line + move)"))
-        .join(cubes.selectExpr("anchor as b", "cube as cube_b", "box as box_b"), "cube_b")
+        a.withColumn("step", F.expr(f"explode(array({steps}))"))
+        .withColumn("block", F.expr("zip_with(block, step, (line, move) -> line + move)"))
+        .join(b, "block")
+        .where("step != array(0, 0, 0) or cube_a < cube_b")
     )
 
 

@@ -11,7 +11,7 @@ from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.congestion import site_speeds
 from lanewise.operators.grouping import sum_by
 from lanewise.operators.timekeys import timed
-from lanewise.schema import DEFAULT_YEAR, SLOW_SPEED
+from lanewise.schema import SLOW_SPEED
 from lanewise.sources.store import TableStore, labels_of
 from lanewise.streaming.feed import week_of
 

@@ -11,7 +11,6 @@ from lanewise.functions.times import SECONDS_PER_HOUR, second_timestamp
 from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.runs import event_spans, merge_spans
 from lanewise.operators.timekeys import timed
-from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.store import TableStore, labels_of
 from lanewise.streaming.feed import week_of
 
