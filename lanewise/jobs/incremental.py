@@ -15,9 +15,14 @@ from lanewise.sources.store import TableStore
 
 
 def _arrival_span(rows: DataFrame) -> tuple[int, int]:
-    """The first and last ``received_at`` as second numbers; zeros if there are no rows."""
+    """Second numbers just before the first and just after the last ``received_at``."""
     first, last = rows.agg(*(second_number(end("received_at")) for end in (F.min, F.max))).first()
-    return first or 0, last or 0
+    return (0, 0) if first is None else (first - 1, last + 1)
+
+
+def _received_between(rows: DataFrame, start: int, end: int) -> DataFrame:
+    since, until = (second_timestamp(F.lit(second)) for second in (start, end))
+    return rows.where((F.col("received_at") >= since) & (F.col("received_at") < until))
 
 
 def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
@@ -31,21 +36,20 @@ def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> Data
 
     def overlaps(label: str) -> bool:
         start, end = map(int, label.split("_"))
-        return start <= last and end >= first
+        return start < last and end > first
 
     new = rows.distinct()
     if overlapping := list(filter(overlaps, store.partitions(table))):
-        new = new.join(store.read(table, overlapping), key, "left_anti").select(*rows.columns)
+        known = _received_between(store.read(table, overlapping), first, last)
+        new = new.join(known, key, "left_anti").select(*rows.columns)
     return store.append(table, new, partition=f"{first}_{last}")
 
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` equal spans of ``received_at``, by filters that reach the scan."""
     first, last = _arrival_span(rows)
-    width = (last - first + 1) // count + 1
-    cuts = [second_timestamp(F.lit(first - 1 + width * index)) for index in range(count + 1)]
-    received = F.col("received_at")
-    return [rows.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
+    cuts = [first + (last - first) * index // count for index in range(count + 1)]
+    return [_received_between(rows, start, end) for start, end in pairwise(cuts)]
 
 
 @dataclass

@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 # Relative size below which a sum of many doubles is taken for noise.
 _PRECISION = 1e-13
+_ROWS_FOR_ORIGIN = 25
 
 
 class LinearModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -60,9 +61,10 @@ def linear_coefficients(spark: SparkSession, model: LinearModel | None) -> DataF
 
 @dataclass(frozen=True)
 class _Design:
-    """Rows as ``x0`` (always 1), ``x1``... and ``y``, measured from one of the rows, the origin.
+    """Rows as ``x0`` (always 1), ``x1``... and ``y``, measured from a typical row, the origin.
 
-    That keeps sums of products from losing their digits to a large mean.
+    That keeps sums of products from losing their digits to a large mean. Any origin gives the same
+    fit, so the median of a few rows will do.
     """
 
     rows: DataFrame
@@ -75,13 +77,14 @@ class _Design:
     ) -> Self | None:
         """The design of ``rows``, or None if there are none."""
         values = [f"double(`{name}`)" for name in [*features, label]]
-        origin = rows.selectExpr(*values).first()
-        if origin is None:
+        few = rows.selectExpr(*values).take(_ROWS_FOR_ORIGIN)
+        if not few:
             return None
+        origin = np.median(few, axis=0)
         names = [*(f"x{index + 1}" for index in range(len(features))), "y"]
-        shifted = (f"{raw} - ({at!r}d) as {name}" for raw, at, name in zip(values, origin, names))
+        shifted = (f"{raw} - ({at}d) as {name}" for raw, at, name in zip(values, origin, names))
         design = rows.selectExpr("1d as x0", *shifted, f"{weight or 1} as w")
-        return cls(design, features, np.array(origin))
+        return cls(design, features, origin)
 
     @property
     def terms(self) -> list[str]:
@@ -107,6 +110,8 @@ class _Design:
 
 def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """The shortest solution of normal equations that may be singular or badly scaled."""
+    if not (np.isfinite(matrix).all() and np.isfinite(vector).all()):
+        raise OverflowError("The values are too large to be squared in double precision.")
     sizes = np.sqrt(np.diag(matrix))
     scale = np.divide(1.0, sizes, out=np.zeros_like(sizes), where=sizes > 0)
     scaled = np.linalg.lstsq(matrix * np.outer(scale, scale), vector * scale, rcond=_PRECISION)[0]
@@ -122,16 +127,20 @@ def fit_least_squares(
 
 
 def _huber_sums(design: _Design, solution: np.ndarray, threshold: float) -> list[np.ndarray]:
-    """The loss, its downhill direction, and the curvature from near rows and from far rows."""
-    fitted = " + ".join(f"({float(b)!r}d) * {term}" for b, term in zip(solution, design.terms))
+    """The loss, its downhill direction, and the curvature from near rows and from far rows.
+
+    The loss is given less that of the flat fit, so that one huge spike cannot drown its changes.
+    """
+    fitted = " + ".join(f"({weight}d) * {term}" for weight, term in zip(solution, design.terms))
+    pull, flat_pull = (f"greatest(-{threshold}d, least({threshold}d, {r}))" for r in ("miss", "y"))
     sums = (
-        design.rows.selectExpr("*", f"y - ({fitted}) as residual")
-        .selectExpr("*", f"greatest(-{threshold}d, least({threshold}d, residual)) as pull")
+        design.rows.selectExpr("*", f"{fitted} as fitted", f"y - ({fitted}) as miss")
+        .selectExpr("*", f"{pull} as pull", f"{flat_pull} as flat_pull")
         .selectExpr(
-            "sum(pull * (residual - pull / 2))",
+            "sum((pull - flat_pull) * (y - (pull + flat_pull) / 2) - pull * fitted)",
             design.vector_sum("pull"),
-            design.matrix_sum("if(pull = residual, 1d, 0d)"),
-            design.matrix_sum("if(pull = residual, 0d, pull / residual)"),
+            design.matrix_sum("if(pull = miss, 1d, 0d)"),
+            design.matrix_sum("if(pull = miss, 0d, pull / miss)"),
         )
     )
     return [np.array(value) for value in sums.first()]
@@ -149,14 +158,15 @@ def fit_huber(
     design = _Design.of(rows, features, label)
     if design is None:
         return None
-    solution, damping = design.least_squares(), 0.1
+    solution, damping = np.zeros(len(design.terms)), 0.1
     loss, downhill, near, far = _huber_sums(design, solution, threshold)
     for _ in range(max_passes):
         step = _solve(near + damping * far, downhill)
-        if step @ downhill <= _PRECISION * max(loss, threshold**2):
+        noise = _PRECISION * (abs(loss) + threshold**2)
+        if step @ downhill <= noise:
             return design.model(solution + step)
         trial = _huber_sums(design, solution + step, threshold)
-        if trial[0] <= loss * (1 + _PRECISION):
+        if trial[0] <= loss + noise:
             solution, damping = solution + step, damping / 10
             loss, downhill, near, far = trial
         else:

@@ -24,6 +24,8 @@ from lanewise.sources.workspace import checkpoint
 # A forest resamples what it is given. Dealing the rows of each cell into random bags lets it
 # resample the bags, which perturbs a cell's mean as resampling the rows would.
 BAGS = 30
+# From fewer rows a tree might draw none at all, and would then predict 0.
+_MIN_ROWS_TO_RESAMPLE = 25
 
 # Enough bins for a threshold at every mile per hour, including the rare speeds of a traffic jam.
 _SETTINGS = {"weightCol": "weight", "predictionCol": "predicted", "maxBins": 256}
@@ -97,6 +99,8 @@ def fit_trees(
         # A forest ends a branch when it draws a feature that cannot split, so constants must go.
         assembler.setInputCols(list(compress(features, varying)))
         rows = assembler.transform(rows.drop("features"))
+    if n_rows < _MIN_ROWS_TO_RESAMPLE and estimator.hasParam("bootstrap"):
+        estimator = estimator.copy().setBootstrap(False)
     return PipelineModel([assembler, estimator.fit(rows)])
 
 

@@ -72,6 +72,17 @@ def test_the_huber_fit_reaches_the_minimum_despite_spikes(spark, noise):
     _assert_minimises_huber_loss(_terms(fit_huber(_table(spark, x=x, y=y), ["x"], "y", 5)), x, y)
 
 
+def test_a_sentinel_value_does_not_blunt_the_huber_fit(spark):
+    x = np.arange(100.0)
+    y = np.append(3.4e38, 70 - 0.5 * x[1:] + np.random.default_rng(2).normal(0, 4, 99))
+    _assert_minimises_huber_loss(_terms(fit_huber(_table(spark, x=x, y=y), ["x"], "y", 5)), x, y)
+
+
+def test_values_whose_squares_overflow_are_refused(spark):
+    with pytest.raises(OverflowError):
+        fit_least_squares(_table(spark, x=[1, 2, 1e300], y=[1, 2, 3]), ["x"], "y")
+
+
 def _samples(data_dir: str, columns: str) -> np.ndarray:
     sql = f"""FROM (SELECT {columns} FROM speed_samples ORDER BY sample_id)
         WHERE isfinite(COLUMNS(*))"""

@@ -91,6 +91,14 @@ def test_a_constant_label_has_no_r2_and_no_importances(planted):
     assert result.importances.isEmpty()
 
 
+def test_a_forest_on_a_few_rows_stays_within_their_labels(planted):
+    cells = trees.condense(planted.rows.where("id in (15, 16)"), "y", planted.features)
+    forest = trees.fit_trees(trees.random_forest(), cells, planted.features)
+    (lowest,), (highest,) = rows_of(cells, "label")
+    within = F.col("predicted").between(lowest - 1e-9, highest + 1e-9)
+    assert forest.transform(planted.test).where(~within).isEmpty()
+
+
 def test_an_unknown_kind_of_model_is_refused(planted):
     with pytest.raises(ValueError, match="Unknown model kinds"):
         regression.fit_regressors(planted, ["spline"])
