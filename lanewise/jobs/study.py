@@ -100,7 +100,7 @@ def run_study(
             logger.info("Keeping %s", name)
         else:
             logger.info("Making %s", name)
-            folder.publish_table(name, build())
+            folder.publish(name, build().write.parquet)
         return spark.read.parquet(folder.child(name))
 
     def readings() -> DataFrame:

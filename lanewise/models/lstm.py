@@ -10,11 +10,12 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.models import lstm_kernel
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(lstm_kernel)
 
 # A task with fewer examples would take too few steps in an epoch to learn anything.
 _MIN_EXAMPLES_PER_TASK = 1024
+_MODEL = "weights array<double>, mean double, spread double"
 _HISTORY = "epoch int, learning_rate double, train_loss double, validation_loss double"
 
 
@@ -55,6 +57,17 @@ class LstmModel:
     mean: float
     spread: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        row = (self.weights.tolist(), self.mean, self.spread)
+        small_table(spark, [row], _MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        weights, mean, spread = spark.read.parquet(path).first()
+        return cls(np.array(weights), mean, spread)
+
     def scaled(self, volume: Column) -> Column:
         """A volume in the units that the network works in."""
         return (volume - self.mean) / self.spread

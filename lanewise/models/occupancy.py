@@ -11,6 +11,7 @@ from lanewise.functions.conditions import is_healthy
 from lanewise.functions.times import SECONDS_PER_DAY, clock_seconds_sql
 from lanewise.models.features import Examples, is_training_row, predict, prepare_examples
 from lanewise.models.trees import condense, fit_trees, regression_tree
+from lanewise.sources.filesystem import Folder
 
 LABEL = "lane_occupancy"
 # A reading must have all of these. The numeric ones, lane and speed, are the features.
@@ -63,6 +64,17 @@ def fit_occupancy_filler(readings: DataFrame) -> PipelineModel | None:
     return tree and PipelineModel([derive, *tree.stages])
 
 
+def stored_occupancy_filler(readings: DataFrame, root: str) -> PipelineModel | None:
+    """The model stored under ``root``. If there is none, one is first fitted on ``readings``."""
+    folder = Folder(readings.sparkSession, root)
+    if not folder.exists("model"):
+        model = fit_occupancy_filler(readings)
+        if model is None:
+            return None
+        folder.publish("model", model.save)
+    return PipelineModel.load(folder.child("model"))
+
+
 def fill_missing_occupancy(readings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """An ``estimate`` for readings that lack occupancy, and for held-out ones to check it by."""
     scored = predict(model, _with_roles(readings).where("role != 'train'"))

@@ -8,6 +8,7 @@ Throughout, an edge points from a ``node`` to a smaller ``parent``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.joins import join_groups
 from lanewise.sources.workspace import checkpoint
 
 
@@ -18,14 +19,14 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on from its parent to that parent's smallest neighbour."""
     onward = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(onward, "parent", "left")
+    moved = join_groups(edges, onward, ["parent"], "left")
     return moved.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its smallest parent, and hang its other parents from that one."""
     return (
-        edges.join(_smallest_parents(edges), "node")
+        join_groups(edges, _smallest_parents(edges), ["node"])
         .selectExpr("if(parent = smallest, node, parent) as node", "smallest as parent")
         .distinct()
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.devices import site_key
 from lanewise.operators.components import component_roots
+from lanewise.operators.joins import join_groups
 from lanewise.operators.reliability import failure_rates
 from lanewise.operators.sites import has_position
 from lanewise.sources.workspace import checkpoint
@@ -125,7 +126,7 @@ def proximity_groups(positions: DataFrame, radius_km: float) -> DataFrame:
     cubes = points.groupBy("cube").agg(F.min("site_key").alias("anchor"), _box().alias("box"))
 
     # Only anchors enter the graph. A site with positions in several cubes links their anchors.
-    memberships = points.join(cubes, "cube").select("site_key", "anchor")
+    memberships = join_groups(points, cubes, ["cube"]).select("site_key", "anchor")
     homes = memberships.groupBy("site_key").agg(F.min("anchor").alias("node"))
     bridges = memberships.join(homes, "site_key").selectExpr("anchor as a", "node as b")
     roots = component_roots(_cube_links(points, cubes, side, reach).union(bridges))
@@ -149,8 +150,4 @@ def failure_hotspots(
     )
     members = proximity_groups(positions, radius_km).withColumnRenamed("area", "hotspot")
     sizes = members.groupBy("hotspot").agg(F.count("*").alias("n_sites"))
-    return (
-        failing.join(members, "site_key")
-        .join(sizes, "hotspot")
-        .select("site_key", "failure_rate", "hotspot", "n_sites")
-    )
+    return join_groups(failing.join(members, "site_key"), sizes, ["hotspot"])

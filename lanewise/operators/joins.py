@@ -14,7 +14,11 @@ _MAX_SALTED_KEYS = 1000
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on grouping keys, where null is a group like any other. Keeps ``left``'s keys."""
+    """Give ``left``'s rows the figures of their group in ``right``. Null is a group like any other.
+
+    Use this wherever a group may be huge. A plain join would reuse the shuffle that aggregated
+    ``right``, and Spark then cannot split a skewed key among tasks; in this one it can.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
@@ -51,7 +55,7 @@ def lookup_join(
 
     The dimension is measured, and broadcast only if it is small. Otherwise both sides are shuffled:
     facts of an overfull key are dealt among several tasks, each of which gets that key's dimension
-    rows. Exact copies of one row share a salt and are left to adaptive skew handling.
+    rows. They are dealt by input partition, which parts exact copies too and is the same on retry.
     """
     same_key = F.col(fact_key) == F.col(dimension_key)
     if _size_in_bytes(dimension) <= broadcast_bytes:
@@ -62,7 +66,7 @@ def lookup_join(
     def salts(key: str) -> Column:
         return F.coalesce(F.try_element_at(salts_per_key, F.xxhash64(key)), F.lit(1))
 
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts(fact_key)))
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts(fact_key))
     copies = F.sequence(F.lit(0), salts(dimension_key) - 1)
     copied = dimension.withColumn("_copy", F.explode(copies))
     return dealt.join(copied, same_key & F.expr("_salt = _copy"), "left").drop("_salt", "_copy")

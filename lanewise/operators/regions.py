@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.conditions import is_failed
 from lanewise.functions.devices import site_key
 from lanewise.functions.numeric import class_total, classified_total, is_finite
+from lanewise.operators.joins import join_groups
 from lanewise.operators.sites import listed_volumes, listings
 from lanewise.operators.timekeys import dated
 from lanewise.schema import DEFAULT_YEAR
@@ -85,7 +86,7 @@ def assign_regions(sites: DataFrame, regions: DataFrame) -> DataFrame:
         .groupBy(*_POINT)
         .agg(F.min("region_name").alias("region_name"))
     )
-    return sites.join(placed, _POINT, "left").select(*sites.columns, "region_name")
+    return join_groups(sites, placed, _POINT, "left")
 
 
 def region_volume(readings: DataFrame, locations: DataFrame, regions: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reports that fit models of occupancy and speed, and test them on held-out rows."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,11 +160,7 @@ def tune_occupancy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store an occupancy model, then estimate with it where occupancy is missing."""
     readings = load_readings(spark, data_dir)
-    model = occupancy.fit_occupancy_filler(readings)
-    if model is not None:
-        path = scratch_dir(spark, "occupancy-model")
-        model.save(path)
-        model = PipelineModel.load(path)
+    model = occupancy.stored_occupancy_filler(readings, scratch_dir(spark, "occupancy-filler"))
     return occupancy.fill_missing_occupancy(readings, model)
 
 

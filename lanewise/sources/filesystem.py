@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SETTINGS_FILE = "job.json"
 
@@ -30,27 +32,24 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._resolve(name))
-        try:
+        with closing(self._files.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a draft path, which becomes ``name`` only once it is complete."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(self.child(draft))
+        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
+            raise FileExistsError(f"Another writer has already published {self.child(name)}")
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._draft_name()
-        stream = self._files.create(self._resolve(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self._publish(draft, name)
-
-    def publish_table(self, name: str, rows: DataFrame, rows_per_file: int = 0) -> None:
-        """Create a Parquet folder that appears only once all its rows are written."""
-        draft = self._draft_name()
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.child(draft))
-        self._publish(draft, name)
+        """Create a small UTF-8 file that appears whole or not at all."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(self._hadoop_path(path), False)) as stream:
+                stream.write(text.encode())
+
+        self.publish(name, write)
 
     def claim(self, **settings) -> None:
         """Record which job the folder belongs to, or fail if it was begun with other settings."""
@@ -62,11 +61,3 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))
-
-    @staticmethod
-    def _draft_name() -> str:
-        return f"_draft-{uuid.uuid4().hex}"
-
-    def _publish(self, draft: str, name: str) -> None:
-        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
-            raise FileExistsError(f"Another writer has already published {self.child(name)}")

@@ -27,10 +27,10 @@ def _map_positions(locations: DataFrame) -> DataFrame:
 
 @dataclass
 class SiteCongestion(CountingJob):
-    """Periods of ``hours``, one beginning every hour, in which a site's traffic is slow.
+    """The periods in which a site's traffic is slow on average, with the site's position.
 
-    A period is withdrawn if late readings show that it was not. Positions are looked up when the
-    result is read, so a corrected register applies to past periods too.
+    A period of ``hours`` begins every hour, and is withdrawn if late readings show it was not slow.
+    Positions are looked up on reading, so a corrected register applies to past periods too.
     """
 
     table = "slow_periods"

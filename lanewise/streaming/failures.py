@@ -60,10 +60,10 @@ class DeviceHealth(CountingJob):
 
 @dataclass
 class FailureAlerts(CountingJob):
-    """One incident for each device's failures that follow each other within ``quiet_time``.
+    """Each device's failures grouped into incidents, so that one fault raises one alert.
 
-    An incident is stored as its span and count alone. That is enough to extend it, and to unite
-    two when a late failure falls between them.
+    An incident ends after more than ``quiet_time`` without a failure. It is stored as its span and
+    count, which is enough to extend it, and to unite two when a late failure falls between them.
     """
 
     table = "incidents"

@@ -77,7 +77,8 @@ def _in_several_files(job: IncrementalJob, path: str, batches: int) -> tuple[str
     if not root.exists(copy):
         per_batch = math.ceil(table.count() / batches)
         per_core = max(per_batch // job.spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-        root.publish_table(copy, table, rows_per_file=min(per_batch, per_core))
+        writer = table.write.option("maxRecordsPerFile", min(per_batch, per_core))
+        root.publish(copy, writer.parquet)
     return root.child(copy), sum(name.endswith(".parquet") for name in root.names_in(copy))
 
 

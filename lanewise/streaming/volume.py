@@ -52,9 +52,10 @@ class HourlyTrend(CountingJob):
 
 @dataclass
 class ForecastDeviation(CountingJob):
-    """Detector-hours from ``cutoff`` on with under 1/``factor`` or over ``factor`` times the usual.
+    """Detector-hours whose volume is far above or below the usual for that weekday and hour.
 
-    Call ``learn`` before the first batch. A report is withdrawn if late readings overturn it.
+    Hours from ``cutoff`` on are reported if they are off by more than ``factor``, and withdrawn if
+    late readings overturn that. Call ``learn`` before the first batch.
     """
 
     table = "deviations"

@@ -1,9 +1,11 @@
 """How reports run: what they read, and what must not appear in their plans."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from lanewise.operators.joins import join_groups, lookup_join
 from lanewise.plans.catalog import REPORTS, sql_of
 from tests.support import assert_matches_sql
 
@@ -61,6 +63,26 @@ def test_row_by_row_reports_do_not_shuffle(cluster_plan, name):
     assert "Exchange hashpartitioning" not in cluster_plan(name)
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, set_conf, salted):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.shuffle.partitions", 32)
+    set_conf("spark.sql.adaptive.skewJoin.enabled", not salted)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id), 1) as k")
+    sizes = rows.groupBy("k").count()
+    if salted:
+        sizes = sizes.withColumnRenamed("k", "key")
+        joined = lookup_join(rows, sizes, "k", "key", broadcast_bytes=0, rows_per_task=1000)
+    else:
+        joined = join_groups(rows, sizes, ["k"])
+    tasks = joined.selectExpr("*", "spark_partition_id() as task").toArrow()["task"].to_pylist()
+    assert len(tasks) == 90_000
+    assert max(Counter(tasks).values()) < 15_000
+
+
 @pytest.mark.parametrize(
     "name", ["clean_clock_times", "load_reading_files", "region_volume", "iqr_fences"]
 )

@@ -58,7 +58,7 @@ def test_the_networks_gradient_agrees_with_finite_differences():
         assert (above - below) / 2 == pytest.approx(gradient @ nudge, rel=1e-5)
 
 
-def test_a_network_trained_by_several_tasks_predicts_held_out_days(spark):
+def test_a_network_trained_by_several_tasks_predicts_held_out_days(spark, tmp_path):
     windows = spark.range(5000).selectExpr(
         "date_add(date'2022-11-01', int(id % 50)) as reading_date",
         "transform(sequence(1, 3), step -> double(pmod(hash(id, step), 1000))) as history",
@@ -69,7 +69,9 @@ def test_a_network_trained_by_several_tasks_predicts_held_out_days(spark):
     assert [row.epoch for row in epochs] == [1, 2, 3, 4]
     assert epochs[-1].train_loss < epochs[0].train_loss
     latest = windows.where("reading_date >= date'2022-12-11'").withColumnRenamed("label", "actual")
-    errors = regression_metrics(model.transform(latest)).first()
+    model.save(spark, str(tmp_path / "model"))
+    loaded = lstm.LstmModel.load(spark, str(tmp_path / "model"))
+    errors = regression_metrics(loaded.transform(latest)).first()
     assert errors.mse == pytest.approx(epochs[-1].validation_loss)
     assert errors.r2 > 0.9
 

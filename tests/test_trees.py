@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.models import features, regression, trees
+from lanewise.models import features, occupancy, regression, trees
 from lanewise.operators.errors import regression_metrics
 from lanewise.plans import modelling
-from tests.support import rows_of
+from tests.support import feed, reading, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +137,12 @@ def test_the_stored_model_fills_every_missing_occupancy_well(spark, sample_dir):
     assert rows_of(replaced) == [(None,), (0,)]
     pairs = filled.where("role = 'test'").selectExpr("lane_occupancy actual", "estimate predicted")
     assert _error_against_the_mean(pairs) < 0.7
+
+
+def test_a_stored_model_is_used_without_retraining(spark, tmp_path):
+    labelled = feed(spark, *(reading(lane_occupancy=12) for _ in range(30)))
+    occupancy.stored_occupancy_filler(labelled, str(tmp_path))
+    unlabelled = feed(spark, reading(lane_occupancy=None, end_time=None, large_class_count=None))
+    model = occupancy.stored_occupancy_filler(unlabelled, str(tmp_path))
+    filled = occupancy.fill_missing_occupancy(unlabelled, model)
+    assert rows_of(filled, "role", "estimate") == [("fill", 12)]
