@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.jobs.incremental import IncrementalJob, append_new
+from lanewise.jobs.incremental import IncrementalJob
 from lanewise.sources.deliveries import accepted_lines, parse_reading_lines, rejected_lines
 from lanewise.sources.store import TableStore
 
@@ -14,9 +14,10 @@ class ReadingFileLoad(IncrementalJob):
     table = "lines"
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        is_first_load = "deliveries" not in store
-        new = append_new(store, "deliveries", batch.drop("content"), "file_id")
-        self._load(store, batch if is_first_load else batch.join(new, "file_id", "left_semi"))
+        if "loaded_files" in store:
+            batch = batch.join(store.read("loaded_files"), "file_id", "left_anti")
+        # Taking the ids from the stored lines leaves a single pass over the files themselves.
+        store.append("loaded_files", self._load(store, batch).select("file_id").distinct())
 
     def result(self) -> DataFrame:
         return self.readings()

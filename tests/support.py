@@ -90,8 +90,12 @@ def _in_fixed_order(table: pa.Table) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    assert_table_matches_sql(result.toArrow(), sql, data_dir)
+
+
+def assert_table_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows; doubles may differ by floating-point noise."""
-    actual = _in_fixed_order(result.toArrow())
+    actual = _in_fixed_order(result)
     expected = _in_fixed_order(database(data_dir).sql(sql).to_arrow_table())
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows

@@ -1,26 +1,55 @@
-"""Every report against its SQL statement, on ordinary, awkward and empty tables."""
+"""Every report on ordinary, awkward and empty tables, against its SQL statement if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from lanewise.plans.catalog import REPORTS, sql_of
-from tests.support import assert_matches_sql
+from tests.support import assert_table_matches_sql
+
+WITH_SQL = [name for name in REPORTS if sql_of(name)]
+WITHOUT_SQL = [name for name in REPORTS if not sql_of(name)]
+
+
+@pytest.fixture(scope="module")
+def report_on(spark, request):
+    """Gives a report's rows for a data folder.
+
+    One report on small tables leaves most cores idle, so the selected tests' reports are all
+    started at once, a few at a time.
+    """
+
+    @inheritable_thread_target(spark)
+    def compute(name: str, data_dir: str):
+        return REPORTS[name](spark, data_dir).toArrow()
+
+    pool, running = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params.get("tables")
+            for fixture in [tables] if tables else ["odd_dir", "empty_dir"]:
+                data_dir = request.getfixturevalue(fixture)
+                running[name, data_dir] = pool.submit(compute, name, data_dir)
+    yield lambda name, data_dir: running.pop((name, data_dir)).result()
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if sql_of(name)])
+@pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_report_matches_its_sql(spark, request, tables, name):
+def test_report_matches_its_sql(report_on, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(REPORTS[name](spark, data_dir), sql_of(name), data_dir)
+    assert_table_matches_sql(report_on(name, data_dir), sql_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if not sql_of(name)])
-def test_report_without_sql_copes_with_awkward_and_empty_tables(spark, odd_dir, empty_dir, name):
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_other_report_copes_with_awkward_and_empty_tables(report_on, odd_dir, empty_dir, name):
     fixed_sizes = {
         "traffic_study": 9,
         "approx_iqr_fences": 6,
         "compare_regressors": 3,
         "tune_occupancy_forest": 3,
     }
-    odd, empty = (REPORTS[name](spark, data_dir).toArrow() for data_dir in (odd_dir, empty_dir))
+    odd, empty = report_on(name, odd_dir), report_on(name, empty_dir)
     assert odd.schema.types == empty.schema.types
     assert empty.num_rows == fixed_sizes.get(name, 0)
