@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+HOURS_PER_WEEK = 168
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -83,6 +84,21 @@ def hour_timestamp(hour_no: Column) -> Column:
     return F.expr(_EPOCH) + hour_no.cast("interval hour")
 
 
+def hour_date(hour_no: Column) -> Column:
+    """The date on which an hour number falls."""
+    return F.date_from_unix_date(F.floor(hour_no / 24).cast("int"))
+
+
+def hour_of_day(hour_no: Column) -> Column:
+    """An hour number's hour on the clock, from 0 to 23."""
+    return F.pmod(hour_no, 24)
+
+
+def hour_of_week(hour_no: Column) -> Column:
+    """A number that hours share if they have the same weekday and hour of day."""
+    return F.pmod(hour_no, HOURS_PER_WEEK)
+
+
 def second_timestamp(second_no: Column) -> Column:
     """A second number as ``timestamp_ntz``."""
     return F.expr(_EPOCH) + second_no.cast("interval second")

@@ -20,7 +20,6 @@ def daily_profiles(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     means = ", ".join(f"avg(actual) filter (where hour_of_day = {hour})" for hour in range(24))
     return (
         hourly_series(readings, year)
-        .withColumn("hour_of_day", F.expr("pmod(hour_no, 24)"))
         .groupBy("detector_id")
         .agg(F.expr(f"array({means}) as means"))
         .withColumn("whole_day", F.expr("aggregate(means, 0d, (total, mean) -> total + mean)"))

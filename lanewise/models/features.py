@@ -86,8 +86,11 @@ class Examples:
 
 def prepare_examples(rows: DataFrame, label: str, inputs: Sequence[str], key: str) -> Examples:
     """Keep rows that have the label and all ``inputs``; the numeric inputs are the features."""
+    features = numeric_features(rows, inputs, exclude=[label, key])
+    if not features:
+        raise ValueError(f"None of {list(inputs)} is a numeric feature")
     complete = drop_incomplete(rows, [*inputs, label]).withColumn("is_train", is_training_row(key))
-    return Examples(complete, numeric_features(rows, inputs, [label, key]), label, key)
+    return Examples(complete, features, label, key)
 
 
 def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:

@@ -2,52 +2,56 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.times import hour_date
 from lanewise.models.features import predict
 from lanewise.models.trees import boosted_trees, fit_trees
-from lanewise.operators.forecasting import hourly_series
+from lanewise.operators.forecasting import hourly_series, is_before, with_hour_start
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 from lanewise.sources.workspace import checkpoint
 
 _FEATURES = ["hour_of_day", "weekday", "month", "usual_tenths"]
 
 
+def _with_features(hours: DataFrame, is_history: Column) -> DataFrame:
+    """Add the detector's ``level`` and the model's features, all drawn from history alone."""
+    history_mean = F.avg(F.when(is_history, F.col("actual")))
+    detector = Window.partitionBy("detector_id")
+    detector_hour = Window.partitionBy("detector_id", "hour_of_day")
+    with_mean = hours.drop("hour_of_week").withColumn("mean", history_mean.over(detector))
+    known = checkpoint(with_mean.withColumn("usual", history_mean.over(detector_hour)))
+
+    # What stands in for a new detector: 24 hourly means, and under None the overall one.
+    average = dict(known.where(is_history).rollup("hour_of_day").avg("actual").collect())
+    average_usual = F.get(F.lit([average.get(hour) for hour in range(24)]), F.col("hour_of_day"))
+    level = F.greatest(F.coalesce("mean", F.lit(average.get(None))), F.lit(1.0))
+    day = hour_date(F.col("hour_no"))
+    return known.withColumns(
+        {
+            "level": level,
+            "weekday": F.weekday(day),
+            "month": F.month(day),
+            "usual_tenths": F.floor(F.coalesce("usual", "mean", average_usual, level) * 10 / level),
+        }
+    )
+
+
 def calendar_forecast_gbt(
     readings: DataFrame, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Forecast each detector-hour from ``cutoff`` on, learning only from the hours before it.
 
-    Roads differ in volume a thousandfold, so the trees predict a multiple of the detector's own
-    ``level``, its mean so far. Besides the calendar they see how busy the hour of day usually is
-    there. A new detector is taken to be an average one.
+    Roads differ widely in volume, so the trees predict a multiple of the detector's own level, its
+    mean so far. Besides the calendar they see how busy the hour of day usually is there, in tenths
+    of the level. A new detector is taken to be an average one.
     """
-    is_history = F.col("reading_date") < cutoff
-    history_mean = F.avg(F.when(is_history, F.col("actual")))
-    hours = checkpoint(
-        hourly_series(readings, year)
-        .withColumn("hour_of_day", F.expr("pmod(hour_no, 24)"))
-        .withColumn("mean", history_mean.over(Window.partitionBy("detector_id")))
-        .withColumn("usual", history_mean.over(Window.partitionBy("detector_id", "hour_of_day")))
-        .drop("hour_no", "hour_of_week")
-    )
-    by_hour = dict(hours.where(is_history).rollup("hour_of_day").avg("actual").collect())
-    average_usual = F.get(F.lit([by_hour.get(hour) for hour in range(24)]), F.col("hour_of_day"))
-    rows = hours.withColumn(
-        "level", F.greatest(F.coalesce("mean", F.lit(by_hour.get(None))), F.lit(1.0))
-    ).withColumns(
-        {
-            "weekday": F.weekday("reading_date"),
-            "month": F.month("reading_date"),
-            "usual_tenths": F.floor(
-                F.coalesce("usual", "mean", average_usual, "level") * 10 / F.col("level")
-            ),
-        }
-    )
+    is_history = is_before(cutoff)
+    hours = _with_features(hourly_series(readings, year), is_history)
     # Weighting a multiple by its squared level makes the loss that of the volumes themselves.
     cells = (
-        rows.where(is_history)
+        hours.where(is_history)
         .groupBy(*_FEATURES)
         .agg(
             F.expr("sum(level * level) as weight"),
@@ -55,6 +59,8 @@ def calendar_forecast_gbt(
         )
     )
     model = fit_trees(boosted_trees(), cells, _FEATURES)
-    return predict(model, rows.where(~is_history)).selectExpr(
-        "detector_id", "hour_start", "actual", "predicted * level as predicted"
+    return (
+        predict(model, hours.where(~is_history))
+        .selectExpr("detector_id", "hour_no", "actual", "predicted * level as predicted")
+        .transform(with_hour_start)
     )

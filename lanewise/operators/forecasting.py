@@ -9,33 +9,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions import times
 from lanewise.functions.conditions import is_failed
-from lanewise.functions.times import hour_timestamp, week_start
 from lanewise.operators.errors import error_measures, mean_squared_error
 from lanewise.operators.grouping import grouped_and_overall
 from lanewise.operators.timekeys import dated, timed
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 
-_HOURS_PER_WEEK = 7 * 24
 
+def is_before(cutoff: date) -> Column:
+    """The row's ``hour_no`` lies before the day ``cutoff``."""
+    return times.hour_date(F.col("hour_no")) < cutoff
 
-def hour_of_week() -> Column:
-    """A number that is equal for rows whose ``hour_no`` shares weekday and hour of day."""
-    return F.expr(f"pmod(hour_no, {_HOURS_PER_WEEK})")
 
+def with_hour_start(rows: DataFrame) -> DataFrame:
+    """Replace ``hour_no`` by the timestamp ``hour_start``."""
+    stamped = rows.withColumn("hour_no", times.hour_timestamp(F.col("hour_no")))
+    return stamped.withColumnRenamed("hour_no", "hour_start")
 
-def hourly_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """``actual`` vehicles for each known detector and hour in which it counted.
 
-    The hour is given as ``hour_no``, ``hour_start``, ``reading_date`` and ``hour_of_week``.
-    """
+def hourly_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``actual`` vehicles for each known detector and ``hour_no`` in which it counted."""
+    hour_no = F.col("hour_no")
     return (
         timed(readings, year)
         .where("detector_id is not null and lane_count is not null")
-        .groupBy("detector_id", "reading_date", "hour_no")
+        .groupBy("detector_id", "hour_no")
         .agg(F.sum("lane_count").alias("actual"))
-        .withColumn("hour_start", hour_timestamp(F.col("hour_no")))
-        .withColumn("hour_of_week", hour_of_week())
+        .withColumn("hour_of_day", times.hour_of_day(hour_no))
+        .withColumn("hour_of_week", times.hour_of_week(hour_no))
     )
 
 
@@ -78,7 +80,7 @@ def calendar_forecast(
 
     Where there are none, the detector's overall mean stands in; a new detector gets null.
     """
-    is_history = F.col("reading_date") < cutoff
+    is_history = is_before(cutoff)
     history_mean = F.avg(F.when(is_history, F.col("actual")))
     # The wider window comes first, so that both run on a single shuffle by detector.
     return (
@@ -86,7 +88,8 @@ def calendar_forecast(
         .withColumn("overall", history_mean.over(Window.partitionBy("detector_id")))
         .withColumn("weekly", history_mean.over(Window.partitionBy("detector_id", "hour_of_week")))
         .where(~is_history)
-        .selectExpr("detector_id", "hour_start", "actual", "coalesce(weekly, overall) as predicted")
+        .selectExpr("detector_id", "hour_no", "actual", "coalesce(weekly, overall) as predicted")
+        .transform(with_hour_start)
     )
 
 
@@ -111,8 +114,8 @@ def forecast_backtest(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
                 "hours_back": F.col("hour_no") - F.lag("hour_no").over(same_hour),
             }
         )
-        .where(F.col("hours_back") == _HOURS_PER_WEEK)
-        .groupBy(week_start(F.col("reading_date")).alias("week_start"))
+        .where(F.col("hours_back") == times.HOURS_PER_WEEK)
+        .groupBy(times.week_start(times.hour_date(F.col("hour_no"))).alias("week_start"))
         .agg(
             F.count("*").alias("n"),
             F.sqrt(mean_squared_error("seasonal")).alias("seasonal_rmse"),
@@ -142,7 +145,7 @@ def fill_hourly_gaps(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
         .withColumn("step", F.expr("explode(sequence(0, hours - 1))"))
         .select(
             "detector_id",
-            hour_timestamp(F.expr("hour_no + step")).alias("hour_start"),
+            times.hour_timestamp(F.expr("hour_no + step")).alias("hour_start"),
             F.expr("volume + double(rise) * step / hours as volume"),
             F.expr("step > 0 as is_filled"),
         )

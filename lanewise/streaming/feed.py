@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from lanewise.functions.times import week_start
+from lanewise.functions.times import hour_date, week_start
 from lanewise.jobs.incremental import IncrementalJob
 from lanewise.schema import FEED_FIELDS, ddl
 from lanewise.sources.files import deliveries_from
@@ -20,11 +20,11 @@ Source = Callable[[SparkSession, str, int], DataFrame]
 
 
 def week_of(hour_no: str) -> Column:
-    """The partition of live state that an hour number falls in.
+    """The partition of live state that an hour number, given as SQL, falls in.
 
     Late readings touch the last weeks in every batch anyway, so days would only mean more files.
     """
-    return week_start(F.expr(f"date_from_unix_date(int(floor(({hour_no}) / 24)))"))
+    return week_start(hour_date(F.expr(hour_no)))
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.times import hour_timestamp
+from lanewise.functions.times import hour_of_week
 from lanewise.jobs.incremental import CountingJob
-from lanewise.operators.forecasting import hour_of_week
+from lanewise.operators.forecasting import is_before, with_hour_start
 from lanewise.operators.grouping import sum_by
 from lanewise.operators.timekeys import timed
 from lanewise.schema import DEFAULT_CUTOFF
@@ -22,9 +22,12 @@ def _detector_hours(rows: DataFrame) -> DataFrame:
     return sum_by(rows.select(*_COLUMNS), "detector_id", "hour_no")
 
 
-def _with_hour_start(report: DataFrame) -> DataFrame:
-    stamped = report.withColumn("hour_no", hour_timestamp(F.col("hour_no")))
-    return stamped.withColumnRenamed("hour_no", "hour_start")
+def _add_to_totals(store: TableStore, readings: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Merge readings into the stored detector-hours. Returns the touched weeks' rows and labels."""
+    week = week_of("hour_no")
+    touched = labels_of(readings, week)
+    totals = store.merge("totals", readings.select(*_COLUMNS), _detector_hours, week, touched)
+    return totals, touched
 
 
 class HourlyTrend(CountingJob):
@@ -36,18 +39,16 @@ class HourlyTrend(CountingJob):
         return timed(readings, self.year).where("lane_count is not null"), _COLUMNS
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        week = week_of("hour_no")
-        touched = labels_of(readings, week)
-        totals = store.merge("totals", readings.select(*_COLUMNS), _detector_hours, week, touched)
+        totals, touched = _add_to_totals(store, readings)
         trend = totals.groupBy("hour_no").agg(
             F.count("*").alias("n_detectors"),
             F.sum("lane_count").alias("total_count"),
             F.avg("lane_count").alias("avg_total_count"),
         )
-        store.replace(self.table, trend, week, touched)
+        store.replace(self.table, trend, week_of("hour_no"), touched)
 
     def result(self) -> DataFrame:
-        return _with_hour_start(super().result())
+        return with_hour_start(super().result())
 
 
 @dataclass
@@ -65,10 +66,10 @@ class ForecastDeviation(CountingJob):
 
     def learn(self, history: DataFrame) -> None:
         """Store, once, each detector's mean volume per weekday and hour before the cutoff."""
-        earlier = self._counts(history).where(F.col("reading_date") < self.cutoff)
+        earlier = self._counts(history).where(is_before(self.cutoff))
         expected = (
             _detector_hours(earlier.select("reading_id", *_COLUMNS).distinct())
-            .groupBy("detector_id", hour_of_week().alias("hour_of_week"))
+            .groupBy("detector_id", hour_of_week(F.col("hour_no")).alias("hour_of_week"))
             .agg(F.avg("lane_count").alias("expected"))
         )
         self.claim_root()
@@ -77,27 +78,25 @@ class ForecastDeviation(CountingJob):
                 store.append("expected", expected.where("expected > 0"))
 
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:
-        return self._counts(readings).where(F.col("reading_date") >= self.cutoff), _COLUMNS
+        return self._counts(readings).where(~is_before(self.cutoff)), _COLUMNS
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        week = week_of("hour_no")
-        touched = labels_of(readings, week)
-        totals = store.merge("totals", readings.select(*_COLUMNS), _detector_hours, week, touched)
+        totals, touched = _add_to_totals(store, readings)
         actual, expected = F.col("lane_count"), F.col("expected")
         deviation = F.when(actual < expected / self.factor, "low").when(
             actual > expected * self.factor, "high"
         )
         reports = (
-            totals.withColumn("hour_of_week", hour_of_week())
+            totals.withColumn("hour_of_week", hour_of_week(F.col("hour_no")))
             .join(store.read("expected"), ["detector_id", "hour_of_week"])
             .withColumns({"actual": actual, "deviation": deviation})
             .where("deviation is not null")
             .select("detector_id", "hour_no", "actual", "expected", "deviation")
         )
-        store.replace(self.table, reports, week, touched)
+        store.replace(self.table, reports, week_of("hour_no"), touched)
 
     def result(self) -> DataFrame:
-        return _with_hour_start(super().result())
+        return with_hour_start(super().result())
 
     def _counts(self, readings: DataFrame) -> DataFrame:
         return timed(readings, self.year).dropna(subset=["detector_id", "lane_count"])
