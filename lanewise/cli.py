@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from lanewise.jobs.backfill import backfill_from_files
 from lanewise.jobs.corrections import CorrectedReadings
+from lanewise.jobs.data_folder import build_data_folder
 from lanewise.jobs.day_totals import DayTotals
 from lanewise.jobs.incremental import IncrementalJob
 from lanewise.jobs.ingest import ReadingFileLoad
@@ -48,6 +49,13 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     stored.show(truncate=False)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a data folder for the reports from raw files."""
+    tables = build_data_folder(spark, args.readings, args.locations, args.boundaries, args.output)
+    for name, table in tables.items():
+        print(f"{name}: {table.count()} rows")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make one report from the tables in a data folder."""
     make = REPORTS[args.name]
@@ -116,10 +124,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    study = command("study", _study)
-    for place in ("--readings", "--locations", "--boundaries"):
-        study.add_argument(place, required=True, help=_RAW_FILES)
-    study.add_argument("--output", required=True, help="the folder for the reports")
+    study, tables = command("study", _study), command("tables", _tables)
+    for from_raw in (study, tables):
+        for place in ("--readings", "--locations", "--boundaries"):
+            from_raw.add_argument(place, required=True, help=_RAW_FILES)
+        from_raw.add_argument("--output", required=True, help="the folder to write to")
     _add_year(study)
 
     report = command("report", _report)

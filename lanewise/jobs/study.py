@@ -11,7 +11,6 @@ The output folder gets one plain Parquet table per report, beside the inputs as
 A table appears only when it is complete, so a restart keeps those that exist and makes the rest.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -30,8 +29,6 @@ from lanewise.sources.files import read_deliveries
 from lanewise.sources.filesystem import Folder
 from lanewise.sources.geojson import read_regions
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StudyData:
@@ -95,14 +92,6 @@ def run_study(
     folder = Folder(spark, output)
     folder.claim(job="study", inputs=[reading_files, location_files, boundary_files], year=year)
 
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if folder.exists(name):
-            logger.info("Keeping %s", name)
-        else:
-            logger.info("Making %s", name)
-            folder.publish(name, build().write.parquet)
-        return spark.read.parquet(folder.child(name))
-
     def readings() -> DataFrame:
         load = ReadingFileLoad(spark, folder.child("ingest"))
         if not load.has_started():
@@ -110,15 +99,17 @@ def run_study(
         return load.readings()
 
     def locations() -> DataFrame:
-        return stored("locations", lambda: parse_locations(read_deliveries(spark, location_files)))
+        return folder.table(
+            "locations", lambda: parse_locations(read_deliveries(spark, location_files))
+        )
 
     def polygons() -> DataFrame:
-        return stored("regions", lambda: read_regions(spark, boundary_files))
+        return folder.table("regions", lambda: read_regions(spark, boundary_files))
 
     inputs = map_concurrently(spark, lambda load: load(), [readings, locations, polygons])
     data = StudyData(*inputs, year)
 
     def report(name: str) -> DataFrame:
-        return _control_row(name, stored(name, lambda: REPORTS[name](data)))
+        return _control_row(name, folder.table(name, lambda: REPORTS[name](data)))
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, report, REPORTS))

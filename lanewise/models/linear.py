@@ -115,7 +115,7 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     sizes = np.sqrt(np.diag(matrix))
     scale = np.divide(1.0, sizes, out=np.zeros_like(sizes), where=sizes > 0)
     scaled = np.linalg.lstsq(matrix * np.outer(scale, scale), vector * scale, rcond=_PRECISION)[0]
-    return scaled * scale + 0.0
+    return np.where(sizes > 0, scaled * scale, 0.0)
 
 
 def fit_least_squares(

@@ -1,9 +1,9 @@
 """MLlib regression trees, trained on condensed examples.
 
 Under squared error, rows with equal features act exactly like one row with their mean label and
-their number as its weight. Detector measures take few distinct values, so a single aggregation
-shrinks any number of readings to a few thousand weighted *cells*, and the hundred or so passes
-that an ensemble needs run over those.
+their number as its weight. One aggregation turns the readings into such *cells*, and the hundred or
+so passes that an ensemble needs run over those. Lane and speed, for example, take so few values
+that any number of readings gives a few thousand cells.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,11 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+logger = logging.getLogger(__name__)
 
 _SETTINGS_FILE = "job.json"
 
@@ -15,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -51,6 +55,15 @@ class Folder:
 
         self.publish(name, write)
 
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The Parquet table ``name``, which is first built and published if it does not exist."""
+        if self.exists(name):
+            logger.info("Keeping %s", name)
+        else:
+            logger.info("Making %s", name)
+            self.publish(name, build().write.parquet)
+        return self._spark.read.parquet(self.child(name))
+
     def claim(self, **settings) -> None:
         """Record which job the folder belongs to, or fail if it was begun with other settings."""
         wanted = json.dumps(settings, default=str)

@@ -28,7 +28,8 @@ def week_of(hour_no: str) -> Column:
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that lands with a modification time over a week old.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="730d")
 
 
 def stream_readings(

@@ -1,6 +1,7 @@
 """Each live view is restarted for every delivery, so these tests cover resuming too."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,8 +115,10 @@ def test_raw_files_are_loaded_as_they_land(spark, root, tmp_path):
     landing, job = tmp_path / "landing", FileIngest(spark, root)
     landing.mkdir()
     exports = {"a.csv": "lane-count\n4\nn/a\n", "b.csv": "day,lane-count\n1,5\n"}
-    for name, content in exports.items():
+    for days_old, (name, content) in zip((0, 30), exports.items()):
         (landing / name).write_text(content)
+        written = (datetime.now() - timedelta(days_old)).timestamp()
+        os.utime(landing / name, (written, written))
         follow(job, stream_deliveries(spark, str(landing))).awaitTermination()
     assert rows_of(job.result().drop("file_name")) == [(1, 1, 1, 0, 5), (1, 1, 1, 1, 4)]
     assert rows_of(job.readings(), "lane_count") == [(4,), (5,)]

@@ -2,9 +2,9 @@ import pytest
 
 from lanewise import cli
 from lanewise.jobs import study
-from lanewise.plans.catalog import sql_of
+from lanewise.plans.catalog import REPORTS, sql_of
 from lanewise.plans.loading import LOAD_READING_FILES_SQL, READ_LOCATIONS_SQL
-from lanewise.sources.tables import table_path
+from lanewise.sources.tables import load_readings, table_path
 from tests.odd_data import COUNTIES
 from tests.support import assert_matches_sql, feed, reading, rows_of
 
@@ -47,16 +47,32 @@ def test_a_stopped_study_resumes_and_stores_the_right_reports(
         study.run_study(spark, *inputs, str(tmp_path), year=2023)
 
 
-def test_the_study_command_reads_raw_files(spark, tmp_path, capsys):
+@pytest.fixture
+def places(tmp_path) -> list[str]:
+    """Command-line options that name three small made-up raw files and an output folder."""
     files = {
         "readings": "device-id,month,day,start-ime,lane-count\n"
-        "STN-1-A,2,29,500,7\nSTN-2-A,2,29,0,2\n",
+        "STN-1-A,2,29,500,7\nSTN-2-A,2,29,0,2\ncut off\n",
         "locations": "Infodevice-Id,Latitude,Longitude\nSTN-1,3,3\n",
         "boundaries": COUNTIES,
     }
     for name, content in files.items():
         (tmp_path / name).write_text(content)
-    places = (f"--{name}={tmp_path / name}" for name in [*files, "output"])
+    return [f"--{name}={tmp_path / name}" for name in [*files, "output"]]
+
+
+def test_reports_run_on_tables_built_from_raw_files(spark, places, tmp_path, capsys):
+    cli.main(["tables", *places])
+    assert "quarantine: 1 rows" in capsys.readouterr().out
+    data_dir = str(tmp_path / "output")
+    assert rows_of(REPORTS["region_volume"](spark, data_dir)) == [(None, 0, 2), ("A", 1, 7)]
+    assert load_readings(spark, data_dir).select("reading_id").distinct().count() == 2
+    assert rows_of(REPORTS["iqr_fences"](spark, data_dir).where("n > 0"), "q3") == [(7,), (7,)]
+    cli.main(["report", "daily_volume_trend", f"--data={data_dir}", "--year=2024"])
+    assert "2024-02-29" in capsys.readouterr().out
+
+
+def test_the_study_command_reads_raw_files(spark, places, tmp_path, capsys):
     cli.main(["study", *places, "--year=2024"])
     assert "region_volume" in capsys.readouterr().out
     by_county = spark.read.parquet(str(tmp_path / "output" / "region_volume"))
