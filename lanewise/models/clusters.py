@@ -31,7 +31,7 @@ def daily_profiles(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 def _k_means(vectors: DataFrame, k: int, seed: int) -> tuple[DataFrame, list[int]]:
     """The rows with their group as ``prediction``, and the groups by their smallest detector."""
     # Unlike the default solver, this one copes with fewer than k different profiles.
-    kmeans = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, solver="row")
+    kmeans = KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, solver="row")
     grouped = kmeans.fit(vectors).transform(vectors)
     firsts = grouped.groupBy("prediction").agg(F.min("detector_id").alias("first")).collect()
     return grouped, [group.prediction for group in sorted(firsts, key=lambda group: group.first)]

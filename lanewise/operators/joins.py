@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.sources.workspace import checkpoint
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 2_000_000
 # Any key beyond the busiest thousand holds under 0.1% of the rows, and is joined unsalted.
@@ -30,17 +32,20 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return sizes.agg(F.sum("size")).first()[0] or 0
 
 
-def _salts_per_key(facts: DataFrame, key: str, rows_per_task: int) -> Column:
-    """A map from the hash of each overfull key, null included, to the tasks that it needs."""
-    overfull = (
-        facts.groupBy(F.xxhash64(key).alias("hashed"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), "hashed")
-        .take(_MAX_SALTED_KEYS)
+def _overfull_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """The hash of each of the busiest keys, null included, and the tasks that it needs."""
+    return (
+        facts.groupBy(F.xxhash64(key).alias("_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_hash")
+        .limit(_MAX_SALTED_KEYS)
     )
-    entries = (F.lit(number) for row in overfull for number in row)
-    return F.create_map(*entries).cast("map<bigint, bigint>")
+
+
+def _with_salts(rows: DataFrame, key: str, overfull: DataFrame) -> DataFrame:
+    joined = rows.join(F.broadcast(overfull), F.xxhash64(key) == F.col("_hash"), "left")
+    return joined.fillna({"_salts": 1}).drop("_hash")
 
 
 def lookup_join(
@@ -61,12 +66,12 @@ def lookup_join(
     if _size_in_bytes(dimension) <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), same_key, "left")
 
-    salts_per_key = _salts_per_key(facts, fact_key, rows_per_task)
-
-    def salts(key: str) -> Column:
-        return F.coalesce(F.try_element_at(salts_per_key, F.xxhash64(key)), F.lit(1))
-
-    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts(fact_key))
-    copies = F.sequence(F.lit(0), salts(dimension_key) - 1)
-    copied = dimension.withColumn("_copy", F.explode(copies))
-    return dealt.join(copied, same_key & F.expr("_salt = _copy"), "left").drop("_salt", "_copy")
+    overfull = checkpoint(_overfull_keys(facts, fact_key, rows_per_task))
+    dealt = _with_salts(facts, fact_key, overfull).withColumn(
+        "_salt", F.expr("spark_partition_id() % _salts")
+    )
+    copied = _with_salts(dimension, dimension_key, overfull).withColumn(
+        "_copy", F.expr("explode(sequence(0, _salts - 1))")
+    )
+    joined = dealt.join(copied, same_key & F.expr("_salt = _copy"), "left")
+    return joined.drop("_salts", "_salt", "_copy")

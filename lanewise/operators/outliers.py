@@ -19,6 +19,8 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 # At this size a KLL sketch places 99 in 100 ranks within 0.02% of the number of values.
 _SKETCH_SIZE = 16384
+# Sketches are merged in groups first, so that no one task receives those of all the others.
+_SKETCH_GROUPS = 512
 
 
 def with_fences(quartiles: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
@@ -91,19 +93,33 @@ def fence_report(
 def approx_fence_report(
     rows: DataFrame, measures: Sequence[str] = MEASURES, k: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Quartiles and fences from one fixed-size KLL sketch per measure; no value is shuffled."""
-
-    def summary(measure: str) -> Column:
+    """Quartiles and fences from fixed-size KLL sketches; no value is shuffled."""
+    partials, summaries = [], []
+    for index, measure in enumerate(measures):
         value = F.when(is_finite(measure), F.col(measure).cast("double"))
-        sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch")
-        return F.struct(F.lit(measure).alias("column_name"), F.count(value).alias("n"), sketch)
+        partials += [
+            F.count(value).alias(f"n_{index}"),
+            F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias(f"sketch_{index}"),
+        ]
+        summary = F.struct(
+            F.lit(measure).alias("column_name"),
+            F.expr(f"coalesce(sum(n_{index}), 0) as n"),
+            F.kll_merge_agg_double(f"sketch_{index}", _SKETCH_SIZE).alias("sketch"),
+        )
+        summaries.append(summary)
 
     quartiles = (
         f"if(n > 0, kll_sketch_get_quantile_double(sketch, {share}d), null) as {name}"
         for name, share in QUARTILES.items()
     )
-    summaries = rows.agg(F.array(*map(summary, measures)).alias("summaries"))
-    estimates = summaries.select(F.inline("summaries")).selectExpr("column_name", "n", *quartiles)
+    estimates = (
+        rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(*partials)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .selectExpr("column_name", "n", *quartiles)
+    )
     return with_fences(estimates, k)
 
 

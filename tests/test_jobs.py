@@ -1,4 +1,4 @@
-"""The incremental jobs, stopped, repeated and given their batches in odd orders."""
+"""The incremental jobs, stopped, repeated and given made-up batches in odd orders."""
 
 from datetime import date, datetime
 

@@ -81,6 +81,14 @@ def test_estimated_fences_are_within_a_thousandth_of_the_ranks(spark, data_dir):
         assert row.upper_fence == row.q3 + 1.5 * (row.q3 - row.q1)
 
 
+def test_estimated_quartiles_hold_for_millions_of_distinct_values(spark):
+    n = 3_000_000
+    rows = spark.range(0, n, 1, 40).selectExpr(f"double(id * 7919 % {n}) as x")
+    estimate = outliers.approx_fence_report(rows, ["x"]).first()
+    assert estimate.n == n
+    assert (estimate.q1, estimate.q3) == pytest.approx((n / 4, 3 * n / 4), abs=0.001 * n)
+
+
 def test_estimated_speeds_are_within_a_hundredth_of_the_ranks(spark, data_dir):
     sql = f"""SELECT (site_key, reading_date), list(lane_speed ORDER BY lane_speed)
         FROM {DATED} WHERE {MEASURED_SPEED} GROUP BY site_key, reading_date"""

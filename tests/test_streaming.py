@@ -1,4 +1,4 @@
-"""Each live view is restarted for every delivery, so these tests cover resuming too."""
+"""Each live view is restarted for every made-up delivery, so these tests cover resuming too."""
 
 import os
 from datetime import datetime, timedelta
