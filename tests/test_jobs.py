@@ -9,7 +9,11 @@ from lanewise.jobs.corrections import CorrectedReadings
 from lanewise.jobs.day_totals import DayTotals
 from lanewise.jobs.incremental import arrival_batches
 from lanewise.jobs.ingest import ReadingFileLoad
-from tests.support import deliveries, delivery, feed, reading, rows_of
+from lanewise.plans.catalog import sql_of
+from lanewise.sources.tables import load_readings
+from lanewise.streaming.failures import FailureAlerts
+from lanewise.streaming.volume import HourlyTrend
+from tests.support import assert_matches_sql, deliveries, delivery, feed, reading, rows_of
 
 
 def _stop_after_update(monkeypatch, job) -> None:
@@ -89,3 +93,18 @@ def test_a_backfill_takes_the_newest_log_and_a_rerun_inserts_nothing(spark, tmp_
     for _ in range(2):
         stored = backfill_from_files(files, live, tmp_path)
         assert rows_of(stored, "cst_time", "lane_count") == [(datetime(2022, 12, 5, 8), 11)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "report"),
+    [
+        (CorrectedReadings, "upsert_corrected_readings"),
+        (DayTotals, "incremental_day_totals"),
+        (FailureAlerts, "stream_failure_alerts"),
+        (HourlyTrend, "stream_hourly_trend"),
+    ],
+)
+def test_overlapping_batches_in_reverse_give_the_same_table(spark, odd_dir, tmp_path, kind, report):
+    readings = load_readings(spark, odd_dir)
+    batches = [readings.where("lane_id = 1"), *reversed(arrival_batches(readings, 3))]
+    assert_matches_sql(kind(spark, tmp_path).apply(*batches), sql_of(report), odd_dir)

@@ -1,8 +1,13 @@
+import random
 from datetime import datetime, timedelta
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import pytest
 
 from lanewise.operators import audits, reliability
+from lanewise.operators.runs import find_runs
+from lanewise.sources.tables import small_table
 from tests.support import feed, reading, rows_of
 
 FAILED = "SENSOR_FAILURE"
@@ -52,6 +57,21 @@ def test_a_frozen_run_is_measured_across_days(spark, repeats, expected):
     assert rows_of(reliability.stuck_sensor_runs(readings), "n_readings") == expected
 
 
+@pytest.mark.parametrize("min_length", [1, 2, 5])
+def test_runs_agree_with_a_scan_of_each_whole_series(spark, min_length):
+    draw, rows, expected = random.Random(4), [], []
+    for key, spacing in enumerate([2_000, 30_000, 90_000, 400_000]):
+        seconds = accumulate(draw.randint(1, spacing) for _ in range(400))
+        series = [(second, draw.choice([None, 1, 2, 2, 2, 2])) for second in seconds]
+        rows += [(key, *row) for row in series]
+        runs = [(state, [row[0] for row in run]) for state, run in groupby(series, itemgetter(1))]
+        for (state, run), (_, following) in pairwise([*runs, (None, [None])]):
+            if state is not None and len(run) >= min_length:
+                expected.append((key, state, run[0], run[-1], len(run), following[0]))
+    table = small_table(spark, draw.sample(rows, len(rows)), "key int, second_no long, value int")
+    assert rows_of(find_runs(table, ["key"], table.value, min_length)) == sorted(expected)
+
+
 def test_a_gap_must_be_longer_than_two_hours(spark):
     clocks = ("00:30:00", "02:30:00", "04:30:01")
     readings = feed(spark, *(reading(f"2022-11-06 {clock}") for clock in clocks))
