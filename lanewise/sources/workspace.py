@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,3 +28,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them on shared storage, cutting their lineage."""
     _checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``checkpoint`` for bulky rows: it stores them compressed and by column.
+
+    The tables lie in a new folder of their own, which is removed when the block ends.
+    """
+    folder = scratch_dir(spark, "tables")
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        # Parquet would otherwise buffer a hundred rows, however large, before it first measures.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stored
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
