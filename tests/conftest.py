@@ -35,7 +35,9 @@ def set_conf(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with about 80,000 readings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return str(Path(root) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import schema
-from lanewise.sources.tables import TABLE_FIELDS, small_table, table_path
+from lanewise.sources.tables import small_table
 
 _ids = count(1)
 
@@ -75,10 +75,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLE_FIELDS:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
