@@ -9,14 +9,15 @@ direction shuffles, and the vocabulary, which is broadcast, has a fixed size.
 import heapq
 import json
 import os
+import re
 from array import array
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.llm.columns import carried, named, restored, utf8
@@ -24,8 +25,9 @@ from lanewise.llm.tasks import by_slices, once_per_worker
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The standard split of byte-level tokenizers: contractions, words, numbers, symbols, white space.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode's white space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_END_OF_FIRST_PLANE, _END_OF_LETTERS = 0x10000, 0x40000
 _CACHED_PIECES = 400_000
 _LONGEST_CACHED_PIECE = 64
 _GONE = -1
@@ -59,7 +61,7 @@ def _is_plain_byte_level(spec: dict) -> bool:
         model.get("ignore_merges"),
         *(t[flag] for t in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
     ]
-    return model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and not any(variations)
+    return (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and not any(variations)
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -81,6 +83,28 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(tokens, merges, specials)
 
 
+@cache
+def _split_pattern(end: int) -> str:
+    """The standard split into contractions, words, numbers, symbols and white space.
+
+    It holds for code points below ``end``. Letters and numbers come from Arrow, whose version of
+    Unicode is that of the tokenizers library; Python's is older.
+    """
+    points = np.r_[:0xD800, 0xE000:end]
+    characters = pa.array(map(chr, points.tolist()))
+
+    def ranges(members: pa.Array) -> str:
+        chosen = points[members.to_numpy(zero_copy_only=False)]
+        runs = np.split(chosen, np.flatnonzero(np.diff(chosen) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    letters, numbers = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    return (
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_SPACE}{letters}{numbers}]+"
+        f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    )
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge neighbours, the lowest rank and then the leftmost first, until none can be merged."""
     symbols = [_GONE, *symbols, _GONE]
@@ -113,28 +137,34 @@ class _PackedPieces(dict):
         symbols = [self._of_byte[byte] for byte in piece.encode()]
         packed = array("i", merge_symbols(symbols, self._merges)).tobytes()
         if len(self) >= _CACHED_PIECES:
-            self.clear()
+            # Frequent pieces turn up early, so it is the newer half that goes.
+            for _ in range(_CACHED_PIECES // 2):
+                self.popitem()
         if len(piece) <= _LONGEST_CACHED_PIECE:
             self[piece] = packed
         return packed
 
 
 class _Codec:
-    def __init__(self, tokens: list[bytes], merges: Merges, specials: dict[str, int]) -> None:
+    def __init__(
+        self, tokens: list[bytes], merges: Merges, specials: dict[str, int], patterns: list[str]
+    ) -> None:
         self._tokens = pa.array([*tokens, b""], pa.binary())
-        self._pieces = regex.compile(_PIECES)
         self._packed = _PackedPieces(tokens, merges)
+        # A pattern for the first plane alone is three times as fast, and serves most texts.
+        self._common, self._complete = map(re.compile, patterns)
+        self._beyond_first_plane = re.compile("[\U00010000-\U0010ffff]")
         self._specials = {token: array("i", [n]).tobytes() for token, n in specials.items()}
-        longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
-        self._around_specials = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
+        self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def _encode_plain(self, text: str) -> bytes:
+        pieces = self._complete if self._beyond_first_plane.search(text) else self._common
+        return b"".join(map(self._packed.__getitem__, pieces.findall(text)))
 
     def _encode_text(self, text: bytes) -> bytes:
         parts = self._around_specials.split(text.decode(errors="replace"))
-        return b"".join(
-            self._specials.get(part)
-            or b"".join(map(self._packed.__getitem__, self._pieces.findall(part, concurrent=False)))
-            for part in parts
-        )
+        return b"".join(self._specials.get(part) or self._encode_plain(part) for part in parts)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids = [np.frombuffer(self._encode_text(text), np.int32) for text in texts.to_pylist()]
@@ -154,7 +184,10 @@ class _Codec:
 
 
 def _codec(spark: SparkSession, vocabulary: Vocabulary):
-    return once_per_worker(spark, _Codec, vocabulary.tokens, vocabulary.merges, vocabulary.specials)
+    patterns = [_split_pattern(_END_OF_FIRST_PLANE), _split_pattern(_END_OF_LETTERS)]
+    return once_per_worker(
+        spark, _Codec, vocabulary.tokens, vocabulary.merges, vocabulary.specials, patterns
+    )
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -182,6 +215,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """The same as ``decode(encode(docs))``, in one visit to Python instead of two."""
     codec = _codec(docs.sparkSession, vocabulary)
-    both = by_slices(lambda texts: codec().round_trip(texts), "token_ids array<int>, decoded string")
+    returns = "token_ids array<int>, decoded string"
+    both = by_slices(lambda texts: codec().round_trip(texts), returns)
     coded = carried(docs, coded=both(utf8(text_col))).select("row", "coded.*")
     return restored(coded, "token_ids", "decoded")
