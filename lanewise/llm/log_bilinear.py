@@ -65,19 +65,20 @@ class LogBilinear:
             (N_SYMBOLS, dimensions + 1),
         ]
         self.parameters = self._initial() if parameters is None else parameters.astype(np.float32)
-        self._inputs, self._mixer, self._classes, self._outputs = self._tables(self.parameters)
+        self._inputs, self._mixer, self._classes, self._outputs = self.tables(self.parameters)
         by_class = masses.reshape(N_CLASSES, CLASS_SIZE).astype(np.float64)
         self._class_prior = by_class.sum(axis=1) / by_class.sum()
         self._symbol_prior = by_class / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-300)
 
-    def _tables(self, vector: np.ndarray) -> list[np.ndarray]:
+    def tables(self, vector: np.ndarray) -> list[np.ndarray]:
+        """Views of ``vector``: inputs, position matrices, class outputs and symbol outputs."""
         pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes])[:-1])
         return [piece.reshape(shape) for piece, shape in zip(pieces, self._shapes)]
 
     def _initial(self) -> np.ndarray:
         """Random inputs and zero outputs: the unigram model."""
         parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
-        inputs, mixer, _, _ = self._tables(parameters)
+        inputs, mixer, _, _ = self.tables(parameters)
         inputs[:] = np.random.default_rng(0).normal(0, 0.03, inputs.shape)
         mixer[:] = np.tile(np.eye(inputs.shape[1]), (self.context, 1))
         return parameters
@@ -141,7 +142,7 @@ class LogBilinear:
     ) -> np.ndarray:
         """Of the log-likelihood of telling each ``real`` example from its group's noise samples."""
         gradient = np.zeros_like(self.parameters)
-        of_inputs, of_mixer, of_classes, of_outputs = self._tables(gradient)
+        of_inputs, of_mixer, of_classes, of_outputs = self.tables(gradient)
         seen, predicted = self._predict(contexts.reshape(symbols.size, -1))
         predicted = predicted.reshape(*symbols.shape, -1)
         of_predicted = np.zeros_like(predicted)
