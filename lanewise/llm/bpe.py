@@ -61,7 +61,8 @@ def _is_plain_byte_level(spec: dict) -> bool:
         model.get("ignore_merges"),
         *(t[flag] for t in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
     ]
-    return (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and not any(variations)
+    kinds = model.get("type"), splitter.get("type")
+    return kinds == ("BPE", "ByteLevel") and not any(variations)
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:

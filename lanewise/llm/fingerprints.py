@@ -103,7 +103,7 @@ def _by_join(rows: DataFrame, text: Column, name: str, lexicon: DataFrame, signe
         "terms array<long>, digest string",
     )
     sign = by_slices(
-        lambda found: [signer.sign(f["kept"].values.to_numpy(), f["digest"].as_py()) for f in found],
+        lambda each: [signer.sign(e["kept"].values.to_numpy(), e["digest"].as_py()) for e in each],
         "string",
     )
     keyed = rows.withColumn("key", F.md5(text))
@@ -156,9 +156,7 @@ def likeness(one: Column, other: Column) -> Column:
 
     By I-Match, documents are near copies if it is above 0. It is null if a fingerprint is.
     """
-    agreements = F.array_compact(
-        F.zip_with(
-            F.split(one, "-"), F.split(other, "-"), lambda a, b: F.when(F.concat(a, b) != "", a == b)
-        )
-    )
+    signatures = F.split(one, "-"), F.split(other, "-")
+    compared = F.zip_with(*signatures, lambda a, b: F.when(F.concat(a, b) != "", a == b))
+    agreements = F.array_compact(compared)
     return F.try_divide(F.array_size(F.array_remove(agreements, False)), F.array_size(agreements))

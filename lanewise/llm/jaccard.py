@@ -110,7 +110,7 @@ def _screened(texts: DataFrame, sets: DataFrame, n: int, threshold: Fraction) ->
 
 
 def _ordered_sets(texts: DataFrame, sets: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Each set's shared ``tokens``, rarest first, of which the first ``n_prefix`` must hold a match.
+    """Each set's shared ``tokens``, rarest first; the first ``n_prefix`` must hold a match.
 
     A token is an n-gram's hash with the magnitude of its frequency in the highest bits.
     """

@@ -95,14 +95,13 @@ def remove_repeated_lines(
     texts = carried(docs, id=named(id_col), version=F.xxhash64(text), text=text)
     spans = _merged_spans(_later_occurrences(checkpoint(_windows(texts, window_lines))))
 
-    others = F.struct(*(F.col("row")[name].alias(name) for name in docs.columns if name != text_col))
-    marked = join_groups(texts.withColumn("row", others), spans, _DOCUMENT, "left")
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name != text_col]
+    marked = join_groups(texts.withColumn("row", F.struct(*others)), spans, _DOCUMENT, "left")
+    n_removed = "aggregate(spans, 0L, (n, span) -> n + span.last_line - span.first_line + 1)"
     cleaned = marked.select(
         "row",
         F.expr(f"if(spans is null, text, array_join({_KEPT_LINES}, '\\n'))").alias(text_col),
         F.coalesce("spans", F.array().cast(_SPANS)).alias("removed_spans"),
-    ).withColumn(
-        "n_removed_lines",
-        F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.last_line - span.first_line + 1)"),
+        F.expr(f"nvl({n_removed}, 0) as n_removed_lines"),
     )
     return restored(cleaned, text_col, "removed_spans", "n_removed_lines")

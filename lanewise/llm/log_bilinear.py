@@ -54,7 +54,11 @@ class LogBilinear:
     """A model over symbols with the unigram ``masses``. All its ``parameters`` are one vector."""
 
     def __init__(
-        self, masses: np.ndarray, context: int, dimensions: int, parameters: np.ndarray | None = None
+        self,
+        masses: np.ndarray,
+        context: int,
+        dimensions: int,
+        parameters: np.ndarray | None = None,
     ) -> None:
         self.context = context
         # Output vectors end in a bias, which meets a constant 1 at the end of the predicted vector.

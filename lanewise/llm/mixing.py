@@ -10,6 +10,7 @@ period is worked out, and every block finds its slot from its number by a join a
 built-in Spark functions are used.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
@@ -125,18 +126,20 @@ def mix_sources(
         raise ValueError("A block must hold at least one row.")
     spark, whole = docs.sparkSession, _whole_weights(weights)
     period, parts = sum(whole.values()), list(whole.values())
-    streams = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(whole)).cast("array<string>")).alias("stream", "source")
-    )
-    pooled = len(whole) - 1 if None in whole else len(whole)
+    unweighted = len(whole)
+    stream_of = dict.fromkeys(weights, unweighted) | {source: i for i, source in enumerate(whole)}
+    pooled = stream_of.pop(None, unweighted)
+    one_row = spark.range(1, numPartitions=1)
+    listed = F.explode(F.from_json(F.lit(json.dumps(stream_of)), "map<string, int>"))
     rows = (
         carried(docs, source=named(source_col).cast("string"), id=named(id_col))
-        .join(F.broadcast(streams), "source", "left")
+        .join(F.broadcast(one_row.select(listed.alias("source", "stream"))), "source", "left")
         .fillna({"stream": pooled})
     )
     weight = F.get(F.lit(parts), "stream")
     turns = _one_period(spark, parts)
 
+    streams = one_row.selectExpr(f"explode(sequence(0, {len(whole) - 1})) as stream")
     first_missing = streams.join(rows.groupBy("stream").count(), "stream", "left").withColumns(
         {"weight": weight, "block": F.expr(f"(nvl(count, 0) + {block_rows - 1}) div {block_rows}")}
     )

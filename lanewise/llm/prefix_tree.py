@@ -81,7 +81,7 @@ def similar_sets(
     probe_sizes: np.ndarray,
     threshold: Fraction,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Numbers of ``stored`` sets, each with ``probes`` that reach the Jaccard ``threshold`` with it.
+    """Numbers of ``stored`` sets, each with ``probes`` that are at least ``threshold`` similar.
 
     A set is an ascending array of tokens. It may leave out tokens that no other set has, so its
     full size is given apart. Every similar pair comes exactly once.

@@ -159,7 +159,8 @@ WITH RECURSIVE texts AS (
     ) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (shingle) WHERE a <> b GROUP BY a, b

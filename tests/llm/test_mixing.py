@@ -62,6 +62,7 @@ def test_null_unnamed_and_unweighted_sources_and_repeated_rows(spark):
     corpus = with_clashes(small_table(spark, rows, "doc_id bigint, source string"))
     pooled = mix_sources(corpus, {"a": 1, "off": 0, None: 1})
     assert rows_of(pooled.where("in_mix"), "position") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(pooled.where("not in_mix"), "source", "slot") == [("off", None)]
     assert_keeps_clashes(pooled, ["block", "slot", "position"])
     left_out = mix_sources(corpus, {"a": 1}).where("not in_mix")
     assert rows_of(left_out, "source", "slot") == [(None, None), ("off", None), ("unnamed", None)]
