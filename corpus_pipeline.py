@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order, in five restartable stages.
+"""From raw documents to the token ids of a balanced mixture, in five restartable stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
 ``documents``.
