@@ -1,12 +1,12 @@
 """The latest version of every measurement, as copies, corrections and late rows arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.jobs.incremental import IncrementalJob, append_new
+from lanewise.jobs.incremental import IncrementalJob, first_arrivals
 from lanewise.operators.grouping import latest_by
 from lanewise.schema import MEASUREMENT_KEY
-from lanewise.sources.store import TableStore, labels_of
+from lanewise.sources.store import TableStore
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
@@ -15,23 +15,25 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 
 class CorrectedReadings(IncrementalJob):
-    """Upserts readings by measurement. A batch rewrites only the days that it measures.
+    """Upserts readings by measurement. A batch writes only its own versions.
 
     Taking the latest version gives the same answer in any order and however often a row is seen.
+    Superseded versions are left out on reading, and for good when their day's pieces are merged.
     """
 
     table = "readings"
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
+        new = first_arrivals(store, "applied_readings", batch, "reading_id")
         unidentified = F.expr(" or ".join(f"{name} is null" for name in MEASUREMENT_KEY))
-        append_new(store, "unidentified", batch.where(unidentified), "reading_id")
-        versions, day = batch.where(~unidentified), self._day()
-        store.merge(self.table, versions, latest_versions, day, labels_of(versions, day))
+        store.append("unidentified", new.where(unidentified).distinct())
+        # Unit clocks can show any year, so the days of all years share 366 partitions.
+        day = F.expr("month(cst_time) * 100 + day(cst_time)")
+        store.accumulate(self.table, new.where(~unidentified), latest_versions, day)
+
+    def result(self) -> DataFrame:
+        return latest_versions(super().result())
 
     def set_aside(self) -> DataFrame:
         """The readings that lack part of the measurement key."""
         return self.store().read("unidentified")
-
-    def _day(self) -> Column:
-        """Unit clocks can show any date, so those outside the year share one partition."""
-        return F.expr(f"if(year(cst_time) = {self.year}, string(date(cst_time)), 'other')")

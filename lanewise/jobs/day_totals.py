@@ -7,7 +7,7 @@ from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.timekeys import dated
 from lanewise.operators.trends import total_columns
 from lanewise.schema import MEASURES
-from lanewise.sources.store import TableStore, labels_of
+from lanewise.sources.store import TableStore
 
 _KEY = ("detector_id", "reading_date")
 _SUMS = ("n_readings", "total_speed", "total_count", "total_occupancy")
@@ -19,7 +19,7 @@ def _add_up(totals: DataFrame) -> DataFrame:
 
 
 class DayTotals(CountingJob):
-    """Totals per detector and day. A batch rewrites only the days on which it has readings."""
+    """Totals per detector and day. A batch adds to only the days on which it has readings."""
 
     table = "day_totals"
 
@@ -32,5 +32,7 @@ class DayTotals(CountingJob):
             *total_columns(),
             F.max("received_at").alias("last_received_at"),
         )
-        day = F.col("reading_date")
-        store.merge(self.table, totals, _add_up, day, labels_of(readings, day))
+        store.accumulate(self.table, totals, _add_up, F.col("reading_date"))
+
+    def result(self) -> DataFrame:
+        return _add_up(super().result())

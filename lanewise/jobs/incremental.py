@@ -25,12 +25,12 @@ def _received_between(rows: DataFrame, start: int, end: int) -> DataFrame:
     return rows.where((F.col("received_at") >= since) & (F.col("received_at") < until))
 
 
-def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Add the rows that ``table`` does not hold yet, once each, and return them as stored.
+def first_arrivals(store: TableStore, ledger: str, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` no earlier batch had. The table ``ledger`` now has their keys.
 
-    Rows that share a ``key`` are exact copies, so they share their ``received_at``. The table is
-    therefore partitioned by each batch's span of arrival times, and a batch is compared only with
-    those whose span overlaps its own: the cost does not grow with the table's age.
+    Rows that share a key are exact copies, so they share their ``received_at``. The ledger holds
+    just these two columns. It is partitioned by each batch's span of arrival times, and a batch is
+    compared only with those whose span overlaps its own: the cost does not grow with its age.
     """
     first, last = _arrival_span(rows)
 
@@ -38,11 +38,11 @@ def append_new(store: TableStore, table: str, rows: DataFrame, key: str) -> Data
         start, end = map(int, label.split("_"))
         return start < last and end > first
 
-    new = rows.distinct()
-    if overlapping := list(filter(overlaps, store.partitions(table))):
-        known = _received_between(store.read(table, overlapping), first, last)
-        new = new.join(known, key, "left_anti").select(*rows.columns)
-    return store.append(table, new, partition=f"{first}_{last}")
+    if overlapping := list(filter(overlaps, store.partitions(ledger))):
+        known = _received_between(store.read(ledger, overlapping), first, last)
+        rows = rows.join(known, key, "left_anti").select(*rows.columns)
+    store.append(ledger, rows.select(key, "received_at").distinct(), partition=f"{first}_{last}")
+    return rows
 
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -112,7 +112,7 @@ class CountingJob(IncrementalJob):
         return relevant.select("reading_id", "received_at", *columns)
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        self.add(store, append_new(store, "counted_readings", batch, "reading_id"))
+        self.add(store, first_arrivals(store, "counted_readings", batch, "reading_id").distinct())
 
     @abstractmethod
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:

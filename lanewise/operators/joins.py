@@ -32,6 +32,20 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return sizes.agg(F.sum("size")).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join: measured, then broadcast if small and shuffled if not."""
+    return F.broadcast(rows) if _size_in_bytes(rows) <= BROADCAST_BYTES else rows.hint("merge")
+
+
+def absent_from(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys the far larger ``known`` lacks. Null is a key like any other.
+
+    ``known`` is cut down to the rows' keys while it is scanned, so a few rows never shuffle it.
+    """
+    wanted = broadcast_if_small(rows.select(*keys))
+    return join_groups(rows, join_groups(known.select(*keys), wanted, keys, "semi"), keys, "anti")
+
+
 def _overfull_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """The hash of each of the busiest keys, null included, and the tasks that it needs."""
     return (

@@ -169,9 +169,16 @@ WHERE NOT is_history AND expected > 0 AND actual NOT BETWEEN expected / 2 AND ex
 
 
 def stream_forecast_deviation(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    cutoff: date = DEFAULT_CUTOFF,
+    history_dir: str | None = None,
 ) -> DataFrame:
-    """The streamed detector-hours that lie far above or below the calendar forecast."""
+    """The streamed detector-hours that lie far above or below the calendar forecast.
+
+    The readings before the cutoff may lie in a data folder of their own, ``history_dir``.
+    """
     job = ForecastDeviation(spark, scratch_dir(spark, "forecast-deviation"), year, cutoff)
-    job.learn(load_readings(spark, data_dir))
+    job.learn(load_readings(spark, history_dir or data_dir))
     return _replay_readings(job, data_dir)

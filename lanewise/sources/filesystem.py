@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 _SETTINGS_FILE = "job.json"
+_COMPLETE = "_COMPLETE"
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing in it is replaced or removed."""
+    """A folder on local disk, HDFS or an object store. Nothing in it is overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -55,13 +56,30 @@ class Folder:
 
         self.publish(name, write)
 
+    def is_complete(self, name: str) -> bool:
+        """Whether ``publish_folder`` has finished with ``name``."""
+        return self.exists(f"{name}/{_COMPLETE}")
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """``publish`` a folder, and last of all mark it as complete.
+
+        Object stores rename a folder file by file, so a stop can leave part of one under its final
+        name. Such a folder lacks the mark, and is kept under a name that starts ``_unfinished``.
+        """
+        if self.exists(name) and not self.is_complete(name):
+            aside = f"_unfinished-{uuid.uuid4().hex}-{name}"
+            logger.warning("%s is not marked as complete; keeping it as %s", name, aside)
+            self._files.rename(self._resolve(name), self._resolve(aside))
+        self.publish(name, write)
+        self._files.create(self._resolve(f"{name}/{_COMPLETE}"), False).close()
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The Parquet table ``name``, which is first built and published if it does not exist."""
-        if self.exists(name):
+        """The Parquet table ``name``, which is first built and published unless it is complete."""
+        if self.is_complete(name):
             logger.info("Keeping %s", name)
         else:
             logger.info("Making %s", name)
-            self.publish(name, build().write.parquet)
+            self.publish_folder(name, build().write.parquet)
         return self._spark.read.parquet(self.child(name))
 
     def claim(self, **settings) -> None:

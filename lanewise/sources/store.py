@@ -9,6 +9,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from lanewise.sources.filesystem import Folder
 
 _PARTITION = "partition"
 _MAX_VERSIONS = 2**24
+MERGE_AFTER = 16
 
 
 def _manifest_name(version: int) -> str:
@@ -73,13 +75,11 @@ class TableStore:
         """A table, or only the partitions with the given labels."""
         if name not in self:
             raise KeyError(f"No table {name!r} has been stored in {self._folder.path}")
-        stored = self.partitions(name)
-        chosen = stored if labels is None else labels
-        return self._scan(name, [folder for label in chosen for folder in stored.get(label, [])])
+        return self._scan(name, self._folders(name, labels))
 
     def append(self, name: str, rows: DataFrame, partition: Column | str = "all") -> DataFrame:
         """Add rows to a table, creating it if need be. Returns them as stored."""
-        return self.replace(name, rows, partition, labels=())
+        return self._swap(name, rows, partition, superseded=set())
 
     def replace(
         self,
@@ -89,30 +89,31 @@ class TableStore:
         labels: Iterable[str] | None = None,
     ) -> DataFrame:
         """Put ``rows`` in place of the labelled partitions, or of all. Returns them as stored."""
-        stored = self.partitions(name)
-        replaced = set(stored if labels is None else labels)
-        kept = {label: folders for label, folders in stored.items() if label not in replaced}
-        written = self._write(name, rows, partition)
-        for label, folder in written.items():
-            kept[label] = [*kept.get(label, []), folder]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "partitions": kept}
-        self._changed = True
-        return self._scan(name, written.values())
+        return self._swap(name, rows, partition, set(self._folders(name, labels)))
 
-    def merge(
+    def accumulate(
         self,
         name: str,
         updates: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         partition: Column | str = "all",
-        labels: list[str] | None = None,
     ) -> DataFrame:
-        """Replace the labelled partitions, or all, by ``combine`` of their rows and ``updates``."""
-        rows = combine(updates.unionByName(self.read(name, labels)) if name in self else updates)
-        if isinstance(partition, Column):
-            # This gathers a small partition into one file and splits a large one among tasks.
-            rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        return self.replace(name, rows.drop(_PARTITION), partition, labels)
+        """Append ``combine(updates)`` to a table that is to be read as ``combine(read(name))``.
+
+        ``combine`` must be associative, as sums and "latest wins" are, and keep rows in their
+        partition. When a partition has ``MERGE_AFTER`` pieces of one generation, they become one
+        piece of the next. So a batch writes what it brings, a row is rewritten only a few times in
+        its life, and a partition stays a few dozen pieces. Returns the appended rows as stored.
+        """
+        appended = self.append(name, combine(updates), partition)
+        for generation in count():
+            if not (due := self._due_for_merging(name, generation)):
+                return appended
+            merged = combine(self._scan(name, sorted(due)))
+            if isinstance(partition, Column):
+                # This gathers a small partition into one file and splits a large one among tasks.
+                merged = merged.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            self._swap(name, merged.drop(_PARTITION), partition, due, generation + 1)
 
     def unused_folders(self) -> list[str]:
         """The written folders that no table uses any more.
@@ -128,12 +129,44 @@ class TableStore:
                 unused += [self._folder.child(folder) for folder in folders if folder not in used]
         return unused
 
+    def _folders(self, name: str, labels: Iterable[str] | None) -> list[str]:
+        stored = self.partitions(name)
+        chosen = stored if labels is None else labels
+        return [folder for label in chosen for folder in stored.get(label, [])]
+
+    def _due_for_merging(self, name: str, generation: int) -> set[str]:
+        due = set()
+        for folders in self.partitions(name).values():
+            peers = [folder for folder in folders if folder.startswith(f"{name}/{generation}-")]
+            if len(peers) >= MERGE_AFTER:
+                due.update(peers)
+        return due
+
+    def _swap(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column | str,
+        superseded: set[str],
+        generation: int = 0,
+    ) -> DataFrame:
+        written = self._write(f"{name}/{generation}-{uuid.uuid4().hex}", rows, partition)
+        kept = {
+            label: remaining
+            for label, folders in self.partitions(name).items()
+            if (remaining := [folder for folder in folders if folder not in superseded])
+        }
+        for label, folder in written.items():
+            kept.setdefault(label, []).append(folder)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "partitions": kept}
+        self._changed = True
+        return self._scan(name, written.values())
+
     def _scan(self, name: str, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self._spark.read.schema(schema).parquet(*map(self._folder.child, folders))
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | str) -> dict[str, str]:
-        folder = f"{name}/{uuid.uuid4().hex}"
+    def _write(self, folder: str, rows: DataFrame, partition: Column | str) -> dict[str, str]:
         if isinstance(partition, str):
             rows.write.parquet(self._folder.child(folder))
             return {partition: folder}

@@ -31,17 +31,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A function like ``checkpoint`` for bulky rows: it stores them compressed and by column.
 
-    The tables lie in a new folder of their own, which is removed when the block ends.
+    Further arguments name columns to partition by. The tables lie in a new folder of their own,
+    which is removed when the block ends.
     """
     folder = scratch_dir(spark, "tables")
 
-    def stored(rows: DataFrame) -> DataFrame:
+    def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
         # Parquet would otherwise buffer a hundred rows, however large, before it first measures.
-        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        writer = rows.write.option("parquet.page.size.row.check.min", 1)
+        writer.partitionBy(*partition_by).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:

@@ -2,5 +2,5 @@
 
 Readings arrive up to weeks late and every one must count, so no watermark may drop any. Without a
 watermark Spark's own streaming state would grow for ever on the executors. These jobs therefore
-keep their state in stored tables, and each micro-batch merges into the partitions that it touches.
+keep their state in stored tables, to which each micro-batch adds its own reduced rows.
 """

@@ -12,7 +12,7 @@ from lanewise.operators.congestion import site_speeds
 from lanewise.operators.grouping import sum_by
 from lanewise.operators.timekeys import timed
 from lanewise.schema import SLOW_SPEED
-from lanewise.sources.store import TableStore, labels_of
+from lanewise.sources.store import TableStore
 from lanewise.streaming.feed import week_of
 
 
@@ -30,10 +30,11 @@ class SiteCongestion(CountingJob):
     """The periods in which a site's traffic is slow on average, with the site's position.
 
     A period of ``hours`` begins every hour, and is withdrawn if late readings show it was not slow.
-    Positions are looked up on reading, so a corrected register applies to past periods too.
+    Only hourly sums are stored. Periods and positions follow from them on reading, so a corrected
+    register applies to past periods too.
     """
 
-    table = "slow_periods"
+    table = "site_hours"
 
     locations: DataFrame = field(kw_only=True, compare=False)
     hours: int = 3
@@ -44,27 +45,21 @@ class SiteCongestion(CountingJob):
         return speeds, ["site_key", "hour_no", "lane_count", "lane_speed"]
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        def in_periods(rows: DataFrame) -> DataFrame:
-            starts = F.expr(f"explode(sequence(hour_no - {self.hours - 1}, hour_no))")
-            return rows.withColumn("period_no", starts).drop("hour_no")
-
         hourly = readings.groupBy("site_key", "hour_no").agg(
             vehicle_speed_sum().alias("speed_sum"), F.sum("lane_count").alias("total_count")
         )
-        week = week_of("period_no")
-        touched = labels_of(in_periods(readings), week)
-        periods = store.merge(
-            "periods",
-            in_periods(hourly),
-            lambda rows: sum_by(rows, "site_key", "period_no"),
-            week,
-            touched,
-        ).withColumn("avg_speed", F.expr("speed_sum / total_count"))
-        slow = periods.where(F.col("avg_speed") < self.slow_speed)
-        store.replace(self.table, slow, week, touched)
+        store.accumulate(
+            self.table, hourly, lambda rows: sum_by(rows, "site_key", "hour_no"), week_of("hour_no")
+        )
 
     def result(self) -> DataFrame:
-        slow = super().result()
+        starts = F.expr(f"explode(sequence(hour_no - {self.hours - 1}, hour_no))")
+        periods = super().result().withColumn("period_no", starts).drop("hour_no")
+        slow = (
+            sum_by(periods, "site_key", "period_no")
+            .withColumn("avg_speed", F.expr("speed_sum / total_count"))
+            .where(F.col("avg_speed") < self.slow_speed)
+        )
         return slow.join(_map_positions(self.locations), "site_key", "left").select(
             "site_key",
             hour_timestamp(F.col("period_no")).alias("period_start"),

@@ -11,7 +11,7 @@ from lanewise.functions.times import SECONDS_PER_HOUR, second_timestamp
 from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.runs import event_spans, merge_spans
 from lanewise.operators.timekeys import timed
-from lanewise.sources.store import TableStore, labels_of
+from lanewise.sources.store import TableStore
 from lanewise.streaming.feed import week_of
 
 
@@ -44,10 +44,10 @@ class DeviceHealth(CountingJob):
             F.struct("second_no", "reading_id", "status").alias("latest"),
             F.when(is_healthy(), F.col("second_no")).alias("last_healthy"),
         )
-        store.merge(self.table, entries, _combine_boards)
+        store.accumulate(self.table, entries, _combine_boards)
 
     def result(self) -> DataFrame:
-        board = super().result()
+        board = _combine_boards(super().result())
         return board.select(
             "device_id",
             "n_readings",
@@ -75,24 +75,22 @@ class FailureAlerts(CountingJob):
         return failures, ["device_id", "second_no"]
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        max_gap = int(self.quiet_time.total_seconds())
-        # Incidents are filed by their end. Those that ended well before every new failure stay.
-        reached = labels_of(readings, week_of(f"(second_no - {max_gap}) / {SECONDS_PER_HOUR}"))
-        stored = store.partitions(self.table)
-        still_open = [week for week in stored if reached and week >= reached[0]]
-        store.merge(
-            self.table,
-            event_spans(readings, ["device_id"], max_gap),
-            lambda spans: merge_spans(spans, ["device_id"], max_gap),
-            week_of(f"last_second / {SECONDS_PER_HOUR}"),
-            still_open,
-        )
+        spans = event_spans(readings, ["device_id"], self._max_gap)
+        week_of_end = week_of(f"last_second / {SECONDS_PER_HOUR}")
+        store.accumulate(self.table, spans, self._united, week_of_end)
 
     def result(self) -> DataFrame:
-        incidents = super().result()
+        incidents = self._united(super().result())
         return incidents.select(
             "device_id",
             second_timestamp(F.col("first_second")).alias("first_start"),
             second_timestamp(F.col("last_second")).alias("last_start"),
             F.col("n").alias("n_failed"),
         )
+
+    @property
+    def _max_gap(self) -> int:
+        return int(self.quiet_time.total_seconds())
+
+    def _united(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["device_id"], self._max_gap)

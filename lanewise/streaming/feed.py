@@ -1,7 +1,9 @@
 """Streams of arriving readings and files, and running a job on one."""
 
 import math
+import posixpath
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from lanewise.functions.times import hour_date, week_start
 from lanewise.jobs.incremental import IncrementalJob
 from lanewise.schema import FEED_FIELDS, ddl
 from lanewise.sources.files import deliveries_from
-from lanewise.sources.filesystem import Folder
 
 FILES_PER_BATCH = 1000
-_MIN_ROWS_PER_FILE = 50_000
+# Spark skips a file that is older than the newest by more than an age, so no file can reach this.
+_ANY_AGE = f"{100_000 * 366}d"
 
 Source = Callable[[SparkSession, str, int], DataFrame]
 
@@ -28,8 +30,7 @@ def week_of(hour_no: str) -> Column:
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark skips a file that lands with a modification time over a week old.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="730d")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def stream_readings(
@@ -66,30 +67,17 @@ def follow(
     )
 
 
-def _in_several_files(job: IncrementalJob, path: str, batches: int) -> tuple[str, int]:
-    """A folder that holds the table in at least ``batches`` files, and their number.
-
-    A large table is that already. One of fewer files is cut up once, under the job's root.
-    """
-    table = job.spark.read.parquet(path)
-    if (n_files := len(table.inputFiles())) >= max(batches, 2):
-        return path, n_files
-    root, copy = Folder(job.spark, job.root), "archive.parquet"
-    if not root.exists(copy):
-        per_batch = math.ceil(table.count() / batches)
-        per_core = max(per_batch // job.spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-        writer = table.write.option("maxRecordsPerFile", min(per_batch, per_core))
-        root.publish(copy, writer.parquet)
-    return root.child(copy), sum(name.endswith(".parquet") for name in root.names_in(copy))
-
-
 def replay(job: IncrementalJob, source: Source, path: str, batches: int = 3) -> DataFrame:
-    """Stream the archived table at ``path`` through ``job`` in about ``batches`` steps.
+    """Stream the files of the archived table at ``path`` through ``job``, in up to ``batches``.
 
     This builds a new view from history, after which it can ``follow`` the live feed. ``source`` is
     ``stream_readings`` or ``stream_deliveries``. Returns the job's result.
     """
-    folder, n_files = _in_several_files(job, path, batches)
-    stream = source(job.spark, folder, math.ceil(n_files / batches))
+    files = job.spark.read.parquet(path).inputFiles()
+    folder, name = posixpath.split(path)
+    if [unquote(posixpath.basename(file)) for file in files] == [name]:
+        # A stream cannot be opened on a lone file, but it can on a pattern that matches it.
+        path = posixpath.join(folder, f"[{name[0]}]{name[1:]}")
+    stream = source(job.spark, path, math.ceil(len(files) / batches))
     follow(job, stream, name="archive").awaitTermination()
     return job.result()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.jobs.incremental import append_new
+from lanewise.jobs.incremental import first_arrivals
 from lanewise.jobs.ingest import ReadingFileLoad
 from lanewise.operators.grouping import sum_by
+from lanewise.operators.joins import absent_from
 from lanewise.sources.store import TableStore
 
 
@@ -13,12 +14,13 @@ class FileIngest(ReadingFileLoad):
     """Loads each pair of file name and content once, however often it is delivered."""
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        fingerprints = batch.withColumn("digest", F.sha2("content", 256)).drop("content")
-        deliveries = append_new(store, "deliveries", fingerprints, "file_id")
+        new = first_arrivals(store, "delivered_files", batch, "file_id")
+        fingerprints = new.withColumn("digest", F.sha2("content", 256)).drop("content")
+        deliveries = store.append("deliveries", fingerprints.distinct())
 
         unseen = deliveries.groupBy("file_name", "digest").agg(F.min("file_id").alias("file_id"))
         if "contents" in store:
-            unseen = unseen.join(store.read("contents"), ["file_name", "digest"], "left_anti")
+            unseen = absent_from(store.read("contents"), unseen, ["file_name", "digest"])
         loaded = store.append("contents", unseen).selectExpr("file_id", "1 as n_loaded")
 
         lines = self._load(store, batch.join(loaded, "file_id", "left_semi"))

@@ -10,6 +10,7 @@ from lanewise.functions.times import hour_of_week
 from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.forecasting import is_before, with_hour_start
 from lanewise.operators.grouping import sum_by
+from lanewise.operators.joins import absent_from
 from lanewise.operators.timekeys import timed
 from lanewise.schema import DEFAULT_CUTOFF
 from lanewise.sources.store import TableStore, labels_of
@@ -22,12 +23,8 @@ def _detector_hours(rows: DataFrame) -> DataFrame:
     return sum_by(rows.select(*_COLUMNS), "detector_id", "hour_no")
 
 
-def _add_to_totals(store: TableStore, readings: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Merge readings into the stored detector-hours. Returns the touched weeks' rows and labels."""
-    week = week_of("hour_no")
-    touched = labels_of(readings, week)
-    totals = store.merge("totals", readings.select(*_COLUMNS), _detector_hours, week, touched)
-    return totals, touched
+def _by_hour(rows: DataFrame) -> DataFrame:
+    return sum_by(rows, "hour_no")
 
 
 class HourlyTrend(CountingJob):
@@ -39,16 +36,20 @@ class HourlyTrend(CountingJob):
         return timed(readings, self.year).where("lane_count is not null"), _COLUMNS
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        totals, touched = _add_to_totals(store, readings)
-        trend = totals.groupBy("hour_no").agg(
-            F.count("*").alias("n_detectors"),
-            F.sum("lane_count").alias("total_count"),
-            F.avg("lane_count").alias("avg_total_count"),
+        week = week_of("hour_no")
+        earlier = self.store()
+        newcomers = totals = store.accumulate("totals", readings, _detector_hours, week)
+        if "totals" in earlier:
+            known = earlier.read("totals", labels_of(totals, week))
+            newcomers = absent_from(known, totals, ["detector_id", "hour_no"])
+        changes = newcomers.selectExpr("hour_no", "1L as n_detectors", "0L as total_count").union(
+            totals.selectExpr("hour_no", "0L", "lane_count")
         )
-        store.replace(self.table, trend, week_of("hour_no"), touched)
+        store.accumulate(self.table, changes, _by_hour)
 
     def result(self) -> DataFrame:
-        return with_hour_start(super().result())
+        trend = with_hour_start(_by_hour(super().result()))
+        return trend.withColumn("avg_total_count", F.expr("total_count / n_detectors"))
 
 
 @dataclass
@@ -56,10 +57,10 @@ class ForecastDeviation(CountingJob):
     """Detector-hours whose volume is far above or below the usual for that weekday and hour.
 
     Hours from ``cutoff`` on are reported if they are off by more than ``factor``, and withdrawn if
-    late readings overturn that. Call ``learn`` before the first batch.
+    late readings overturn that: the stored totals are judged on reading. Call ``learn`` first.
     """
 
-    table = "deviations"
+    table = "totals"
 
     cutoff: date = DEFAULT_CUTOFF
     factor: float = 2.0
@@ -81,22 +82,22 @@ class ForecastDeviation(CountingJob):
         return self._counts(readings).where(~is_before(self.cutoff)), _COLUMNS
 
     def add(self, store: TableStore, readings: DataFrame) -> None:
-        totals, touched = _add_to_totals(store, readings)
+        store.accumulate(self.table, readings, _detector_hours, week_of("hour_no"))
+
+    def result(self) -> DataFrame:
         actual, expected = F.col("lane_count"), F.col("expected")
         deviation = F.when(actual < expected / self.factor, "low").when(
             actual > expected * self.factor, "high"
         )
-        reports = (
-            totals.withColumn("hour_of_week", hour_of_week(F.col("hour_no")))
-            .join(store.read("expected"), ["detector_id", "hour_of_week"])
+        return (
+            _detector_hours(super().result())
+            .withColumn("hour_of_week", hour_of_week(F.col("hour_no")))
+            .join(self.store().read("expected"), ["detector_id", "hour_of_week"])
             .withColumns({"actual": actual, "deviation": deviation})
             .where("deviation is not null")
             .select("detector_id", "hour_no", "actual", "expected", "deviation")
+            .transform(with_hour_start)
         )
-        store.replace(self.table, reports, week_of("hour_no"), touched)
-
-    def result(self) -> DataFrame:
-        return with_hour_start(super().result())
 
     def _counts(self, readings: DataFrame) -> DataFrame:
         return timed(readings, self.year).dropna(subset=["detector_id", "lane_count"])

@@ -1,11 +1,15 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lanewise.operators.grouping import sum_by
+from lanewise.sources.filesystem import Folder
 from lanewise.sources.store import TableStore
-from lanewise.sources.workspace import scratch_dir
+from lanewise.sources.workspace import scratch_dir, working_tables
 from tests.support import rows_of
 
 
@@ -19,6 +23,35 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, tmp_pat
     assert sorted(folder.split("=")[-1] for folder in store.unused_folders()) == ["1", "2"]
 
 
+def test_accumulated_pieces_are_merged_generation_by_generation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lanewise.sources.store.MERGE_AFTER", 2)
+    pieces = []
+    for batch in range(5):
+        with TableStore(spark, tmp_path) as store:
+            ones = spark.range(1 if batch else 2).selectExpr("id", "1L as n")
+            store.accumulate("counts", ones, lambda rows: sum_by(rows, "id"), F.col("id"))
+        pieces.append(store.partitions("counts"))
+    assert [len(each["0"]) for each in pieces] == [1, 1, 2, 1, 2]
+    assert pieces[0]["1"] == pieces[-1]["1"]
+    assert rows_of(store.read("counts")) == [(0, 1), (0, 4), (1, 1)]
+
+
+def test_a_folder_without_its_completion_mark_is_made_again_but_not_destroyed(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "report"))
+    folder = Folder(spark, tmp_path)
+    assert folder.table("report", lambda: spark.range(3)).count() == 3
+    assert folder.table("report", lambda: spark.range(9)).count() == 3
+    (kept,) = tmp_path.glob("_unfinished-*-report")
+    assert any(kept.glob("*.parquet"))
+
+
+def test_working_tables_are_removed_after_use(spark):
+    with working_tables(spark) as stored:
+        file = Path(urlparse(stored(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
 def test_a_write_that_fails_changes_no_table(spark, tmp_path):
     with TableStore(spark, tmp_path) as store:
         store.append("first", spark.range(2))

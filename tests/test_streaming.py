@@ -1,8 +1,10 @@
 """Each live view is restarted for every made-up delivery, so these tests cover resuming too."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +16,8 @@ from lanewise.streaming.volume import ForecastDeviation, HourlyTrend
 from tests.support import feed, reading, register, rows_of
 
 FAILED = "SENSOR_FAILURE"
+# A fresh file, and then two that kept their old modification times.
+FILE_YEARS = (datetime.now().year, 2022, 2000)
 
 
 @pytest.fixture
@@ -111,15 +115,30 @@ def test_a_store_refuses_another_job_and_other_settings(spark, root, deliver):
     assert deliver(DeviceHealth(spark, root), reading()).first().n_readings == 4
 
 
-def test_raw_files_are_loaded_as_they_land(spark, root, tmp_path):
+def _backdate(file: Path, year: int) -> None:
+    written = datetime(year, 12, 1).timestamp()
+    os.utime(file, (written, written))
+
+
+def test_raw_files_are_loaded_once_as_they_land_whatever_their_age(spark, root, tmp_path):
     landing, job = tmp_path / "landing", FileIngest(spark, root)
     landing.mkdir()
-    exports = {"a.csv": "lane-count\n4\nn/a\n", "b.csv": "day,lane-count\n1,5\n"}
-    for days_old, (name, content) in zip((0, 30), exports.items()):
-        (landing / name).write_text(content)
-        written = (datetime.now() - timedelta(days_old)).timestamp()
-        os.utime(landing / name, (written, written))
+    exports = ["lane-count\n4\nn/a\n", "day,lane-count\n1,5\n", "lane-count\n6\n"]
+    for year, content in zip(FILE_YEARS, exports):
+        (landing / f"{year}.csv").write_text(content)
+        _backdate(landing / f"{year}.csv", year)
         follow(job, stream_deliveries(spark, str(landing))).awaitTermination()
-    assert rows_of(job.result().drop("file_name")) == [(1, 1, 1, 0, 5), (1, 1, 1, 1, 4)]
-    assert rows_of(job.readings(), "lane_count") == [(4,), (5,)]
+    log = rows_of(job.result().drop("file_name"))
+    assert log == [(1, 1, 1, 0, 5), (1, 1, 1, 0, 6), (1, 1, 1, 1, 4)]
+    assert rows_of(job.readings(), "lane_count") == [(4,), (5,), (6,)]
     assert rows_of(job.quarantine(), "line") == [("n/a",)]
+
+
+def test_readings_are_counted_once_whatever_the_age_of_their_file(spark, root, tmp_path):
+    landing, job = tmp_path / "landing", DeviceHealth(spark, root)
+    landing.mkdir()
+    for count, year in enumerate(FILE_YEARS, 1):
+        pq.write_table(feed(spark, reading()).toArrow(), landing / f"{year}.parquet")
+        _backdate(landing / f"{year}.parquet", year)
+        follow(job, stream_readings(spark, str(landing))).awaitTermination()
+        assert job.result().first().n_readings == count
