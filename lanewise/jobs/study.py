@@ -8,7 +8,7 @@ The output folder gets one plain Parquet table per report, beside the inputs as
     regions/      county polygons
     <report>/     one for each entry of ``REPORTS``
 
-A table appears only when it is complete, so a restart keeps those that exist and makes the rest.
+A table is marked once it is complete, so a restart keeps the marked ones and makes the rest.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lanewise.concurrency import map_concurrently
 from lanewise.jobs.ingest import ReadingFileLoad
 from lanewise.models.occupancy import occupancy_examples
-from lanewise.models.regression import compare_regressors, log_importances
+from lanewise.models.regression import compare_regressors, report_importances
 from lanewise.operators import audits, distributions, regions, reliability, sites, trends
 from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.deliveries import parse_locations
@@ -43,7 +43,7 @@ class StudyData:
 def _model_scores(data: StudyData) -> DataFrame:
     keyed = data.readings.withColumn("line_key", F.concat_ws(":", "file_id", "line_no"))
     comparison = compare_regressors(occupancy_examples(keyed, key="line_key"))
-    log_importances(comparison)
+    report_importances(comparison)
     return comparison.scores
 
 

@@ -51,5 +51,7 @@ def traffic_pattern_clusters(
         grouped, order = _k_means(vectors, k, seed + attempt)
         if len(order) == possible:
             break
+    else:
+        raise RuntimeError(f"None of {_MAX_STARTS} starts of k-means gave {possible} groups.")
     cluster = F.array_position(F.lit(order), F.col("prediction")) - 1
     return grouped.select("detector_id", "profile", cluster.cast("int").alias("cluster"))

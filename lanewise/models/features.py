@@ -41,18 +41,27 @@ def assemble_features(rows: DataFrame, label: str, exclude: Sequence[str] = ())
     return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
 
 
-def is_training_row(key: str, percent: int = TRAIN_PERCENT, seed: int = DEFAULT_SEED) -> Column:
+def is_training_row(
+    key: Column | str, percent: int = TRAIN_PERCENT, seed: int = DEFAULT_SEED
+) -> Column:
     """A row's side of the split depends on its key alone, so copies never leak across it."""
-    return seeded_percentile(seed, F.col(key)) < percent
+    return seeded_percentile(seed, F.col(key) if isinstance(key, str) else key) < percent
+
+
+def with_split(
+    rows: DataFrame, key: str | None = None, percent: int = TRAIN_PERCENT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``split``: ``train`` or ``test``. Without a ``key``, a row's whole content decides."""
+    trains = is_training_row(key or F.xxhash64(*rows.columns), percent, seed)
+    return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
 
 
 def train_test_split(
     rows: DataFrame, key: str | None = None, percent: int = TRAIN_PERCENT, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows. Without a ``key``, a row's whole content decides its side."""
-    keyed = rows.withColumn("_key", F.col(key) if key else F.xxhash64(*rows.columns))
-    trains = is_training_row("_key", percent, seed)
-    return keyed.where(trains).drop("_key"), keyed.where(~trains).drop("_key")
+    """The two sides of ``with_split`` as tables of their own."""
+    trains = is_training_row(key or F.xxhash64(*rows.columns), percent, seed)
+    return rows.where(trains), rows.where(~trains)
 
 
 @dataclass(frozen=True)

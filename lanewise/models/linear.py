@@ -5,7 +5,6 @@ features. Constant features get weight 0, and collinear ones, such as class coun
 the vehicle count, get the smallest weights that fit best.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from lanewise.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
 # Relative size below which a sum of many doubles is taken for noise.
 _PRECISION = 1e-13
 _ROWS_FOR_ORIGIN = 25
@@ -153,7 +150,7 @@ def fit_huber(
 
     MLlib's Huber regression also estimates a scale, which moves the threshold. Here each pass takes
     a damped Newton step. At full damping that is reweighted least squares, which always descends;
-    as the damping falls it reaches the exact minimum within a few passes.
+    as the damping falls it reaches the exact minimum within a few passes. If not, this raises.
     """
     design = _Design.of(rows, features, label)
     if design is None:
@@ -171,5 +168,4 @@ def fit_huber(
             loss, downhill, near, far = trial
         else:
             damping = min(1.0, damping * 4)
-    logger.warning("The Huber fit had not settled after %d passes", max_passes)
-    return design.model(solution)
+    raise RuntimeError(f"The Huber fit has not settled after {max_passes} passes.")

@@ -1,9 +1,9 @@
 """Training a recurrent network on all detectors' histories across the cluster.
 
-Training is local SGD. In each epoch every task starts from the same weights, streams its own
-partition through Adam in small batches, and emits its weights as rows. Spark averages them, by the
-number of examples behind each. Only the fixed-size model ever leaves the executors, and a lost task
-repeats its part of one epoch from checkpointed examples.
+Training is local SGD. A fixed number of replicas start from the same weights, each takes a bounded
+number of Adam steps on examples of its own, and Spark averages their weights by the examples behind
+them. An epoch has as many such stages as it takes to use every example. Examples are dealt out by
+their hashes, so the model is the same on any cluster, and a lost task repeats only its own steps.
 """
 
 import logging
@@ -23,22 +23,23 @@ from lanewise.models.sequence import VALIDATION_PERCENT, hold_out_latest
 from lanewise.operators.errors import mean_squared_error
 from lanewise.schema import DEFAULT_SEED
 from lanewise.sources.tables import small_table
-from lanewise.sources.workspace import checkpoint
+from lanewise.sources.workspace import working_tables
 
 logger = logging.getLogger(__name__)
 
 # The kernel travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(lstm_kernel)
 
-# A task with fewer examples would take too few steps in an epoch to learn anything.
-_MIN_EXAMPLES_PER_TASK = 1024
 _MODEL = "weights array<double>, mean double, spread double"
 _HISTORY = "epoch int, learning_rate double, train_loss double, validation_loss double"
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. Both patiences count epochs without a better validation."""
+    """How long and how fast to train. Both patiences count epochs without a better validation.
+
+    Each of the ``replicas`` is a task, so give a large fleet as many as the cluster has cores.
+    """
 
     epochs: int = 10
     batch_size: int = 64
@@ -47,6 +48,8 @@ class Schedule:
     slowdown_factor: float = 0.5
     min_learning_rate: float = 0.0001
     stopping_patience: int = 50
+    replicas: int = 4
+    steps_per_average: int = 500
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ class LstmModel:
 
 @dataclass(frozen=True)
 class _Adam:
-    """The optimiser between epochs: weights, both moving averages, and the steps taken so far."""
+    """The optimiser between stages: weights, both moving averages, and the steps taken so far."""
 
     weights: np.ndarray
     momentum: np.ndarray
@@ -95,39 +98,57 @@ class _Adam:
     steps: float
 
 
-def _train_epoch(
+def _train_stage(
     examples: DataFrame, state: _Adam, rate: float, batch_size: int
 ) -> tuple[_Adam, float]:
-    """One pass over ``examples``, whose ``values`` are a scaled history and then its label."""
+    """Train a replica on each partition. Gives their average, and the sum of the squared errors.
+
+    The ``values`` of an example are a scaled history and then its label.
+    """
     start = (state.weights, state.momentum, state.energy, state.steps)
-    averaged = ("weights", "momentum", "energy", "steps", "loss")
+    averaged = ("weights", "momentum", "energy", "steps")
 
     def descend(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (weights, momentum, energy, steps), seen, loss_sum = start, 0, 0.0
-        for chunk in chunks:
-            values = chunk["values"].flatten().to_numpy().reshape(len(chunk), -1)
-            for batch in np.split(values, range(batch_size, len(values), batch_size)):
-                loss, gradient = lstm_kernel.loss_and_gradient(weights, batch[:, :-1], batch[:, -1])
-                steps, seen, loss_sum = steps + 1, seen + len(batch), loss_sum + loss * len(batch)
-                momentum = 0.9 * momentum + 0.1 * gradient
-                energy = 0.999 * energy + 0.001 * gradient**2
-                unbiased_rate = rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
-                weights = weights - unbiased_rate * momentum / (np.sqrt(energy) + 1e-7)
-        if seen:
-            slots = np.arange(len(weights))
-            columns = (slots, seen, weights, momentum, energy, steps, loss_sum / seen)
-            yield pa.record_batch(list(np.broadcast_arrays(*columns)), ["slot", "n", *averaged])
-
-    schema = ", ".join(["slot long", "n long", *(f"{name} double" for name in averaged)])
+        parts = [chunk["values"].flatten().to_numpy().reshape(len(chunk), -1) for chunk in chunks]
+        if not parts:
+            return
+        (weights, momentum, energy, steps), values, loss_sum = start, np.concatenate(parts), 0.0
+        for batch in np.split(values, range(batch_size, len(values), batch_size)):
+            loss, gradient = lstm_kernel.loss_and_gradient(weights, batch[:, :-1], batch[:, -1])
+            steps, loss_sum = steps + 1, loss_sum + loss * len(batch)
+            momentum = 0.9 * momentum + 0.1 * gradient
+            energy = 0.999 * energy + 0.001 * gradient**2
+            unbiased_rate = rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+            weights = weights - unbiased_rate * momentum / (np.sqrt(energy) + 1e-7)
+        columns = (np.arange(len(weights)), len(values), loss_sum, weights, momentum, energy, steps)
+        yield pa.record_batch(list(np.broadcast_arrays(*columns)), ["slot", "n", "loss", *averaged])
+
+    schema = ", ".join(["slot long, n long, loss double", *(f"{name} double" for name in averaged)])
     merged = (
         examples.mapInArrow(descend, schema)
         .groupBy("slot")
-        .agg(*(F.expr(f"sum(n * {name}) / sum(n) as {name}") for name in averaged))
+        .agg(
+            F.sum("loss").alias("loss"),
+            *(F.expr(f"sum(n * {name}) / sum(n) as {name}") for name in averaged),
+        )
         .toArrow()
         .sort_by("slot")
     )
-    weights, momentum, energy, steps, loss = (merged[name].to_numpy() for name in averaged)
-    return _Adam(weights, momentum, energy, float(steps[0])), float(loss[0])
+    weights, momentum, energy, steps = (merged[name].to_numpy() for name in averaged)
+    return _Adam(weights, momentum, energy, float(steps[0])), merged["loss"][0].as_py()
+
+
+def _train_epoch(
+    stages: list[DataFrame], state: _Adam, rate: float, schedule: Schedule, seed: int
+) -> tuple[_Adam, float]:
+    """One pass over all examples, in an order and among replicas that ``seed`` decides."""
+    draw, loss_sum = F.xxhash64("id", F.lit(seed)), 0.0
+    replica = F.pmod(draw, F.lit(schedule.replicas)).cast("int")
+    for stage in np.random.default_rng(seed).permutation(len(stages)):
+        dealt = stages[stage].repartitionById(schedule.replicas, replica).sortWithinPartitions(draw)
+        state, loss = _train_stage(dealt.select("values"), state, rate, schedule.batch_size)
+        loss_sum += loss
+    return state, loss_sum
 
 
 def train_lstm(
@@ -149,25 +170,28 @@ def train_lstm(
         return None, small_table(spark, [], _HISTORY)
 
     model = LstmModel(lstm_kernel.initial_weights(seed), mean, max(spread, 1.0))
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n / _MIN_EXAMPLES_PER_TASK))
+    per_stage = schedule.replicas * schedule.steps_per_average * schedule.batch_size
+    n_stages = math.ceil(n / per_stage)
     values = F.transform(F.array_append("history", F.col("label")), lambda v: model.scaled(v))
-    numbered = train.select(F.xxhash64(*windows.columns).alias("id"), values.alias("values"))
-    examples = checkpoint(numbered.repartition(tasks, "id"))
+    examples = train.select(F.xxhash64(*windows.columns).alias("id"), values.alias("values"))
+    staged = examples.withColumn("stage", F.pmod("id", F.lit(n_stages))).hint("rebalance", "stage")
 
     at_rest = np.zeros_like(model.weights)
     state, rate = _Adam(model.weights, at_rest, at_rest, 0.0), schedule.learning_rate
     history, best_loss, stale = [], math.inf, 0
-    for epoch in range(1, schedule.epochs + 1):
-        shuffled = examples.sortWithinPartitions(F.xxhash64("id", F.lit(seed), F.lit(epoch)))
-        state, scaled_loss = _train_epoch(shuffled, state, rate, schedule.batch_size)
-        model = replace(model, weights=state.weights)
-        loss = model.transform(validation).agg(mean_squared_error()).first()[0]
-        history.append((epoch, rate, scaled_loss * model.spread**2, loss))
-        logger.info("Epoch %d at rate %g: training loss %.6g, validation loss %.6g", *history[-1])
-
-        best_loss, stale = (loss, 0) if loss < best_loss else (best_loss, stale + 1)
-        if stale >= schedule.stopping_patience:
-            break
-        if stale and stale % schedule.slowdown_patience == 0:
-            rate = max(rate * schedule.slowdown_factor, schedule.min_learning_rate)
+    with working_tables(spark) as stored:
+        table = stored(staged, "stage")
+        stages = [table.where(F.col("stage") == stage) for stage in range(n_stages)]
+        for epoch in range(1, schedule.epochs + 1):
+            state, loss_sum = _train_epoch(stages, state, rate, schedule, seed + epoch)
+            model = replace(model, weights=state.weights)
+            loss = model.transform(validation).agg(mean_squared_error()).first()[0]
+            history.append((epoch, rate, loss_sum / n * model.spread**2, loss))
+            logger.info("Epoch %d at rate %g: training loss %.6g, validation %.6g", *history[-1])
+
+            best_loss, stale = (loss, 0) if loss < best_loss else (best_loss, stale + 1)
+            if stale >= schedule.stopping_patience:
+                break
+            if stale and stale % schedule.slowdown_patience == 0:
+                rate = max(rate * schedule.slowdown_factor, schedule.min_learning_rate)
     return model, small_table(spark, history, _HISTORY)

@@ -17,8 +17,8 @@ LABEL = "lane_occupancy"
 # A reading must have all of these. The numeric ones, lane and speed, are the features.
 INPUTS = ("cst_time", "lane_id", "device_id", "detector_id", "lane_speed")
 
-# Occupancy is about density (vehicles per mile) times vehicle length. The features are whole
-# numbers with a ceiling, which bounds the number of training cells; -1 stands for unknown.
+# Occupancy is about density (vehicles per mile) times vehicle length. Each feature is given with
+# the end of its usual range.
 _START, _END = clock_seconds_sql("start_time"), clock_seconds_sql("end_time")
 _INTERVAL = f"pmod({_END} - {_START}, {SECONDS_PER_DAY})"
 _FILL_FEATURES = {
@@ -48,30 +48,37 @@ def _with_roles(readings: DataFrame) -> DataFrame:
     return moving.withColumn("role", role)
 
 
+def _binned(value: str, usual_limit: int) -> str:
+    """SQL for whole steps up to ``usual_limit`` and four to each doubling beyond; -1 if unknown.
+
+    So no value is cut off, and there are few training cells however wild the values are.
+    """
+    beyond = f"{usual_limit} + 4 * log2(({value}) / {usual_limit})"
+    return f"greatest(floor(if({value} > {usual_limit}, {beyond}, {value})), -1)"
+
+
 def fit_occupancy_filler(readings: DataFrame) -> PipelineModel | None:
     """Learn occupancy from a reading's other values. None if nothing trains.
 
     The pipeline derives its own features, so once saved it can score raw readings anywhere.
     """
-    columns = ", ".join(
-        f"least(greatest(floor({value}), -1), {ceiling}) as {name}"
-        for name, (value, ceiling) in _FILL_FEATURES.items()
-    )
+    columns = ", ".join(f"{_binned(*rule)} as {name}" for name, rule in _FILL_FEATURES.items())
     derive = SQLTransformer(statement=f"select *, {columns} from __THIS__")
     train = derive.transform(_with_roles(readings).where("role = 'train'"))
     features = list(_FILL_FEATURES)
-    tree = fit_trees(regression_tree(max_depth=8), condense(train, LABEL, features), features)
+    cells = condense(train, LABEL, features)
+    tree = fit_trees(regression_tree(max_depth=8), cells, features, rebalance=False)
     return tree and PipelineModel([derive, *tree.stages])
 
 
 def stored_occupancy_filler(readings: DataFrame, root: str) -> PipelineModel | None:
     """The model stored under ``root``. If there is none, one is first fitted on ``readings``."""
     folder = Folder(readings.sparkSession, root)
-    if not folder.exists("model"):
+    if not folder.is_complete("model"):
         model = fit_occupancy_filler(readings)
         if model is None:
             return None
-        folder.publish("model", model.save)
+        folder.publish_folder("model", model.save)
     return PipelineModel.load(folder.child("model"))
 
 

@@ -1,6 +1,5 @@
 """Fitting, comparing and tuning regression models on any prepared examples."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +14,10 @@ from lanewise.concurrency import map_concurrently
 from lanewise.models import trees
 from lanewise.models.features import Examples, predict
 from lanewise.models.linear import fit_least_squares
+from lanewise.reporting import report
 from lanewise.sources.tables import small_table
 from lanewise.sources.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 KINDS = ("linear", "forest", "gbt")
 _ENSEMBLES = {"forest": trees.random_forest, "gbt": trees.boosted_trees}
 
@@ -89,10 +87,10 @@ def compare_regressors(examples: Examples, kinds: Sequence[str] = KINDS) -> Comp
     return Comparison(models, scores, trees.tree_feature_importance(examples, ensembles))
 
 
-def log_importances(comparison: Comparison) -> None:
-    """Write the feature importances, a handful of rows, to the log."""
+def report_importances(comparison: Comparison) -> None:
+    """Report the feature importances, which are a handful of rows."""
     for row in comparison.importances.collect():
-        logger.info("Importance of %s to the %s: %.3f", row.feature, row.model, row.importance)
+        report(f"Importance of {row.feature} to the {row.model}: {row.importance:.3f}")
 
 
 def tune_forest(examples: Examples, depths: Sequence[int] = (3, 5, 8), folds: int = 3) -> Tuning:

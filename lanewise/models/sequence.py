@@ -1,29 +1,33 @@
 """Predicting a detector's next daily volume from its recent history, with boosted trees."""
 
-import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.models.features import predict
-from lanewise.models.trees import boosted_trees, fit_trees
+from lanewise.models.trees import regression_tree
+from lanewise.operators.errors import mean_squared_error
+from lanewise.reporting import report
 from lanewise.sources.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 VALIDATION_PERCENT = 20
 
 
 @dataclass(frozen=True)
 class SequenceFit:
-    """A model, its validation ``predictions``, and the validation loss after each tree it kept."""
+    """A model of ``kept_trees``, its validation ``predictions``, and the loss after every tree.
+
+    If training stopped early, the last loss is that of the tree that stopped it.
+    """
 
     model: PipelineModel | None
     predictions: DataFrame
     validation_losses: list[float]
+    kept_trees: int
 
 
 def hold_out_latest(windows: DataFrame, percent: int = VALIDATION_PERCENT) -> DataFrame:
@@ -34,28 +38,51 @@ def hold_out_latest(windows: DataFrame, percent: int = VALIDATION_PERCENT) -> Da
     return stored.withColumn("is_validation", F.col("reading_date").isin(latest))
 
 
+def _ensemble(steps: int, trees: list[Transformer], shrinkage: float) -> PipelineModel:
+    """From ``history`` to ``predicted``: the first tree in full, and a share of each later one."""
+    names = [f"step_{step}" for step in range(steps)]
+    spread = ", ".join(f"history[{step}] as {name}" for step, name in enumerate(names))
+    parts = (f"{shrinkage if number else 1} * tree_{number}" for number in range(len(trees)))
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"select *, {spread} from __THIS__"),
+            VectorAssembler(inputCols=names, outputCol="features"),
+            *trees,
+            SQLTransformer(statement=f"select *, {' + '.join(parts) or 0} predicted from __THIS__"),
+        ]
+    )
+
+
 def sequence_regression(
-    windows: DataFrame, validation_percent: int = VALIDATION_PERCENT, max_trees: int = 10
+    windows: DataFrame,
+    validation_percent: int = VALIDATION_PERCENT,
+    max_trees: int = 10,
+    max_depth: int = 5,
+    shrinkage: float = 0.2,
 ) -> SequenceFit:
-    """Boost on ``forecasting.sequence_windows`` until the validation loss stops falling."""
-    rows = hold_out_latest(windows, validation_percent)
-    example = rows.where("not is_validation").first()
-    steps = range(len(example.history) if example else 0)
-    features = {f"step_{step}": F.col("history")[step] for step in steps}
-    rows = rows.withColumns({**features, "weight": F.lit(1.0)})
+    """Boost on ``forecasting.sequence_windows`` until the validation loss stops falling.
+
+    MLlib's own boosting discards the tree that stops it unreported, so trees are added one by one.
+    """
+    rows = hold_out_latest(windows, validation_percent).withColumnRenamed("label", "actual")
+    train = rows.where("not is_validation").withColumn("weight", F.lit(1.0))
+    example = train.first()
     validation = rows.where("is_validation").where(F.lit(example is not None))
 
-    model, losses = None, []
-    if example:
-        booster = boosted_trees(max_trees)
-        booster.setParams(validationIndicatorCol="is_validation", validationTol=0.0)
-        model = fit_trees(booster, rows, list(features), keep=["is_validation"])
-        ensemble = model.stages[-1]
-        losses = list(ensemble.evaluateEachIteration(model.transform(validation), "squared"))
-    for count, loss in enumerate(losses, start=1):
-        logger.info("Validation loss after tree %d: %.6g", count, loss)
-
-    predictions = predict(model, validation).selectExpr(
-        "detector_id", "reading_date", "label as actual", "predicted"
+    trees, losses = [], []
+    model = example and _ensemble(len(example.history), trees, shrinkage)
+    while model and len(trees) == len(losses) < max_trees:
+        residuals = model.transform(train).withColumn("label", F.expr("actual - predicted"))
+        tree = regression_tree(max_depth).setPredictionCol(f"tree_{len(trees)}").fit(residuals)
+        grown = _ensemble(len(example.history), [*trees, tree], shrinkage)
+        loss = grown.transform(validation).agg(mean_squared_error()).first()[0]
+        if is_better := loss < min(losses, default=math.inf):
+            model, trees = grown, [*trees, tree]
+        losses.append(loss)
+        outcome = "kept" if is_better else "dropped, stopping"
+        report(f"Validation loss after tree {len(losses)}: {loss:.6g} ({outcome})")
+
+    predictions = predict(model, validation).select(
+        "detector_id", "reading_date", "actual", "predicted"
     )
-    return SequenceFit(model, predictions, losses)
+    return SequenceFit(model, predictions, losses, len(trees))

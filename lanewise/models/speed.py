@@ -1,5 +1,7 @@
 """Models of lane speed."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
@@ -20,15 +22,20 @@ def speed_tree(readings: DataFrame, max_depth: int = 10) -> tuple[PipelineModel
     """One tree over load, date and time of day, and its predictions for the held-out readings."""
     examples = prepare_examples(readings, LABEL, TREE_FEATURES, "reading_id")
     cells = condense(examples.train, LABEL, examples.features)
-    model = fit_trees(regression_tree(max_depth), cells, examples.features)
+    model = fit_trees(regression_tree(max_depth), cells, examples.features, rebalance=False)
     return model, actual_vs_predicted(model, examples)
 
 
-def speed_linear(samples: DataFrame) -> tuple[LinearModel | None, DataFrame]:
+def speed_linear(
+    samples: DataFrame,
+    label: str = LABEL,
+    features: Sequence[str] = LINEAR_FEATURES,
+    keep: Sequence[str] = (),
+) -> tuple[LinearModel | None, DataFrame]:
     """Least squares over load and vehicle mix, and its held-out predictions with ``test_mse``."""
-    examples = prepare_examples(samples, LABEL, LINEAR_FEATURES, "sample_id")
-    model = fit_least_squares(examples.train, examples.features, LABEL)
-    pairs = actual_vs_predicted(model, examples)
+    examples = prepare_examples(samples, label, features, "sample_id")
+    model = fit_least_squares(examples.train, examples.features, label)
+    pairs = actual_vs_predicted(model, examples, keep)
     return model, pairs.withColumn("test_mse", pairs.agg(mean_squared_error()).scalar())
 
 

@@ -24,8 +24,10 @@ from lanewise.sources.workspace import checkpoint
 # A forest resamples what it is given. Dealing the rows of each cell into random bags lets it
 # resample the bags, which perturbs a cell's mean as resampling the rows would.
 BAGS = 30
-# From fewer rows a tree might draw none at all, and would then predict 0.
-_MIN_ROWS_TO_RESAMPLE = 25
+# A tree that drew no row at all would predict 0. So a forest is also given this many copies of one
+# row, too light to sway a tree that draws anything else.
+_RESERVE_ROWS = 32
+_RESERVE_WEIGHT = 2**-24
 
 # Enough bins for a threshold at every mile per hour, including the rare speeds of a traffic jam.
 _SETTINGS = {"weightCol": "weight", "predictionCol": "predicted", "maxBins": 256}
@@ -81,17 +83,20 @@ def cell_errors(scored_cells: DataFrame) -> DataFrame:
 
 
 def fit_trees(
-    estimator: Estimator, cells: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+    estimator: Estimator, cells: DataFrame, features: Sequence[str], rebalance: bool = True
 ) -> PipelineModel | None:
     """Fit on rows with ``features``, ``label`` and ``weight``. None if there are none.
 
     The rows are checkpointed first, in a fixed order and in partitions that suit their size. So a
     seed gives the same model again, and losing an executor never repeats the scan behind them.
+    Rows that come straight from an aggregation are so partitioned already: skip the ``rebalance``.
     """
-    columns = [*features, "label", "weight", *keep]
-    arranged = cells.select(*columns).hint("rebalance", *columns).sortWithinPartitions(*columns)
+    columns = [*features, "label", "weight"]
+    arranged = cells.select(*columns)
+    if rebalance:
+        arranged = arranged.hint("rebalance", *columns)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = checkpoint(assembler.transform(arranged))
+    rows = checkpoint(assembler.transform(arranged.sortWithinPartitions(*columns)))
     n_rows, *varying = rows.agg(F.count("*"), *map(varies, features)).first()
     if n_rows == 0:
         return None
@@ -99,8 +104,9 @@ def fit_trees(
         # A forest ends a branch when it draws a feature that cannot split, so constants must go.
         assembler.setInputCols(list(compress(features, varying)))
         rows = assembler.transform(rows.drop("features"))
-    if n_rows < _MIN_ROWS_TO_RESAMPLE and estimator.hasParam("bootstrap"):
-        estimator = estimator.copy().setBootstrap(False)
+    if estimator.hasParam("bootstrap"):
+        weights = F.explode(F.array_repeat(F.col("weight") * _RESERVE_WEIGHT, _RESERVE_ROWS))
+        rows = rows.union(checkpoint(rows.orderBy(*columns).limit(1).withColumn("weight", weights)))
     return PipelineModel([assembler, estimator.fit(rows)])
 
 

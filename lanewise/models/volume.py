@@ -58,7 +58,7 @@ def calendar_forecast_gbt(
             F.expr("sum(level * actual) / sum(level * level) as label"),
         )
     )
-    model = fit_trees(boosted_trees(), cells, _FEATURES)
+    model = fit_trees(boosted_trees(), cells, _FEATURES, rebalance=False)
     return (
         predict(model, hours.where(~is_history))
         .selectExpr("detector_id", "hour_no", "actual", "predicted * level as predicted")

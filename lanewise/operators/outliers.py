@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.numeric import is_finite
+from lanewise.operators.grouping import sum_by
 from lanewise.operators.joins import join_groups
 from lanewise.operators.quantiles import discrete_quantiles, stack_measures, value_counts
 from lanewise.schema import MEASURES
+from lanewise.sources.workspace import checkpoint
 
 FENCE_FACTOR = 1.5
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -182,3 +184,21 @@ def outlier_summary(
     return flag_outliers(rows, measures, k, fences).selectExpr(
         "count(*) as n_before", "count_if(total_outliers = 0) as n_after"
     )
+
+
+def remove_and_count_outliers(
+    rows: DataFrame, measures: Sequence[str] = MEASURES, k: float = FENCE_FACTOR
+) -> tuple[DataFrame, int, int]:
+    """``remove_outliers``, and the number of rows before and after, at no further scan.
+
+    Both the fences and the counts come from a tally of the measures' combinations.
+    """
+    tally = checkpoint(rows.groupBy(*measures).agg(F.count("*").alias("weight")))
+    counts = sum_by(stack_measures(tally, measures, ["weight"]), "measure", "value")
+    fences = checkpoint(with_fences(_quartiles(counts, ["measure"]), k))
+    n_before, n_after = (
+        flag_outliers(tally, measures, k, fences)
+        .selectExpr("sum(weight)", "sum(weight) filter (where total_outliers = 0)")
+        .first()
+    )
+    return remove_outliers(rows, measures, k, fences), n_before or 0, n_after or 0

@@ -1,5 +1,7 @@
 """Reports that fit models of occupancy and speed, and test them on held-out rows."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +76,7 @@ TRAIN_TEST_SPLIT_SQL = f"SELECT *, if({_IS_TRAIN}, 'train', 'test') AS split FRO
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its side of the repeatable 80/20 split."""
-    train, test = features.train_test_split(load_readings(spark, data_dir), key="reading_id")
-    return train.withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
+    return features.with_split(load_readings(spark, data_dir), key="reading_id")
 
 
 OCCUPANCY_FEATURE_SPLIT_SQL = f"""
@@ -138,10 +139,16 @@ def occupancy_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ensemble_predictions(_examples(spark, data_dir), "gbt")
 
 
-def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear, forest and boosted occupancy models on one split. Importances go to the log."""
-    comparison = regression.compare_regressors(_examples(spark, data_dir))
-    regression.log_importances(comparison)
+def compare_regressors(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = occupancy.LABEL,
+    inputs: Sequence[str] = occupancy.INPUTS,
+) -> DataFrame:
+    """Linear, forest and boosted occupancy models on one split. It reports the importances."""
+    examples = occupancy.occupancy_examples(load_readings(spark, data_dir), label, inputs)
+    comparison = regression.compare_regressors(examples)
+    regression.report_importances(comparison)
     return comparison.scores
 
 

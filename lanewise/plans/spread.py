@@ -1,7 +1,6 @@
 """Reports on outliers and on how detector-day totals are distributed."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,9 @@ from pyspark.sql import functions as F
 from lanewise.operators import distributions, outliers
 from lanewise.operators.trends import detector_day_totals
 from lanewise.plans.sql_terms import DAY_TOTALS
+from lanewise.reporting import report
 from lanewise.schema import DEFAULT_YEAR, MEASURES
 from lanewise.sources.tables import load_readings, load_table
-from lanewise.sources.workspace import checkpoint
-
-logger = logging.getLogger(__name__)
 
 _MEASURED_TABLES = ("lane_readings", "speed_samples")
 _FENCES = "q1 - 1.5 * (q3::DOUBLE - q1) AS lower_fence, q3 + 1.5 * (q3::DOUBLE - q1) AS upper_fence"
@@ -36,10 +33,10 @@ def flagged_outliers(table: str) -> str:
 
 
 def _for_both_tables(
-    spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, make: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     readings, samples = (
-        report(load_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        make(load_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in _MEASURED_TABLES
     )
     return readings.unionByName(samples)
@@ -56,9 +53,11 @@ _QUARTILES = "count(*) AS n, quantile_disc(value, 0.25) AS q1, quantile_disc(val
 EXACT_QUARTILES_SQL = f"SELECT measure, {_QUARTILES} FROM {_READING_VALUES} GROUP BY ALL"
 
 
-def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_quartiles(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """The exact quartiles of the readings' speed, count and occupancy."""
-    return outliers.exact_quartiles(load_readings(spark, data_dir))
+    return outliers.exact_quartiles(load_readings(spark, data_dir), measures)
 
 
 IQR_FENCES_SQL = " UNION ALL ".join(
@@ -83,9 +82,11 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAG_OUTLIERS_SQL = flagged_outliers("lane_readings")
 
 
-def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_outliers(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Every reading with the number of its measures that are outliers."""
-    return outliers.flag_outliers(load_readings(spark, data_dir))
+    return outliers.flag_outliers(load_readings(spark, data_dir), measures)
 
 
 OUTLIER_SUMMARY_SQL = f"""
@@ -93,22 +94,25 @@ SELECT count(*) AS n_before, count(*) FILTER (total_outliers = 0) AS n_after
 FROM ({FLAG_OUTLIERS_SQL})"""
 
 
-def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_summary(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """How many readings there are before and after removing outliers."""
-    return outliers.outlier_summary(load_readings(spark, data_dir))
+    return outliers.outlier_summary(load_readings(spark, data_dir), measures)
 
 
 REMOVE_OUTLIERS_SQL = f"""
 SELECT * EXCLUDE (total_outliers) FROM ({FLAG_OUTLIERS_SQL}) WHERE total_outliers = 0"""
 
 
-def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings without an outlier. The counts before and after go to the log."""
+def remove_outliers(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The readings without an outlier. It reports the counts before and after."""
     readings = load_readings(spark, data_dir)
-    fences = checkpoint(outliers.iqr_fences(readings))
-    counts = outliers.outlier_summary(readings, fences=fences).first()
-    logger.info("Removing outliers leaves %d of %d readings", counts.n_after, counts.n_before)
-    return outliers.remove_outliers(readings, fences=fences)
+    kept, n_before, n_after = outliers.remove_and_count_outliers(readings, measures)
+    report(f"Removing outliers leaves {n_after} of {n_before} readings")
+    return kept
 
 
 DETECTOR_OUTLIER_RATES_SQL = f"""

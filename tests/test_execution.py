@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from lanewise import reporting
 from lanewise.operators.joins import join_groups, lookup_join
 from lanewise.plans.catalog import REPORTS, sql_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, database
 
 # These use the readings in several ways, and would silently scan them again if Spark stopped
 # recognising the uses as equal.
@@ -51,6 +52,29 @@ def test_readings_are_scanned_once_inside_the_jvm_with_no_forced_broadcast(clust
     assert not re.search("Cartesian|Broadcast|Python|Arrow|Pandas", plan)
 
 
+@pytest.fixture
+def all_plans(spark, cluster_plan, monkeypatch):
+    """The plans of all that a report checkpoints or collects, followed by that of its result."""
+    frame = type(spark.range(0))
+
+    def explaining(action):
+        return lambda rows: (rows.explain(), action(rows))[1]
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame, name, explaining(getattr(frame, name)))
+    return cluster_plan
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("train_test_split", 1), ("remove_outliers", 2), ("speed_tree", 2)]
+)
+def test_no_scan_is_wasted(all_plans, name, scans):
+    plans = all_plans(name)
+    assert len(re.findall(r"FileScan .*lane_readings", plans)) == scans
+    if name == "speed_tree":
+        assert plans.count("Exchange hashpartitioning") == 1
+
+
 def test_only_the_needed_columns_and_rows_are_read(cluster_plan):
     assert "struct<detector_id:string,month:int,day:int,lane_count:int>" in cluster_plan(
         "daily_volume_trend"
@@ -89,3 +113,25 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, set_conf, s
 def test_results_do_not_depend_on_ansi_mode(spark, odd_dir, set_conf, name):
     set_conf("spark.sql.ansi.enabled", False)
     assert_matches_sql(REPORTS[name](spark, odd_dir), sql_of(name), odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("class_mismatch_by_device", "n DESC, device_id NULLS FIRST"),
+        ("failures_per_day", "month_day NULLS LAST"),
+    ],
+)
+def test_a_sorted_report_comes_in_its_order(spark, sample_dir, name, order):
+    expected = database(sample_dir).sql(f"FROM ({sql_of(name)}) ORDER BY {order}").fetchall()
+    assert len(expected) > 10
+    assert REPORTS[name](spark, sample_dir).collect() == expected
+
+
+def test_the_counts_around_outlier_removal_show_without_any_logging_set_up(
+    spark, sample_dir, capsys, monkeypatch
+):
+    monkeypatch.setattr(reporting.logger, "propagate", False)
+    REPORTS["remove_outliers"](spark, sample_dir)
+    [(before, after)] = database(sample_dir).sql(sql_of("outlier_summary")).fetchall()
+    assert f"leaves {after} of {before} readings" in capsys.readouterr().err

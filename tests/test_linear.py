@@ -78,6 +78,12 @@ def test_a_sentinel_value_does_not_blunt_the_huber_fit(spark):
     _assert_minimises_huber_loss(_terms(fit_huber(_table(spark, x=x, y=y), ["x"], "y", 5)), x, y)
 
 
+def test_a_huber_fit_that_has_not_settled_is_not_returned(spark):
+    rows = _table(spark, x=[1, 2, 3, 4, 5], y=[0, 900, 20, -70, 300])
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_huber(rows, ["x"], "y", 5, max_passes=1)
+
+
 def test_values_whose_squares_overflow_are_refused(spark):
     with pytest.raises(OverflowError):
         fit_least_squares(_table(spark, x=[1, 2, 1e300], y=[1, 2, 3]), ["x"], "y")

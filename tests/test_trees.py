@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lanewise.models import features, occupancy, regression, trees
 from lanewise.operators.errors import regression_metrics
 from lanewise.plans import modelling
+from lanewise.sources.tables import load_readings
 from tests.support import feed, reading, rows_of
 
 
@@ -96,6 +97,7 @@ def test_a_forest_on_a_few_rows_stays_within_their_labels(planted):
     forest = trees.fit_trees(trees.random_forest(), cells, planted.features)
     (lowest,), (highest,) = rows_of(cells, "label")
     within = F.col("predicted").between(lowest - 1e-9, highest + 1e-9)
+    assert forest.stages[-1].getBootstrap()
     assert forest.transform(planted.test).where(~within).isEmpty()
 
 
@@ -130,6 +132,37 @@ def test_trees_beat_the_mean_on_held_out_readings(spark, sample_dir, report, lim
     assert _error_against_the_mean(report(spark, sample_dir)) < limit
 
 
+def test_both_ensembles_explain_occupancy_and_their_importances_are_reported(
+    spark, sample_dir, caplog
+):
+    scores = dict(rows_of(modelling.compare_regressors(spark, sample_dir), "model", "r2"))
+    assert scores["forest"] > 0.1 and scores["gbt"] > 0.1
+    assert "Importance of lane_speed to the forest: 0." in caplog.text
+
+
+def test_speed_matters_most_to_both_occupancy_ensembles(spark, sample_dir):
+    leading = modelling.tree_feature_importance(spark, sample_dir).where("importance > 0.5")
+    assert rows_of(leading.drop("importance")) == [(m, 1, "lane_speed") for m in ("forest", "gbt")]
+
+
+def test_the_tuned_forest_beats_the_training_mean(spark, sample_dir):
+    depths = modelling.tune_occupancy_forest(spark, sample_dir).collect()
+    (best,) = (row for row in depths if row.is_best)
+    examples = occupancy.occupancy_examples(load_readings(spark, sample_dir))
+    n_train, mean = examples.train.agg(F.count("*"), F.avg(examples.label)).first()
+    baseline = examples.test.agg(F.sqrt(F.avg((F.col(examples.label) - mean) ** 2))).first()[0]
+    assert [row.max_depth for row in depths] == [3, 5, 8]
+    assert (best.n_train, best.cv_rmse) == (n_train, min(row.cv_rmse for row in depths))
+    assert best.test_rmse < 0.95 * baseline
+
+
+def test_the_filler_tells_apart_speeds_far_beyond_the_usual(spark):
+    extremes = [(150, 10), (900, 50)] * 20
+    readings = feed(spark, *(reading(lane_speed=s, lane_occupancy=o) for s, o in extremes))
+    scored = occupancy.fit_occupancy_filler(readings).transform(readings)
+    assert rows_of(scored, "lane_speed", "predicted") == sorted(extremes)
+
+
 def test_the_stored_model_fills_every_missing_occupancy_well(spark, sample_dir):
     filled = modelling.fill_missing_occupancy(spark, sample_dir)
     assert filled.where("estimate is null or estimate not between 0 and 100").isEmpty()
