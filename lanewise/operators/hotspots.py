@@ -128,7 +128,7 @@ def proximity_groups(positions: DataFrame, radius_km: float) -> DataFrame:
     # Only anchors enter the graph. A site with positions in several cubes links their anchors.
     memberships = join_groups(points, cubes, ["cube"]).select("site_key", "anchor")
     homes = memberships.groupBy("site_key").agg(F.min("anchor").alias("node"))
-    bridges = memberships.join(homes, "site_key").selectExpr("anchor as a", "node as b")
+    bridges = join_groups(memberships, homes, ["site_key"]).selectExpr("anchor as a", "node as b")
     roots = component_roots(_cube_links(points, cubes, side, reach).union(bridges))
     return homes.join(roots, "node", "left").selectExpr("site_key", "coalesce(root, node) as area")
 

@@ -97,7 +97,7 @@ def region_volume(readings: DataFrame, locations: DataFrame, regions: DataFrame)
         .agg(F.sum("n_listed").alias("n_listed"))
     )
     return (
-        listed_volumes(readings, entries)
+        listed_volumes(readings, locations, entries)
         .groupBy("region_name")
         .agg(F.count("site_id").alias("n_sites"), F.sum("total_count").alias("total_count"))
     )

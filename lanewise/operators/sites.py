@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.devices import device_part, site_key
-from lanewise.operators.joins import lookup_join
+from lanewise.operators.joins import join_groups, lookup_join
 
 
 def has_position() -> Column:
@@ -33,14 +33,18 @@ def listings(locations: DataFrame) -> DataFrame:
     return locations.groupBy("site_id", "latitude", "longitude").agg(F.count("*").alias("n_listed"))
 
 
-def listed_volumes(readings: DataFrame, entries: DataFrame) -> DataFrame:
+def listed_volumes(readings: DataFrame, locations: DataFrame, entries: DataFrame) -> DataFrame:
     """Each site's ``total_count`` beside its ``entries``, multiplied by their ``n_listed``.
 
-    A site without an entry appears once, with the entry's columns null.
+    The entries are derived from ``locations``. A site without one appears once, with their columns
+    null. This is no outer join, in which Spark could not split a site with very many entries.
     """
-    totals = readings.groupBy(site_key().alias("site_key")).agg(F.sum("lane_count").alias("once"))
+    totals = readings.groupBy(site_key().alias("site_id")).agg(F.sum("lane_count").alias("once"))
+    listed = locations.select("site_id").dropna().distinct()
+    unlisted = join_groups(totals, listed, ["site_id"], "anti")
     return (
-        totals.join(entries, F.expr("site_key = site_id"), "left")
+        join_groups(entries.where("site_id is not null"), totals, ["site_id"])
+        .unionByName(unlisted.drop("site_id"), allowMissingColumns=True)
         .withColumn("total_count", F.expr("once * coalesce(n_listed, 1)"))
         .drop("once")
     )
@@ -49,7 +53,7 @@ def listed_volumes(readings: DataFrame, entries: DataFrame) -> DataFrame:
 def site_volume(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Vehicles per site and position. All unlisted sites together form one row of nulls."""
     return (
-        listed_volumes(readings, listings(locations))
+        listed_volumes(readings, locations, listings(locations))
         .groupBy("site_id", "latitude", "longitude")
         .agg(F.sum("total_count").alias("total_count"))
     )
