@@ -2,15 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.conditions import holds, is_failed
 from lanewise.functions.times import is_valid_clock
+from lanewise.models.classification import forecast_risk
 from lanewise.operators.timekeys import dated
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 from lanewise.sources.workspace import checkpoint
@@ -54,13 +52,5 @@ def failure_risk_model(
 ) -> tuple[PipelineModel | None, DataFrame]:
     """A logistic model of the days before ``cutoff``, and its ``risk`` for the days from it on."""
     examples = checkpoint(device_day_examples(readings, year))
-    is_history = F.col("reading_date") < cutoff
-    train = examples.where(is_history).withColumn("label", F.col("is_bad").cast("double"))
-    model, scored, risk = None, examples.where(~is_history), F.lit(None).cast("double")
-    if not train.isEmpty():
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        # The slight penalty keeps the weights finite when a feature separates the days perfectly.
-        classifier = LogisticRegression(family="binomial", regParam=0.01)
-        model = Pipeline(stages=[assembler, classifier]).fit(train)
-        scored, risk = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    return model, scored.select("device_id", "reading_date", "is_bad", risk.alias("risk"))
+    model, scored = forecast_risk(examples, FEATURES, "is_bad", F.col("reading_date") < cutoff)
+    return model, scored.select("device_id", "reading_date", "is_bad", "risk")

@@ -4,9 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.models import clusters, lstm, risk, sequence, volume
+from lanewise.models import classification, clusters, congestion, lstm, risk, sequence, volume
 from lanewise.operators import forecasting
-from lanewise.plans.sql_terms import DAY_TOTALS, ERRORS, FAILED, TIMED
+from lanewise.plans.sql_terms import (
+    DAY_TOTALS,
+    ERRORS,
+    FAILED,
+    MEASURED_SPEED,
+    TIMED,
+    VEHICLE_SPEED,
+)
+from lanewise.reporting import report
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 from lanewise.sources.tables import load_readings
 
@@ -39,9 +47,15 @@ def sequence_regression(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return sequence.sequence_regression(sequence_windows(spark, data_dir, year)).predictions
 
 
-def lstm_sequence_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def lstm_sequence_model(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    replicas: int = lstm.Schedule.replicas,
+) -> DataFrame:
     """Train the recurrent next-day model; gives its training and validation loss per epoch."""
-    _, losses = lstm.train_lstm(sequence_windows(spark, data_dir, year))
+    windows = sequence_windows(spark, data_dir, year)
+    _, losses = lstm.train_lstm(windows, lstm.Schedule(replicas=replicas))
     return losses
 
 
@@ -136,3 +150,19 @@ def failure_risk_model(
     """Each device's risk of a bad day, judged from the days before it."""
     _, risks = risk.failure_risk_model(load_readings(spark, data_dir), year, cutoff)
     return risks
+
+
+# What `congestion_forecast` sets its risks against.
+SLOW_HOURS_SQL = f"""
+SELECT site_key, hour_start, {VEHICLE_SPEED} < 45 AS is_slow FROM {TIMED}
+WHERE {MEASURED_SPEED} AND site_key IS NOT NULL AND hour_start >= DATE '{DEFAULT_CUTOFF}'
+GROUP BY site_key, hour_start"""
+
+
+def congestion_forecast(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Each site's risk of a slow hour, judged from the hours before it. It reports its accuracy."""
+    _, risks = congestion.congestion_forecast(load_readings(spark, data_dir), year, cutoff)
+    report(f"Congestion forecast from {cutoff} on: {classification.accuracy_of(risks, 'is_slow')}")
+    return risks

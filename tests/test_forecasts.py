@@ -1,16 +1,17 @@
+import re
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.models import clusters, lstm, lstm_kernel, risk, sequence
+from lanewise.models import clusters, congestion, lstm, lstm_kernel, risk, sequence, volume
 from lanewise.operators import forecasting
 from lanewise.operators.errors import regression_metrics
 from lanewise.plans import forecasts
 from lanewise.plans.sql_terms import TIMED
 from lanewise.sources.tables import load_readings, small_table
-from tests.support import database, feed, reading, rows_of
+from tests.support import assert_matches_sql, database, feed, reading, rows_of
 
 
 def test_no_history_spans_a_gap(spark):
@@ -42,11 +43,31 @@ def test_the_latest_fifth_of_the_dates_validates(spark, dates, held_out):
 def test_boosting_keeps_only_trees_that_lower_the_validation_loss(spark, sample_dir):
     fit = sequence.sequence_regression(forecasts.sequence_windows(spark, sample_dir))
     errors = regression_metrics(fit.predictions).first()
-    assert 1 <= len(fit.validation_losses) <= 10
+    kept = fit.validation_losses[: fit.kept_trees]
+    assert kept == sorted(set(kept), reverse=True)
+    assert len(fit.validation_losses) == min(fit.kept_trees + 1, 10)
     assert errors.mse == pytest.approx(min(fit.validation_losses))
     assert (1 - errors.r2) ** 0.5 < 0.8
 
 
+@pytest.mark.parametrize(("later_sign", "kept_trees", "n_losses"), [(1, 4, 4), (-1, 1, 2)])
+def test_boosting_stops_when_the_loss_rises_and_reports_that_tree_too(
+    spark, caplog, later_sign, kept_trees, n_losses
+):
+    # The first stump learns the large effect and the next ones the small, which may not last.
+    windows = spark.range(200).selectExpr(
+        "'DET-1' as detector_id",
+        "date_add(date'2022-11-01', int(id % 5)) as reading_date",
+        "array(double(id % 2), double(id div 2 % 2)) as history",
+        f"100 * history[0] + if(id % 5 = 4, {later_sign}, 1) * 10 * history[1] as label",
+    )
+    fit = sequence.sequence_regression(windows, max_trees=4, max_depth=1)
+    assert (fit.kept_trees, len(fit.validation_losses)) == (kept_trees, n_losses)
+    assert np.sign(fit.validation_losses[-2] - fit.validation_losses[-1]) == later_sign
+    assert caplog.text.count("(kept)") == kept_trees
+    assert caplog.text.count("Validation loss after tree") == n_losses
+
+
 def test_the_networks_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm_kernel.initial_weights(0)
@@ -76,6 +97,36 @@ def test_a_network_trained_by_several_tasks_predicts_held_out_days(spark, tmp_pa
     assert errors.r2 > 0.9
 
 
+def _rising_windows(spark):
+    return spark.range(600).selectExpr(
+        "date_add(date'2022-11-01', int(id % 5)) as reading_date",
+        "array(double(id)) as history",
+        "double(id) as label",
+    )
+
+
+def test_the_network_is_the_same_on_any_cluster(spark, set_conf, monkeypatch):
+    def losses(parallelism: int) -> list[tuple]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        set_conf("spark.sql.shuffle.partitions", parallelism)
+        set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5 * parallelism)
+        schedule = lstm.Schedule(epochs=2, batch_size=16, replicas=3, steps_per_average=5)
+        windows = _rising_windows(spark).repartition(parallelism)
+        return rows_of(lstm.train_lstm(windows, schedule)[1])
+
+    np.testing.assert_allclose(losses(2), losses(12), rtol=1e-9)
+
+
+def test_every_epoch_meets_every_example_once_over_its_stages(spark):
+    """At a rate of 0 the weights stay put, so each epoch's loss is that of all examples."""
+    windows = _rising_windows(spark)
+    schedule = lstm.Schedule(epochs=2, batch_size=16, learning_rate=0.0, steps_per_average=3)
+    model, losses = lstm.train_lstm(windows, schedule)
+    train = windows.where("day(reading_date) < 5").withColumnRenamed("label", "actual")
+    expected = regression_metrics(model.transform(train)).first().mse
+    assert [row.train_loss for row in losses.collect()] == pytest.approx([expected] * 2, rel=1e-9)
+
+
 def test_training_slows_down_and_then_stops_when_validation_gets_worse(spark):
     # The last day contradicts the others, so all learning harms validation.
     windows = spark.range(500).selectExpr(
@@ -98,6 +149,45 @@ def test_the_boosted_forecast_beats_each_detectors_own_mean(spark, sample_dir):
     assert error < 0.95 * baseline
 
 
+def test_actuals_do_not_influence_the_boosted_forecast(spark, sample_dir):
+    readings = load_readings(spark, sample_dir)
+    inflated = F.expr("lane_count * if(month = 12 and day >= 18, 7, 1)")
+    true, altered = (
+        rows_of(volume.calendar_forecast_gbt(rows), "detector_id", "hour_start", "predicted")
+        for rows in (readings, readings.withColumn("lane_count", inflated))
+    )
+    assert [row[2] for row in altered] == pytest.approx([row[2] for row in true])
+
+
+def test_the_congestion_forecast_ranks_slow_hours_first_and_says_so(spark, sample_dir, caplog):
+    risks = forecasts.congestion_forecast(spark, sample_dir)
+    assert_matches_sql(risks.drop("risk"), forecasts.SLOW_HOURS_SQL, sample_dir)
+    hours = risks.toPandas()
+    margins = np.subtract.outer(hours.risk[hours.is_slow].values, hours.risk[~hours.is_slow].values)
+    area = (np.sign(margins).mean() + 1) / 2
+    assert area > 0.87 and hours.risk.between(0, 1).all()
+    assert float(re.search(r"roc_area=([\d.]+)", caplog.text)[1]) == pytest.approx(area, abs=0.005)
+
+
+def test_an_hours_own_and_later_readings_do_not_change_its_risk(spark, sample_dir):
+    readings = load_readings(spark, sample_dir)
+    jammed = F.expr("if(month = 12 and day * 1e6 + start_time >= 22080000, 5, lane_speed)")
+    up_to_the_jam = "hour_start <= '2022-12-22 08:00:00'"
+    true, altered = (
+        rows_of(congestion.congestion_forecast(rows)[1].where(up_to_the_jam).drop("is_slow"))
+        for rows in (readings, readings.withColumn("lane_speed", jammed))
+    )
+    assert [row[2] for row in altered] == pytest.approx([row[2] for row in true])
+
+
+@pytest.mark.parametrize(("speeds", "expected"), [([], None), ([60], 0), ([20], 1)])
+def test_a_new_site_gets_a_risk_even_from_one_class_but_not_from_none(spark, speeds, expected):
+    history = (reading("2022-12-01 07:00", lane_speed=speed) for speed in speeds)
+    readings = feed(spark, *history, reading("2022-12-18 00:00", device_id="WKZ-2-A"))
+    _, risks = congestion.congestion_forecast(readings)
+    assert rows_of(risks, "site_key", "is_slow", "risk") == [("WKZ-2", False, expected)]
+
+
 def test_risk_ranks_bad_days_above_good_ones_without_seeing_them(spark, sample_dir):
     readings = load_readings(spark, sample_dir)
     risks = risk.failure_risk_model(readings)[1]
@@ -138,3 +228,9 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     )
     grouped = clusters.traffic_pattern_clusters(feed(spark, *rows))
     assert dict(rows_of(grouped, "detector_id", "cluster")) == {"A": 0, "B": 1, "C": 0, "D": 1}
+
+
+def test_too_few_clusters_are_not_passed_off_as_a_result(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_k_means", lambda vectors, k, seed: (vectors, [0, 1, 2]))
+    with pytest.raises(RuntimeError, match="4 groups"):
+        forecasts.traffic_pattern_clusters(spark, sample_dir)
