@@ -13,8 +13,13 @@ from lanewise.jobs.corrections import CorrectedReadings
 from lanewise.jobs.data_folder import build_data_folder
 from lanewise.jobs.day_totals import DayTotals
 from lanewise.jobs.incremental import IncrementalJob
+from lanewise.jobs.inferred import InferredLoad
 from lanewise.jobs.ingest import ReadingFileLoad
+from lanewise.jobs.register import refresh_register
+from lanewise.jobs.speed_study import run_speed_study
 from lanewise.jobs.study import run_study
+from lanewise.models import speed
+from lanewise.operators.errors import regression_metrics
 from lanewise.plans.catalog import REPORTS
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 from lanewise.session import get_session
@@ -36,6 +41,7 @@ _LIVE_JOBS = {
     "forecast-deviation": ForecastDeviation,
 }
 _RAW_FILES = "a folder of raw files, or a .parquet table that holds them"
+_REPORT_OPTIONS = ("label", "inputs", "measures", "replicas")
 
 
 def _summary(documented: object) -> str:
@@ -59,7 +65,11 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make one report from the tables in a data folder."""
     make = REPORTS[args.name]
-    options = inspect.signature(make).parameters.keys() & {"year", "cutoff"}
+    accepted = inspect.signature(make).parameters.keys()
+    given = {option for option in _REPORT_OPTIONS if getattr(args, option) is not None}
+    if refused := given - accepted:
+        raise SystemExit(f"The report {args.name} has no option --{min(refused)}")
+    options = given | (accepted & {"year", "cutoff"})
     report = make(spark, args.data, **{option: getattr(args, option) for option in options})
     if args.output:
         report.write.parquet(args.output)
@@ -69,7 +79,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV exports that a store does not hold yet."""
-    load = ReadingFileLoad(spark, args.store)
+    load = (InferredLoad if args.infer_types else ReadingFileLoad)(spark, args.store)
     readings = load.apply(read_deliveries(spark, args.files))
     print(f"{readings.count()} readings stored, {load.quarantine().count()} lines in quarantine")
 
@@ -80,6 +90,18 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{backfill_from_files(files, feed, args.store).count()} measurements stored")
 
 
+def _speed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit and test the linear speed model on CSV files of its own."""
+    choices = (args.label, args.features, args.outliers)
+    regression_metrics(run_speed_study(spark, args.files, args.output, *choices)).show()
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge survey sheets into the site register, leaving one row per site."""
+    refreshed = refresh_register(spark, args.register, args.sheets, args.output)
+    refreshed.groupBy("source").count().orderBy("source").show()
+
+
 def _live_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
     kind = _LIVE_JOBS[args.job]
     if kind is SiteCongestion:
@@ -135,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
     report.add_argument("--data", required=True, help="the folder with the Parquet tables")
     report.add_argument("--output", help="a new folder to write to, in place of showing rows")
+    report.add_argument("--label", help="the column that compare_regressors predicts")
+    report.add_argument("--inputs", nargs="+", help="the columns that it predicts from")
+    report.add_argument("--measures", nargs="+", help="the columns that outlier reports examine")
+    report.add_argument("--replicas", type=int, help="the tasks that train the LSTM at once")
     _add_year(report)
     _add_cutoff(report)
 
@@ -143,6 +169,19 @@ def _parser() -> argparse.ArgumentParser:
         files_job.add_argument("--files", required=True, help=_RAW_FILES)
         files_job.add_argument("--store", required=True, help="the folder for the stored tables")
     backfill.add_argument("--feed", required=True, help="the Parquet table of live readings")
+    load.add_argument("--infer-types", action="store_true", help="keep all columns and decimals")
+
+    model = command("speed", _speed)
+    model.add_argument("--files", required=True, help=_RAW_FILES)
+    model.add_argument("--output", required=True, help="the folder to write to")
+    model.add_argument("--label", default=speed.LABEL, help="the column to predict")
+    model.add_argument("--features", nargs="+", default=speed.LINEAR_FEATURES, help="its inputs")
+    model.add_argument("--outliers", nargs="+", default=(), help="columns whose outliers to drop")
+
+    register = command("register", _register)
+    register.add_argument("--register", required=True, help="the Parquet site register")
+    register.add_argument("--sheets", required=True, help=_RAW_FILES)
+    register.add_argument("--output", required=True, help="the data folder for the new register")
 
     jobs = command("follow", _follow).add_subparsers(dest="job", required=True)
     for name, kind in _LIVE_JOBS.items():

@@ -4,10 +4,12 @@
 numbers. Exports differ in their headers and bad lines must be told apart, hence these expressions.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewise.schema import HEADER_ALIASES
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -21,6 +23,8 @@ _SPELLING = {
     "double": r"\A-?[0-9]++(\.[0-9]++)?\z",
     "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
+# The kinds of value met in a column, as bits. The numeric kinds run from narrow to wide.
+_KINDS = {"int": 1, "bigint": 2, "double": 4, "timestamp_ntz": 8, "string": 16}
 
 
 def _unquote(field: Column) -> Column:
@@ -36,11 +40,15 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def header_column(header: Column) -> Column:
-    """The column that a header field stands for; see ``schema.column_name``."""
-    aliases = F.map_from_arrays(F.lit(list(HEADER_ALIASES)), F.lit(list(HEADER_ALIASES.values())))
-    lowered = F.lower(header)
-    return F.coalesce(F.try_element_at(aliases, lowered), F.translate(lowered, "-", "_"))
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z, and nothing else, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def snake_case(header: Column) -> Column:
+    """A header field as the name of a column that no schema declares."""
+    name = F.translate(ascii_lower(header), "-", "_")
+    return F.when(name == "start_ime", "start_time").otherwise(name)
 
 
 def parse_value(text: Column, data_type: str) -> Column:
@@ -48,3 +56,22 @@ def parse_value(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(text != "", text)
     return F.when(text.rlike(_SPELLING[data_type]), text.try_cast(data_type))
+
+
+def value_kind(text: Column) -> Column:
+    """The bit of the narrowest type that ``text`` fits; 0 if it is null or empty."""
+    kind = F.when(F.coalesce(text, F.lit("")) == "", 0)
+    for data_type, bit in _KINDS.items():
+        kind = kind.when(parse_value(text, data_type).isNotNull(), bit)
+    return kind
+
+
+def narrowest_type(kinds: Column) -> Column:
+    """The type that fits all the values behind the ``bit_or`` of their ``value_kind``."""
+    return (
+        F.when(kinds == _KINDS["int"], "int")
+        .when(kinds.between(_KINDS["bigint"], _KINDS["double"] - 1), "bigint")
+        .when(kinds.between(_KINDS["double"], _KINDS["timestamp_ntz"] - 1), "double")
+        .when(kinds == _KINDS["timestamp_ntz"], "timestamp_ntz")
+        .otherwise("string")
+    )

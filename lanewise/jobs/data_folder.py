@@ -40,6 +40,7 @@ def build_data_folder(
         "lane_readings": numbered,
         "speed_samples": numbered,
         "site_locations": parse_locations(read_deliveries(spark, location_files)),
+        "location_files": deliveries_from(spark.read, location_files),
         "boundary_files": deliveries_from(spark.read, boundary_files),
     }
     builds = {name: partial(_as_table, rows, name) for name, rows in sources.items()}

@@ -33,4 +33,7 @@ class ReadingFileLoad(IncrementalJob):
     def _load(self, store: TableStore, files: DataFrame) -> DataFrame:
         """Readings and quarantine are two partitions of one write, so a file is parsed once."""
         outcome = F.expr("if(reason is null, 'accepted', 'quarantine')")
-        return store.append(self.table, parse_reading_lines(files), outcome)
+        return store.append(self.table, self._parse(files), outcome)
+
+    def _parse(self, files: DataFrame) -> DataFrame:
+        return parse_reading_lines(files)

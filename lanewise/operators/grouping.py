@@ -1,10 +1,13 @@
 """Shapes of report that several analyses share."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.sources.workspace import checkpoint
+
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``n``, the number of rows in each group."""
@@ -30,6 +33,20 @@ def top_ranked(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1 in ``order``, without the single task that a global window takes.
+
+    Sorted partitions count their own rows, and are offset by the sizes of those before them.
+    """
+    # The high 31 bits of this id are the partition, and the low 33 the row's place in it.
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, 33).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    firsts = F.from_json(F.lit(str(list(offsets))), "array<bigint>")
+    return placed.withColumn(name, firsts[partition] + F.col(name) % 2**33)
+
+
 def with_breakdowns(
     rows: DataFrame, breakdowns: Mapping[str, Column], label: str, value: str
 ) -> DataFrame:

@@ -1,9 +1,15 @@
 """Reports that read raw CSV and GeoJSON files."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.jobs.inferred import InferredLoad
 from lanewise.jobs.ingest import ReadingFileLoad
+from lanewise.jobs.register import refresh_register
+from lanewise.jobs.speed_study import run_speed_study
 from lanewise.jobs.study import run_study
+from lanewise.models import speed
 from lanewise.schema import DEFAULT_YEAR, READING_FIELDS
 from lanewise.sources.deliveries import (
     infer_schemas,
@@ -31,25 +37,26 @@ def _typed(text: str, kind: str) -> str:
 
 
 def _text_of(column: str) -> str:
-    return f"fields[list_position(names, '{column}')]"
+    return f"fields[list_position(names, '{column.replace('_', '-')}')]"
 
 
 def _csv_lines(table: str) -> str:
-    """Each non-empty line's ``fields``, its file's ``header``, and the columns' ``names``."""
+    """Each non-empty line's ``fields``, its file's ``header``, and the ``names`` in that."""
     return rf"""(
     WITH numbered AS (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1)::INTEGER AS line_no
         FROM (SELECT file_id, regexp_split_to_array(content, '\r?\n') AS lines FROM {table})),
     split AS (
-        SELECT file_id, line_no, CASE WHEN regexp_full_match(line || ',', '(?:{_FIELD},)+') THEN
+        SELECT *, CASE WHEN regexp_full_match(line || ',', '(?:{_FIELD},)+') THEN
             [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
              FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
         FROM numbered WHERE line <> '')
     SELECT *, coalesce(len(fields) = len(header), false) AS is_sound,
-        [CASE lower(h) WHEN 'start-ime' THEN 'start_time' WHEN 'infodevice-id' THEN 'site_id'
-         ELSE replace(lower(h), '-', '_') END FOR h IN header] AS names
-    FROM split
-    LEFT JOIN (SELECT file_id, fields AS header FROM split WHERE line_no = 1) USING (file_id))"""
+        [regexp_replace(translate(h, '{ascii_uppercase}', '{ascii_lowercase}'),
+            '^start-ime$', 'start-time') FOR h IN header] AS names
+    FROM split LEFT JOIN (
+        SELECT file_id, line AS header_line, fields AS header FROM split WHERE line_no = 1)
+        USING (file_id))"""
 
 
 _READING_VALUES = {name: _typed(_text_of(name), kind) for name, kind in READING_FIELDS.items()}
@@ -90,19 +97,21 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections_by_file(parse_reading_lines(load_table(spark, data_dir, "reading_files")))
 
 
+_NARROWEST_TYPE = f"""CASE count(text)
+    WHEN 0 THEN 'string'
+    WHEN count({_typed("text", "int")}) THEN 'int'
+    WHEN count({_typed("text", "bigint")}) THEN 'bigint'
+    WHEN count({_typed("text", "double")}) THEN 'double'
+    WHEN count({_typed("text", "timestamp_ntz")}) THEN 'timestamp'
+    ELSE 'string' END"""
+
 INFER_FILE_SCHEMAS_SQL = f"""
 WITH cells AS (
     SELECT file_id, line_no, generate_subscripts(fields, 1)::INTEGER AS position,
         unnest(header) AS column_name, unnest(fields) AS cell
     FROM {_csv_lines("reading_files")} WHERE is_sound),
 texts AS (SELECT *, CASE WHEN line_no > 1 THEN nullif(cell, '') END AS text FROM cells)
-SELECT file_id, position, column_name, CASE count(text)
-    WHEN 0 THEN 'string'
-    WHEN count({_typed("text", "int")}) THEN 'int'
-    WHEN count({_typed("text", "bigint")}) THEN 'bigint'
-    WHEN count({_typed("text", "double")}) THEN 'double'
-    WHEN count({_typed("text", "timestamp_ntz")}) THEN 'timestamp'
-    ELSE 'string' END AS data_type
+SELECT file_id, position, column_name, {_NARROWEST_TYPE} AS data_type
 FROM texts GROUP BY file_id, position, column_name"""
 
 
@@ -111,8 +120,52 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(load_table(spark, data_dir, "reading_files"))
 
 
+# The sound data lines of the edited files, with their columns' names in ``titles``.
+_EDITED_LINES = f"""(
+SELECT *,
+    [regexp_replace(replace(n, '-', '_'), '^start_ime$', 'start_time') FOR n IN names] AS titles
+FROM {_csv_lines("(SELECT file_id, ltrim(content, chr(65279)) AS content FROM edited_files)")}
+WHERE is_sound AND line <> header_line)"""
+
+LOAD_INFERRED_READINGS_SQL = f"""
+WITH lines AS {_EDITED_LINES},
+cells AS (
+    SELECT column_name, nullif(fields[list_position(titles, column_name)], '') AS text
+    FROM (SELECT *, unnest(list_distinct(titles)) AS column_name FROM lines)
+    WHERE column_name <> '')
+SELECT column_name, {_NARROWEST_TYPE} AS data_type, (SELECT count(*) FROM lines) AS n_rows,
+    (SELECT count(*) FROM lines) - count(text) AS n_null,
+    if(data_type IN ('int', 'bigint', 'double'), sum({_typed("text", "double")}), NULL) AS total
+FROM cells GROUP BY column_name"""
+
+
+def load_inferred_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load exports of any layout into one table of inferred types; describes its columns."""
+    load = InferredLoad(spark, scratch_dir(spark, "inferred-load"))
+    load.commit(load_table(spark, data_dir, "edited_files"))
+    return load.summary()
+
+
+_SPEED_VALUES = ", ".join(
+    _typed(f"fields[list_position(titles, '{name}')]", "double") + f" AS {name}"
+    for name in (speed.LABEL, *speed.LINEAR_FEATURES)
+)
+# What `speed_study` fits and tests on.
+EDITED_SAMPLES_SQL = f"""
+SELECT *, ('0x' || md5('42:' || sample_id)[:8])::BIGINT % 100 < 80 AS is_train
+FROM (SELECT row_number() OVER (ORDER BY file_id, line_no) AS sample_id, file_id, line_no,
+    {_SPEED_VALUES} FROM {_EDITED_LINES})
+ORDER BY sample_id"""
+
+
+def speed_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the linear speed model on the edited exports; gives its held-out predictions."""
+    files = table_path(data_dir, "edited_files")
+    return run_speed_study(spark, files, scratch_dir(spark, "speed-study"))
+
+
 READ_LOCATIONS_SQL = f"""
-SELECT file_id, line_no, nullif({_text_of("site_id")}, '') AS site_id,
+SELECT file_id, line_no, nullif({_text_of("infodevice-id")}, '') AS site_id,
     {_typed(_text_of("latitude"), "double")} AS latitude,
     {_typed(_text_of("longitude"), "double")} AS longitude
 FROM {_csv_lines("location_files")} WHERE line_no > 1 AND is_sound"""
@@ -123,6 +176,31 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_locations(load_table(spark, data_dir, "location_files"))
 
 
+REFRESH_SITE_REGISTER_SQL = f"""
+WITH lines AS (FROM ({READ_LOCATIONS_SQL}) JOIN location_files USING (file_id)),
+surveyed AS (
+    FROM lines WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+    QUALIFY row_number()
+        OVER (PARTITION BY site_id ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1),
+listed AS (
+    SELECT site_id, count(DISTINCT (latitude, longitude)) AS n,
+        if(n = 1, min(latitude), NULL) AS only_latitude,
+        if(n = 1, min(longitude), NULL) AS only_longitude
+    FROM site_locations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY site_id)
+SELECT site_id, coalesce(latitude, only_latitude) AS latitude,
+    coalesce(longitude, only_longitude) AS longitude,
+    CASE WHEN file_id IS NOT NULL THEN 'survey' WHEN n = 1 THEN 'register'
+        WHEN n > 1 THEN 'conflicting' ELSE 'no_position' END AS source, received_at AS surveyed_at
+FROM (SELECT site_id FROM lines UNION SELECT site_id FROM site_locations)
+LEFT JOIN surveyed USING (site_id) LEFT JOIN listed USING (site_id) WHERE site_id IS NOT NULL"""
+
+
+def refresh_site_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site register merged with the survey sheets and stored, with one row per site."""
+    inputs = (table_path(data_dir, name) for name in ("site_locations", "location_files"))
+    return refresh_register(spark, *inputs, scratch_dir(spark, "register"))
+
+
 READ_REGIONS_SQL = """
 WITH documents AS (
     SELECT file_name, try_cast(content AS JSON) AS document FROM boundary_files),

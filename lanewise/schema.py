@@ -64,15 +64,18 @@ SPEED_SAMPLE_FIELDS = {
     "large_class_count": "int",
 }
 
-# Export headers, in lower case, that are not simply the column name with '-' for '_'.
-# The units really do misspell the first one.
-HEADER_ALIASES = {"start-ime": "start_time", "infodevice-id": "site_id"}
+# The headers that each kind of file is known to use, in lower case, and the columns they name.
+# The units really do misspell the start time.
+READING_HEADERS = {name.replace("_", "-"): name for name in READING_FIELDS} | {
+    "start-ime": "start_time"
+}
+LOCATION_HEADERS = {"infodevice-id": "site_id", "latitude": "latitude", "longitude": "longitude"}
 
 
 def column_name(header: str) -> str:
-    """The column that an export's header stands for."""
+    """The column that any header stands for. An unknown one just gets '_' for '-'."""
     lowered = header.lower()
-    return HEADER_ALIASES.get(lowered, lowered.replace("-", "_"))
+    return (READING_HEADERS | LOCATION_HEADERS).get(lowered, lowered.replace("-", "_"))
 
 
 def ddl(fields: Mapping[str, str]) -> str:

@@ -5,17 +5,19 @@ its own header, so columns are matched by name, file by file. A file too large f
 in parts, which each repeat the header and count the data ``lines_before`` them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.csv_text import header_column, parse_value, split_fields
-from lanewise.schema import LOCATION_FIELDS, READING_FIELDS
+from lanewise.functions import csv_text
+from lanewise.functions.csv_text import parse_value, split_fields
+from lanewise.schema import LOCATION_FIELDS, LOCATION_HEADERS, READING_FIELDS, READING_HEADERS
 
 _LINES_PER_BLOCK = 500
-# The kinds of value met in a column, as bits. The numeric kinds run from narrow to wide.
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _TEXT = 1, 2, 4, 8, 16
+_MISSHAPEN = """when width is null then 'unreadable header'
+    when fields is null then 'broken quoting'
+    when size(fields) != width then 'wrong field count'"""
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -38,11 +40,12 @@ def _blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             *keep,
             lines_before,
             "skipped",
-            "nullif(lines[0], '') as header",
+            "nullif(lines[0], '') as header_line",
             f"slice(lines, skipped + 1, {_LINES_PER_BLOCK}) as block",
         )
         .hint("rebalance", "file_id", "lines_before", "skipped")
-        .withColumn("header", _evaluated_once(split_fields(F.col("header"))))
+        .withColumn("header", _evaluated_once(split_fields(F.col("header_line"))))
+        .withColumn("width", F.array_size("header"))
     )
 
 
@@ -58,32 +61,62 @@ def _lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _text_columns(files: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Data lines with each named column as text, and the ``reason`` if a line is misshapen."""
-    columns = F.transform("header", header_column)
-    slots = F.transform(F.lit(list(names)), lambda name: F.array_position(columns, name) - 1)
-    layout = {"slots": slots.cast("array<int>"), "width": F.array_size("header")}
-    lines = _lines(_blocks(files, keep).withColumns(layout))
+def _text_columns(
+    files: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Data lines with the known ``headers``' columns as text, and a ``reason`` if misshapen."""
+    known = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))
+    columns = F.transform("header", lambda h: F.try_element_at(known, csv_text.ascii_lower(h)))
+    names = list(dict.fromkeys(headers.values()))
+    slots = F.transform(F.lit(names), lambda name: F.array_position(columns, name) - 1)
+    lines = _lines(_blocks(files, keep).withColumn("slots", slots.cast("array<int>")))
     return lines.where("not is_header").selectExpr(
         "file_id",
         "line_no",
         *keep,
         *(f"get(fields, get(slots, {i})) as `{name}`" for i, name in enumerate(names)),
-        """case when width is null then 'unreadable header'
-                when fields is null then 'broken quoting'
-                when size(fields) != width then 'wrong field count'
-           end as reason""",
+        f"case {_MISSHAPEN} end as reason",
         "line",
     )
 
 
+def parse_undeclared_lines(files: DataFrame) -> DataFrame:
+    """Every data line of files with any columns: ``file_id``, ``line_no`` and its ``cells``.
+
+    ``cells`` maps each column of the file to its text. Columns without a name are ignored, of two
+    alike the first counts, and a byte-order mark is no part of a header. A misshapen line or a
+    repeat of the header has no cells, but a ``reason`` and its raw text in ``line``.
+    """
+    unmarked = files.withColumn("content", F.ltrim("content", F.lit(csv_text.BYTE_ORDER_MARK)))
+    blocks = (
+        _blocks(unmarked)
+        .withColumn("columns", _evaluated_once(F.transform("header", csv_text.snake_case)))
+        .withColumn("names", F.expr("array_remove(array_distinct(columns), '')"))
+        .withColumn("slots", F.expr("transform(names, name -> int(array_position(columns, name)))"))
+    )
+    reason = F.expr(f"case {_MISSHAPEN} when line = header_line then 'repeated header' end")
+    cells = "map_from_arrays(names, transform(slots, slot -> fields[slot - 1]))"
+    return (
+        _lines(blocks)
+        .where("not is_header")
+        .withColumn("reason", reason)
+        .selectExpr(
+            "file_id",
+            "line_no",
+            f"if(reason is null, {cells}, null) as cells",
+            "reason",
+            "if(reason is null, null, line) as line",
+        )
+    )
+
+
 def parse_reading_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type and check every data line of the reading exports.
 
     Gives ``file_id``, ``line_no``, the delivery's ``keep`` columns and the reading's columns. A
     rejected line also has a ``reason`` and its raw text in ``line``; both are null otherwise.
     """
-    lines = _text_columns(files, list(READING_FIELDS), keep)
+    lines = _text_columns(files, READING_HEADERS, keep)
     values = {name: parse_value(lines[name], kind) for name, kind in READING_FIELDS.items()}
     typed = [name for name, kind in READING_FIELDS.items() if kind != "string"]
     given = {f"has_{name}": F.expr(f"{name} != ''") for name in typed}
@@ -118,36 +151,21 @@ def rejections_by_file(lines: DataFrame) -> DataFrame:
     return files.where("n_rejected > 0")
 
 
-def parse_locations(files: DataFrame) -> DataFrame:
-    """Site positions from CSV sheets.
+def parse_locations(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Site positions from CSV sheets, with the delivery's ``keep`` columns.
 
     Misshapen lines are skipped. A coordinate that is not a plain decimal, such as ``tbd`` or
     ``38.28°N``, becomes null, so that the site is still known.
     """
-    lines = _text_columns(files, list(LOCATION_FIELDS)).where("reason is null")
+    lines = _text_columns(files, LOCATION_HEADERS, keep).where("reason is null")
     values = (parse_value(lines[name], kind).alias(name) for name, kind in LOCATION_FIELDS.items())
-    return lines.select("file_id", "line_no", *values)
+    return lines.select("file_id", "line_no", *keep, *values)
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each file, under its raw header."""
-    value = F.col("value")
-    kind = (
-        F.when(F.expr("is_header or value = ''"), 0)
-        .when(parse_value(value, "int").isNotNull(), _INT)
-        .when(parse_value(value, "bigint").isNotNull(), _BIGINT)
-        .when(parse_value(value, "double").isNotNull(), _DOUBLE)
-        .when(parse_value(value, "timestamp_ntz").isNotNull(), _TIMESTAMP)
-        .otherwise(_TEXT)
-    )
-    kinds = F.col("kinds")
-    data_type = (
-        F.when(kinds == _INT, "int")
-        .when(kinds.between(_BIGINT, _BIGINT | _INT), "bigint")
-        .when(kinds.between(_DOUBLE, _DOUBLE | _BIGINT | _INT), "double")
-        .when(kinds == _TIMESTAMP, "timestamp")
-        .otherwise("string")
-    )
+    kind = F.when(F.col("is_header"), 0).otherwise(csv_text.value_kind(F.col("value")))
+    data_type = F.replace(csv_text.narrowest_type(F.col("kinds")), F.lit("_ntz"))
     return (
         _lines(_blocks(files))
         .where("array_size(fields) = array_size(header)")

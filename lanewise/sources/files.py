@@ -1,14 +1,26 @@
 """Reading raw files from a path: a file, a folder or a glob."""
 
-from collections.abc import Mapping
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lanewise.schema import DELIVERY_FIELDS, LOCATION_FIELDS, READING_FIELDS, column_name, ddl
+from lanewise.functions.csv_text import BYTE_ORDER_MARK, narrowest_type, value_kind
+from lanewise.schema import (
+    DELIVERY_FIELDS,
+    LOCATION_FIELDS,
+    LOCATION_HEADERS,
+    READING_FIELDS,
+    column_name,
+    ddl,
+)
 
-_BYTE_ORDER_MARK = "\ufeff"
 _FILE_COLUMNS = (
     "xxhash64(_metadata.file_path, _metadata.file_modification_time) as file_id",
     "_metadata.file_path as file_name",
@@ -21,34 +33,60 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*(column_name(header) for header in raw.columns))
 
 
-def _read_csv(spark: SparkSession, path: str, fields: Mapping[str, str] | None) -> DataFrame:
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    if fields is None:
-        return normalize_columns(reader.csv(path, inferSchema=True))
-    # Spark binds a schema by position, so it is laid out in the order of the header. Reading the
-    # header touches a single line; a later file with another header raises an error.
-    headers = reader.csv(path).columns
-    declared = {header: fields.get(column_name(header), "string") for header in headers}
-    rows = normalize_columns(reader.csv(path, schema=ddl(declared)))
-    absent = {name: F.lit(None).cast(fields[name]) for name in fields.keys() - set(rows.columns)}
-    return rows.withColumns(absent).select(*fields)
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Patterns that name each file, by its first line. Spark lists as many paths for any read."""
+    headers = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0 and trim(value) != ''")
+        .groupBy("_metadata.file_path")
+        .agg(F.first("value"))
+    )
+    groups = defaultdict(list)
+    for file, header in headers.collect():
+        groups[header].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file)))
+    return groups
+
+
+def _read_csv(
+    spark: SparkSession, path: str, fields: Mapping[str, str], name_of: Callable[[str], str | None]
+) -> DataFrame:
+    """The columns that ``name_of`` names and all ``fields``; those beyond the fields are text.
+
+    Spark binds a schema by position, so files are read in groups that share a header.
+    """
+    tables = [spark.range(0).select(*(F.lit(None).cast(t).alias(n) for n, t in fields.items()))]
+    for header, files in _files_by_header(spark, path).items():
+        names = [name_of(field) for field in next(csv.reader([header]))]
+        first = {name: names.index(name) for name in names if name}
+        layout = ddl({f"_{i}": fields.get(name, "string") for i, name in enumerate(names)})
+        rows = spark.read.csv(files, layout, header=True, escape='"')
+        tables.append(rows.select(*(rows[place].alias(name) for name, place in first.items())))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    numbered = texts.toDF(*(f"_{i}" for i in range(len(texts.columns))))
+    columns = [numbered[name] for name in numbered.columns]
+    types = numbered.select(*(narrowest_type(F.bit_or(value_kind(c))) for c in columns)).first()
+    return numbered.select(*(c.cast(t) for c, t in zip(columns, types or ()))).toDF(*texts.columns)
 
 
 def read_readings(
     spark: SparkSession, path: str, fields: Mapping[str, str] | None = READING_FIELDS
 ) -> DataFrame:
-    """Readings from CSV files of any size that share one header, in any column order.
+    """Readings from CSV files of any size, each with its own header and column order.
 
-    This is the fast, lenient reader: files are split among tasks and a value that misses its type
-    becomes null. ``fields=None`` keeps every column and infers its type, at the cost of one more
-    pass. For mixed headers and a quarantine, use ``jobs.ingest``.
+    This is the lenient reader: files are split among tasks and a value that misses its type
+    becomes null. ``fields=None`` keeps every column and infers its type from all files, at the cost
+    of one more pass. For a quarantine, use ``jobs.ingest`` or ``jobs.inferred``.
     """
-    return _read_csv(spark, path, fields)
+    rows = _read_csv(spark, path, fields or {}, column_name)
+    return rows.select(*fields) if fields else _with_inferred_types(rows)
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
-    """``site_id``, ``latitude`` and ``longitude`` from CSV files that share one header."""
-    return _read_csv(spark, path, LOCATION_FIELDS)
+    """``site_id``, ``latitude`` and ``longitude`` from CSV files, each with its own header."""
+    return _read_csv(spark, path, LOCATION_FIELDS, lambda text: LOCATION_HEADERS.get(text.lower()))
 
 
 def _is_table(path: str) -> bool:
@@ -59,12 +97,14 @@ def deliveries_from(reader: DataFrameReader | DataStreamReader, path: str) -> Da
     """One row per file, with its whole text in ``content``, from a batch or a stream reader.
 
     A path that ends in ``.parquet`` is a table of such rows. Any other holds the raw files, which
-    are identified by their path and modification time.
+    are identified by their path and modification time. A raw file that was cut between the CR and
+    the LF of its last line end gets the LF back, as it does when it is read in parts.
     """
     if _is_table(path):
         return reader.schema(ddl(DELIVERY_FIELDS)).parquet(path)
     texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    content = f"if(startswith(value, '{_BYTE_ORDER_MARK}'), substr(value, 2), value) as content"
+    unmarked = f"if(startswith(value, '{BYTE_ORDER_MARK}'), substr(value, 2), value)"
+    content = f"{unmarked} || if(endswith(value, '\\r'), '\\n', '') as content"
     return texts.selectExpr(*_FILE_COLUMNS, content)
 
 

@@ -12,6 +12,7 @@ from lanewise import schema
 TABLE_FIELDS = {
     "lane_readings": schema.FEED_FIELDS,
     "reading_files": schema.DELIVERY_FIELDS,
+    "edited_files": schema.DELIVERY_FIELDS,
     "site_locations": schema.LOCATION_FIELDS,
     "location_files": schema.DELIVERY_FIELDS,
     "boundary_files": schema.DOCUMENT_FIELDS,

@@ -44,6 +44,7 @@ _READING_FILES = [
     "",
     "\n\n",
     "device-id,lane-count",
+    "device_id,lane_count,lane-count\nunknown header,x,1\n",
     "\nSTN-1-A\n",
     'device-id,"lane-count\nSTN-1-A,3\n',
     'Lane-Count,note,DEVICE-ID,lane-count\r\n007,"a, ""b""",STN-1-A,x\r\n\r\n"",,"",\r\n1,2,3',
@@ -59,7 +60,16 @@ _READING_FILES = [
     "STN-9-A,DET-9,1,2022-11-30T10:00:00,1,2,9\n"
     "STN-9-A,,1,2022-11-30 10:00:00,1,2,9\n",
 ]
+_EDITED_FILES = [
+    *_READING_FILES,
+    '\ufeff"Lane-Speed",,uptime-ms,checked-by,seen\r\n57.5,x,4294967296,,2022-11-01 00:00:00\r\n',
+    "\ufefflane-speed,note\n60,a\ufeffb\nlane-speed,note\n \n-1,\n",
+    "\ufeff\nunheaded\n1\n",
+    "Start_Ime,start-time,file-id,É,é,a.b`c,partition\n1,x,2,3,4,5,6\n",
+    '""\nno columns\n',
+]
 _LOCATION_FILES = [
+    "Site-Id,Infodevice-Id,Latitude,Longitude\nwrong,STN-7,1,2\nwrong,STN-7,3,4\nx,STN-7,91,0\n",
     "",
     'LONGITUDE,Description,infodevice-id,Latitude\r\n3,"a, b",STN-1,3.0\r\n4,,STN-2,2\r\n',
     "Infodevice-Id,Latitude,Longitude\nHUB-3,tbd,1e1\n,.5,5.\nSTN-4,38,5,-99\n\nSTN-5,38.28°N,-0.5",
@@ -169,6 +179,7 @@ def odd_tables() -> dict[str, list[dict]]:
             for number, content in enumerate(_READING_FILES * 3)
         ],
         "site_locations": [dict(zip(TABLE_FIELDS["site_locations"], row)) for row in _REGISTER],
+        "edited_files": [delivery(*numbered) for numbered in enumerate(_EDITED_FILES * 2)],
         "location_files": [delivery(*numbered) for numbered in enumerate(_LOCATION_FILES)],
         "boundary_files": [
             {"file_name": f"{number}.geojson", "content": content}

@@ -4,9 +4,8 @@ import csv
 import io
 import random
 from datetime import datetime
+from itertools import product
 
-import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lanewise.functions.csv_text import split_fields
@@ -17,9 +16,11 @@ from lanewise.sources.deliveries import (
     infer_schemas,
     parse_locations,
     parse_reading_lines,
+    parse_undeclared_lines,
     rejected_lines,
 )
 from lanewise.sources.tables import small_table
+from tests.odd_data import odd_tables
 from tests.support import deliveries, delivery, rows_of
 
 
@@ -87,12 +88,37 @@ def test_files_on_disk_are_matched_by_header(spark, tmp_path):
     assert rows_of(inferred, "note", "start_time") == [('a "b"', "500"), ("c", "n/a")]
 
 
-def test_a_file_with_another_column_order_is_refused_rather_than_misread(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("Infodevice-Id,Latitude,Longitude\nSTN-1,38.5,-99\n")
-    assert rows_of(files.read_locations(spark, str(tmp_path))) == [("STN-1", 38.5, -99)]
-    (tmp_path / "2.csv").write_text("Infodevice-Id,Longitude,Latitude\nSTN-2,-99,38.5\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        files.read_locations(spark, str(tmp_path)).collect()
+def test_only_the_known_header_names_the_site(spark, tmp_path):
+    content = "Site-Id,site_id,Infodevice-Id,Latitude,Longitude\nwrong,wrong,STN-1,1,2\n"
+    (tmp_path / "sheet.csv").write_text(content)
+    parsed = parse_locations(deliveries(spark, delivery(1, content)))
+    assert rows_of(parsed) == [(1, 2, "STN-1", 1, 2)]
+    assert rows_of(files.read_locations(spark, str(tmp_path))) == [("STN-1", 1, 2)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 500)
+    sheets = {
+        "1.csv": "Infodevice-Id,Latitude,Longitude\n" + "STN-1,38.5,-99\n" * 100,
+        "odd [2]%.csv": '\ufeff"LONGITUDE",Infodevice-Id,Latitude,latitude\r\n-98,STN-2,37,0\r\n',
+        "3.csv": "\nInfodevice-Id\nSTN-3",
+        "empty.csv": "",
+    }
+    for name, content in sheets.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert rows_of(files.read_locations(spark, str(tmp_path))) == [
+        *[("STN-1", 38.5, -99)] * 100,
+        ("STN-2", 37, -98),
+        ("STN-3", None, None),
+    ]
+
+
+def test_types_are_inferred_across_files_so_that_decimal_speeds_survive(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("lane-speed,day,note\n60,1,7\n")
+    (tmp_path / "2.csv").write_text("note,Lane-Speed\nworn,57.5\n")
+    inferred = files.read_readings(spark, str(tmp_path), fields=None)
+    assert dict(inferred.dtypes) == {"lane_speed": "double", "day": "int", "note": "string"}
+    assert rows_of(inferred, "lane_speed", "day", "note") == [(57.5, None, "worn"), (60, 1, "7")]
 
 
 def test_raw_files_become_deliveries_with_lasting_ids(spark, tmp_path):
@@ -118,3 +144,14 @@ def test_a_large_file_read_in_splits_gives_the_same_numbered_lines(spark, tmp_pa
     parts = files.read_deliveries(spark, str(tmp_path), whole_bytes=100, lines_per_part=150)
     assert parts.count() > 20
     assert rows_of(parse_reading_lines(parts)) == expected
+
+
+def test_odd_files_mean_the_same_whole_and_in_parts(spark, tmp_path):
+    endings = ("", "\r", "\r\r", "\n\r")
+    contents = [*(file["content"] for file in odd_tables()["edited_files"]), "day\r\n1", "day"]
+    for number, (content, ending) in enumerate(product(set(contents), endings)):
+        (tmp_path / f"{number}.csv").write_bytes((content + ending).encode())
+    whole = files.read_deliveries(spark, str(tmp_path))
+    parts = files.read_deliveries(spark, str(tmp_path), whole_bytes=0, lines_per_part=2)
+    assert rows_of(parse_reading_lines(parts)) == rows_of(parse_reading_lines(whole))
+    assert rows_of(parse_undeclared_lines(parts)) == rows_of(parse_undeclared_lines(whole))

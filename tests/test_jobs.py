@@ -1,18 +1,22 @@
 """The incremental jobs, stopped, repeated and given made-up batches in odd orders."""
 
 from datetime import date, datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanewise.jobs.backfill import backfill_from_files
 from lanewise.jobs.corrections import CorrectedReadings
 from lanewise.jobs.day_totals import DayTotals
 from lanewise.jobs.incremental import arrival_batches
+from lanewise.jobs.inferred import InferredLoad
 from lanewise.jobs.ingest import ReadingFileLoad
 from lanewise.plans.catalog import sql_of
 from lanewise.sources.tables import load_readings
-from lanewise.streaming.failures import FailureAlerts
-from lanewise.streaming.volume import HourlyTrend
+from lanewise.streaming.congestion import SiteCongestion
+from lanewise.streaming.failures import DeviceHealth, FailureAlerts
+from lanewise.streaming.volume import ForecastDeviation, HourlyTrend
 from tests.support import assert_matches_sql, deliveries, delivery, feed, reading, rows_of
 
 
@@ -100,11 +104,56 @@ def test_a_backfill_takes_the_newest_log_and_a_rerun_inserts_nothing(spark, tmp_
     [
         (CorrectedReadings, "upsert_corrected_readings"),
         (DayTotals, "incremental_day_totals"),
+        (DeviceHealth, "stream_device_health"),
         (FailureAlerts, "stream_failure_alerts"),
         (HourlyTrend, "stream_hourly_trend"),
     ],
 )
-def test_overlapping_batches_in_reverse_give_the_same_table(spark, odd_dir, tmp_path, kind, report):
+def test_overlapping_batches_in_reverse_give_the_same_table_through_merges(
+    spark, odd_dir, tmp_path, monkeypatch, kind, report
+):
+    monkeypatch.setattr("lanewise.sources.store.MERGE_AFTER", 3)
     readings = load_readings(spark, odd_dir)
     batches = [readings.where("lane_id = 1"), *reversed(arrival_batches(readings, 3))]
     assert_matches_sql(kind(spark, tmp_path).apply(*batches), sql_of(report), odd_dir)
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        CorrectedReadings,
+        DayTotals,
+        HourlyTrend,
+        partial(ForecastDeviation, cutoff=date(2022, 11, 1)),
+        partial(SiteCongestion, locations=None),
+    ],
+)
+def test_an_hour_on_top_of_seven_weeks_writes_what_it_brings(spark, sample_dir, tmp_path, kind):
+    readings, job = load_readings(spark, sample_dir), kind(spark, tmp_path)
+    hour = readings.where("date(received_at) = '2022-12-21' and hour(received_at) = 0")
+    job.commit(job.select(readings.where("date(received_at) < '2022-12-21'")))
+    earlier = set(tmp_path.rglob("*.parquet"))
+    job.commit(job.select(hour))
+
+    written = set(tmp_path.rglob("*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 3 * hour.count()
+    ledger = "applied_readings" if kind is CorrectedReadings else "counted_readings"
+    assert job.store().read(ledger).columns == ["reading_id", "received_at"]
+
+
+def test_an_inferred_table_widens_with_later_files_and_a_rerun_adds_nothing(spark, tmp_path):
+    exports = [
+        delivery(1, "lane-speed,unit\n60,007\ncut\n"),
+        delivery(2, "day,LANE-SPEED\n3,61\n"),
+        delivery(3, "unit,lane-speed\nunit,lane-speed\nspare,57.5\n"),
+    ]
+    load = InferredLoad(spark, tmp_path)
+    narrow = load.apply(deliveries(spark, exports[0]), deliveries(spark, exports[1]))
+    assert rows_of(narrow, "lane_speed", "unit", "day") == [(60, 7, None), (61, None, 3)]
+    wide = load.apply(deliveries(spark, *exports), deliveries(spark, *exports))
+    assert wide.dtypes[2:] == [("day", "int"), ("lane_speed", "double"), ("unit", "string")]
+    assert rows_of(wide, "lane_speed", "unit") == [(57.5, "spare"), (60, "007"), (61, None)]
+    assert rows_of(load.quarantine(), "file_id", "line_no", "reason") == [
+        (1, 3, "wrong field count"),
+        (3, 2, "repeated header"),
+    ]

@@ -2,9 +2,10 @@ import pytest
 
 from lanewise import cli
 from lanewise.jobs import study
+from lanewise.operators.sites import site_volume
 from lanewise.plans.catalog import REPORTS, sql_of
 from lanewise.plans.loading import LOAD_READING_FILES_SQL, READ_LOCATIONS_SQL
-from lanewise.sources.tables import load_readings, table_path
+from lanewise.sources.tables import load_readings, load_table, table_path
 from tests.odd_data import COUNTIES
 from tests.support import assert_matches_sql, feed, reading, rows_of
 
@@ -95,3 +96,22 @@ def test_the_other_commands(spark, sample_dir, tmp_path, capsys):
     backfilled = printed("backfill", f"--files={log}", f"--feed={landing}", f"{store}2")
     assert "1 measurements" in backfilled
     assert "STN-1-A" in printed("follow", "device-health", f"--feed={landing}", f"{store}3")
+
+
+def test_a_report_takes_its_columns_from_the_command_line(spark, sample_dir, capsys):
+    cli.main(["report", "exact_quartiles", f"--data={sample_dir}", "--measures", "day", "month"])
+    assert "month" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no option --label"):
+        cli.main(["report", "site_volume", f"--data={sample_dir}", "--label=day"])
+
+
+def test_the_map_counts_no_vehicle_twice_with_a_refreshed_register(spark, sample_dir, tmp_path):
+    old, sheets = (table_path(sample_dir, name) for name in ("site_locations", "location_files"))
+    command = ["register", f"--register={old}", f"--sheets={sheets}", f"--output={tmp_path}"]
+    cli.main(command)
+    readings = load_readings(spark, sample_dir)
+    volumes = site_volume(readings, load_table(spark, str(tmp_path), "site_locations"))
+    vehicles = readings.groupBy().sum("lane_count").first()
+    assert volumes.groupBy().sum("total_count").first() == vehicles
+    with pytest.raises(FileExistsError):
+        cli.main(command)
