@@ -22,7 +22,6 @@ from lanewise.llm.columns import carried, named, restored
 from lanewise.llm.ranking import with_shuffled_rank
 
 MAX_PERIOD = 10_000
-_RANGE_BITS = 12
 
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
@@ -145,7 +144,7 @@ def mix_sources(
     )
     end_of_mix = _with_slots(first_missing, turns, period).agg(F.min("slot")).first()[0]
 
-    blocks = with_shuffled_rank(rows, "stream", "id", seed, _RANGE_BITS).withColumns(
+    blocks = with_shuffled_rank(rows, "stream", "id", seed).withColumns(
         {"weight": weight, "block": F.when(weight > 0, F.expr(f"rank div {block_rows}"))}
     )
     added = {

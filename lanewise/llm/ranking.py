@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_shuffled_rank(
-    rows: DataFrame, group: str, key: str, seed: int, range_bits: int
-) -> DataFrame:
+def with_shuffled_rank(rows: DataFrame, group: str, key: str, seed: int = 0) -> DataFrame:
     """Add ``rank``: each row's place in its group, from 0, in the order of its key's hash.
 
-    A group is cut into ``2 ** range_bits`` ranges of the hash. Each range is sorted alone and
-    offset by the counts of the ranges before it, so the cut does not affect the result. The group
-    must not be null.
+    A group is cut into ranges of the hash, several for each shuffle partition. Each range is sorted
+    alone and offset by the counts of the ranges before it, so the cut does not affect the result.
+    The group must not be null.
     """
+    range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
     draw = F.xxhash64(F.lit(seed), key)
     ranged = rows.withColumn("range", F.shiftright(draw, 64 - range_bits))
     running = F.sum("count").over(Window.partitionBy(group).orderBy("range"))

@@ -21,7 +21,6 @@ from lanewise.sources.tables import small_table
 
 MAX_RING_POINTS = 2**20
 _RING_BITS = 63
-_RANGE_BITS = 8
 
 
 def ring_points(n_shards: int, virtual_nodes: int) -> list[tuple[int, int, int]]:
@@ -105,7 +104,7 @@ def assign_shards(
         "arc int, first_rank long, n_rows long, shard int, first_slot long",
     )
     routed = (
-        with_shuffled_rank(on_ring, "arc", "id", 0, _RANGE_BITS)
+        with_shuffled_rank(on_ring, "arc", "id")
         .join(F.broadcast(routes), "arc")
         .where("rank >= first_rank and rank < first_rank + n_rows")
         .withColumn("slot", F.expr("first_slot + rank - first_rank"))
