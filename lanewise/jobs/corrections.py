@@ -26,7 +26,7 @@ class CorrectedReadings(IncrementalJob):
     def update(self, store: TableStore, batch: DataFrame) -> None:
         new = first_arrivals(store, "applied_readings", batch, "reading_id")
         unidentified = F.expr(" or ".join(f"{name} is null" for name in MEASUREMENT_KEY))
-        store.append("unidentified", new.where(unidentified).distinct())
+        store.accumulate("unidentified", new.where(unidentified), lambda rows: rows.distinct())
         # Unit clocks can show any year, so the days of all years share 366 partitions.
         day = F.expr("month(cst_time) * 100 + day(cst_time)")
         store.accumulate(self.table, new.where(~unidentified), latest_versions, day)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.jobs.incremental import IncrementalJob
 from lanewise.sources.deliveries import accepted_lines, parse_reading_lines, rejected_lines
+from lanewise.sources.files import assembled
 from lanewise.sources.store import TableStore
 
 
@@ -13,6 +14,9 @@ class ReadingFileLoad(IncrementalJob):
 
     table = "lines"
 
+    def commit(self, batch: DataFrame) -> None:
+        super().commit(assembled(batch))
+
     def update(self, store: TableStore, batch: DataFrame) -> None:
         if "loaded_files" in store:
             batch = batch.join(store.read("loaded_files"), "file_id", "left_anti")

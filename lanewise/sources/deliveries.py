@@ -2,7 +2,8 @@
 
 A delivery is a row with a ``file_id`` and the file's whole text in ``content``. Each file brings
 its own header, so columns are matched by name, file by file. A file too large for one row comes
-in parts, which each repeat the header and count the data ``lines_before`` them.
+in parts, which each repeat the header and count the data ``lines_before`` them; for a whole file
+that is null or absent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,14 +32,14 @@ def _blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Parsing a line costs far more than shuffling it, so one huge file is not left to one task.
     """
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    lines_before = "lines_before" if "lines_before" in files.columns else "0 as lines_before"
+    lines_before = "nvl(lines_before, 0)" if "lines_before" in files.columns else "0"
     return (
         files.withColumn("lines", _evaluated_once(lines))
         .withColumn("skipped", F.expr(f"explode(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}))"))
         .selectExpr(
             "file_id",
             *keep,
-            lines_before,
+            f"{lines_before} as lines_before",
             "skipped",
             "nullif(lines[0], '') as header_line",
             f"slice(lines, skipped + 1, {_LINES_PER_BLOCK}) as block",
@@ -80,6 +81,23 @@ def _text_columns(
     )
 
 
+def content_digests(files: DataFrame) -> DataFrame:
+    """Each file once, with a ``digest`` in place of its content.
+
+    That of a file in parts is over its numbered lines, so it does not depend on where it was cut.
+    """
+    file = ["file_id", "file_name", "received_at"]
+    in_parts = F.expr("lines_before is not null" if "lines_before" in files.columns else "false")
+    whole = files.where(~in_parts).select(*file, F.sha2("content", 256).alias("digest"))
+    cut = (
+        _lines(_blocks(files.where(in_parts), file[1:]))
+        .where("not is_header")
+        .groupBy(*file)
+        .agg(F.hex(F.bit_xor(F.xxhash64("header_line", "line_no", "line"))))
+    )
+    return whole.distinct().union(cut)
+
+
 def parse_undeclared_lines(files: DataFrame) -> DataFrame:
     """Every data line of files with any columns: ``file_id``, ``line_no`` and its ``cells``.
 

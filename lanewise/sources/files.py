@@ -21,6 +21,9 @@ from lanewise.schema import (
     ddl,
 )
 
+WHOLE_BYTES = 64 * 2**20
+LINES_PER_PART = 10_000
+
 _FILE_COLUMNS = (
     "xxhash64(_metadata.file_path, _metadata.file_modification_time) as file_id",
     "_metadata.file_path as file_name",
@@ -38,8 +41,9 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     headers = (
         spark.read.text(path, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0 and trim(value) != ''")
-        .groupBy("_metadata.file_path")
-        .agg(F.first("value"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "row"))
     )
     groups = defaultdict(list)
     for file, header in headers.collect():
@@ -109,17 +113,16 @@ def deliveries_from(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
 
 def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Lines of Spark's text source as numbered parts of their files; see ``sources.deliveries``.
+    """Single lines as numbered parts of their files; see ``sources.deliveries``.
 
     A task reads its split of a file in order, so row ids order the lines within a split.
     """
     part = ["file_id", "split", "chunk"]
     parts = (
-        lines.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start as split", "value")
-        .withColumn("row", F.monotonically_increasing_id())
+        lines.withColumn("row", F.monotonically_increasing_id())
         .withColumn("chunk", F.expr(f"row div {lines_per_part}"))
         .groupBy(*part, "file_name", "received_at")
-        .agg(F.expr("sort_array(collect_list(struct(row, value))).value as lines"))
+        .agg(F.expr("sort_array(collect_list(struct(row, content))).content as lines"))
     )
     in_file = Window.partitionBy("file_id").orderBy("split", "chunk")
     places = parts.selectExpr(*part, "size(lines) as n", "lines[0] as first_line").select(
@@ -137,16 +140,38 @@ def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     )
 
 
-def read_deliveries(
-    spark: SparkSession, path: str, whole_bytes: int = 64 * 2**20, lines_per_part: int = 10_000
+def pieces_from(
+    reader: DataFrameReader | DataStreamReader, path: str, whole_bytes: int = WHOLE_BYTES
 ) -> DataFrame:
-    """The CSV files at ``path`` (see ``deliveries_from``), ready for ``sources.deliveries``.
+    """Like ``deliveries_from``, but a raw file over ``whole_bytes`` is read by many tasks.
 
-    A raw file larger than ``whole_bytes`` is read by many tasks and comes in parts.
+    It comes as one row per line, with the ``split`` that the line is from. See ``assembled``.
     """
     if _is_table(path):
-        return deliveries_from(spark.read, path)
+        return deliveries_from(reader, path)
     is_large = F.col("_metadata.file_size") > whole_bytes
-    whole = deliveries_from(spark.read, path).where(~is_large).withColumn("lines_before", F.lit(0))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return whole.unionByName(_parts(lines, lines_per_part))
+    whole = deliveries_from(reader, path).where(~is_large).select(*DELIVERY_FIELDS)
+    lines = (
+        reader.text(path, wholetext=False, lineSep="\n", recursiveFileLookup=True)
+        .where(is_large)
+        .selectExpr(*_FILE_COLUMNS, "value as content", "_metadata.file_block_start as split")
+    )
+    return whole.unionByName(lines, allowMissingColumns=True)
+
+
+def assembled(pieces: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """A batch of ``pieces_from`` with the lines of its large files gathered into parts."""
+    if "split" not in pieces.columns:
+        return pieces
+    whole = pieces.where("split is null").drop("split").withColumn("lines_before", F.lit(None))
+    return whole.unionByName(_parts(pieces.where("split is not null"), lines_per_part))
+
+
+def read_deliveries(
+    spark: SparkSession,
+    path: str,
+    whole_bytes: int = WHOLE_BYTES,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
+    """The CSV files at ``path`` (see ``pieces_from``), ready for ``sources.deliveries``."""
+    return assembled(pieces_from(spark.read, path, whole_bytes), lines_per_part)

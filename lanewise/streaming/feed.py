@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from lanewise.functions.times import hour_date, week_start
 from lanewise.jobs.incremental import IncrementalJob
 from lanewise.schema import FEED_FIELDS, ddl
-from lanewise.sources.files import deliveries_from
+from lanewise.sources.files import WHOLE_BYTES, pieces_from
 
 FILES_PER_BATCH = 1000
 # Spark skips a file that is older than the newest by more than an age, so no file can reach this.
@@ -41,10 +41,13 @@ def stream_readings(
 
 
 def stream_deliveries(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    whole_bytes: int = WHOLE_BYTES,
 ) -> DataFrame:
-    """The files that land in ``folder``; see ``sources.files.read_deliveries``."""
-    return deliveries_from(_reader(spark, files_per_batch), folder)
+    """The files that land in ``folder``, of any size; see ``sources.files.pieces_from``."""
+    return pieces_from(_reader(spark, files_per_batch), folder, whole_bytes)
 
 
 def follow(

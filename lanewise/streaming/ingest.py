@@ -7,16 +7,20 @@ from lanewise.jobs.incremental import first_arrivals
 from lanewise.jobs.ingest import ReadingFileLoad
 from lanewise.operators.grouping import sum_by
 from lanewise.operators.joins import absent_from
+from lanewise.sources.deliveries import content_digests
 from lanewise.sources.store import TableStore
 
 
+def _by_name(entries: DataFrame) -> DataFrame:
+    return sum_by(entries, "file_name")
+
+
 class FileIngest(ReadingFileLoad):
     """Loads each pair of file name and content once, however often it is delivered."""
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
         new = first_arrivals(store, "delivered_files", batch, "file_id")
-        fingerprints = new.withColumn("digest", F.sha2("content", 256)).drop("content")
-        deliveries = store.append("deliveries", fingerprints.distinct())
+        deliveries = store.append("deliveries", content_digests(new))
 
         unseen = deliveries.groupBy("file_name", "digest").agg(F.min("file_id").alias("file_id"))
         if "contents" in store:
@@ -35,7 +39,7 @@ class FileIngest(ReadingFileLoad):
             .join(line_counts, "file_id", "left")
             .fillna(0, ["n_loaded", "n_accepted", "n_rejected"])
         )
-        store.append("load_log", entries)
+        store.accumulate("load_log", entries.drop("file_id"), _by_name)
 
     def result(self) -> DataFrame:
-        return sum_by(self.store().read("load_log").drop("file_id"), "file_name")
+        return _by_name(self.store().read("load_log"))

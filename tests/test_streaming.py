@@ -134,6 +134,23 @@ def test_raw_files_are_loaded_once_as_they_land_whatever_their_age(spark, root,
     assert rows_of(job.quarantine(), "line") == [("n/a",)]
 
 
+def test_a_large_raw_file_streams_in_parts_and_is_known_however_it_is_cut(
+    spark, root, tmp_path, set_conf
+):
+    landing, job = tmp_path / "landing", FileIngest(spark, root)
+    landing.mkdir()
+    (landing / "large.csv").write_text("\n".join(["lane-count", *map(str, range(2, 900)), "n/a"]))
+    (landing / "small.csv").write_text("lane-count\n2\n")
+    for year, split_bytes in [(2022, 500), (2023, 1100)]:
+        _backdate(landing / "large.csv", year)
+        set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+        stream = stream_deliveries(spark, str(landing), whole_bytes=100)
+        follow(job, stream, name=f"feed_{year}").awaitTermination()
+    log = rows_of(job.result().drop("file_name", "total_count"))
+    assert log == [(1, 1, 1, 0), (2, 1, 898, 1)]
+    assert rows_of(job.readings(), "line_no", "lane_count") == [(n, n) for n in [2, *range(2, 900)]]
+
+
 def test_readings_are_counted_once_whatever_the_age_of_their_file(spark, root, tmp_path):
     landing, job = tmp_path / "landing", DeviceHealth(spark, root)
     landing.mkdir()
