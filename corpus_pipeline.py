@@ -13,7 +13,8 @@ from lanewise.sources.filesystem import Folder
 from lanewise.sources.workspace import scratch_dir
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MIN_LANGUAGE_SCORE = 0.4
+# Guessing both the family and the language scores 0.25. Short and bilingual texts score above this.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
