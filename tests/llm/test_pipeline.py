@@ -20,6 +20,7 @@ def test_each_stages_decisions_take_effect_and_a_rerun_resumes(
     a, b, c, d, e = (" ".join(draw.choices(english, k=150)) for _ in range(5))
     passage = f"{a}\n{b}\n{c}"
     planted = {-6: "12 34", -5: passage, -4: passage, -3: f"{passage}\n{d}", -2: e, -1: f"{e} the"}
+    planted[-7] = "Это совсем другой язык, которого модель никогда не видела."
     rows = [(i, text, None, "planted", len(text)) for i, text in planted.items()]
     hot = sample.withColumn("source", F.expr("if(doc_id % 3 = 0, 'hot', source)"))
     docs = hot.unionByName(small_table(spark, rows, DOCUMENTS))
