@@ -25,9 +25,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them on shared storage, cutting their lineage."""
+    """Compute ``rows`` now and keep them on shared storage, cutting their lineage.
+
+    The shuffles that this took are released at once. Spark would leave them on the executors' disks
+    until some later garbage collection, so that those of a job's steps would pile up.
+    """
     _checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
+    own_query = rows.select("*")
+    stored = own_query.checkpoint()
+    own_query._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @contextmanager
