@@ -25,10 +25,9 @@ from lanewise.llm.columns import carried, named, restored, utf8
 from lanewise.llm.prefix_tree import similar_sets
 from lanewise.llm.tasks import by_slices
 from lanewise.operators.components import component_roots
-from lanewise.operators.joins import join_groups
+from lanewise.operators.joins import broadcast_if_small, join_groups
 from lanewise.sources.workspace import checkpoint
 
-_BROADCAST_ROWS = 1_000_000
 # The screen reads a tenth of the needed overlap beyond the prefix, and asks for as many hits.
 _SCREEN_DIVISOR = 10
 # In a block's weight a set counts for its tokens and this many more, which bounds the rows too.
@@ -62,11 +61,6 @@ def _of_shingles(describe: Callable[[np.ndarray], tuple], n: int, returns: str)
     return function(F.col("text"))
 
 
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """For rows of a few numbers. Larger tables are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows.hint("merge")
-
-
 def _documents(texts: DataFrame, n: int) -> DataFrame:
     """Each ``doc_id`` with the ``size`` and the digest (``high``, ``low``) of its set."""
     summary = _of_shingles(lambda s: (len(s), *_digest(s)), n, "size long, high long, low long")
@@ -115,7 +109,7 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, n: int, threshold: Fraction
     A token is an n-gram's hash with the magnitude of its frequency in the highest bits.
     """
     whole = _of_shingles(lambda s: (_digest(s)[0], s), n, "high long, shingles array<long>")
-    wanted = _broadcast_if_small(sets.selectExpr("set_id as doc_id", "high"))
+    wanted = broadcast_if_small(sets.selectExpr("set_id as doc_id", "high"))
     postings = checkpoint(
         texts.join(wanted, "doc_id")
         .distinct()
@@ -269,4 +263,4 @@ def drop_near_duplicates(
     components = jaccard_components(docs, id_col=id_col, text_col=text_col, **options)
     surplus = checkpoint(components.where("component_id != doc_id").select("doc_id"))
     rows = carried(docs, doc_id=named(id_col))
-    return restored(rows.join(_broadcast_if_small(surplus), "doc_id", "anti"))
+    return restored(rows.join(broadcast_if_small(surplus), "doc_id", "anti"))

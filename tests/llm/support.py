@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "ONE",
     " two  words ",
     "Élan élan ÉLAN İ ß",
-    "no break spaces\u0085here\x1c\x1f",
-    "漢字 かな 😀 é \x00 �",
+    "no\xa0break\u2003spaces\u0085here\x1c\x1f",
+    "漢字 かな 😀 e\u0301 \x00 \ufffd",
     "x" * 70_000,
 ]
 

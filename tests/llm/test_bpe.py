@@ -37,7 +37,8 @@ def test_merges_go_by_rank_then_from_the_left_and_stale_ones_are_skipped():
 
 def test_awkward_texts_get_the_librarys_ids_and_decode_to_themselves(spark, library, vocabulary):
     draw = random.Random(0)
-    bits = [*"aeT1٣ \n\t\r\x1c\x85\xa0'.é漢😀́", "'s", "'LL", "  ", "<|endoftext|>", "<|", "the"]
+    bits = [*"aeT1\u0663 \n\t\r\x1c\x85\xa0'.é漢😀\u0301", "'s", "'LL", "  ", "the"]
+    bits += ["<|endoftext|>", "<|"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(2000))]
     coded = bpe.decode(bpe.encode(with_clashes(documents(spark, texts)), vocabulary), vocabulary)
     assert rows_of(coded, "doc_id", "token_ids", "decoded") == [

@@ -60,3 +60,8 @@ def test_joining_the_lexicon_gives_what_broadcasting_it_does(spark, texts, lexic
     values = [value for _, value in prints]
     assert values[:33] == values[33:] and values[0] == values[1]
     assert_keeps_clashes(joined, [])
+
+
+def test_no_documents_give_no_lexicon_and_no_fingerprints(spark):
+    lexicon = build_lexicon(documents(spark, []))
+    assert lexicon.collect() == add_fingerprints(documents(spark, []), lexicon).collect() == []

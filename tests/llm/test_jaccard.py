@@ -81,7 +81,7 @@ def test_ties_link_whichever_shingles_differ(spark):
 
 
 def test_one_document_of_each_group_stays_also_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("lanewise.operators.joins.BROADCAST_BYTES", 0)
     long_text = " ".join(words(random.Random(0), 100_000))
     staying = [(None, "a b"), (1, "a b"), (1, "a b"), (3, None), (4, None), (5, long_text)]
     rows = [*staying, (2, "A\tB"), (6, f"new {long_text}"), (6, f"new {long_text}")]

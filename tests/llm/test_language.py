@@ -51,7 +51,7 @@ def test_copies_and_partitioning_do_not_change_the_model(spark, model):
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     draw = random.Random(2)
     long_text = _text(draw, "es", 3000) + " " + _text(draw, "sv", 90_000)
-    texts = [long_text, None, "", "12 -- ?́", "ж"]
+    texts = [long_text, None, "", "12 -- ?\u0301", "ж"]
     found = identify_languages(with_clashes(documents(spark, texts)), model)
     assert [lang for _, lang in rows_of(found, "doc_id", "lang_pred")] == ["sv", *["und"] * 3, "zz"]
     assert rows_of(found.where("lang_pred = 'und'"), "score") == [(0,)] * 3

@@ -52,7 +52,7 @@ def test_few_rows_move_when_a_shard_or_more_rows_are_added(spark, slack):
 
 
 def test_a_hot_key_nulls_and_repeated_rows_are_spread_evenly(spark):
-    rows = spark.range(1003).selectExpr("nullif(id div 2, 7) as doc_id", "nullif(id % 3, 0) as host")
+    rows = spark.range(1003).selectExpr("nullif(id div 2, 7) doc_id", "nullif(id % 3, 0) host")
     assigned = assign_shards(with_clashes(rows), 10, key_col="host")
     _assert_even_and_gapless(assigned, 1003, 10)
     assert_keeps_clashes(assigned, ["shard", "slot"])
