@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanewise.llm.columns import named, utf8
-from lanewise.llm.tasks import SLICE_BYTES
+from lanewise.llm.tasks import SLICE_BYTES, by_slices
 from lanewise.operators.joins import join_groups
 from lanewise.sources.workspace import checkpoint
 
@@ -129,7 +129,17 @@ def _record() -> Column:
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    return F.concat(header.cast("binary"), "http_head", stored).cast("string")
+    return F.concat(header.cast("binary"), "http_head", stored)
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """A closed record as a gzip member of its own, but for a last byte that is always zero.
+
+    That byte is the highest of the record's length. An empty member follows one that is so long
+    that it is not zero.
+    """
+    member = gzip.compress(record + _END_OF_RECORD.encode(), compresslevel=6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def write_archives(
@@ -137,7 +147,7 @@ def write_archives(
     path: str,
     min_revisit_bytes: int = 1000,
     archive_bytes: int = 16 * 2**20,
-    compression: str = "none",
+    compress: bool = True,
 ) -> None:
     """Write one record per capture into the new folder ``path``, in files of ``archive_bytes``.
 
@@ -148,7 +158,8 @@ def write_archives(
 
     A null payload is empty, a null page id is left out and ranks lowest, a missing URL is
     ``about:blank``, and white space in a URL is percent-encoded. Repeated rows are one record. No
-    rows give an archive without records. ``compression`` is ``none`` or ``gzip``.
+    rows give an archive without records. With ``compress`` each record is gzipped alone, as is
+    usual for random access. Either way the files bear Spark's names, which end in ``.txt``.
     """
     identified = _identified(captures)
     sized = identified.withColumn("size", F.length("payload"))
@@ -160,9 +171,11 @@ def write_archives(
         identified.repartition(n_archives, "record_id")
         .dropDuplicates(["record_id"])
         .join(revisits.hint("shuffle_hash"), "record_id", "left")
-        .select(_record())
     )
-    records.write.text(path, compression=compression, lineSep=_END_OF_RECORD)
+    # The text writer passes any bytes through, and its line separator completes each record.
+    gzipped = by_slices(lambda each: list(map(_gzip_member, each.to_pylist())), "binary")
+    content, ending = (gzipped(_record()), "\0") if compress else (_record(), _END_OF_RECORD)
+    records.select(content.cast("string")).write.text(path, lineSep=ending)
 
 
 def _read_head(stream: BinaryIO) -> list[bytes]:

@@ -1,6 +1,7 @@
 """The pages and archives here are made up, and some are deliberately damaged."""
 
 import gzip
+import zlib
 from datetime import UTC, datetime
 from hashlib import sha1
 
@@ -34,7 +35,7 @@ def _foreign_record(kind: str, url: str, payload: bytes, digest: str = "sha1:AAA
 def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
     warc.write_archives(_captures(spark, (7, "http://example.com/a b", "é")), f"{tmp_path}/out")
     (file,) = (tmp_path / "out").glob("part-*")
-    header, block = file.read_bytes().split(b"\r\n\r\n", 1)
+    header, block = gzip.decompress(file.read_bytes()).split(b"\r\n\r\n", 1)
     version, *lines = header.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
     assert version == "WARC/1.1"
@@ -51,12 +52,12 @@ def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
     assert block.endswith("Content-Length: 2\r\n\r\né\r\n\r\n".encode())
 
 
-@pytest.mark.parametrize("compression", ["none", "gzip"])
-def test_payloads_are_stored_once_and_all_come_back(spark, tmp_path, compression):
+@pytest.mark.parametrize("compress", [False, True])
+def test_payloads_are_stored_once_and_all_come_back(spark, tmp_path, compress):
     bodies = [LARGE, "small", None, "x" * 3_000_000]
     pages = [(i, f"http://example.com/{i}", bodies[i % 4]) for i in range(12)]
     captures = _captures(spark, *pages, *pages[:2], (None, None, LARGE))
-    warc.write_archives(captures, f"{tmp_path}/out", archive_bytes=2**21, compression=compression)
+    warc.write_archives(captures, f"{tmp_path}/out", archive_bytes=2**21, compress=compress)
     records = warc.read_archives(spark, f"{tmp_path}/out")
 
     stored = {row.page_id: row for row in records.collect()}
@@ -72,6 +73,19 @@ def test_payloads_are_stored_once_and_all_come_back(spark, tmp_path, compression
     ]
 
 
+def test_each_record_can_be_unpacked_alone_however_long_it_is(spark, tmp_path):
+    pages = [(1, "a:1", "short"), (2, "a:2", "x" * 2**24), (3, "a:3", "")]
+    warc.write_archives(_captures(spark, *pages), f"{tmp_path}/out", archive_bytes=2**30)
+    (file,) = (tmp_path / "out").glob("part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert [(m[:8], m[-4:]) for m in members if m] == [(b"WARC/1.1", b"\r\n\r\n")] * 3
+
+
 def test_another_tools_archive_of_binary_payloads_is_deduplicated(spark, tmp_path):
     records = [
         _foreign_record("response", "a:1", BINARY),
