@@ -12,19 +12,21 @@ SGD. Replicas of a bounded size each see their own documents, and Spark averages
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.columns import named, utf8
 from lanewise.llm.log_bilinear import N_SYMBOLS, LogBilinear, contexts_of
 from lanewise.llm.tasks import SLICE_BYTES, by_slices, slices
+from lanewise.operators.grouping import top_ranked
 from lanewise.operators.joins import join_groups
 from lanewise.sources.workspace import checkpoint, working_tables
 
@@ -35,8 +37,8 @@ _CHUNK_BYTES = 12 * SLICE_BYTES
 _FAN_IN = 64
 _CHUNK = """chunk long, doc_ids array<long>, training array<boolean>, lengths array<long>,
     codes binary, words array<string>, counts array<int>"""
-_CODED = """doc_id long, training boolean, n_tokens long, n_known long, base_score double,
-    sharing_score double, symbols binary"""
+_CODED = """doc_id long, repeat long, training boolean, n_tokens long, n_known long,
+    base_score double, sharing_score double, symbols binary"""
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,18 @@ class Training:
     replica_tokens: int = 2_000_000
 
 
-def _dictionary_coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The tokens of all the texts, and how many each has."""
+def _tokens(texts: pa.Array) -> pa.Array:
     valid = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(valid))
     ended = pc.if_else(pc.equal(trimmed, ""), _END, pc.binary_join_element_wise(trimmed, _END, " "))
-    tokens = pc.ascii_split_whitespace(ended)
-    return tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy().astype(np.int64)
+    return pc.ascii_split_whitespace(ended)
+
+
+def _dictionary_coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The tokens of all the texts, and how many each has."""
+    tokens = pa.chunked_array(map(_tokens, slices(texts)))
+    lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+    return pc.list_flatten(tokens).dictionary_encode().combine_chunks(), lengths
 
 
 def _one_list(values) -> pa.Array:
@@ -91,14 +98,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(counts: DataFrame) -> DataFrame:
     """Each training ``word`` with its ``count`` and ``symbol``."""
+    # A histogram of the counts' magnitudes spares the ranking all words that are far too rare.
+    magnitudes = sorted(counts.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True)
+    at_least = zip(magnitudes, accumulate(n_words for _, n_words in magnitudes))
+    lowest = next((bits for (bits, _), n_words in at_least if n_words >= _OWN_SYMBOLS), 0)
     order = [F.desc("count"), F.col("word")]
-    own = (
-        counts.orderBy(*order)
-        .limit(_OWN_SYMBOLS)
-        .select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("own"))
-    )
-    return counts.join(F.broadcast(own), "word", "left").selectExpr(
-        "word", "count", f"nvl(own, {_SHARED_SYMBOL}) as symbol"
+    frequent = top_ranked(counts.where(F.log2("count") >= lowest), order, _OWN_SYMBOLS)
+    return counts.join(F.broadcast(frequent.drop("count")), "word", "left").selectExpr(
+        "word", "count", f"nvl(rank - 1, {_SHARED_SYMBOL}) as symbol"
     )
 
 
@@ -126,13 +133,13 @@ def _totals(vocabulary: DataFrame) -> _Totals:
 
 
 def _looked_up(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The chunks with the corpus count and symbol of each entry of their dictionaries."""
-    entries = chunks.selectExpr("chunk", "posexplode(words) as (code, word)")
-    entry = f"struct(code, nvl(symbol, {_SHARED_SYMBOL}) as symbol, nvl(count, 0) as count)"
+    """The chunks with the ``places`` in their dictionaries, and each one's count and symbol."""
+    entries = chunks.selectExpr("chunk", "posexplode(words) as (place, word)")
+    packed = f"nvl(count, 0) * {N_SYMBOLS} + nvl(symbol, {_SHARED_SYMBOL})"
     found = (
         join_groups(entries, vocabulary.hint("shuffle_hash"), ["word"], "left")
         .groupBy("chunk")
-        .agg(F.expr(f"collect_list({entry}) as entries"))
+        .agg(F.collect_list("place").alias("places"), F.expr(f"collect_list({packed}) as entries"))
     )
     return chunks.drop("words", "counts").join(found.hint("merge"), "chunk")
 
@@ -144,8 +151,8 @@ def _coded(batches: Iterator[pa.RecordBatch], totals: _Totals) -> Iterator[pa.Re
         starts = np.cumsum(lengths) - lengths
         planes = pa.decompress(chunk["codes"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
         codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-        entries = chunk["entries"].flatten().sort(by="code")
-        symbol, count = (entries.field(name).to_numpy() for name in ("symbol", "count"))
+        places, entries = (chunk[name].flatten().to_numpy() for name in ("places", "entries"))
+        count, symbol = np.divmod(entries[places.argsort()], N_SYMBOLS)
         own_mass = np.where(count > 0, count, totals.unseen[symbol])
         per_word = {
             "n_known": (count > 0).astype(np.int64),
@@ -153,9 +160,11 @@ def _coded(batches: Iterator[pa.RecordBatch], totals: _Totals) -> Iterator[pa.Re
             "sharing_score": np.log10(own_mass / totals.masses[symbol]),
         }
         symbols = symbol.astype("<u2").take(codes)
+        ids = chunk["doc_ids"].flatten().to_pandas(integer_object_nulls=True)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_ids"].flatten(),
+                "repeat": ids.groupby(ids, dropna=False).cumcount().to_numpy(),
                 "training": chunk["training"].flatten(),
                 "n_tokens": lengths,
                 **{name: np.add.reduceat(v.take(codes), starts) for name, v in per_word.items()},
@@ -164,6 +173,24 @@ def _coded(batches: Iterator[pa.RecordBatch], totals: _Totals) -> Iterator[pa.Re
         )
 
 
+def _as_symbols(
+    texts: DataFrame, stored: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, _Totals]:
+    """Count the training words, and store every document as symbols."""
+    with working_tables(texts.sparkSession) as stored_meanwhile:
+        chunks = stored_meanwhile(texts.mapInArrow(_chunks, _CHUNK))
+        counts = checkpoint(
+            chunks.selectExpr("inline(arrays_zip(words, counts)) as (word, count)")
+            .where("count > 0")
+            .groupBy("word")
+            .agg(F.sum("count").alias("count"))
+        )
+        vocabulary = _vocabulary(counts)
+        totals = _totals(vocabulary)
+        coded = _looked_up(chunks, vocabulary).mapInArrow(lambda rows: _coded(rows, totals), _CODED)
+        return stored(coded), totals
+
+
 def _examples(documents: list[bytes], context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols of all the documents, their contexts, and where each document starts."""
     symbols = np.frombuffer(b"".join(documents), "<u2")
@@ -187,10 +214,11 @@ def _averaged(replicas: pa.Table) -> pa.Table:
 def _trained(coded: DataFrame, totals: _Totals, plan: Training) -> np.ndarray:
     network = partial(LogBilinear, totals.masses, plan.context, plan.dimensions)
     n_replicas = math.ceil(totals.n_tokens / plan.stages / plan.replica_tokens) or 1
+    # Rows that share an id are numbered, so that they too are dealt to different replicas.
     dealt = coded.where("training").select(
         "symbols",
-        F.pmod(F.hash("doc_id"), F.lit(plan.stages)).alias("stage"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_replicas)).alias("replica"),
+        F.pmod(F.hash("doc_id", "repeat"), F.lit(plan.stages)).alias("stage"),
+        F.pmod(F.xxhash64("doc_id", "repeat"), F.lit(n_replicas)).alias("replica"),
     )
     returns = "replica long, weight long, parameters binary"
 
@@ -244,18 +272,7 @@ def score_documents(
         utf8(text_col).alias("text"),
     )
     with working_tables(docs.sparkSession) as stored:
-        chunks = stored(texts.mapInArrow(_chunks, _CHUNK))
-        counts = checkpoint(
-            chunks.selectExpr("inline(arrays_zip(words, counts)) as (word, count)")
-            .where("count > 0")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"))
-        )
-        vocabulary = _vocabulary(counts)
-        totals = _totals(vocabulary)
-        coded = stored(
-            _looked_up(chunks, vocabulary).mapInArrow(lambda rows: _coded(rows, totals), _CODED)
-        )
+        coded, totals = _as_symbols(texts, stored)
         parameters = _trained(coded, totals, plan)
 
         def network_scores(documents: pa.Array) -> np.ndarray:
