@@ -83,7 +83,7 @@ class _Signer:
 
 
 def _by_broadcast(lexicon: DataFrame, signer: _Signer):
-    """A column function from text to fingerprint."""
+    """A column function from an array of texts to an array of their fingerprints."""
     shared = lexicon.sparkSession.sparkContext.broadcast(
         np.sort(lexicon.select("term").toArrow()["term"].to_numpy())
     )
@@ -93,7 +93,7 @@ def _by_broadcast(lexicon: DataFrame, signer: _Signer):
         nearest = known.take(known.searchsorted(terms), mode="clip") if len(known) else ~terms
         return signer.sign(terms[nearest == terms], xxhash.xxh3_64_hexdigest(terms))
 
-    return by_slices(lambda texts: list(map(sign, texts.to_pylist())), "string")
+    return by_slices(lambda rows: [[*map(sign, row)] for row in rows.to_pylist()], "array<string>")
 
 
 def _by_join(rows: DataFrame, text: Column, name: str, lexicon: DataFrame, signer: _Signer):
@@ -142,8 +142,10 @@ def add_fingerprints(
     columns, signer = columns or {"fingerprint": "text"}, _Signer(shares, min_terms, seed)
     rows = carried(docs, **{name: utf8(source) for name, source in columns.items()})
     if lexicon.count() <= broadcast_terms:
-        sign = _by_broadcast(lexicon, signer)
-        rows = rows.withColumns({name: sign(named(name)) for name in columns})
+        # One call serves all columns, as each call would take a Python worker of its own.
+        signed = _by_broadcast(lexicon, signer)(F.array(*map(named, columns)))
+        each = (F.col("signed")[place].alias(name) for place, name in enumerate(columns))
+        rows = rows.select("row", signed.alias("signed")).select("row", *each)
     else:
         for name in columns:
             rows = _by_join(rows, named(name), "signed", lexicon, signer)
