@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -30,6 +31,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _END_OF_FIRST_PLANE, _END_OF_LETTERS = 0x10000, 0x40000
 _CACHED_PIECES = 400_000
 _LONGEST_CACHED_PIECE = 64
+_WINDOW = 2**16
+_END_OF_WORD = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -106,6 +109,18 @@ def _split_pattern(end: int) -> str:
     )
 
 
+def _windows(text: str) -> Iterator[str]:
+    """A text in stretches of about ``_WINDOW`` characters, cut where no piece can span the cut.
+
+    Listing all the pieces of a long text at once would take thirty times its size.
+    """
+    start = 0
+    while cut := _END_OF_WORD.search(text, start + _WINDOW):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge neighbours, the lowest rank and then the leftmost first, until none can be merged."""
     symbols = [_GONE, *symbols, _GONE]
@@ -159,10 +174,13 @@ class _Codec:
         longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def _encode_plain(self, text: str) -> bytes:
+    def _encode_window(self, text: str) -> bytes:
         pieces = self._complete if self._beyond_first_plane.search(text) else self._common
         return b"".join(map(self._packed.__getitem__, pieces.findall(text)))
 
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self._encode_window, _windows(text)))
+
     def _encode_text(self, text: bytes) -> bytes:
         parts = self._around_specials.split(text.decode(errors="replace"))
         return b"".join(self._specials.get(part) or self._encode_plain(part) for part in parts)

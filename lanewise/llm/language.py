@@ -7,7 +7,7 @@ weights on what separates them. Each machine is fitted in a task of its own.
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.columns import carried, named, restored, utf8
-from lanewise.llm.tasks import by_slices, once_per_worker
+from lanewise.llm.tasks import by_slices, once_per_worker, release_memory, slices
 from lanewise.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -68,25 +68,23 @@ def _features(text: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
     kind = kinds.take(points)
     if kind.max() < _LETTER:
-        return np.empty(0, np.int32), np.empty(0, np.float32)
+        return np.empty(0, np.uint16), np.empty(0, np.float32)
     in_word = kind > 0
     spaced = np.where(in_word, points, np.uint32(32))[in_word | np.append(True, in_word[:-1])]
-    hashes, rolling = [], np.zeros(len(spaced) + 1, np.uint32)
+    counts, rolling = np.zeros(_N_FEATURES, np.int64), np.zeros(len(spaced) + 1, np.uint32)
     for start in range(_LONGEST_NGRAM):
         rolling = (rolling[:-1] + spaced[start:]) * np.uint32(0x9E3779B1)
-        hashes.append(rolling >> (32 - _FEATURE_BITS))
-    ngrams = np.concatenate(hashes)
-    counts = np.bincount(ngrams)
+        np.add.at(counts, rolling >> (32 - _FEATURE_BITS), 1)
     indices = np.flatnonzero(counts > 0)
-    return indices.astype(np.int32), np.sqrt(counts[indices] / len(ngrams), dtype=np.float32)
+    found = counts[indices]
+    return indices.astype(np.uint16), np.sqrt(found / found.sum(), dtype=np.float32)
 
 
-def _fit_machine(examples: pa.Table, cost: float, epochs: int) -> pa.Table:
+def _fit_machine(
+    signs: np.ndarray, features: Sequence[tuple[np.ndarray, np.ndarray]], cost: float, epochs: int
+) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
-    signs = examples["sign"].to_numpy()
-    indices = [row.values.to_numpy() for row in examples["indices"]]
-    values = [row.values.to_numpy() for row in examples["values"]]
+    indices, values = zip(*features)
     # Both sides weigh the same in total, however many examples each has.
     side_share = np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
     ridge = side_share / cost
@@ -99,7 +97,28 @@ def _fit_machine(examples: pa.Table, cost: float, epochs: int) -> pa.Table:
             if step:
                 duals[i] += step
                 weights[indices[i]] += step * signs[i] * values[i]
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32)]})
+    return weights.astype(np.float32)
+
+
+def _machines(examples: DataFrame, cost: float, epochs: int) -> DataFrame:
+    """Each ``machine`` with the ``weights`` fitted to its texts.
+
+    Features are several times the size of their text, so they are made after the shuffle.
+    """
+    kinds = examples.sparkSession.sparkContext.broadcast(_character_kinds())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        rows = (row for batch in batches for piece in slices(batch) for row in piece.to_pylist())
+        described = (
+            (row["machine"], row["draw"], row["sign"], _features(row["text"], kinds.value))
+            for row in rows
+        )
+        machine, _, signs, features = zip(*sorted(described, key=lambda example: example[:3]))
+        weights = _fit_machine(np.array(signs), features, cost, epochs)
+        yield pa.record_batch({"machine": pa.array(machine[:1], pa.int32()), "weights": [weights]})
+
+    return examples.groupBy("machine").applyInArrow(fit, "machine int, weights array<float>")
 
 
 def _contests(languages: list[list[str]]) -> list[tuple[list[str], list[str]]]:
@@ -109,22 +128,16 @@ def _contests(languages: list[list[str]]) -> list[tuple[list[str], list[str]]]:
 
 
 def _sample(labelled: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
-    """A little over ``size`` distinct texts of each language, chosen by hash, as features."""
+    """A little over ``size`` distinct texts of each language, chosen by hash."""
     spark = labelled.sparkSession
     rates = small_table(
         spark, [(lang, 1.2 * size / n) for lang, n in counts.items()], "lang string, rate double"
     )
-    kinds = spark.sparkContext.broadcast(_character_kinds())
-    features = by_slices(
-        lambda texts: [_features(text, kinds.value) for text in texts.to_pylist()],
-        "indices array<int>, values array<float>",
-    )
     return (
         labelled.join(F.broadcast(rates), "lang")
         .where(F.shiftrightunsigned("draw", 1) < F.col("rate") * 2.0**63)
+        .drop("rate")
         .distinct()
-        .select("lang", "draw", features("text").alias("features"))
-        .select("lang", "draw", "features.*")
     )
 
 
@@ -172,18 +185,13 @@ def fit_language_model(
     place = F.row_number().over(
         Window.partitionBy("machine", "sign").orderBy(F.xxhash64("draw"), "lang")
     )
-    machines = (
+    examples = (
         _sample(labelled, counts, examples_per_side)
         .join(F.broadcast(entries), "lang")
         .withColumn("place", place)
         .where(F.col("place") <= examples_per_side)
-        .groupBy("machine")
-        .applyInArrow(
-            lambda examples: _fit_machine(examples, cost, epochs),
-            "machine int, weights array<float>",
-        )
-        .toArrow()
     )
+    machines = _machines(examples, cost, epochs).toArrow()
     weights = np.zeros((_N_FEATURES, len(contests)), np.float32)
     for machine, fitted in zip(machines["machine"].to_pylist(), machines["weights"]):
         weights[:, machine] = fitted.values.to_numpy()

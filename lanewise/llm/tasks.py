@@ -13,6 +13,28 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 Built = TypeVar("Built")
 
 SLICE_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python two megabytes at a time, unless it has a size of its own.
+
+    A batch is copied several times on its way, all outside the heap, where executors have the
+    least room.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Give this worker's freed memory back to the system.
+
+    Spark reuses its Python workers, so what their allocators keep from one job counts against the
+    executor in all later ones. Arrow's own allocator keeps the most, and is replaced.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
 
 
 def slices(batch: Batch, max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
@@ -33,9 +55,11 @@ def by_slices(
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for piece in slices(batch):
                 yield pa.array(function(piece), arrow_type)
+        release_memory()
 
     # Without this mark, Catalyst repeats the call in every filter that uses its result.
     return F.arrow_udf(apply, spark_type).asNondeterministic()

@@ -48,6 +48,15 @@ def test_awkward_texts_get_the_librarys_ids_and_decode_to_themselves(spark, libr
     assert_keeps_clashes(coded, [])
 
 
+def test_long_texts_are_cut_into_windows_without_changing_a_token(spark, library, vocabulary):
+    draw = random.Random(2)
+    bits = [*"a1. \n\t\xa0\x1c😀", "'s", "   ", "\n\n", "the"]
+    texts = ["".join(draw.choices(bits, k=400_000)), " " * 70_000 + "a  b", "a" * 65_537 + " "]
+    found = rows_of(bpe.encode(documents(spark, texts), vocabulary), "doc_id", "token_ids")
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [i for i, ids in found if ids != expected[i].ids] == []
+
+
 def test_every_code_point_is_split_as_the_library_splits_it(spark, library, vocabulary):
     """A contraction stays whole after a letter or digit, and comes apart after a symbol."""
     characters = [chr(n) for n in range(0x40000) if not 0xD800 <= n < 0xE000]
