@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a balanced mixture, in five restartable stages.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
-``documents``.
+``documents``. The stages that run Python ask the session for small Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import bpe, jaccard, language, line_dedup, mixing
 from lanewise.llm.queries import load
+from lanewise.llm.tasks import use_small_batches
 from lanewise.sources.filesystem import Folder
 from lanewise.sources.workspace import scratch_dir
 
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts go if they are null, have no letter or resemble no language that ``lang`` names anywhere
     in ``docs``. Unlabelled documents are judged like the others.
     """
+    use_small_batches(spark)
     identified = language.identify_languages(docs, language.fit_language_model(docs))
     return (
         identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -46,6 +48,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words are in no group."""
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -60,6 +63,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again. Null has no tokens."""
+    use_small_batches(spark)
     return bpe.round_trip(docs, bpe.load_vocabulary()).selectExpr(
         "doc_id",
         "lang",
