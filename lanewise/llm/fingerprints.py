@@ -4,7 +4,8 @@ The lexicon is the terms whose inverse document frequency lies in a band, which
 words and misspellings. A signature is the hash of a document's sorted distinct lexicon terms. As
 one changed term would break it, further signatures are taken over random subsets of the lexicon;
 an edit spoils only those that hold the term. The subsets get thinner step by step, so that some
-survive in long documents, which have more edits.
+survive in long documents, which have more edits. The thinnest hold a term or two of a document.
+Their signatures are too weak to prove a near copy, but how many agree tells how much is shared.
 """
 
 import math
@@ -22,9 +23,12 @@ from lanewise.llm.tasks import SLICE_BYTES, by_slices, slices
 from lanewise.operators.joins import join_groups
 from lanewise.sources.workspace import checkpoint
 
-# The share of the lexicon behind each signature: all of it, then ever thinner subsets.
-SUBSET_SHARES = (1.0, *(share for share in (0.67, 0.33, 0.16, 0.08, 0.04, 0.02) for _ in range(4)))
+# The share of the lexicon behind each signature: all of it, then subsets that halve step by step.
+SUBSETS_PER_STEP = 4
+SUBSET_SHARES = (1.0, *(2 / 3 / 2**step for step in range(12) for _ in range(SUBSETS_PER_STEP)))
 
+_STRONG_DIGITS, _WEAK_DIGITS = 16, 6
+_LEAST_STRONG_COVER = 0.01
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -73,13 +77,18 @@ class _Signer:
         self._min_terms = min_terms
 
     def sign(self, kept: np.ndarray, all_terms_digest: str) -> str:
-        if len(kept) < self._min_terms:
-            return all_terms_digest + "-" * (len(self._limits) - 1)
         in_subset = kept.view(np.uint64) * self._multipliers <= self._limits
-        return "-".join(
-            xxhash.xxh3_64_hexdigest(subset, seed=number) if len(subset) >= self._min_terms else ""
-            for number, subset in enumerate(map(kept.compress, in_subset))
-        )
+        subsets = np.broadcast_to(kept, in_subset.shape)[in_subset].tobytes()
+        strong_from = max(self._min_terms, _LEAST_STRONG_COVER * len(kept))
+        signatures, end = [""] * len(in_subset), 0
+        for number, size in enumerate(in_subset.sum(axis=1).tolist()):
+            if size:
+                start, end = end, end + size * kept.itemsize
+                digest = xxhash.xxh3_64_hexdigest(subsets[start:end], number)
+                signatures[number] = digest if size >= strong_from else digest[:_WEAK_DIGITS]
+        if len(kept) < self._min_terms:
+            signatures[0] = all_terms_digest
+        return "-".join(signatures)
 
 
 def _by_broadcast(lexicon: DataFrame, signer: _Signer):
@@ -133,9 +142,10 @@ def add_fingerprints(
 
     ``columns`` maps other names of new columns to the texts that they are made from; new columns
     replace any of the same name. Case, punctuation and the order and repetition of words do not
-    matter, and equal texts get equal fingerprints. A signature over fewer than ``min_terms`` terms
-    would match by chance and is left empty. A text with too few lexicon terms even for the first
-    is signed by all its terms instead. Null is the empty text, and no rows give no rows.
+    matter, and equal texts get equal fingerprints. A signature over fewer than ``min_terms`` terms,
+    or under a hundredth of the text's lexicon terms, may match by chance: it is weak, and has 6
+    digits in place of 16. One over no terms is empty. A text with too few lexicon terms even for
+    the first is signed there by all its terms. Null is the empty text, and no rows give no rows.
 
     A lexicon of up to ``broadcast_terms`` is broadcast and a larger one is joined, to equal effect.
     """
@@ -154,11 +164,26 @@ def add_fingerprints(
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of the signatures in either fingerprint on which both agree, from 0 to 1.
+    """The share of the strong signatures in either fingerprint on which both agree, from 0 to 1.
 
     By I-Match, documents are near copies if it is above 0. It is null if a fingerprint is.
     """
-    signatures = F.split(one, "-"), F.split(other, "-")
-    compared = F.zip_with(*signatures, lambda a, b: F.when(F.concat(a, b) != "", a == b))
-    agreements = F.array_compact(compared)
+
+    def agreement(a: Column, b: Column) -> Column:
+        return F.when(F.greatest(F.length(a), F.length(b)) == _STRONG_DIGITS, a == b)
+
+    agreements = F.array_compact(F.zip_with(F.split(one, "-"), F.split(other, "-"), agreement))
     return F.try_divide(F.array_size(F.array_remove(agreements, False)), F.array_size(agreements))
+
+
+def resemblance(one: Column, other: Column, subsets_per_step: int = SUBSETS_PER_STEP) -> Column:
+    """A rough estimate, from 0 to 1, of the Jaccard similarity ``J`` of two texts' lexicon terms.
+
+    Unlike ``likeness``, it grades texts that share only a part. A subset that holds ``k`` terms of
+    either text agrees with probability ``J ** k``. Over shares that halve, that adds up to
+    ``-log2(1 - J)`` agreements for each subset of a step, however long the texts are. Equal
+    fingerprints give 1, and a null one gives null.
+    """
+    agreeing = F.zip_with(F.split(one, "-"), F.split(other, "-"), lambda a, b: (a == b) & (a != ""))
+    steps = F.array_size(F.array_remove(agreeing, False)) / subsets_per_step
+    return F.when(one == other, 1.0).otherwise(1 - F.pow(0.5, steps))

@@ -1,11 +1,12 @@
 import math
 import random
 from collections import Counter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm.fingerprints import add_fingerprints, build_lexicon, likeness
+from lanewise.llm.fingerprints import add_fingerprints, build_lexicon, likeness, resemblance
 from tests.llm.support import ODD_TEXTS, assert_keeps_clashes, documents, with_clashes, words
 from tests.support import rows_of
 
@@ -21,11 +22,12 @@ def lexicon(spark, texts):
     return build_lexicon(documents(spark, texts).repartition(3))
 
 
-def _likenesses(spark, lexicon, texts, others) -> list[float]:
+def _likenesses(spark, lexicon, texts, others, measure=likeness) -> list[float]:
     second = documents(spark, others).selectExpr("doc_id", "text as other")
     pairs = documents(spark, texts).join(second, "doc_id")
     signed = add_fingerprints(pairs, lexicon, {"a": "text", "b": "other"})
-    return [value for (value,) in signed.select(likeness(F.col("a"), F.col("b"))).collect()]
+    measured = signed.select("doc_id", measure(F.col("a"), F.col("b")).alias("value"))
+    return [value for _, value in rows_of(measured)]
 
 
 def test_the_lexicon_is_the_band_of_exact_document_frequencies(texts, lexicon):
@@ -50,6 +52,20 @@ def test_unrelated_texts_share_no_signature_even_with_few_lexicon_terms(spark, t
     assert set(_likenesses(spark, lexicon, mixed, mixed[1:] + mixed[:1])) == {0}
 
 
+def test_resemblance_estimates_the_shared_terms_of_short_and_long_texts(spark):
+    cases = [(size, share) for size in (40, 600) for share in (0, 0.2, 0.5, 0.8, 1)]
+    texts, others = [], []
+    for pair, (size, share) in enumerate(cases * 60):
+        terms, own = [f"t{pair}x{i}" for i in range(size)], round(size * (1 - share) / 2)
+        texts.append(" ".join(terms[own:]))
+        others.append(" ".join(terms[: size - own]))
+    lexicon = build_lexicon(documents(spark, (texts + others) * 2))
+    values = _likenesses(spark, lexicon, texts, others, resemblance)
+    for case, (_, share) in enumerate(cases):
+        tolerance = 0.08 if 0 < share < 1 else 0
+        assert mean(values[case :: len(cases)]) == pytest.approx(share, abs=tolerance)
+
+
 @pytest.mark.parametrize("condition", ["true", "false"])
 def test_joining_the_lexicon_gives_what_broadcasting_it_does(spark, texts, lexicon, condition):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, *texts[:20], " ".join(texts * 3)] * 2))
