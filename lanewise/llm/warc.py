@@ -10,6 +10,8 @@ import io
 import math
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lanewise.llm.columns import named, utf8
 from lanewise.llm.tasks import SLICE_BYTES, by_slices
 from lanewise.operators.joins import join_groups
-from lanewise.sources.workspace import checkpoint
+from lanewise.sources.workspace import checkpoint, working_tables
 
 # The standard's name for a revisit whose payload has the digest of an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -200,9 +202,26 @@ def _fields_of(lines: list[bytes]) -> dict[str, str]:
     }
 
 
-def _parse_archive(path: str, content: pa.Buffer) -> Iterator[dict]:
+class _Rejoined(io.RawIOBase):
+    """A file as one stream again, from the ``parts`` between its ``_END_OF_RECORD`` sequences."""
+
+    def __init__(self, parts: Iterator[pa.Buffer]) -> None:
+        self._parts = parts
+        self._current = pa.BufferReader(next(parts))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        if self._current.tell() == self._current.size():
+            if (part := next(self._parts, None)) is not None:
+                self._current = pa.BufferReader(_END_OF_RECORD.encode() + part.to_pybytes())
+        return self._current.readinto(target)
+
+
+def _parse_archive(path: str, parts: Iterator[pa.Buffer]) -> Iterator[dict]:
     """Step from record to record by their declared lengths; a payload may hold any bytes."""
-    stream = io.BufferedReader(pa.BufferReader(content))
+    stream = io.BufferedReader(_Rejoined(parts))
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.open(stream)
     while version := stream.readline():
@@ -228,14 +247,14 @@ def _parse_archive(path: str, content: pa.Buffer) -> Iterator[dict]:
 
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _parse_archive(path, content.as_buffer()):
-                records.append(record)
-                size += len(record["payload"]) + 500
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, _RECORD)
-                    records, size = [], 0
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, parts in groupby(rows, itemgetter(0)):
+        for record in _parse_archive(path, (part.as_buffer() for _, part in parts)):
+            records.append(record)
+            size += len(record["payload"]) + 500
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(records, _RECORD)
+                records, size = [], 0
     yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
@@ -244,10 +263,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     The columns are ``archive``, ``page_id``, ``record_type``, ``record_id``, ``url``,
     ``captured_at``, ``digest``, ``refers_to``, ``http_head`` and ``payload``. Missing fields are
-    null. The format cannot be split, so a task holds a whole file, which must be under 2 GB.
+    null. The format cannot be split, so a file is read by one task. Those named ``*.gz``, as crawls
+    are, stream through it and may have any size. Others are held whole and must be under 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_parse_archives, from_arrow_schema(_RECORD))
+    is_streamed = F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.format("binaryFile").load(path).where(~is_streamed)
+    # The text reader unpacks these files, never splits them, and passes any bytes through in order.
+    streamed = spark.read.text(path, lineSep=_END_OF_RECORD).where(is_streamed)
+    parts = whole.select("path", "content").union(
+        streamed.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B'))", "binary(value)")
+    )
+    return parts.mapInArrow(_parse_archives, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -276,5 +302,8 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, **option
     """
     records = read_archives(spark, source).where("record_type in ('response', 'revisit')")
     dangling = F.raise_error(F.concat_ws(" ", F.lit("No response for revisit"), "record_id"))
-    captures = resolve_revisits(records).withColumn("payload", F.coalesce("payload", dangling))
-    write_archives(captures, target, **options)
+    # Resolving and writing scan the records several times, so the archives are parsed only once.
+    with working_tables(spark) as stored:
+        resolved = resolve_revisits(stored(records))
+        captures = resolved.withColumn("payload", F.coalesce("payload", dangling))
+        write_archives(captures, target, **options)

@@ -1,6 +1,7 @@
 """The pages and archives here are made up, and some are deliberately damaged."""
 
 import gzip
+import random
 import zlib
 from datetime import UTC, datetime
 from hashlib import sha1
@@ -101,6 +102,37 @@ def test_another_tools_archive_of_binary_payloads_is_deduplicated(spark, tmp_pat
     ]
 
 
+def test_streamed_archives_read_like_those_held_whole(spark, tmp_path, set_conf):
+    draw = random.Random(0)
+    payloads = [bytes(draw.choices(b"\r\r\n\n\xff", k=n)) for n in [*range(40), 300_000]]
+    payloads += [BINARY, b"\r\n\r\n"]
+    records = [_foreign_record("response", f"a:{i:02}", body) for i, body in enumerate(payloads)]
+    archives = {
+        "by record+.warc.gz": b"".join(map(gzip.compress, records)),
+        "in-one.warc.gz": gzip.compress(b"".join(records)),
+        "plain.warc": b"".join(records),
+    }
+    for name, content in (archives | {"empty.warc.gz": gzip.compress(b"")}).items():
+        (tmp_path / name).write_bytes(content)
+    set_conf("spark.sql.files.openCostInBytes", 1)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert rows_of(warc.read_archives(spark, str(tmp_path)), "archive", "url", "payload") == [
+        (f"file:{tmp_path}/{name}", f"a:{i:02}", body)
+        for name in archives
+        for i, body in enumerate(payloads)
+    ]
+
+
+def test_a_gzipped_crawl_is_never_held_whole_and_must_not_be_cut_short(spark, tmp_path, set_conf):
+    content = gzip.compress(_foreign_record("response", "a:1", BINARY)) * 50
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    (tmp_path / "cut.warc.gz").write_bytes(content[:-99])
+    set_conf("spark.sql.sources.binaryFile.maxLength", 100)
+    assert warc.read_archives(spark, f"{tmp_path}/crawl.warc.gz").count() == 50
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_archives(spark, f"{tmp_path}/cut.warc.gz").count()
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
