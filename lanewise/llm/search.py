@@ -3,20 +3,22 @@
 Queries are hashed into blocks and candidates into shards of a bounded size. Each block meets each
 shard in one task, which multiplies them tile by tile and keeps ``k`` candidates per query by
 partial selection. These short lists are then merged in a tree, so no query's scores are ever
-gathered in one place and no pair of vectors is ever a row.
+gathered in one place and no pair of vectors is ever a row. Only a few blocks are searched in one
+pass, so the shuffle on disk stays a fixed multiple of the candidates however many queries come.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lanewise.llm.columns import named
+from lanewise.sources.workspace import checkpoint
 
 _TILE_SCORES = 2**21
 _LARGEST_SCORE = 2**63 - 1
@@ -89,13 +91,17 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, width: int) -> pa.
     )
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
-    """The vectors hashed into ``n_own`` parts, each sent to every part of the other side."""
+def _part(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_parts))
+
+
+def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, others: range):
+    """The vectors hashed into ``n_own`` parts, each sent to the ``others`` of the other side."""
     return (
         vectors.groupBy("id")
         .agg(F.min("vector").alias("vector"))
-        .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
-        .withColumn(other, F.expr(f"explode(sequence(0L, {n_other - 1}))"))
+        .withColumn(own, _part(n_own))
+        .withColumn(other, F.expr(f"explode(sequence({others[0]}L, {others[-1]}))"))
         .groupBy("block", "shard")
     )
 
@@ -120,6 +126,7 @@ def top_k_search(
     exclude_self: bool = True,
     block_values: int = 2**21,
     fan_in: int = 64,
+    blocks_per_pass: int = 4,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -129,10 +136,11 @@ def top_k_search(
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Rows that
     share an id count once, with the smallest of their vectors. Other columns are ignored, and an
-    empty side gives no rows. A block or shard holds about ``block_values`` components.
+    empty side gives no rows. A block or shard holds about ``block_values`` components, and a pass
+    shuffles about ``2 * blocks_per_pass + 1`` times the candidates. Neither affects the result.
     """
-    if k < 1 or fan_in < 2:
-        raise ValueError("k must be at least 1, and fan_in at least 2.")
+    if min(k, blocks_per_pass) < 1 or fan_in < 2:
+        raise ValueError("k and blocks_per_pass must be at least 1, and fan_in at least 2.")
     kinds = [side.schema[vector_col].dataType.elementType for side in (queries, candidates)]
     element = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = (
@@ -146,18 +154,26 @@ def top_k_search(
     n_blocks, n_shards = (max(1, math.ceil(shape.n * width / block_values)) for shape in shapes)
 
     search = partial(_search_shard, k=k + exclude_self, width=width)
-    lists = (
-        _dealt(queries, "block", n_blocks, "shard", n_shards)
-        .cogroup(_dealt(candidates, "shard", n_shards, "block", n_blocks))
-        .applyInArrow(
-            lambda block, shard: search(block, shard),
-            f"query_id bigint, shard bigint, ids array<bigint>, scores array<{element}>",
-        )
-    )
     hits = "zip_with(scores, ids, (score, id) -> named_struct('loss', -score, 'id', id))"
     if exclude_self:
         hits = f"filter({hits}, hit -> hit.id != query_id)"
-    best = _merged(lists.selectExpr("query_id", "shard", f"{hits} as hits"), n_shards, k, fan_in)
+
+    def best_of(blocks: range) -> DataFrame:
+        chosen = queries.where(_part(n_blocks).between(blocks[0], blocks[-1]))
+        lists = (
+            _dealt(chosen, "block", n_blocks, "shard", range(n_shards))
+            .cogroup(_dealt(candidates, "shard", n_shards, "block", blocks))
+            .applyInArrow(
+                lambda block, shard: search(block, shard),
+                f"query_id bigint, shard bigint, ids array<bigint>, scores array<{element}>",
+            )
+        )
+        lists = lists.selectExpr("query_id", "shard", f"{hits} as hits")
+        return _merged(lists, n_shards, k, fan_in)
+
+    starts = range(0, n_blocks, blocks_per_pass)
+    *earlier, last = (range(start, min(start + blocks_per_pass, n_blocks)) for start in starts)
+    best = reduce(DataFrame.union, map(checkpoint, map(best_of, earlier)), best_of(last))
     return best.selectExpr("query_id", "posexplode(hits) as (place, hit)").selectExpr(
         "query_id", "place + 1 as rank", "hit.id as vec_id", "-hit.loss as score"
     )

@@ -26,6 +26,13 @@ def test_many_tiles_and_merge_levels_agree_with_brute_force_despite_ties(spark,
     assert rows_of(found) == list(_brute_force(rows[::5], rows, 7))
 
 
+def test_several_passes_answer_every_query_once(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-2, 3, (50, 4)).tolist()))
+    vectors = _vectors(spark, rows)
+    found = top_k_search(vectors, vectors, k=3, block_values=40, blocks_per_pass=2)
+    assert rows_of(found) == list(_brute_force(rows, rows, 3))
+
+
 def test_large_integers_are_exact_and_then_saturate(spark):
     big = 2**30
     rows = [(1, [big, 1]), (2, [big, 0]), (3, [big, 1]), (4, [2**62, 0]), (5, [-(2**62), 0])]
