@@ -18,7 +18,7 @@ class CorrectedReadings(IncrementalJob):
     """Upserts readings by measurement. A batch writes only its own versions.
 
     Taking the latest version gives the same answer in any order and however often a row is seen.
-    Superseded versions are left out on reading, and for good when their day's pieces are merged.
+    Superseded versions are left out on reading, and for good when their week's pieces are merged.
     """
 
     table = "readings"
@@ -27,9 +27,10 @@ class CorrectedReadings(IncrementalJob):
         new = first_arrivals(store, "applied_readings", batch, "reading_id")
         unidentified = F.expr(" or ".join(f"{name} is null" for name in MEASUREMENT_KEY))
         store.accumulate("unidentified", new.where(unidentified), lambda rows: rows.distinct())
-        # Unit clocks can show any year, so the days of all years share 366 partitions.
-        day = F.expr("month(cst_time) * 100 + day(cst_time)")
-        store.accumulate(self.table, new.where(~unidentified), latest_versions, day)
+        # Each task writes a file into each partition, so days would mean many small files.
+        # Unit clocks can show any year, and the weeks of all years share 53 partitions.
+        week = F.expr("weekofyear(date(cst_time))")
+        store.accumulate(self.table, new.where(~unidentified), latest_versions, week)
 
     def result(self) -> DataFrame:
         return latest_versions(super().result())
