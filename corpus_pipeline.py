@@ -4,12 +4,16 @@ Each stage takes the documents that the one before it kept. All but the last ret
 ``documents``. The stages that run Python ask the session for small Arrow batches.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import bpe, jaccard, language, line_dedup, mixing
 from lanewise.llm.queries import load
 from lanewise.llm.tasks import use_small_batches
+from lanewise.session import get_session
 from lanewise.sources.filesystem import Folder
 from lanewise.sources.workspace import scratch_dir
 
@@ -94,3 +98,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.table(name, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets a table per stage")
+    options, spark = parser.parse_args(arguments), get_session()
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{options.output}/{name}').count()} documents")
+
+
+if __name__ == "__main__":
+    main()

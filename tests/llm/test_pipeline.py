@@ -11,7 +11,7 @@ from tests.support import rows_of
 
 
 def test_each_stages_decisions_take_effect_and_a_rerun_resumes(
-    spark, sample_dir, tmp_path, monkeypatch
+    spark, sample_dir, tmp_path, monkeypatch, capsys
 ):
     sample = queries.load(spark, sample_dir, "documents")
     english = " ".join(row.text for row in sample.where("lang = 'en'").take(20)).split()
@@ -45,6 +45,8 @@ def test_each_stages_decisions_take_effect_and_a_rerun_resumes(
 
     monkeypatch.setattr(pipeline, "STAGES", [(name, None) for name, _ in pipeline.STAGES])
     assert pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == tokens.count()
+    pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert f"jaccard_join: {distinct.count()} documents" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("name", "stage"), pipeline.STAGES)
