@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.columns import named, utf8
 from lanewise.llm.log_bilinear import N_SYMBOLS, LogBilinear, contexts_of
-from lanewise.llm.tasks import SLICE_BYTES, by_slices, slices
+from lanewise.llm.tasks import (
+    SLICE_BYTES,
+    by_slices,
+    regrouped,
+    release_memory,
+    slices,
+    small_batches,
+)
 from lanewise.operators.grouping import top_ranked
 from lanewise.operators.joins import join_groups
 from lanewise.sources.workspace import checkpoint, working_tables
@@ -76,7 +83,8 @@ def _one_list(values) -> pa.Array:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (piece for batch in batches for piece in slices(batch, _CHUNK_BYTES)):
+    for docs in regrouped(batches, _CHUNK_BYTES):
+        release_memory()
         tokens, lengths = _dictionary_coded(docs["text"])
         codes = tokens.indices.to_numpy()
         learned = np.repeat(docs["training"].to_numpy(zero_copy_only=False), lengths)
@@ -147,6 +155,7 @@ def _looked_up(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _coded(batches: Iterator[pa.RecordBatch], totals: _Totals) -> Iterator[pa.RecordBatch]:
     """Each document as symbols, with all that the counts alone say about it."""
     for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        release_memory()
         lengths = chunk["lengths"].flatten().to_numpy()
         starts = np.cumsum(lengths) - lengths
         planes = pa.decompress(chunk["codes"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
@@ -218,7 +227,7 @@ def _trained(coded: DataFrame, totals: _Totals, plan: Training) -> np.ndarray:
     dealt = coded.where("training").select(
         "symbols",
         F.pmod(F.hash("doc_id", "repeat"), F.lit(plan.stages)).alias("stage"),
-        F.pmod(F.xxhash64("doc_id", "repeat"), F.lit(n_replicas)).alias("replica"),
+        F.pmod(F.xxhash64("doc_id", "repeat"), F.lit(n_replicas)).cast("int").alias("replica"),
     )
     returns = "replica long, weight long, parameters binary"
 
@@ -231,6 +240,8 @@ def _trained(coded: DataFrame, totals: _Totals, plan: Training) -> np.ndarray:
             return _replica(number, len(symbols), model.parameters)
 
         own = dealt.where(F.col("stage") == stage).drop("stage")
+        # A task for each replica: hashing would queue several in one task and leave others idle.
+        own = own.repartitionById(n_replicas, "replica")
         replicas, left = own.groupBy("replica").applyInArrow(train, returns), n_replicas
         while left > 1:
             replicas = replicas.groupBy("replica").applyInArrow(_averaged, returns)
@@ -271,7 +282,7 @@ def score_documents(
         (F.lit(True) if training is None else F.coalesce(training, F.lit(False))).alias("training"),
         utf8(text_col).alias("text"),
     )
-    with working_tables(docs.sparkSession) as stored:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession) as stored:
         coded, totals = _as_symbols(texts, stored)
         parameters = _trained(coded, totals, plan)
 

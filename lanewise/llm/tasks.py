@@ -1,6 +1,7 @@
 """Running Python inside Spark tasks with a small, steady memory footprint."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """``use_small_batches`` for the jobs that run inside the block, and for no later ones."""
+    was_unset = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def release_memory() -> None:
     """Give this worker's freed memory back to the system.
 
@@ -47,6 +60,19 @@ def slices(batch: Batch, max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
         yield batch
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``max_bytes``, however large or small they arrive."""
+    held, size = [], 0
+    for piece in (piece for batch in batches for piece in slices(batch, max_bytes)):
+        if held and size + piece.nbytes > max_bytes:
+            full, held, size = pa.concat_batches(held), [], 0
+            yield full
+        held.append(piece)
+        size += piece.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def by_slices(
     function: Callable[[pa.Array], pa.Array | list], returns: str
 ) -> Callable[[Column], Column]:

@@ -1,6 +1,7 @@
 import pyarrow as pa
+import pytest
 
-from lanewise.llm.tasks import SLICE_BYTES, slices, use_small_batches
+from lanewise.llm.tasks import SLICE_BYTES, regrouped, slices, small_batches, use_small_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -12,6 +13,27 @@ def test_slices_keep_every_row_and_give_a_large_one_its_own():
     assert all(piece.nbytes <= 100 or len(piece) == 1 for piece in pieces)
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 500])
+def test_regrouping_keeps_every_row_and_fills_its_batches(rows_per_batch):
+    rows = pa.table({"text": [f"{i:06d}" for i in range(200)] + ["b" * 1000, "c"]})
+    batches = list(regrouped(rows.to_batches(rows_per_batch), 500))
+    assert pa.Table.from_batches(batches) == rows
+    assert all(batch.nbytes <= 500 or len(batch) == 1 for batch in batches)
+    assert len(batches) <= 9
+    assert list(regrouped([], 500)) == []
+
+
+@pytest.mark.parametrize("own", [None, "12345"])
+def test_a_block_of_small_batches_leaves_the_session_as_it_was(spark, own):
+    session = spark.newSession()
+    if own:
+        session.conf.set(SETTING, own)
+    with pytest.raises(KeyError), small_batches(session):
+        assert session.conf.get(SETTING) == (own or str(2 * SLICE_BYTES))
+        raise KeyError
+    assert session.conf.get(SETTING, None) == own
+
+
 def test_small_batches_yield_to_the_sessions_own_size(spark):
     unset, chosen = spark.newSession(), spark.newSession()
     chosen.conf.set(SETTING, "12345")
