@@ -6,7 +6,8 @@ the earliest deadline. After any number of slots, every source is then less than
 share. Sorting by deadline alone would not do: it lets a heavy source run ahead.
 
 With whole-number weights the schedule repeats after as many slots as the weights add up to. So one
-period is worked out, and every block finds its slot from its number by a join and arithmetic. Only
+period is worked out, and every block finds its slot from its number by a join and arithmetic. As a
+period can be as long as the corpus, it is cut into segments that are scheduled side by side. Only
 built-in Spark functions are used.
 """
 
@@ -14,93 +15,172 @@ import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from numbers import Rational
+from types import EllipsisType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.columns import carried, named, restored
 from lanewise.llm.ranking import with_shuffled_rank
+from lanewise.operators.joins import broadcast_if_small
+from lanewise.sources.workspace import checkpoint
 
-MAX_PERIOD = 10_000
+MAX_FLOAT_PARTS = 10_000
+SEGMENT_SLOTS = 1024
 
+Source = str | None | EllipsisType
+
+# An event either releases a block or, if it has none, gives a slot to the most urgent one waiting.
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
-        sequence(0, period - 1),
-        named_struct('served', transform(weights, w -> 0L), 'turns', cast(array() as array<int>)),
-        (state, now) -> transform(
-            array(array_min(transform(weights, (w, i) -> named_struct(
-                'unreleased', state.served[i] * period div w > now,
-                'deadline', ((state.served[i] + 1) * period + w - 1) div w,
-                'stream', i
-            ))).stream),
-            chosen -> named_struct(
-                'served', transform(state.served, (n, i) -> n + int(i = chosen)),
-                'turns', concat(state.turns, array(chosen))
-            )
-        )[0],
-        state -> state.turns
+        events,
+        named_struct('waiting', waiting, 'served', cast(array() as array<bigint>)),
+        (state, event) -> if(
+            event.block is not null,
+            named_struct(
+                'waiting', concat(state.waiting, array(event.block)), 'served', state.served
+            ),
+            transform(array(array_min(state.waiting)), chosen -> named_struct(
+                'waiting', array_remove(state.waiting, chosen),
+                'served', if(event.now < start, state.served, concat(state.served, array(chosen)))
+            ))[0]
+        ),
+        state -> state.served
     )
 """
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, source_col: str = "source", resolution: int = 4096
-) -> dict[str | None, int]:
-    """Target weights that rein in large sources and never ask a small one for more than it has.
-
-    With ``m`` the size of the median document's source, a source of ``n`` documents is weighted
-    ``min(n, m * (n / m) ** exponent)``, rounded down to about one part in ``resolution`` of the
-    total. Sources too small for one part are pooled with the null source under the key ``None``,
-    so there are at most ``resolution`` weights however many sources there are.
+    docs: DataFrame,
+    exponent: float = 0.5,
+    source_col: str = "source",
+    resolution: int = 4096,
+    block_rows: int = 1,
+) -> dict[Source, Fraction]:
+    """Target weights that rein in large sources and keep all others whole.
+
+    With ``m`` the size of the median document's source, a source of ``n`` documents is allowed
+    ``min(n, m * (n / m) ** exponent)`` of them, in whole blocks of the mixture's ``block_rows``.
+    Its weight is exactly that allowance, counted in parts of about ``1 / resolution`` of the total.
+    Sources of under one part that are allowed all they have are pooled with the null source under
+    the key ``None``. If that is oversized, they go under ``...``, so as not to share its loss.
     """
     sizes = docs.groupBy(named(source_col).cast("string").alias("source")).count()
     median = sizes.selectExpr("percentile(count, 0.5, count)").scalar()
-    allowance = F.least("count", F.round(median * (F.col("count") / median) ** exponent))
-    allowed = sizes.select("source", allowance.alias("allowance"))
-    part = allowed.agg(F.ceil(F.sum("allowance") / resolution)).first()[0] or 1
-    weights = (
-        allowed.groupBy(F.when(F.col("allowance") >= part, F.col("source")))
-        .agg(F.floor(F.sum("allowance") / part).alias("weight"))
-        .where("weight > 0")
-    )
-    return dict(weights.collect()) or {None: 1}
+    tempered = F.greatest(F.round(median * (F.col("count") / median) ** exponent), F.lit(1))
+    allowed = sizes.withColumn("allowance", F.least("count", tempered).cast("bigint"))
+    oversized = F.col("allowance") < F.col("count")
+    part, null_is_oversized = allowed.agg(
+        F.ceil(F.sum("allowance") / resolution), F.bool_or(oversized & F.isnull("source"))
+    ).first()
+    if part is None:
+        return {None: Fraction(1)}
+    pooled = ~oversized & (F.isnull("source") | (F.col("allowance") < part))
+    allowances = allowed.groupBy(pooled, F.when(~pooled, F.col("source"))).agg(F.sum("allowance"))
+    pool = ... if null_is_oversized else None
+    return {
+        pool if is_pool else source: Fraction(_ceil_div(allowance, block_rows) * block_rows, part)
+        for is_pool, source, allowance in allowances.collect()
+    }
+
+
+def _ceil_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
+
 
+def _scaled(value: str, times: str, over: str, up: bool = False) -> str:
+    """SQL for ``value * times / over``, rounded down or up. The product may exceed 64 bits."""
+    rounding = f" + {over} - 1" if up else ""
+    return f"((cast({value} as decimal(19)) * {times}{rounding}) div {over})"
 
-def _whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+
+def _numbers(values: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
+def _whole_weights(weights: Mapping[Source, float | Fraction]) -> dict[Source, int]:
     """The positive weights as the smallest whole numbers in their ratio, ordered by source."""
     if any(weight < 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must not be negative, and one must be positive.")
-    sources = sorted(filter(weights.get, weights), key=lambda source: (source is None, source))
-    ratios = [Fraction(weights[source]).limit_denominator(MAX_PERIOD**2) for source in sources]
-    shares = [ratio / sum(ratios) for ratio in ratios] if all(ratios) else []
+    sources = sorted(filter(weights.get, weights), key=lambda s: (not isinstance(s, str), str(s)))
+    exact = all(isinstance(weights[source], Rational) for source in sources)
+    ratios = [Fraction(weights[source]) for source in sources]
+    if not exact:
+        ratios = [ratio.limit_denominator(MAX_FLOAT_PARTS**2) for ratio in ratios]
+    total = sum(ratios)
+    shares = [ratio / total for ratio in ratios] if all(ratios) else []
     period = math.lcm(*(share.denominator for share in shares))
-    if not shares or period > MAX_PERIOD:
-        raise ValueError(f"Round the weights to at most {MAX_PERIOD} parts in all.")
+    if not exact and (not shares or period > MAX_FLOAT_PARTS):
+        raise ValueError(
+            f"Give integers or fractions, or round the weights to {MAX_FLOAT_PARTS} parts in all."
+        )
     return {source: int(share * period) for source, share in zip(sources, shares)}
 
 
-def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """The ``offset`` in the period at which each ``stream`` takes its ``turn``-th slot."""
+def _one_period(spark: SparkSession, weights: list[int], last_blocks: list[int]) -> DataFrame:
+    """The ``offset`` in the period at which each ``stream`` takes its ``turn``-th slot.
+
+    The schedule reaches at least as far as each stream's entry in ``last_blocks``.
+
+    How many blocks wait at any time follows from the weights, but which ones depends on the past.
+    So a segment is run up to from an earlier slot, guessing that the least urgent blocks wait
+    there. Once those are all due, the guess has left no trace. The run-up need not span the
+    lightest stream's window: a block that is due after all others does wait, as guessed.
+    """
+    period, n_streams = sum(weights), len(weights)
+    run_up = _ceil_div(period, sorted(weights)[:2][-1]) + 1
+    length = max(SEGMENT_SLOTS, run_up)
+    last_due = max(_ceil_div((n + 1) * period, w) for n, w in zip(last_blocks, weights))
+    n_slots = min(period, last_due)
+    n_tasks = min(_ceil_div(n_slots, length), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def released_before(slot: str) -> str:
+        return _scaled(slot, "w", "period", up=True)
+
+    def urgency(block: str) -> str:
+        return f"{_scaled(f'{block} + 1', 'period', 'w', up=True)} * {n_streams} + i"
+
+    latest = f"transform(weights, (w, i) -> {urgency(released_before('origin') + ' - 1')})"
+    n_waiting = f"aggregate(weights, -origin, (n, w) -> n + {released_before('origin')})"
+    releases = f"""flatten(transform(weights, (w, i) -> transform(
+        sequence({released_before("origin")}, {released_before("stop")}),
+        j -> struct({_scaled("j", "period", "w")} as now, 0 as step, {urgency("j")} as block)
+    )))"""
+    slots = """transform(
+        sequence(origin, stop - 1), t -> struct(t as now, 1 as step, bigint(null) as block)
+    )"""
+    turn = _scaled(f"block div {n_streams}", "weight", "period") + " - 1"
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(weights).alias("weights"), F.lit(sum(weights)).alias("period"))
-        .selectExpr(f"posexplode({_EARLIEST_DEADLINE_FIRST}) as (offset, stream)")
-        .selectExpr("*", "row_number() over (partition by stream order by offset) - 1 as turn")
+        spark.range(0, n_slots, length, n_tasks)
+        .selectExpr(
+            f"greatest(id - {run_up}, 0) as origin",
+            "id as start",
+            f"least(id + {length}, {n_slots}) as stop",
+            f"{period}L as period",
+        )
+        .withColumn("weights", _numbers(weights))
+        .withColumn("waiting", F.expr(f"slice(sort_array({latest}, false), 1, int({n_waiting}))"))
+        .withColumn("events", F.expr(f"sort_array(concat({releases}, {slots}))"))
+        .selectExpr("start", "period", f"posexplode({_EARLIEST_DEADLINE_FIRST}) as (place, block)")
+        .withColumn("stream", F.expr(f"int(block % {n_streams})"))
+        .withColumn("weight", F.get(_numbers(weights), "stream"))
+        .selectExpr("stream", f"{turn} as turn", "start + place as offset")
     )
 
 
 def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """Add the ``slot`` of each ``block`` of a ``stream``. ``turns`` has ``period`` rows."""
+    """Add the ``slot`` of each ``block`` of a ``stream``. ``turns`` has up to ``period`` rows."""
     return (
-        blocks.withColumn("turn", F.expr("int(block % weight)"))
-        .join(F.broadcast(turns), ["stream", "turn"], "left")
+        blocks.withColumn("turn", F.expr("block % weight"))
+        .join(turns, ["stream", "turn"], "left")
         .withColumn("slot", F.expr(f"(block div weight) * {period} + offset"))
     )
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[Source, float | Fraction],
     block_rows: int = 1,
     source_col: str = "source",
     id_col: str = "doc_id",
@@ -120,6 +200,9 @@ def mix_sources(
     The key ``None`` weighs the null source and all unnamed ones together. Rows without a positive
     weight are not in the mix and have nulls in the other columns. Equal deadlines go by source
     name. Repeated rows and null ids each get a place of their own, and no rows give no rows.
+
+    The key ``...`` weighs the unnamed sources apart from the null one. Integers and fractions are
+    met exactly. Floats must come to at most ``MAX_FLOAT_PARTS`` parts in all.
     """
     if block_rows < 1:
         raise ValueError("A block must hold at least one row.")
@@ -127,21 +210,22 @@ def mix_sources(
     period, parts = sum(whole.values()), list(whole.values())
     unweighted = len(whole)
     stream_of = dict.fromkeys(weights, unweighted) | {source: i for i, source in enumerate(whole)}
-    pooled = stream_of.pop(None, unweighted)
+    null_stream = stream_of.pop(None, unweighted)
+    unnamed = F.when(F.isnull("source"), null_stream).otherwise(stream_of.pop(..., null_stream))
     one_row = spark.range(1, numPartitions=1)
     listed = F.explode(F.from_json(F.lit(json.dumps(stream_of)), "map<string, int>"))
     rows = (
         carried(docs, source=named(source_col).cast("string"), id=named(id_col))
         .join(F.broadcast(one_row.select(listed.alias("source", "stream"))), "source", "left")
-        .fillna({"stream": pooled})
+        .withColumn("stream", F.coalesce("stream", unnamed))
     )
-    weight = F.get(F.lit(parts), "stream")
-    turns = _one_period(spark, parts)
+    weight = F.get(_numbers(parts), "stream")
+    sizes = dict(rows.groupBy("stream").count().collect())
+    n_blocks = [_ceil_div(sizes.get(stream, 0), block_rows) for stream in range(len(whole))]
+    turns = broadcast_if_small(checkpoint(_one_period(spark, parts, n_blocks)))
 
-    streams = one_row.selectExpr(f"explode(sequence(0, {len(whole) - 1})) as stream")
-    first_missing = streams.join(rows.groupBy("stream").count(), "stream", "left").withColumns(
-        {"weight": weight, "block": F.expr(f"(nvl(count, 0) + {block_rows - 1}) div {block_rows}")}
-    )
+    streams = one_row.select(F.posexplode(_numbers(n_blocks)).alias("stream", "block"))
+    first_missing = streams.withColumn("weight", weight)
     end_of_mix = _with_slots(first_missing, turns, period).agg(F.min("slot")).first()[0]
 
     blocks = with_shuffled_rank(rows, "stream", "id", seed).withColumns(
@@ -150,8 +234,8 @@ def mix_sources(
     added = {
         "target_share": F.col("weight") / period,
         "block": F.col("block"),
-        "release": F.expr(f"block * {period} div weight"),
-        "deadline": F.expr(f"((block + 1) * {period} + weight - 1) div weight"),
+        "release": F.expr(_scaled("block", str(period), "weight")),
+        "deadline": F.expr(_scaled("block + 1", str(period), "weight", up=True)),
         "slot": F.col("slot"),
         "position": F.expr(f"slot * {block_rows} + rank % {block_rows}"),
         "in_mix": F.expr(f"nvl(slot < {end_of_mix}, false)"),

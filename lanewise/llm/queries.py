@@ -48,7 +48,7 @@ FROM scores QUALIFY rank <= 5
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a fair interleaving, in blocks of four, of the tempered sources."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs), block_rows=4)
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs, block_rows=4), block_rows=4)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from statistics import median
 
 import pytest
 
+from lanewise.llm import mixing, queries
 from lanewise.llm.mixing import mix_sources, tempered_weights
-from lanewise.sources.tables import small_table
+from lanewise.sources.tables import small_table, table_path
 from tests.llm.support import assert_keeps_clashes, with_clashes
 from tests.support import rows_of
 
@@ -77,6 +79,37 @@ def test_tempering_reins_in_the_large_source_and_pools_the_tiny_ones(spark):
     assert dict(kept.collect()) == pytest.approx(sizes | {"hot": 200}, abs=1)
 
 
+def _kept(mixed) -> dict:
+    return dict(mixed.where("in_mix").groupBy("source").count().collect())
+
+
+def test_tiny_sources_stay_whole_beside_large_ones(spark, tmp_path):
+    sizes = {"tiny": 3, None: 2, "small": 19, **{f"large{i}": 2000 for i in range(20)}}
+    corpus = _corpus(spark, sizes)
+    assert _kept(mix_sources(corpus, tempered_weights(corpus))) == sizes
+    corpus.write.parquet(table_path(str(tmp_path), "documents"))
+    assert _kept(queries.source_mixture(spark, str(tmp_path))) == sizes
+
+
+@pytest.mark.parametrize("n_null", [1, 900])
+def test_a_period_holds_the_exact_allowance_of_each_of_thousands_of_sources(spark, n_null):
+    sizes = {None: n_null, **{f"s{i}": 1 + i % 7 for i in range(7000)}}
+    corpus = _corpus(spark, sizes)
+    middle = median(size for size in sizes.values() for _ in range(size))
+    allowed = {source: min(n, round(math.sqrt(middle * n))) for source, n in sizes.items()}
+    mixed = mix_sources(corpus, tempered_weights(corpus))
+    assert _kept(mixed.where(f"slot < {sum(allowed.values())}")) == allowed
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_segments_of_a_long_period_join_up_to_one_edf_schedule(spark, monkeypatch, seed):
+    monkeypatch.setattr(mixing, "SEGMENT_SLOTS", 1)
+    draw = random.Random(seed)
+    weights = {"big": 9001, "tiny": 1 + seed, **{f"s{i}": draw.randint(40, 900) for i in range(9)}}
+    mixed = mix_sources(_corpus(spark, weights), weights).where("in_mix")
+    assert rows_of(mixed, "slot", "source") == list(enumerate(_simulated(weights, weights)))
+
+
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": 1, "b": math.pi}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
