@@ -6,15 +6,20 @@ one changed term would break it, further signatures are taken over random subset
 an edit spoils only those that hold the term. The subsets get thinner step by step, so that some
 survive in long documents, which have more edits. The thinnest hold a term or two of a document.
 Their signatures are too weak to prove a near copy, but how many agree tells how much is shared.
+
+A large group of near copies makes its own terms as frequent as stop words. The two are told apart
+by the rest of the corpus, where only stop words are frequent too.
 """
 
 import math
 import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ SUBSET_SHARES = (1.0, *(2 / 3 / 2**step for step in range(12) for _ in range(SUB
 
 _STRONG_DIGITS, _WEAK_DIGITS = 16, 6
 _LEAST_STRONG_COVER = 0.01
+# A text with a larger share of frequent terms may be one of the copies that made them frequent.
+_MOST_FREQUENT_COVER = 2 / 3
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -39,6 +46,17 @@ def _terms(text: bytes) -> np.ndarray:
     return np.sort(hashes.view(np.int64))
 
 
+def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The ``terms`` that the ascending ``known`` holds too."""
+    nearest = known.take(known.searchsorted(terms), mode="clip") if len(known) else ~terms
+    return terms[nearest == terms]
+
+
+def _broadcast_terms(terms: DataFrame) -> Broadcast:
+    ascending = np.sort(terms.select("term").toArrow()["term"].to_numpy())
+    return terms.sparkSession.sparkContext.broadcast(ascending)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch["text"], 16 * SLICE_BYTES):
@@ -47,6 +65,33 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "n_documents": counts})
 
 
+def _stop_words(texts: DataFrame, frequent: DataFrame, min_idf: float) -> DataFrame:
+    """The ``frequent`` terms that are also frequent among the texts not mostly made of them.
+
+    There are at most ``exp(min_idf)`` times as many frequent terms as the average text has terms.
+    """
+    shared = _broadcast_terms(frequent)
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        counts, n_texts = np.zeros(len(known), np.int64), 0
+        for some in (some for batch in batches for some in slices(batch["text"])):
+            for terms in map(_terms, some.to_pylist()):
+                found = _among(terms, known)
+                if len(found) <= _MOST_FREQUENT_COVER * len(terms):
+                    counts[known.searchsorted(found)] += 1
+                    n_texts += 1
+        yield pa.record_batch({"term": known, "df": counts, "n": np.full_like(counts, n_texts)})
+
+    return (
+        texts.mapInArrow(recount, "term long, df long, n long")
+        .groupBy("term")
+        .agg(F.log(F.try_divide(F.sum("n"), F.sum("df"))).alias("idf"))
+        .where(F.col("idf") < min_idf)
+        .select("term")
+    )
+
+
 def build_lexicon(
     docs: DataFrame,
     min_idf: float = math.log(10),
@@ -57,16 +102,25 @@ def build_lexicon(
 
     Every row counts as a document, repeated, null and empty ones too. Terms of a single document
     are left out, as they cannot match anything.
+
+    Terms too frequent for the band are counted again, without the texts that consist of them by
+    over two thirds, and stay unless they are too frequent there as well. So a group of near copies
+    keeps its own terms, however much of the corpus it is.
     """
     texts = docs.select(utf8(text_col).alias("text"))
-    return checkpoint(
+    common = checkpoint(
         texts.mapInArrow(_count_terms, "term long, n_documents long")
         .groupBy("term")
         .agg(F.sum("n_documents").alias("df"))
         .where("df > 1")
         .select("term", F.log(F.lit(docs.count()) / F.col("df")).alias("idf"))
-        .where(F.col("idf").between(min_idf, max_idf))
+        .where(F.col("idf") <= max_idf)
     )
+    frequent = common.where(F.col("idf") < min_idf)
+    if frequent.isEmpty():
+        return common
+    stop_words = checkpoint(_stop_words(texts, frequent, min_idf))
+    return common.join(F.broadcast(stop_words), "term", "anti")
 
 
 class _Signer:
@@ -93,16 +147,17 @@ class _Signer:
 
 def _by_broadcast(lexicon: DataFrame, signer: _Signer):
     """A column function from an array of texts to an array of their fingerprints."""
-    shared = lexicon.sparkSession.sparkContext.broadcast(
-        np.sort(lexicon.select("term").toArrow()["term"].to_numpy())
-    )
+    shared = _broadcast_terms(lexicon)
 
     def sign(text: bytes) -> str:
-        terms, known = _terms(text), shared.value
-        nearest = known.take(known.searchsorted(terms), mode="clip") if len(known) else ~terms
-        return signer.sign(terms[nearest == terms], xxhash.xxh3_64_hexdigest(terms))
+        terms = _terms(text)
+        return signer.sign(_among(terms, shared.value), xxhash.xxh3_64_hexdigest(terms))
+
+    def sign_slice(rows: pa.Array) -> list[list[str]]:
+        sign_once = cache(sign)
+        return [[*map(sign_once, row)] for row in rows.to_pylist()]
 
-    return by_slices(lambda rows: [[*map(sign, row)] for row in rows.to_pylist()], "array<string>")
+    return by_slices(sign_slice, "array<string>")
 
 
 def _by_join(rows: DataFrame, text: Column, name: str, lexicon: DataFrame, signer: _Signer):

@@ -52,6 +52,25 @@ def test_unrelated_texts_share_no_signature_even_with_few_lexicon_terms(spark, t
     assert set(_likenesses(spark, lexicon, mixed, mixed[1:] + mixed[:1])) == {0}
 
 
+@pytest.mark.parametrize("group_sizes", [[100], [200, 200], [1800]])
+def test_near_copies_match_however_much_of_the_corpus_they_are(spark, texts, group_sizes):
+    draw, groups = random.Random(1), []
+    for size in group_sizes:
+        # Made-up near copies: one text with two words changed in each.
+        original = words(draw, 300)
+        edits = [dict(zip(draw.sample(range(300), 2), words(draw, 2, 5000))) for _ in range(size)]
+        groups.append(["the of " + " ".join(map(e.get, range(300), original)) for e in edits])
+    copies = [text for group in groups for text in group]
+    neighbours = [text for group in groups for text in group[1:] + group[:1]]
+    lexicon = build_lexicon(documents(spark, texts + copies).repartition(3))
+    assert min(_likenesses(spark, lexicon, copies, neighbours)) > 0
+    assert mean(_likenesses(spark, lexicon, copies, neighbours, resemblance)) > 0.9
+
+    others = [copies[0].removeprefix("the of "), *texts, *(group[0] for group in groups[1:])]
+    without_stop_words, *unrelated = _likenesses(spark, lexicon, copies[:1] * len(others), others)
+    assert without_stop_words == 1 and set(unrelated) == {0}
+
+
 def test_resemblance_estimates_the_shared_terms_of_short_and_long_texts(spark):
     cases = [(size, share) for size in (40, 600) for share in (0, 0.2, 0.5, 0.8, 1)]
     texts, others = [], []
