@@ -9,11 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.numeric import mean_vehicle_speed
 from lanewise.functions.times import hour_date, hour_of_day
 from lanewise.models.classification import forecast_risk
 from lanewise.operators.congestion import site_speeds
 from lanewise.operators.forecasting import is_before, with_hour_start
+from lanewise.operators.grouping import sum_series
 from lanewise.operators.timekeys import timed
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR, SLOW_SPEED
 from lanewise.sources.workspace import checkpoint
@@ -47,11 +47,15 @@ def site_hour_examples(
     readings: DataFrame, year: int = DEFAULT_YEAR, slow_speed: float = SLOW_SPEED
 ) -> DataFrame:
     """Each site-hour with a speed: whether it ``is_slow``, and features of earlier hours only."""
-    return (
+    speeds = (
         site_speeds(timed(readings, year))
         .where("site_key is not null")
-        .groupBy("site_key", "hour_no")
-        .agg(mean_vehicle_speed().alias("speed"))
+        .withColumn("speed_sum", F.expr("double(lane_speed) * lane_count"))
+        .select("site_key", "hour_no", "speed_sum", "lane_count")
+    )
+    return (
+        sum_series(speeds, "site_key", "hour_no", readings.count())
+        .select("site_key", "hour_no", F.try_divide("speed_sum", "lane_count").alias("speed"))
         .withColumn("is_slow", F.col("speed") < slow_speed)
         .select(*_OUTCOME, *(value.alias(name) for name, value in _features(slow_speed).items()))
     )

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.operators.sizing import deal
 from lanewise.sources.workspace import checkpoint
 
 
@@ -20,6 +21,17 @@ def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def sum_series(rows: DataFrame, key: str, period: str, n_rows: int) -> DataFrame:
+    """``sum_by`` key and period in tasks sized for ``n_rows``, with each key's series in one task.
+
+    Every input partition's rows are summed apart first, so a busy key, or even one busy period,
+    is shared among tasks until only its sums are left.
+    """
+    parts = [key, period, "_origin"]
+    dealt = deal(rows.withColumn("_origin", F.spark_partition_id()), parts, n_rows)
+    return sum_by(deal(sum_by(dealt, *parts).drop("_origin"), [key], n_rows), key, period)
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's last row by ``order``. Every task first reduces its own rows to one a group."""
     others = [name for name in rows.columns if name not in keys]
