@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.jobs.incremental import IncrementalJob, first_arrivals
-from lanewise.operators.grouping import latest_by
+from lanewise.operators.grouping import latest_by, split_repeated
 from lanewise.schema import MEASUREMENT_KEY
 from lanewise.sources.store import TableStore
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
     """Each measurement's version that arrived last; the higher ``reading_id`` wins a tie."""
-    return latest_by(readings, MEASUREMENT_KEY, order=["received_at", "reading_id"])
+    # Most measurements have one version, so their wide rows need never be sorted or shuffled.
+    lone, others = split_repeated(readings, MEASUREMENT_KEY)
+    return lone.union(latest_by(others, MEASUREMENT_KEY, order=["received_at", "reading_id"]))
 
 
 class CorrectedReadings(IncrementalJob):
     """Upserts readings by measurement. A batch writes only its own versions.
 
     Taking the latest version gives the same answer in any order and however often a row is seen.
-    Superseded versions are left out on reading, and for good when their week's pieces are merged.
+    Superseded versions are left out on reading, and for good when the table's pieces are merged.
     """
 
     table = "readings"
@@ -27,10 +29,8 @@ class CorrectedReadings(IncrementalJob):
         new = first_arrivals(store, "applied_readings", batch, "reading_id")
         unidentified = F.expr(" or ".join(f"{name} is null" for name in MEASUREMENT_KEY))
         store.accumulate("unidentified", new.where(unidentified), lambda rows: rows.distinct())
-        # Each task writes a file into each partition, so days would mean many small files.
-        # Unit clocks can show any year, and the weeks of all years share 53 partitions.
-        week = F.expr("weekofyear(date(cst_time))")
-        store.accumulate(self.table, new.where(~unidentified), latest_versions, week)
+        # The table is always read whole, and partitions would make each task sort what it writes.
+        store.accumulate(self.table, new.where(~unidentified), latest_versions)
 
     def result(self) -> DataFrame:
         return latest_versions(super().result())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.times import second_number, second_timestamp
+from lanewise.operators import sizing
 from lanewise.schema import DEFAULT_YEAR
 from lanewise.sources.filesystem import Folder
 from lanewise.sources.store import TableStore
@@ -39,7 +40,10 @@ def first_arrivals(store: TableStore, ledger: str, rows: DataFrame, key: str) ->
         return start < last and end > first
 
     if overlapping := list(filter(overlaps, store.partitions(ledger))):
-        known = _received_between(store.read(ledger, overlapping), first, last)
+        known = _received_between(store.read(ledger, overlapping), first, last).select(key)
+        # Neighbouring batches overlap by a few keys, which must not cost a shuffle of the batch.
+        if known.count() <= sizing.TASK_ROWS:
+            known = F.broadcast(known)
         rows = rows.join(known, key, "left_anti").select(*rows.columns)
     store.append(ledger, rows.select(key, "received_at").distinct(), partition=f"{first}_{last}")
     return rows

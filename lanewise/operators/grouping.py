@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lanewise.operators.sizing import deal
 from lanewise.sources.workspace import checkpoint
 
+_FILTER_WORDS = 2**20
+
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``n``, the number of rows in each group."""
@@ -39,6 +41,26 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return latest.select(*(name if name in keys else f"latest.{name}" for name in rows.columns))
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely alone in their group, and all others. Only hashes are shuffled.
+
+    Hashes that repeat are broadcast as a Bloom filter of bounded size. The fuller it gets, the more
+    lone rows go with the others; no row is lost and no group is parted.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    word = F.pmod(F.shiftright("_hash", 18), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (0, 6, 12)))
+    repeated = (
+        count_by(deal(hashed.select("_hash"), ["_hash"], rows.count()), "_hash")
+        .where("n > 1")
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_repeat = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    lone, others = (hashed.join(F.broadcast(repeated), may_repeat, how) for how in ("anti", "semi"))
+    return lone.drop("_hash"), others.drop("_hash")
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows with a leading ``rank``. Each task keeps only its own first ``k``."""
     rank = F.row_number().over(Window.orderBy(*order))

@@ -1,10 +1,14 @@
 """More readings must mean more tasks, not larger ones. All readings here are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.jobs.corrections import CorrectedReadings, latest_versions
 from lanewise.models import congestion
-from tests.support import feed, reading
+from lanewise.operators.grouping import latest_by
+from tests.support import feed, reading, rows_of
 
 TASK_ROWS = 200
 N_SITES = 300
@@ -36,3 +40,27 @@ def _assert_in_small_tasks(rows, n_rows: int) -> None:
 
 def test_congestion_features_are_made_in_small_tasks(spark):
     _assert_in_small_tasks(congestion.site_hour_examples(_fleet(spark)), 4 * N_SITES)
+
+
+def test_an_upsert_compares_only_the_measurements_with_several_versions(
+    spark, tmp_path, monkeypatch
+):
+    compared = []
+
+    def counting(rows, keys, order):
+        compared.append(rows.count())
+        return latest_by(rows, keys, order)
+
+    monkeypatch.setattr("lanewise.jobs.corrections.latest_by", counting)
+    fleet, original = _fleet(spark), reading()
+    correction = feed(spark, reading(lane_speed=None, received_at=datetime(2022, 12, 9)))
+    batches = fleet.union(feed(spark, original, original)), correction
+    stored = CorrectedReadings(spark, tmp_path).apply(*batches)
+    assert rows_of(stored) == rows_of(fleet.union(correction))
+    assert compared == [2, 0, 2]
+
+
+def test_the_latest_versions_are_exact_when_the_filter_of_repeats_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.grouping._FILTER_WORDS", 32)
+    old, new, lone = _fleet(spark), _fleet(spark, lane_count=11), _fleet(spark, lane_id=2)
+    assert rows_of(latest_versions(new.union(lone).union(old))) == rows_of(new.union(lone))
