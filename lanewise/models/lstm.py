@@ -98,21 +98,27 @@ class _Adam:
     steps: float
 
 
-def _train_stage(
-    examples: DataFrame, state: _Adam, rate: float, batch_size: int
-) -> tuple[_Adam, float]:
-    """Train a replica on each partition. Gives their average, and the sum of the squared errors.
+def _train_stage(dealt: DataFrame, first: _Adam, rate: float, batch_size: int) -> DataFrame:
+    """Train a replica on each partition. Gives their average, as a row for each weight's ``slot``.
 
-    The ``values`` of an example are a scaled history and then its label.
+    The ``values`` of such a row are the fields of ``_Adam`` and the epoch's squared errors so far.
+    Replicas go on from the rows of that kind in their partition, or else from ``first``. The other
+    rows are examples, whose ``values`` are a scaled history and then its label.
     """
-    start = (state.weights, state.momentum, state.energy, state.steps)
+    start = (first.weights, first.momentum, first.energy, [first.steps], [0.0])
     averaged = ("weights", "momentum", "energy", "steps")
 
     def descend(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [chunk["values"].flatten().to_numpy().reshape(len(chunk), -1) for chunk in chunks]
+        parts, slots = [], []
+        for chunk in chunks:
+            for kept, mask in ((parts, chunk["slot"].is_null()), (slots, chunk["slot"].is_valid())):
+                if len(rows := chunk["values"].filter(mask)):
+                    kept.append(rows.flatten().to_numpy().reshape(len(rows), -1))
         if not parts:
             return
-        (weights, momentum, energy, steps), values, loss_sum = start, np.concatenate(parts), 0.0
+        weights, momentum, energy, *tallies = np.concatenate(slots).T.copy() if slots else start
+        steps, earlier = (float(tally[0]) for tally in tallies)
+        values, loss_sum = np.concatenate(parts), 0.0
         for batch in np.split(values, range(batch_size, len(values), batch_size)):
             loss, gradient = lstm_kernel.loss_and_gradient(weights, batch[:, :-1], batch[:, -1])
             steps, loss_sum = steps + 1, loss_sum + loss * len(batch)
@@ -120,35 +126,43 @@ def _train_stage(
             energy = 0.999 * energy + 0.001 * gradient**2
             unbiased_rate = rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
             weights = weights - unbiased_rate * momentum / (np.sqrt(energy) + 1e-7)
-        columns = (np.arange(len(weights)), len(values), loss_sum, weights, momentum, energy, steps)
-        yield pa.record_batch(list(np.broadcast_arrays(*columns)), ["slot", "n", "loss", *averaged])
-
-    schema = ", ".join(["slot long, n long, loss double", *(f"{name} double" for name in averaged)])
-    merged = (
-        examples.mapInArrow(descend, schema)
+        progress = (np.arange(len(weights)), len(values), earlier, loss_sum)
+        columns = np.broadcast_arrays(*progress, weights, momentum, energy, steps)
+        yield pa.record_batch(list(columns), ["slot", "n", "earlier", "loss", *averaged])
+
+    doubles = (f"{name} double" for name in ("earlier", "loss", *averaged))
+    means = (F.expr(f"sum(n * {name}) / sum(n)") for name in averaged)
+    return (
+        dealt.mapInArrow(descend, ", ".join(["slot long, n long", *doubles]))
         .groupBy("slot")
-        .agg(
-            F.sum("loss").alias("loss"),
-            *(F.expr(f"sum(n * {name}) / sum(n) as {name}") for name in averaged),
-        )
-        .toArrow()
-        .sort_by("slot")
+        .agg(F.array(*means, F.expr("max(earlier) + sum(loss)")).alias("values"))
     )
-    weights, momentum, energy, steps = (merged[name].to_numpy() for name in averaged)
-    return _Adam(weights, momentum, energy, float(steps[0])), merged["loss"][0].as_py()
 
 
 def _train_epoch(
     stages: list[DataFrame], state: _Adam, rate: float, schedule: Schedule, seed: int
 ) -> tuple[_Adam, float]:
-    """One pass over all examples, in an order and among replicas that ``seed`` decides."""
-    draw, loss_sum = F.xxhash64("id", F.lit(seed)), 0.0
+    """One pass over all examples, in an order and among replicas that ``seed`` decides.
+
+    Each average reaches the next stage through shared storage. The driver gets only the last one.
+    """
+    draw, average = F.xxhash64("id", F.lit(seed)), None
     replica = F.pmod(draw, F.lit(schedule.replicas)).cast("int")
-    for stage in np.random.default_rng(seed).permutation(len(stages)):
-        dealt = stages[stage].repartitionById(schedule.replicas, replica).sortWithinPartitions(draw)
-        state, loss = _train_stage(dealt.select("values"), state, rate, schedule.batch_size)
-        loss_sum += loss
-    return state, loss_sum
+    every_replica = F.explode(F.sequence(F.lit(0), F.lit(schedule.replicas - 1)))
+    with working_tables(stages[0].sparkSession) as stored:
+        for stage in np.random.default_rng(seed).permutation(len(stages)):
+            rows = stages[stage].select(replica, draw, F.lit(None).cast("long"), "values")
+            if average is not None:
+                rows = rows.union(stored(average).select(every_replica, "slot", "slot", "values"))
+            dealt = (
+                rows.toDF("replica", "place", "slot", "values")
+                .repartitionById(schedule.replicas, F.col("replica"))
+                .sortWithinPartitions("place")
+            )
+            average = _train_stage(dealt.select("slot", "values"), state, rate, schedule.batch_size)
+        last = average.toArrow().sort_by("slot")["values"].combine_chunks()
+    *vectors, steps, loss_sum = last.flatten().to_numpy().reshape(len(last), -1).T.copy()
+    return _Adam(*vectors, float(steps[0])), float(loss_sum[0])
 
 
 def train_lstm(

@@ -127,6 +127,24 @@ def test_every_epoch_meets_every_example_once_over_its_stages(spark):
     assert [row.train_loss for row in losses.collect()] == pytest.approx([expected] * 2, rel=1e-9)
 
 
+def test_the_driver_gets_the_weights_once_an_epoch_and_each_stage_goes_on_from_the_last(
+    spark, monkeypatch
+):
+    frame, fetched = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recording(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    schedule = lstm.Schedule(epochs=1, batch_size=1, replicas=1, steps_per_average=160)
+    lstm.train_lstm(_rising_windows(spark), schedule)
+    [state] = fetched
+    *_, steps, _ = state["values"][0].as_py()
+    assert steps == 480
+
+
 def test_training_slows_down_and_then_stops_when_validation_gets_worse(spark):
     # The last day contradicts the others, so all learning harms validation.
     windows = spark.range(500).selectExpr(
