@@ -5,9 +5,10 @@ from dataclasses import dataclass, field, fields
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.conditions import holds
 from lanewise.functions.times import second_number, second_timestamp
 from lanewise.operators import sizing
 from lanewise.schema import DEFAULT_YEAR
@@ -15,10 +16,11 @@ from lanewise.sources.filesystem import Folder
 from lanewise.sources.store import TableStore
 
 
-def _arrival_span(rows: DataFrame) -> tuple[int, int]:
-    """Second numbers just before the first and just after the last ``received_at``."""
-    first, last = rows.agg(*(second_number(end("received_at")) for end in (F.min, F.max))).first()
-    return (0, 0) if first is None else (first - 1, last + 1)
+def _arrival_span(rows: DataFrame, *figures: Column) -> tuple:
+    """Second numbers just before the first and just after the last arrival, then ``figures``."""
+    ends = (second_number(end("received_at")) for end in (F.min, F.max))
+    first, last, *found = rows.agg(*ends, *figures).first()
+    return (0, 0, *found) if first is None else (first - 1, last + 1, *found)
 
 
 def _received_between(rows: DataFrame, start: int, end: int) -> DataFrame:
@@ -33,7 +35,19 @@ def first_arrivals(store: TableStore, ledger: str, rows: DataFrame, key: str) ->
     just these two columns. It is partitioned by each batch's span of arrival times, and a batch is
     compared only with those whose span overlaps its own: the cost does not grow with its age.
     """
-    first, last = _arrival_span(rows)
+    return _sized_first_arrivals(store, ledger, rows, key)[0]
+
+
+def _sized_first_arrivals(
+    store: TableStore, ledger: str, rows: DataFrame, key: str
+) -> tuple[DataFrame, int]:
+    """``first_arrivals``, and the number of rows that tasks which work on them are sized for."""
+    figures = F.count("*"), F.expr(f"approx_top_k(`{key}`, 100)")
+    first, last, n_rows, commonest = _arrival_span(rows, *figures)
+    if floods := [value for value, n_copies in commonest if n_copies > sizing.TASK_ROWS]:
+        # So many copies would crowd the task of their key, so they collapse where they are read.
+        is_flood = holds(F.col(key).isin(floods))
+        rows = rows.where(~is_flood).union(rows.where(is_flood).distinct())
 
     def overlaps(label: str) -> bool:
         start, end = map(int, label.split("_"))
@@ -42,11 +56,16 @@ def first_arrivals(store: TableStore, ledger: str, rows: DataFrame, key: str) ->
     if overlapping := list(filter(overlaps, store.partitions(ledger))):
         known = _received_between(store.read(ledger, overlapping), first, last).select(key)
         # Neighbouring batches overlap by a few keys, which must not cost a shuffle of the batch.
-        if known.count() <= sizing.TASK_ROWS:
+        if (n_known := known.count()) <= sizing.TASK_ROWS:
             known = F.broadcast(known)
+        else:
+            n_rows = max(n_rows, n_known)
+            rows = sizing.deal(rows, [key], n_rows)
+            known = sizing.deal(known, [key], n_rows).hint("shuffle_hash")
         rows = rows.join(known, key, "left_anti").select(*rows.columns)
-    store.append(ledger, rows.select(key, "received_at").distinct(), partition=f"{first}_{last}")
-    return rows
+    keys = sizing.deal(rows.select(key, "received_at"), [key], n_rows)
+    store.append(ledger, keys.distinct(), partition=f"{first}_{last}")
+    return rows, n_rows
 
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -109,14 +128,24 @@ class IncrementalJob(ABC):
 
 
 class CountingJob(IncrementalJob):
-    """A job whose tables add readings up, so that each ``reading_id`` must reach them only once."""
+    """A job whose tables add readings up, so that each ``reading_id`` must reach them only once.
+
+    ``dealt_by`` holds SQL expressions. Readings that agree in them reach ``add`` in the same task,
+    and a larger batch has more tasks, so ``add`` can group by them in bounded memory.
+    """
+
+    dealt_by: ClassVar[tuple[str, ...]] = ()
 
     def select(self, rows: DataFrame) -> DataFrame:
         relevant, columns = self.inputs(rows)
         return relevant.select("reading_id", "received_at", *columns)
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        self.add(store, first_arrivals(store, "counted_readings", batch, "reading_id").distinct())
+        new, n_rows = _sized_first_arrivals(store, "counted_readings", batch, "reading_id")
+        once = sizing.deal(new, ["reading_id"], n_rows).distinct()
+        if self.dealt_by:
+            once = sizing.deal(once, list(map(F.expr, self.dealt_by)), n_rows)
+        self.add(store, once)
 
     @abstractmethod
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:

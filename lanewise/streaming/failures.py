@@ -31,6 +31,8 @@ class DeviceHealth(CountingJob):
     """
 
     table = "board"
+    # A busy device is shared among tasks, yet none leaves a partial entry in every task.
+    dealt_by = ("device_id", "pmod(xxhash64(reading_id), 32)")
 
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:
         known = timed(readings, self.year).where("device_id is not null")

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.jobs.corrections import CorrectedReadings, latest_versions
+from lanewise.jobs.incremental import first_arrivals
 from lanewise.models import congestion
 from lanewise.operators.grouping import latest_by
+from lanewise.sources.store import TableStore
+from lanewise.streaming.failures import DeviceHealth
 from tests.support import feed, reading, rows_of
 
 TASK_ROWS = 200
@@ -64,3 +67,25 @@ def test_the_latest_versions_are_exact_when_the_filter_of_repeats_is_crowded(spa
     monkeypatch.setattr("lanewise.operators.grouping._FILTER_WORDS", 32)
     old, new, lone = _fleet(spark), _fleet(spark, lane_count=11), _fleet(spark, lane_id=2)
     assert rows_of(latest_versions(new.union(lone).union(old))) == rows_of(new.union(lone))
+
+
+def test_a_large_batch_is_counted_once_in_small_tasks_even_for_a_busy_device(
+    spark, tmp_path, monkeypatch
+):
+    job, batches = DeviceHealth(spark, tmp_path), []
+    add = job.add
+    monkeypatch.setattr(job, "add", lambda store, rows: (batches.append(rows), add(store, rows)))
+    fleet = _fleet(spark)
+    busy = feed(spark, *(reading(device_id="HUB-1-A") for _ in range(4 * N_SITES)))
+    board = job.apply(fleet.union(fleet), fleet.union(busy).union(busy))
+    assert rows_of(board, "n_readings") == [(4,)] * N_SITES + [(4 * N_SITES,)]
+    assert len(batches) == 2
+    for batch in batches:
+        _assert_in_small_tasks(batch, 4 * N_SITES)
+
+
+def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark, tmp_path):
+    flood, other = reading(), reading()
+    batch = feed(spark, other, *[flood] * 3 * TASK_ROWS)
+    new = first_arrivals(TableStore(spark, tmp_path), "ledger", batch, "reading_id")
+    assert rows_of(new) == rows_of(feed(spark, flood, other))
