@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.sizing import deal
 from lanewise.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
@@ -41,9 +42,16 @@ def absent_from(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     """The ``rows`` whose keys the far larger ``known`` lacks. Null is a key like any other.
 
     ``known`` is cut down to the rows' keys while it is scanned, so a few rows never shuffle it.
+    Many rows meet it in tasks of a bounded size, for which it may hold a key only a few times.
     """
-    wanted = broadcast_if_small(rows.select(*keys))
-    return join_groups(rows, join_groups(known.select(*keys), wanted, keys, "semi"), keys, "anti")
+    if _size_in_bytes(wanted := rows.select(*keys)) <= BROADCAST_BYTES:
+        found = join_groups(known.select(*keys), F.broadcast(wanted), keys, "semi")
+        return join_groups(rows, found, keys, "anti")
+
+    # Structs are equal even where both hold a null.
+    key, n_rows = F.struct(*keys).alias("_key"), max(rows.count(), known.count())
+    found = deal(known.select(key), ["_key"], n_rows).hint("shuffle_hash")
+    return deal(rows.select("*", key), ["_key"], n_rows).join(found, "_key", "anti").drop("_key")
 
 
 def _overfull_keys(facts: DataFrame, key: str, rows_per_task: int) -> DataFrame:

@@ -31,6 +31,7 @@ class HourlyTrend(CountingJob):
     """The vehicles per hour that the average detector sees, revised when late readings arrive."""
 
     table = "trend"
+    dealt_by = ("detector_id", "hour_no")
 
     def inputs(self, readings: DataFrame) -> tuple[DataFrame, list[str]]:
         return timed(readings, self.year).where("lane_count is not null"), _COLUMNS
@@ -61,6 +62,7 @@ class ForecastDeviation(CountingJob):
     """
 
     table = "totals"
+    dealt_by = ("detector_id", "hour_no")
 
     cutoff: date = DEFAULT_CUTOFF
     factor: float = 2.0

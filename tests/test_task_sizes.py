@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from lanewise.jobs.incremental import first_arrivals
 from lanewise.models import congestion
 from lanewise.operators.grouping import latest_by
 from lanewise.sources.store import TableStore
+from lanewise.operators.joins import absent_from
 from lanewise.streaming.failures import DeviceHealth
+from lanewise.streaming.volume import HourlyTrend
 from tests.support import feed, reading, rows_of
 
 TASK_ROWS = 200
@@ -41,6 +44,10 @@ def _assert_in_small_tasks(rows, n_rows: int) -> None:
     assert max(tasks.value_counts().field("counts").to_pylist()) < 1.5 * TASK_ROWS
 
 
+def _largest_file(folder) -> int:
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def test_congestion_features_are_made_in_small_tasks(spark):
     _assert_in_small_tasks(congestion.site_hour_examples(_fleet(spark)), 4 * N_SITES)
 
@@ -89,3 +96,22 @@ def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark, tmp_path):
     batch = feed(spark, other, *[flood] * 3 * TASK_ROWS)
     new = first_arrivals(TableStore(spark, tmp_path), "ledger", batch, "reading_id")
     assert rows_of(new) == rows_of(feed(spark, flood, other))
+
+
+def test_the_trend_totals_a_large_batch_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.joins.BROADCAST_BYTES", 0)
+    unnamed = (feed(spark, reading(STARTS[0], detector_id=None)) for _ in range(2))
+    trend = HourlyTrend(spark, tmp_path).apply(*(_fleet(spark).union(row) for row in unnamed))
+    assert rows_of(trend, "n_detectors", "avg_total_count") == [
+        *[(N_SITES, 20)] * 3,
+        (N_SITES + 1, 20),
+    ]
+    assert _largest_file(tmp_path / "totals") <= TASK_ROWS
+
+
+def test_many_keys_are_looked_up_in_small_tasks_and_null_is_one_of_them(spark, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.joins.BROADCAST_BYTES", 0)
+    rows = spark.range(1200).selectExpr("id", "array(null, '', 'A')[id % 3] as a", "id div 3 as b")
+    absent = absent_from(rows.where("id % 2 = 0"), rows, ["a", "b"])
+    assert rows_of(absent) == rows_of(rows.where("id % 2 = 1"))
+    _assert_in_small_tasks(absent, 600)
