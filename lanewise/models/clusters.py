@@ -41,7 +41,9 @@ def traffic_pattern_clusters(
     readings: DataFrame, year: int = DEFAULT_YEAR, k: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``daily_profiles`` with a k-means ``cluster``, numbered from 0 by its smallest detector."""
-    profiles = checkpoint(daily_profiles(readings, year).sortWithinPartitions("detector_id"))
+    # K-means makes many passes, so its partitions suit the profiles rather than the readings.
+    gathered = daily_profiles(readings, year).hint("rebalance", "detector_id")
+    profiles = checkpoint(gathered.sortWithinPartitions("detector_id"))
     possible = profiles.select("profile").distinct().limit(k).count()
     if possible < 2:
         return profiles.withColumn("cluster", F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.functions import times
 from lanewise.functions.conditions import is_failed
 from lanewise.operators.errors import error_measures, mean_squared_error
-from lanewise.operators.grouping import grouped_and_overall
+from lanewise.operators.grouping import grouped_and_overall, sum_series
 from lanewise.operators.timekeys import dated, timed
 from lanewise.schema import DEFAULT_CUTOFF, DEFAULT_YEAR
 
@@ -31,11 +31,13 @@ def with_hour_start(rows: DataFrame) -> DataFrame:
 def hourly_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``actual`` vehicles for each known detector and ``hour_no`` in which it counted."""
     hour_no = F.col("hour_no")
-    return (
+    counts = (
         timed(readings, year)
         .where("detector_id is not null and lane_count is not null")
-        .groupBy("detector_id", "hour_no")
-        .agg(F.sum("lane_count").alias("actual"))
+        .selectExpr("detector_id", "hour_no", "lane_count as actual")
+    )
+    return (
+        sum_series(counts, "detector_id", "hour_no", readings.count())
         .withColumn("hour_of_day", times.hour_of_day(hour_no))
         .withColumn("hour_of_week", times.hour_of_week(hour_no))
     )
@@ -82,7 +84,7 @@ def calendar_forecast(
     """
     is_history = is_before(cutoff)
     history_mean = F.avg(F.when(is_history, F.col("actual")))
-    # The wider window comes first, so that both run on a single shuffle by detector.
+    # The series come dealt by detector, so neither window needs a shuffle of its own.
     return (
         hourly_series(readings, year)
         .withColumn("overall", history_mean.over(Window.partitionBy("detector_id")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.jobs.corrections import CorrectedReadings, latest_versions
 from lanewise.jobs.incremental import first_arrivals
 from lanewise.models import congestion
+from lanewise.operators import forecasting
 from lanewise.operators.grouping import latest_by
 from lanewise.sources.store import TableStore
 from lanewise.operators.joins import absent_from
@@ -115,3 +116,9 @@ def test_many_keys_are_looked_up_in_small_tasks_and_null_is_one_of_them(spark, m
     absent = absent_from(rows.where("id % 2 = 0"), rows, ["a", "b"])
     assert rows_of(absent) == rows_of(rows.where("id % 2 = 1"))
     _assert_in_small_tasks(absent, 600)
+
+
+def test_the_calendar_forecast_runs_in_small_tasks(spark):
+    forecast = forecasting.calendar_forecast(_fleet(spark).union(_fleet(spark).limit(N_SITES)))
+    assert set(rows_of(forecast, "actual", "predicted")) == {(10, 10), (20, 20)}
+    _assert_in_small_tasks(forecast, 2 * N_SITES)
