@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.jobs.corrections import CorrectedReadings, latest_versions
 from lanewise.jobs.incremental import first_arrivals
-from lanewise.models import congestion
+from lanewise.models import congestion, volume
 from lanewise.operators import forecasting
 from lanewise.operators.grouping import latest_by
 from lanewise.sources.store import TableStore
@@ -122,3 +122,7 @@ def test_the_calendar_forecast_runs_in_small_tasks(spark):
     forecast = forecasting.calendar_forecast(_fleet(spark).union(_fleet(spark).limit(N_SITES)))
     assert set(rows_of(forecast, "actual", "predicted")) == {(10, 10), (20, 20)}
     _assert_in_small_tasks(forecast, 2 * N_SITES)
+
+
+def test_the_boosted_forecast_runs_in_small_tasks(spark):
+    _assert_in_small_tasks(volume.calendar_forecast_gbt(_fleet(spark)), 2 * N_SITES)
