@@ -10,6 +10,7 @@ from lanewise.functions.times import hour_timestamp
 from lanewise.jobs.incremental import CountingJob
 from lanewise.operators.congestion import site_speeds
 from lanewise.operators.grouping import sum_by
+from lanewise.operators.sizing import deal
 from lanewise.operators.timekeys import timed
 from lanewise.schema import SLOW_SPEED
 from lanewise.sources.store import TableStore
@@ -35,6 +36,7 @@ class SiteCongestion(CountingJob):
     """
 
     table = "site_hours"
+    dealt_by = ("site_key", "hour_no")
 
     locations: DataFrame = field(kw_only=True, compare=False)
     hours: int = 3
@@ -54,7 +56,10 @@ class SiteCongestion(CountingJob):
 
     def result(self) -> DataFrame:
         starts = F.expr(f"explode(sequence(hour_no - {self.hours - 1}, hour_no))")
-        periods = super().result().withColumn("period_no", starts).drop("hour_no")
+        hourly = super().result()
+        # The calendar bounds a site's hours, and its periods are summed where they are made.
+        by_site = deal(hourly, ["site_key"], hourly.count() * self.hours)
+        periods = by_site.withColumn("period_no", starts).drop("hour_no")
         slow = (
             sum_by(periods, "site_key", "period_no")
             .withColumn("avg_speed", F.expr("speed_sum / total_count"))

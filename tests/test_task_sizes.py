@@ -13,9 +13,10 @@ from lanewise.operators import forecasting
 from lanewise.operators.grouping import latest_by
 from lanewise.sources.store import TableStore
 from lanewise.operators.joins import absent_from
+from lanewise.streaming.congestion import SiteCongestion
 from lanewise.streaming.failures import DeviceHealth
 from lanewise.streaming.volume import HourlyTrend
-from tests.support import feed, reading, rows_of
+from tests.support import feed, reading, register, rows_of
 
 TASK_ROWS = 200
 N_SITES = 300
@@ -126,3 +127,9 @@ def test_the_calendar_forecast_runs_in_small_tasks(spark):
 
 def test_the_boosted_forecast_runs_in_small_tasks(spark):
     _assert_in_small_tasks(volume.calendar_forecast_gbt(_fleet(spark)), 2 * N_SITES)
+
+
+def test_slow_periods_are_stored_and_summed_in_small_tasks(spark, tmp_path):
+    job = SiteCongestion(spark, tmp_path, locations=register(spark, ("STN-1", 39.0, -99.0)))
+    _assert_in_small_tasks(job.apply(_fleet(spark, lane_speed=20)), 8 * N_SITES)
+    assert _largest_file(tmp_path / job.table) <= TASK_ROWS
